@@ -24,6 +24,8 @@ SHOP_UTC_OFFSET = 8 * HOUR
 # 9999-12-31 23:59:59 UTC, the latest time that a feed may carry.
 LAST_SECOND = 253_402_300_799
 
+TICKS_PER_SECOND = {"epoch_s": 1, "epoch_ms": 1000}
+
 _UNITS = {"": 1, "s": 1, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
@@ -35,6 +37,12 @@ def parse_duration(text: str) -> Seconds:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def is_valid_time(time_column: str) -> Column:
+    """Whether ``epoch_s`` or ``epoch_ms`` holds a time in the years 1970 to 9999. Never null."""
+    limit = (LAST_SECOND + 1) * TICKS_PER_SECOND[time_column]
+    return F.expr(f"({time_column} >= 0 AND {time_column} < {limit}) IS TRUE")
+
+
 def floor_to(value: Column | str, step: int, offset: int = 0) -> Column:
     """``value`` rounded down until ``value + offset`` is a multiple of ``step``."""
     value = F.col(value) if isinstance(value, str) else value

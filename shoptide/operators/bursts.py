@@ -4,8 +4,8 @@ Where a burst starts depends on where the one before it started, so the rule see
 over all events of a key. It is evaluated in three levels instead:
 
 1. The events of each key and second are reduced to one *tally*.
-2. The tallies of each key and hour, at most 3600, are folded in one row.
-3. Hours that touch pass on the start of the burst that is open between them.
+2. The tallies of each key and *block* of a quarter of an hour, at most 900, are folded in one row.
+3. Blocks that touch pass on the start of the burst that is open between them.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import HOUR, Seconds, floor_div
+from shoptide.functions.times import MINUTE, Seconds, floor_to
 from shoptide.operators.joins import lookup
 
+_BLOCK = 15 * MINUTE
 _NO_BURST = "CAST(NULL AS BIGINT)"
 
 
@@ -52,16 +53,17 @@ def _ends_burst(tally: str, start: str, within: Seconds) -> str:
 
 def _start_after(tally: str, start: str, within: Seconds) -> str:
     """SQL for the start of the burst that is open once ``tally`` has been taken."""
-    return f"IF({_ends_burst(tally, start, within)}, IF({tally}.hits > 0, {tally}.epoch_s, NULL), {start})"
+    opened = f"IF({tally}.hits > 0, {tally}.epoch_s, NULL)"
+    return f"IF({_ends_burst(tally, start, within)}, {opened}, {start})"
 
 
-def _with_inherited_start(hours: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
-    """Add ``inherited``, the start of the burst that may still be open when each hour begins.
+def _inherited_starts(blocks: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
+    """For the blocks that a burst may reach into, the start of that burst as ``inherited``.
 
     An inherited burst swallows at most ``within`` tallies. For each tally that could be the first
-    one left, the hour works out in advance which burst would be open at its end.
+    one left, the block works out in advance which burst would be open at its end.
     """
-    outcomes = F.expr(f"""
+    outcomes = f"""
         transform(slice(tallies, 1, {within + 1}), (head, skipped) -> struct(
             head.epoch_s AS epoch_s,
             head.has_miss AS has_miss,
@@ -70,22 +72,31 @@ def _with_inherited_start(hours: DataFrame, keys: Sequence[str], within: Seconds
                 {_NO_BURST},
                 (start, tally) -> {_start_after("tally", "start", within)}
             ) AS final_start
-        ))""")
-    inherited = F.expr(f"""
-        aggregate(earlier_outcomes, {_NO_BURST}, (start, outcomes) -> array_append(
-            filter(outcomes, head -> {_ends_burst("head", "start", within)}).final_start, start
-        )[0])""")
-    by_hour = Window.partitionBy(*keys).orderBy("hour")
-    gap = F.expr("tallies[0].epoch_s") - F.lag(F.expr("element_at(tallies, -1).epoch_s")).over(by_hour)
+        ))"""
+    inherited = f"""
+        aggregate(earlier_outcomes, {_NO_BURST}, (start, outcomes) -> concat(
+            filter(outcomes, head -> {_ends_burst("head", "start", within)}).final_start,
+            array(start)
+        )[0])"""
+    at_a_border = blocks.selectExpr(
+        *keys,
+        "block",
+        "tallies[0].epoch_s AS first_s",
+        "element_at(tallies, -1).epoch_s AS last_s",
+        f"{outcomes} AS outcomes",
+    ).where(f"first_s - {within} < block OR last_s + {within} >= block + {_BLOCK}")
+    by_block = Window.partitionBy(*keys).orderBy("block")
     earlier_in_chain = (
-        Window.partitionBy(*keys, "chain").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys, "chain")
+        .orderBy("block")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    is_apart = F.col("first_s") - F.lag("last_s").over(by_block) > within
     return (
-        hours.withColumn("outcomes", outcomes)
-        .withColumn("is_apart", gap > within)
-        .withColumn("chain", F.count_if("is_apart").over(by_hour))
+        at_a_border.withColumn("is_apart", is_apart)
+        .withColumn("chain", F.count_if("is_apart").over(by_block))
         .withColumn("earlier_outcomes", F.collect_list("outcomes").over(earlier_in_chain))
-        .select(*keys, "tallies", inherited.alias("inherited"))
+        .selectExpr(*keys, "block", f"{inherited} AS inherited")
     )
 
 
@@ -96,14 +107,14 @@ def bursts(tallies: DataFrame, keys: Sequence[str], within: Seconds) -> DataFram
     at its start, so one that is still open can be fed back in with later tallies.
     """
     tally = F.struct("epoch_s", "has_miss", "hits", "first_seq", "last_s")
-    hours = tallies.groupBy(*keys, floor_div("epoch_s", HOUR).alias("hour")).agg(
+    blocks = tallies.groupBy(*keys, floor_to("epoch_s", _BLOCK).alias("block")).agg(
         F.sort_array(F.collect_list(tally)).alias("tallies")
     )
     starts = F.expr(f"""
         aggregate(tallies, array(inherited), (starts, tally) ->
             concat(starts, array({_start_after("tally", "element_at(starts, -1)", within)})))""")
     placed = (
-        _with_inherited_start(hours, keys, within)
+        blocks.join(_inherited_starts(blocks, keys, within), [*keys, "block"], "left")
         .withColumn("starts", starts)
         .selectExpr(*keys, "starts", "posexplode(tallies) AS (index, tally)")
     )

@@ -15,7 +15,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shoptide.session import shuffle_width
 
@@ -44,15 +43,18 @@ def _sample_cuts(positions: DataFrame, slices: int) -> list[dict]:
     return [cut for cut in sample[stride::stride] if sampled[cut["key_hash"]] > stride]
 
 
-def _slice_number(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending ``cuts`` lie at or before ``position``, by binary search."""
-    jumps = [1 << power for power in reversed(range(cut_count.bit_length()))]
-
-    def advance(passed: Column, jump: Column) -> Column:
-        further = passed + jump
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-    return F.aggregate(F.lit(jumps), F.lit(0), advance)
+def _with_slices(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
+    """Add ``is_cut`` and, by binary search, ``slice``: how many cuts a cut key's row has passed."""
+    position_type = rows.select(position).dtypes[0][1]
+    placed = rows.withColumn("position", position.cast(position_type))
+    cut_array = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{position_type}>"))
+    is_cut = F.col("position.key_hash").isin(list({cut["key_hash"] for cut in cuts}))
+    placed = placed.withColumns({"is_cut": is_cut, "slice": F.when(is_cut, 0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col("slice") + (1 << power)
+        has_passed = F.try_element_at(cut_array, further) <= F.col("position")
+        placed = placed.withColumn("slice", F.when(has_passed, further).otherwise(F.col("slice")))
+    return placed.drop("position")
 
 
 def _last_known(value: Column) -> Column:
@@ -66,7 +68,6 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
 
     @classmethod
     def by(
@@ -78,22 +79,17 @@ class Ordered:
         all rows form one sequence. If no key can hold more than a known ``largest_share`` of the
         rows, and that fits a slice, no sample is taken.
         """
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(key_hash.alias("key_hash"), *order)
-        positions = rows.select(position.alias("position"))
+        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key_hash"), *order)
         slices = _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
-        cuts = _sample_cuts(positions, slices) if largest_share * slices > 1 else []
-        number = F.lit(None).cast("int")
-        if cuts:
-            cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType))
-            is_long = key_hash.isin(list({cut["key_hash"] for cut in cuts}))
-            number = F.when(is_long, _slice_number(position, F.sort_array(cut_array), len(cuts)))
-        return cls(rows.withColumn("slice", number), keys, order, bool(cuts))
+        if largest_share * slices > 1:
+            if cuts := _sample_cuts(rows.select(position.alias("position")), slices):
+                return cls(_with_slices(rows, position, cuts), keys, order)
+        return cls(rows.withColumn("slice", F.lit(0)), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("slice")
+        return self.sliced.drop("slice", "is_cut")
 
     def with_previous(self, name: str, *columns: Column | str) -> Ordered:
         """Add a struct of ``columns`` from the row before; null in a key's first row."""
@@ -140,7 +136,7 @@ class Ordered:
     ) -> Ordered:
         """Add ``within_slice``, combined with the ``summary`` of the slices that lead up to it."""
         rows = self.sliced.withColumn(name, within_slice)
-        if not self.has_cuts:
+        if "is_cut" not in rows.columns:
             return replace(self, sliced=rows)
         leading_up = (
             Window.partitionBy(*self.keys)
@@ -149,7 +145,7 @@ class Ordered:
         )
         slice_id = F.struct(*self.keys, "slice")
         passed_on = (
-            self.sliced.where(F.col("slice").isNotNull())
+            self.sliced.where("is_cut")
             .groupBy(*self.keys, "slice")
             .agg(summary.alias("summary"))
             .select(

@@ -27,6 +27,8 @@ from shoptide.operators.ranking import top_k
 from shoptide.session import shuffle_width
 
 _BOUNDS = ("first_window", "last_window")
+_NOT_EMPTY = "first_window <= last_window"
+_WINDOWS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -67,48 +69,52 @@ class SlidingWindows:
         }
         return panes.withColumns(bounds).drop("epoch_s")
 
+    @staticmethod
+    def up_to(spans: DataFrame, number: Column) -> DataFrame:
+        """The parts of ``spans`` in the windows up to and including ``number``."""
+        return spans.withColumn("last_window", F.least("last_window", number)).where(_NOT_EMPTY)
+
+    @staticmethod
+    def after(spans: DataFrame, number: Column) -> DataFrame:
+        """The parts of ``spans`` in the windows after ``number``."""
+        first = F.greatest("first_window", number + 1)
+        return spans.withColumn("first_window", first).where(_NOT_EMPTY)
+
     def stretches(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Sum every other column of ``spans`` per key over each run of windows that it is steady in.
+        """Per key, the sums of the other columns of ``spans`` over each run of windows with some.
 
-        Runs are cut into blocks of ``overlap`` windows. A span reaches into at most two, and the
-        running sum never sees more than ``overlap + 1`` rows of a key at once.
+        Runs are cut at the borders of blocks of several window lengths. A span reaches into at most
+        two blocks, and no running sum grows with the length of the history.
         """
         measures = [name for name in spans.columns if name not in (*keys, *_BOUNDS)]
-        placed = spans.where("first_window <= last_window").withColumns(
-            {
-                "first_block": floor_div("first_window", self.overlap),
-                "last_block": floor_div("last_window", self.overlap),
-            }
-        )
-        steps = placed.selectExpr(
+        block_bits = (_WINDOWS_PER_BLOCK * self.overlap).bit_length()
+        first_block, last_block = (f"shiftright({bound}, {block_bits})" for bound in _BOUNDS)
+        steps = spans.where(_NOT_EMPTY).selectExpr(
             *keys,
             *measures,
             f"""stack(3,
-                first_block, first_window, 1,
-                last_block, last_block * {self.overlap}, IF(last_block > first_block, 1, 0),
-                last_block, last_window + 1, -1
+                {first_block}, first_window, 1,
+                {last_block}, shiftleft({last_block}, {block_bits}), INT({last_block} > {first_block}),
+                {last_block}, last_window + 1, -1
             ) AS (block, first_window, sign)""",
-        ).where("sign != 0")
-        # A fixed width keeps adaptive execution from merging partitions that are about to expand.
-        changes = (
-            steps.repartition(shuffle_width(spans.sparkSession), *keys, "block")
-            .groupBy(*keys, "block", "first_window")
-            .agg(
-                F.sum("sign").alias("open_spans"),
-                *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in measures],
-            )
         )
         in_order = Window.partitionBy(*keys, "block").orderBy("first_window")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_block = (F.col("block") + 1) * self.overlap
+        next_block = F.expr(f"shiftleft(block + 1, {block_bits})")
         next_change = F.coalesce(F.lead("first_window").over(in_order), next_block)
-        totals = changes.select(
-            *keys,
-            "first_window",
-            (next_change - 1).alias("last_window"),
-            *[F.sum(name).over(so_far).alias(name) for name in ("open_spans", *measures)],
+        # A fixed width keeps adaptive execution from merging partitions that are about to expand.
+        totals = (
+            steps.where("sign != 0")
+            .repartition(shuffle_width(spans.sparkSession), *keys, "block")
+            .select(
+                *keys,
+                "first_window",
+                (next_change - 1).alias("last_window"),
+                *[F.expr(f"sum(sign * {name})").over(so_far).alias(name) for name in measures],
+            )
         )
-        return totals.where("open_spans > 0 AND first_window <= last_window").drop("open_spans")
+        has_total = " OR ".join(f"{name} != 0" for name in measures)
+        return totals.where(f"{_NOT_EMPTY} AND ({has_total})")
 
     def counts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Stretches of the number of rows, ``cnt``, per key."""
@@ -131,25 +137,39 @@ class SlidingWindows:
     ) -> DataFrame:
         """Per window and group, the ``top`` keys by ``score``, with ties going to the smaller key.
 
-        If ``top`` keys each hold some score throughout a block of windows, nothing below that
-        score can rank there. Dropping it first spares expanding the long tail, and is exact.
+        A key that ``top`` others beat throughout a piece of time cannot rank in any of its windows.
+        So stretches first compete in aligned pieces, and the long tail is never expanded.
         """
         values = [name for name in stretches.columns if name not in (*groups, key, *_BOUNDS)]
-        contest = F.struct(floor_div("first_window", self.overlap).alias("block"), *groups)
-        entrants = stretches.withColumn("contest", contest)
-        held = (
-            entrants.groupBy("contest", key)
-            .agg(
-                F.min(score).alias("bar"),
-                F.expr("sum(last_window - first_window + 1)").alias("windows"),
-            )
-            .where(F.col("windows") == self.overlap)
+        order = [F.desc(score), key]
+        contenders = top_k(self._aligned_pieces(stretches), [*_BOUNDS, *groups], order, top)
+        ranked = top_k(self.expand(contenders.drop("rank")), ["window_end", *groups], order, top)
+        return ranked.select("window_end", *groups, "rank", key, *values)
+
+    def _aligned_pieces(self, stretches: DataFrame) -> DataFrame:
+        """Cut each stretch into the fewest pieces of ``2 ** n`` windows that start at a multiple of that.
+
+        Of each length a stretch needs at most the first and the last piece that fit inside it, and
+        only if they are not half of a longer one that fits too.
+        """
+        values = [name for name in stretches.columns if name not in _BOUNDS]
+        fitting = stretches.withColumn("n", F.explode(F.lit(list(range(self.overlap.bit_length())))))
+        outermost = fitting.selectExpr(
+            *values,
+            "n",
+            "shiftright(first_window - 1, n) + 1 AS first_piece",
+            "shiftright(last_window + 1, n) - 1 AS last_piece",
+        ).where("first_piece <= last_piece")
+        pieces = outermost.selectExpr(
+            *values,
+            "n",
+            """stack(2,
+                first_piece, first_piece % 2 != 0,
+                last_piece, last_piece % 2 = 0
+            ) AS (piece, is_needed)""",
         )
-        bars = top_k(held, ["contest"], [F.desc("bar")], top).where(F.col("rank") == top)
-        contenders = (
-            entrants.join(bars.select("contest", "bar"), "contest", "left")
-            .where(F.col("bar").isNull() | (F.col(score) >= F.col("bar")))
-            .drop("contest", "bar")
+        return pieces.where("is_needed").selectExpr(
+            *values,
+            "shiftleft(piece, n) AS first_window",
+            "shiftleft(piece + 1, n) - 1 AS last_window",
         )
-        ranked = top_k(self.expand(contenders), ["window_end", *groups], [F.desc(score), key], top)
-        return ranked.select("window_end", *groups, "rank", key, *values)

@@ -82,15 +82,12 @@ def order_verdicts(times: DataFrame, timeout: Seconds) -> DataFrame:
 
 
 def deadline_verdicts(times: DataFrame, timeout: Seconds) -> DataFrame:
-    """For each created order, whether it had been paid at its ``deadline``, that second included."""
+    """Orders' times with whether each had been paid at its ``deadline``, that second included."""
     deadline = F.col("create_s") + timeout
-    status = F.when(F.col("pay_s") <= deadline, "paid").otherwise("timeout")
-    judged = having(times, "create_s").withColumn("status", status)
+    status = F.when(F.col("pay_s") <= deadline, "paid").when(deadline.isNotNull(), "timeout")
+    judged = times.select("order_id", "create_s", "pay_s", status.alias("status"))
     return judged.select(
-        "order_id",
-        "status",
-        _message(_DEADLINE_MESSAGES),
-        F.timestamp_seconds(deadline).alias("deadline"),
+        "*", _message(_DEADLINE_MESSAGES), F.timestamp_seconds(deadline).alias("deadline")
     )
 
 
@@ -106,7 +103,8 @@ def order_pay_status(order_event: DataFrame, *, timeout: Seconds = TIMEOUT) -> D
 
 def order_timeout_warning(order_event: DataFrame, *, timeout: Seconds = TIMEOUT) -> DataFrame:
     """One verdict per created order, as of its deadline: paid or timed out."""
-    return deadline_verdicts(order_times(order_event), timeout)
+    created = having(order_times(order_event), "create_s")
+    return deadline_verdicts(created, timeout).drop("create_s", "pay_s")
 
 
 def order_status(order_event: DataFrame, *, timeout: Seconds = TIMEOUT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import Seconds
-from shoptide.operators.ranking import top_k
+from shoptide.operators.filters import having
 from shoptide.plans.orders import analysis, risk
 from shoptide.plans.orders.analysis import TIMEOUT
 from shoptide.sinks.tables import materialize, replace_table
@@ -24,8 +24,7 @@ from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
 from shoptide.streaming.stateful import in_event_order, settle
 
 CREATION_VERDICTS = "create_seq bigint, order_id bigint, status string, msg string"
-ORDER_VERDICTS = "order_id bigint, create_s bigint, pay_s bigint, status string, msg string"
-DEADLINE_VERDICTS = "order_id bigint, status string, msg string, deadline timestamp"
+ORDER_TIMES = "order_id bigint, create_s bigint, pay_s bigint"
 
 
 def _watch(
@@ -37,6 +36,11 @@ def _watch(
     job.run()
 
 
+def _earliest_times(times: DataFrame, *measures: Column) -> DataFrame:
+    earliest = [F.min(name).alias(name) for name in ("create_s", "pay_s")]
+    return times.groupBy("order_id").agg(*earliest, *measures)
+
+
 def _orders_to_report(batch: MicroBatch, verdict: Column, memory: Seconds) -> DataFrame:
     """The times of the orders whose ``verdict`` is new. It is null while an order is undecided.
 
@@ -44,16 +48,11 @@ def _orders_to_report(batch: MicroBatch, verdict: Column, memory: Seconds) -> Da
     """
     arrived = analysis.first_times(batch.rows, F.max("epoch_s").alias("last_s"))
     known = batch.with_carried(arrived.withColumn("reported", F.lit(None).cast("string")))
-    orders = known.groupBy("order_id").agg(
-        F.min("create_s").alias("create_s"),
-        F.min("pay_s").alias("pay_s"),
-        F.max("last_s").alias("last_s"),
-        F.max("reported").alias("reported"),
-    )
-    orders = batch.hold_to_split(orders)
+    latest = [F.max(name).alias(name) for name in ("last_s", "reported")]
+    orders = batch.hold_to_split(_earliest_times(known, *latest))
     remembered = orders.where(F.col("last_s") + memory >= batch.watermark)
     batch.carry(remembered.withColumn("reported", verdict))
-    return orders.where(~verdict.eqNullSafe(F.col("reported")))
+    return orders.where(verdict.isNotNull() & ~verdict.eqNullSafe(F.col("reported")))
 
 
 def order_timeout_pattern(
@@ -106,8 +105,7 @@ def order_pay_status(
 
     job = LiveJob(spark, output, pace)
     _watch(job, order_event, delay, report)
-    reported = job.tables(tables.values(), ORDER_VERDICTS).groupBy("order_id")
-    times = reported.agg(F.min("create_s").alias("create_s"), F.min("pay_s").alias("pay_s"))
+    times = _earliest_times(job.tables(tables.values(), ORDER_TIMES))
     return analysis.order_verdicts(times, timeout).drop("create_s", "pay_s")
 
 
@@ -123,18 +121,24 @@ def order_timeout_warning(
 ) -> DataFrame:
     """Append each created order to ``verdicts``, as paid or timed out, once its deadline is over.
 
-    An order that has been silent for ``memory`` beyond that is forgotten. If it is then created
-    again it is judged again, but the result keeps its first verdict.
+    An order that has been silent for ``memory`` beyond that is forgotten, and judged afresh if it
+    returns. If it was only ever paid, it goes to ``unclaimed_payments``. The result draws on both
+    tables, so it has one exact verdict per order however far apart its events lie.
     """
+    wait = timeout + memory
+    tables = {"due": "verdicts", "unclaimed": "unclaimed_payments"}
 
     def report(batch: MicroBatch) -> None:
-        verdict = F.when(F.col("create_s") + timeout < batch.watermark, "due")
-        due = _orders_to_report(batch, verdict, timeout + memory)
-        batch.append(verdicts=analysis.deadline_verdicts(due, timeout))
+        is_unclaimed = F.col("create_s").isNull() & (F.col("pay_s") + wait < batch.watermark)
+        is_due = F.col("create_s") + timeout < batch.watermark
+        verdict = F.when(is_due, "due").when(is_unclaimed, "unclaimed")
+        orders = _orders_to_report(batch, verdict, wait)
+        batch.route(analysis.deadline_verdicts(orders, timeout), verdict, tables)
 
     job = LiveJob(spark, output, pace)
     _watch(job, order_event, delay, report)
-    return top_k(job.table("verdicts", DEADLINE_VERDICTS), ["order_id"], ["deadline"], 1).drop("rank")
+    times = having(_earliest_times(job.tables(tables.values(), ORDER_TIMES)), "create_s")
+    return analysis.deadline_verdicts(times, timeout).drop("create_s", "pay_s")
 
 
 def order_status_backfill(

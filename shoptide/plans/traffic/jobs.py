@@ -12,13 +12,13 @@ from shoptide.operators.ordered import Ordered
 from shoptide.plans.traffic import analysis
 from shoptide.plans.traffic.analysis import BITMAP_BITS, BITMAP_SEED, SKETCH_PRECISION, views
 from shoptide.sinks.days import DayRange, replace_days
-from shoptide.sinks.tables import append_batch, materialize, read_table, upsert_by
+from shoptide.sinks.tables import append_batch, materialize, read_table
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
-from shoptide.streaming.stateful import first_seen, per_window
+from shoptide.streaming.stateful import first_seen, per_window, upsert_windows
 
 PAGE_VIEWS = "window_end timestamp, pv bigint"
 VISITORS = "window_end timestamp, uv bigint"
@@ -26,11 +26,6 @@ ESTIMATES = "window_end timestamp, pv bigint, uv bigint"
 ARRIVALS = "window_end timestamp, user_id bigint, seq bigint, uv bigint"
 
 
-def _upsert_windows(batch: MicroBatch, table: str, figures: DataFrame) -> None:
-    dated = figures.select(day_of(F.unix_seconds("window_end")), "*")
-    batch.merge(table, "day", dated, upsert_by("window_end"))
-
-
 def page_views(
     spark: SparkSession,
     user_behavior: str,
@@ -89,7 +84,7 @@ def unique_visitors_bitmap(
 
     def recount(batch: MicroBatch) -> None:
         touched = batch.merge("bitmaps", "end_s", batch.rows, set_bits)
-        _upsert_windows(batch, "visitors", batch.hold(analysis.count_set_bits(touched)))
+        upsert_windows(batch, "visitors", batch.hold(analysis.count_set_bits(touched)))
 
     def as_words(visits: DataFrame) -> DataFrame:
         return analysis.visitor_bitmaps(visits, size, bits, seed)
@@ -118,7 +113,7 @@ def unique_visitors_approx(
     figures = per_window(events, size, [], F.count("*").alias("pv"), visitors)
 
     def store(batch: MicroBatch) -> None:
-        _upsert_windows(batch, "estimates", batch.rows)
+        upsert_windows(batch, "estimates", batch.rows)
 
     job.for_each_batch("estimates", figures.select(window_end(size), "pv", "uv"), store, "update")
     job.run()

@@ -73,9 +73,8 @@ def hot_urls_allowed_lateness(
     arrivals = Ordered.by(_hits(request).select("seq", "epoch_s", "url"), keys=[], order=["seq"])
     hits = arrivals.with_earlier_max("newest_s", "epoch_s").rows
     horizon = F.greatest(F.col("newest_s") - delay, F.col("epoch_s"))
-    first_open = (windows.last_ended(horizon) + 1).alias("first_open")
-    spans = windows.spans(windows.pane_counts(hits, ["url", first_open]))
-    in_time = spans.drop("first_window").withColumnRenamed("first_open", "first_window")
+    panes = windows.pane_counts(hits, ["url", windows.last_ended(horizon).alias("frozen")])
+    in_time = windows.after(windows.spans(panes), F.col("frozen")).drop("frozen")
     return windows.leaders(windows.stretches(in_time, ["url"]), "url", top)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.functions.times import Seconds
 from shoptide.operators.windows import SlidingWindows
@@ -12,8 +13,9 @@ from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import requests_logged_in
 from shoptide.sources.inputs import raw_by_default, read_stored
 from shoptide.streaming.job import LiveJob
+from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, Pace
-from shoptide.streaming.stateful import count_sliding
+from shoptide.streaming.stateful import count_sliding, per_window, upsert_windows
 
 RANKINGS = "window_end timestamp, rank int, url string, cnt bigint"
 
@@ -43,6 +45,43 @@ def hot_urls(
     return job.table("rankings", RANKINGS)
 
 
+def hot_urls_revised(
+    spark: SparkSession,
+    access_log: str,
+    output: str,
+    *,
+    size: Seconds = SIZE,
+    slide: Seconds = SLIDE,
+    top: int = TOP,
+    delay: Seconds = DISORDER + LATENESS,
+    time_zone: str = "UTC",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Live leaderboard without the wait: keep ``rankings`` current and revise it as requests come.
+
+    A window is ranked from its first request on and frozen ``delay`` after its end. A request
+    that is too late for some of its windows still counts in the others.
+    """
+    windows = SlidingWindows(size, slide)
+
+    def revise(batch: MicroBatch) -> None:
+        panes = batch.with_carried(batch.rows).groupBy("epoch_s", "url")
+        panes = batch.hold(panes.agg(F.max("cnt").alias("cnt")))
+        frozen = windows.last_ended(F.lit(batch.watermark + size).cast("bigint"))
+        revisable = windows.stretches(windows.after(windows.spans(panes), frozen), ["url"])
+        upsert_windows(batch, "rankings", batch.hold(windows.leaders(revisable, "url", top)))
+        batch.carry(panes.where(F.col("epoch_s") > batch.watermark))
+
+    job = LiveJob(spark, output, pace)
+    requests = job.read(raw_by_default(access_log), requests_logged_in(time_zone), ["url"])
+    # A pane stays open until the last window that it lies in is frozen.
+    watermarked = job.watermarked(requests, delay + size)
+    counts = per_window(watermarked, windows.pane, ["url"], F.count("*").alias("cnt"))
+    job.for_each_batch("rankings", counts.drop("window"), revise, "update")
+    job.run()
+    return job.table("rankings", RANKINGS)
+
+
 def hot_urls_report(
     spark: SparkSession,
     access_log: str,

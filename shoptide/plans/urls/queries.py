@@ -21,6 +21,12 @@ def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hot_urls(spark, source, work_folder(spark, "hot_urls"), pace=TO_THE_END)
 
 
+def hot_urls_revised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same leaderboard as a table that is published at once and revised by late requests."""
+    source = table_path(data_dir, "access_log")
+    return jobs.hot_urls_revised(spark, source, work_folder(spark, "hot_urls"), pace=TO_THE_END)
+
+
 def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's five most requested urls as a text block."""
     source = table_path(data_dir, "access_log")

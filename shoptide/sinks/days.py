@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide import files
-from shoptide.functions.times import DAY, Seconds
+from shoptide.functions.times import DAY, TICKS_PER_SECOND, Seconds
 from shoptide.sinks.tables import materialize, read_table, replace_partitions, replace_table
 
 _EPOCH = date(1970, 1, 1)
-_TICKS_PER_SECOND = {"epoch_s": 1, "epoch_ms": 1000}
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,7 @@ class DayRange:
 
     def holds(self, time_column: str, lead_in: Seconds = 0) -> Column:
         """Whether a time lies in the days or ``lead_in`` before them. It reaches the scan."""
-        time, ticks = F.col(time_column), _TICKS_PER_SECOND[time_column]
+        time, ticks = F.col(time_column), TICKS_PER_SECOND[time_column]
         condition = F.lit(True)
         if self.first:
             condition &= time >= (self._start_of(self.first) - lead_in) * ticks

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """The columns of ``schema`` from a table. A table that was never written is empty."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     return _no_rows(spark, schema)
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.text import evaluated_once, strict_integer, trimmed_field
-from shoptide.functions.times import LAST_SECOND
-
-_LATEST = {"epoch_s": LAST_SECOND, "epoch_ms": LAST_SECOND * 1000 + 999}
+from shoptide.functions.times import is_valid_time
 
 
 def decode_delimited(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -34,7 +32,7 @@ def decode_delimited(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     for name in leading:
         if fields[name] != "string":
             reason = reason.when(F.col(name).isNull(), "bad_number")
-    reason = reason.when(F.col(time).isNull() | ~F.col(time).between(0, _LATEST[time]), "bad_time")
+    reason = reason.when(~is_valid_time(time), "bad_time")
     return typed.withColumn("reason", reason).drop("is_short")
 
 

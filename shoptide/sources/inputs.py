@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.times import TICKS_PER_SECOND, Seconds
 from shoptide.sources.feeds import Feed
 from shoptide.sources.scans import Scanner, number_lines
 from shoptide.sources.topics import FolderTopic, KafkaTopic, topic_on
@@ -71,22 +72,31 @@ class Screened:
     rejected: DataFrame
 
 
-def screen(rows: DataFrame, feed: Feed, required: Sequence[str] = ()) -> Screened:
-    """Decode ``rows`` if they are lines, and reject those that lack a ``required`` column."""
-    reasons = [F.when(F.col(name).isNull(), f"missing_{name}") for name in required]
+def screen(
+    rows: DataFrame, feed: Feed, required: Sequence[str] = (), most_ahead: Seconds | None = None
+) -> Screened:
+    """Decode ``rows`` if they are lines, and reject those that lack a ``required`` column.
+
+    With ``most_ahead``, also reject rows that are timed further than that into the future.
+    """
+    demands = {f"missing_{name}": f"{name} IS NOT NULL" for name in required}
+    if most_ahead is not None:
+        latest = f"(unix_seconds(current_timestamp()) + {most_ahead})"
+        ticks = TICKS_PER_SECOND[feed.time_column]
+        demands["future_time"] = f"{feed.time_column} <= {latest} * {ticks}"
+    conditions = list(demands.values())
+    reasons = [f"IF({condition}, NULL, '{reason}')" for reason, condition in demands.items()]
+    evidence = list(feed.columns)
     if "line" in rows.columns:
-        rows = feed.decode(rows)
-        good = rows.where(F.col("reason").isNull())
-        reasons.insert(0, F.col("reason"))
-    else:
-        good = rows
-    for name in required:
-        good = good.where(F.col(name).isNotNull())
-    explained = rows.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
-    evidence = ["seq", "line"] if "line" in rows.columns else feed.columns
+        rows, evidence = feed.decode(rows), ["seq", "line"]
+        conditions.insert(0, "reason IS NULL")
+        reasons.insert(0, "reason")
+
+    is_usable = " AND ".join(conditions) or "true"
+    first_reason = f"coalesce({', '.join([*reasons, 'STRING(NULL)'])}) AS reason"
     return Screened(
-        accepted=good.select(*feed.columns),
-        rejected=explained.where(F.col("reason").isNotNull()).select(*evidence, "reason"),
+        accepted=rows.where(is_usable).selectExpr(*feed.columns),
+        rejected=rows.where(f"NOT ({is_usable})").selectExpr(*evidence, first_reason),
     )
 
 

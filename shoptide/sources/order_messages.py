@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.text import evaluated_once
-from shoptide.functions.times import LAST_SECOND
+from shoptide.functions.times import is_valid_time
 
 # An order line cannot be valued or dated without these.
 SALE_COLUMNS = ("order_id", "site_id", "price", "quantity", "epoch_ms")
@@ -24,7 +24,7 @@ def _json_name(column: str) -> str:
 
 
 def _value(column: str, data_type: str) -> Column:
-    value = F.col(f"envelope.message.{_json_name(column)}")
+    value = F.expr(f"get(objects, 0).{_json_name(column)}")
     if data_type == "string":
         value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     return value.alias(column)
@@ -41,16 +41,12 @@ def decode_order_messages(lines: DataFrame, fields: Mapping[str, str]) -> DataFr
         f"{_json_name(name)} {'variant' if data_type == 'string' else data_type}"
         for name, data_type in fields.items()
     )
-    # from_json stops after the first value. Inside an envelope that ends in the payload's own
-    # hash, the seal is only reached if nothing follows that value.
-    seal = F.xxhash64("line")
-    envelope = F.from_json(
-        F.concat(F.lit('{"message":'), "line", F.lit(',"seal":'), seal.cast("string"), F.lit("}")),
-        f"message struct<{message}>, seal bigint",
-        _STRICT_JSON,
-    )
-    is_object = F.col("envelope.message").isNotNull() & F.col("envelope.seal").eqNullSafe(seal)
-    typed = lines.select("*", evaluated_once(envelope.alias("envelope"))).select(
+    # from_json ignores whatever follows the first value. So the payload is put in a list with a
+    # seal made from its own hash, which comes second only if the payload is exactly one value.
+    sealed = F.expr("""concat('[', line, ',{"seal":', xxhash64(line), '}]')""")
+    objects = F.from_json(sealed, f"array<struct<{message}, seal bigint>>", _STRICT_JSON)
+    is_object = F.expr("get(objects, 0) IS NOT NULL AND get(objects, 1).seal <=> xxhash64(line)")
+    typed = lines.select("*", evaluated_once(objects.alias("objects"))).select(
         *lines.columns,
         *[_value(name, data_type) for name, data_type in fields.items()],
         is_object.alias("is_object"),
@@ -59,5 +55,5 @@ def decode_order_messages(lines: DataFrame, fields: Mapping[str, str]) -> DataFr
     reason = F.when(~F.col("is_object"), "not_a_json_object")
     for name in SALE_COLUMNS:
         reason = reason.when(F.col(name).isNull(), f"missing_{name}")
-    reason = reason.when(~F.col("epoch_ms").between(0, LAST_SECOND * 1000 + 999), "bad_time")
+    reason = reason.when(~is_valid_time("epoch_ms"), "bad_time")
     return typed.withColumn("reason", reason).drop("is_object")

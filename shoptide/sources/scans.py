@@ -26,7 +26,7 @@ class Scanner:
         # Tables written by live jobs are partitioned by ``batch``. A stream has to be told so,
         # because it may start before the first partition exists.
         rows = self._load("parquet", path, f"{schema}, batch bigint")
-        return rows.select(*StructType.fromDDL(schema).names)
+        return rows.selectExpr(*StructType.fromDDL(schema).names)
 
     def text(self, path: str) -> DataFrame:
         """Each ``line`` of a text file or folder, with the ``chunk`` of the file it lies in."""

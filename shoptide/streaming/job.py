@@ -30,6 +30,8 @@ _LOG = logging.getLogger(__name__)
 # The heartbeat that closes the input, thousands of years after the last possible event.
 _END_OF_TIME = 4 * LAST_SECOND
 _LINES_PER_BATCH = 1 << 40
+# Never true, but the optimizer can neither tell that nor move anything past it.
+_OPAQUE_FALSE = "spark_partition_id() < 0"
 
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -106,7 +108,8 @@ class LiveJob:
         Lines that do not decode, and rows that lack their time or a ``required`` column, go to
         ``quarantine/<feed>`` with a reason.
         """
-        screened = screen(self.open(name, feed, needs_seq), feed, [*required, feed.time_column])
+        rows = self.open(name, feed, needs_seq)
+        screened = screen(rows, feed, [*required, feed.time_column], self._pace.most_ahead)
         self.append(f"quarantine/{feed.name}", screened.rejected)
         return screened.accepted
 
@@ -128,13 +131,14 @@ class LiveJob:
             "timestamp_seconds(CAST(value AS BIGINT)) AS clock", "true AS is_heartbeat"
         )
         clock = F.expr(f"timestamp_seconds(least(greatest(epoch_s, 1), {LAST_SECOND}))")
-        # The partition test is never true. It makes the filter non-deterministic, so that Spark
-        # moves neither it nor any later filter ahead of the watermark, where heartbeats must arrive.
+        both = events.withColumn("clock", clock).unionByName(heartbeats, allowMissingColumns=True)
+        # Spark plans every batch anew, without the side that has no data in it. Making all columns
+        # nullable keeps the state's schema the same regardless. And no filter may move ahead of
+        # the watermark, where it would stop the heartbeats.
         return (
-            events.withColumn("clock", clock)
-            .unionByName(heartbeats, allowMissingColumns=True)
+            both.selectExpr(*[f"IF({_OPAQUE_FALSE}, NULL, {name}) AS {name}" for name in both.columns])
             .withWatermark("clock", f"{delay} seconds")
-            .where("is_heartbeat IS NULL OR spark_partition_id() < 0")
+            .where(f"is_heartbeat IS NULL OR {_OPAQUE_FALSE}")
             .drop("is_heartbeat")
         )
 

@@ -31,6 +31,9 @@ class Pace:
         one batch, so none of it counts as late, whatever order it is stored in.
     start
         Where a topic is joined on the first run. Later runs continue from the saved offsets.
+    most_ahead
+        Quarantine events that are timed further than this beyond the wall clock. Without it, one
+        event from the far future moves the watermark there and makes all later ones late.
     """
 
     until: Until = "caught_up"
@@ -38,6 +41,7 @@ class Pace:
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
     start: Start = "latest"
+    most_ahead: Seconds | None = None
 
     def __post_init__(self) -> None:
         for value, choices in ((self.until, get_args(Until)), (self.start, get_args(Start))):

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import Seconds, floor_to
+from shoptide.functions.times import Seconds, day_of, floor_to
 from shoptide.operators.ranking import top_k
 from shoptide.operators.sequences import FollowUp
 from shoptide.operators.windows import SlidingWindows
+from shoptide.sinks.tables import upsert_by
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 
@@ -81,15 +82,19 @@ def count_sliding(
     def close_windows(batch: MicroBatch) -> None:
         spans = batch.with_carried(windows.spans(batch.rows))
         closed = windows.last_ended(F.lit(batch.watermark).cast("bigint"))
-        due = spans.withColumn("last_window", F.least("last_window", closed))
-        batch.append(**{table: finish(windows.stretches(due, keys))})
-        rest = spans.withColumn("first_window", F.greatest("first_window", closed + 1))
-        batch.carry(rest.where("first_window <= last_window"))
+        batch.append(**{table: finish(windows.stretches(windows.up_to(spans, closed), keys))})
+        batch.carry(windows.after(spans, closed))
 
     panes = per_window(events, windows.pane, keys, F.count("*").alias("cnt"))
     job.for_each_batch(table, panes.drop("window"), close_windows)
 
 
+def upsert_windows(batch: MicroBatch, table: str, figures: DataFrame) -> None:
+    """Replace the rows of each ``window_end`` in ``figures`` in an output table stored by day."""
+    dated = figures.select(day_of(F.unix_seconds("window_end")), "*")
+    batch.merge(table, "day", dated, upsert_by("window_end"))
+
+
 def settle(batch: MicroBatch, expected: FollowUp) -> DataFrame:
     """The opening events that a batch from :func:`in_event_order` decides; the rest are carried.
 
