@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 WORD_BITS = 64
 _POSITION_BITS = 6
+_LONGEST_KEY = len(str(-(2**63)))
 
 
 def bitmap_offset(key: str, bits: int, seed: int) -> Column:
-    """A key's place in a bitmap of ``bits`` bits: a polynomial hash of its decimal text."""
-    return F.aggregate(
-        F.split(F.col(key).cast("string"), ""),
-        F.lit(0).cast("bigint"),
-        lambda offset, character: (offset * seed + F.ascii(character)) % bits,
-    )
+    """A 64-bit key's place in a bitmap of ``bits`` bits.
+
+    It is ``offset * seed + character`` folded over the key's decimal text, modulo ``bits``. Written
+    out as a polynomial, it stays in generated code.
+    """
+    terms = [
+        f"ascii(substr(STRING({key}), -{power + 1}, 1)) * {pow(seed, power, bits)}L"
+        for power in range(_LONGEST_KEY)
+    ]
+    return F.expr(f"({' + '.join(terms)}) % {bits}")
 
 
 def word_index(offset: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MINUTE, Seconds, floor_to
+from shoptide.operators.filters import having
 from shoptide.operators.joins import lookup
 
 _BLOCK = 15 * MINUTE
@@ -107,19 +108,18 @@ def bursts(tallies: DataFrame, keys: Sequence[str], within: Seconds) -> DataFram
     at its start, so one that is still open can be fed back in with later tallies.
     """
     tally = F.struct("epoch_s", "has_miss", "hits", "first_seq", "last_s")
-    blocks = tallies.groupBy(*keys, floor_to("epoch_s", _BLOCK).alias("block")).agg(
-        F.sort_array(F.collect_list(tally)).alias("tallies")
-    )
+    placed = having(tallies.withColumn("block", floor_to("epoch_s", _BLOCK)), *keys, "block")
+    blocks = placed.groupBy(*keys, "block").agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
     starts = F.expr(f"""
         aggregate(tallies, array(inherited), (starts, tally) ->
             concat(starts, array({_start_after("tally", "element_at(starts, -1)", within)})))""")
-    placed = (
+    assigned = (
         blocks.join(_inherited_starts(blocks, keys, within), [*keys, "block"], "left")
         .withColumn("starts", starts)
         .selectExpr(*keys, "starts", "posexplode(tallies) AS (index, tally)")
     )
     # A tally adds its hits to the burst open after it, and its miss to the one open before it.
-    effects = placed.selectExpr(
+    effects = assigned.selectExpr(
         *keys,
         f"""stack(2,
             starts[index + 1], false, tally,

@@ -16,6 +16,9 @@ from shoptide.operators.joins import lookup
 from shoptide.session import work_folder
 from shoptide.sinks.tables import Snapshots, materialize
 
+# A score table of this many nodes takes about 100 MB as a broadcast.
+_MOST_BROADCAST_NODES = 2_000_000
+
 
 def _iterations(rows: DataFrame, label: str) -> Snapshots:
     return Snapshots(rows.sparkSession, work_folder(rows.sparkSession, label))
@@ -24,10 +27,11 @@ def _iterations(rows: DataFrame, label: str) -> Snapshots:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges from ``source`` to ``target``.
 
-    Each node merges into the neighbour with the smallest hash, and the edges between merged nodes
-    form the next graph. A new hash every time shrinks the graph by a constant factor whatever its
-    shape, so even one long chain takes only logarithmically many iterations (Bögeholz et al.,
-    "In-database connected component analysis", 2020). Nodes linked only to themselves are left out.
+    Each node merges into its first neighbour in some order, and the edges between merged nodes
+    form the next graph. Ordering by id collapses stars at once. In turn with that, ordering by a
+    fresh hash shrinks any graph by a constant factor, so even one long chain takes logarithmically
+    many iterations (Bögeholz et al., "In-database connected component analysis", 2020). Nodes that
+    are linked only to themselves are left out.
     """
     graphs = _iterations(edges, "components")
     merges: list[DataFrame] = []
@@ -39,13 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = graphs.save(iteration, links.distinct())
         if edges.isEmpty():
             break
-        first = F.xxhash64(F.lit(iteration), "source") <= F.xxhash64(F.lit(iteration), "target")
-        offers = edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.when(first, F.col("source")).otherwise(F.col("target")).alias("offer"),
-        )
-        best = F.min_by("offer", F.xxhash64(F.lit(iteration), "offer")).alias("component")
-        merges.append(materialize(offers.groupBy("node").agg(best), "merges"))
+        ends = F.explode(F.array("source", "target"))
+        offers = edges.withColumn("node", ends).withColumn("offer", ends)
+        order = F.xxhash64(F.lit(iteration), "offer") if iteration % 2 else F.col("offer")
+        chosen = offers.groupBy("node").agg(F.min_by("offer", order).alias("component"))
+        merges.append(materialize(chosen, "merges"))
         for end in ("source", "target"):
             merged = edges.join(merges[-1].withColumnRenamed("node", end), end)
             edges = merged.drop(end).withColumnRenamed("component", end)
@@ -84,26 +86,34 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     without edges would pass, is shared evenly. That share is the same for every node, so only what
     arrives over edges is stored per node, and the share follows from scores adding up to 1.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    part = (damping * F.col("weight") / F.col("total")).alias("part")
-    edges = materialize(lookup(edges, totals, ["source"]).select("source", "target", part), "edges")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    nodes = materialize(nodes, "nodes")
+    edges = materialize(edges, "edges")
+    ends = edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("total")), "nodes")
     node_count = nodes.count()
+    inflow = nodes.selectExpr("source AS node", "0D AS inflow")
     if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    history = _iterations(edges, "page_rank")
-    inflow, even_share = nodes.withColumn("inflow", F.lit(0.0)), 1 / node_count
+        return inflow.toDF("node", "score")
+
+    # An empty edge from each node to itself keeps those that nothing leads to in the table.
+    parts = (
+        lookup(edges, nodes, ["source"])
+        .select("source", "target", (damping * F.col("weight") / F.col("total")).alias("part"))
+        .union(nodes.selectExpr("source", "source", "0D"))
+    )
+    # Stored by target, what the edges pass on is mostly added up before it is shuffled.
+    parts = materialize(parts.hint("rebalance", "target"), "parts")
+    is_small = node_count <= _MOST_BROADCAST_NODES
+
+    history, even_share = _iterations(edges, "page_rank"), 1 / node_count
     for iteration in range(iterations):
-        score = F.coalesce("inflow", F.lit(0.0)) + even_share
+        scores = inflow.selectExpr("node AS source", f"inflow + {even_share!r}D AS score")
         passed = (
-            edges.join(inflow.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("part")).alias("inflow"))
+            parts.join(F.broadcast(scores) if is_small else scores, "source")
+            .groupBy("target")
+            .agg(F.expr("sum(score * part)"))
+            .toDF("node", "inflow")
         )
         total = Observation()
-        inflow = history.save(iteration, passed.observe(total, F.sum("inflow").alias("inflow")))
+        inflow = history.save(iteration, passed.observe(total, F.expr("sum(inflow) AS inflow")))
         even_share = (1 - total.get["inflow"]) / node_count
-    score = F.coalesce("inflow", F.lit(0.0)) + even_share
-    return nodes.join(inflow, "node", "left").select("node", score.alias("score"))
+    return inflow.select("node", (F.col("inflow") + even_share).alias("score"))

@@ -90,14 +90,15 @@ def item_recommendations(
             f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, items + {top}))) AS place",
         )
     )
-    offers = lookup(places, _stock_shelves(seen, interests, half_life), ["shelf", "place"], "inner")
+    # An outer join, because Spark underrates exploded rows and would broadcast them in an inner one.
+    offers = lookup(places, _stock_shelves(seen, interests, half_life), ["shelf", "place"])
     viewed = seen.where(F.col("shelf") == _SHOP).selectExpr("user_id", "item_id", "true AS is_seen")
     unseen = (
         offers.selectExpr("user_id", "item_id", "interest * share AS score", "false AS is_seen")
         .unionByName(viewed, allowMissingColumns=True)
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
-        .where("NOT is_seen")
+        .where("NOT is_seen AND score IS NOT NULL")
     )
     ranked = top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], top)
     return ranked.select("user_id", "rank", "item_id", "score")

@@ -8,25 +8,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import DAY, HOUR, MINUTE, Seconds, floor_div
+from shoptide.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, Seconds, floor_div
 from shoptide.operators.filters import having
 from shoptide.operators.joins import lookup
 from shoptide.plans.orders.analysis import order_times, pay_status
 
 # How long after its creation an order is scored, and so how much of it may be looked at.
 _SCORED_AFTER = MINUTE
+# Values are measured against this one, at which an order of unknown value is placed.
+_TYPICAL_AMOUNT = 10_000
 
 # What the model sees of an order. Text values are categories.
 _FEATURES = {
-    "log_amount": "log1p(greatest(amount, 0))",
+    "log_amount": f"coalesce(ln(amount / {_TYPICAL_AMOUNT}), 0)",
     "log_lines": "log1p(coalesce(lines, 0))",
     "log_units": "log1p(greatest(units, 0))",
-    "has_amount": "CAST(amount IS NOT NULL AS STRING)",
+    "has_amount": "CAST((amount > 0) IS TRUE AS STRING)",
     "is_new": "CAST(is_new_order AS STRING)",
     "site": "CAST(site_id AS STRING)",
-    "hour_of_day": f"CAST(pmod(create_s, {DAY}) DIV {HOUR} AS STRING)",
+    "part_of_day": f"CAST(pmod(create_s + {SHOP_UTC_OFFSET}, {DAY}) DIV {6 * HOUR} AS STRING)",
 }
 _HASHED_FEATURES = 1 << 12
+# The ridge penalty for the whole history. It fades as orders accumulate, and last for rare sites.
+_PENALTY = 8.0
 
 
 def order_features(
@@ -72,7 +76,9 @@ def train(features: DataFrame) -> LogisticRegressionModel:
     # certainty, or no model at all.
     prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS DOUBLE) AS timed_out")
     history = having(features, "timed_out").unionByName(prior, allowMissingColumns=True)
-    learner = LogisticRegression(labelCol="timed_out", regParam=0.01, tol=1e-4)
+    learner = LogisticRegression(
+        labelCol="timed_out", regParam=_PENALTY / history.count(), standardization=False, tol=1e-4
+    )
     return learner.fit(_as_vectors(history))
 
 

@@ -207,7 +207,8 @@ class LiveJob:
         """Wait until all of ``queries`` have ended. If one fails, stop the others and raise."""
         started: list[StreamingQuery] = []
         try:
-            for writer, settings in queries:
+            # The quarantines were added first but have the least to do.
+            for writer, settings in reversed(queries):
                 with default_settings(self.spark, settings):
                     started.append(writer.trigger(**trigger).start())
             running = started
