@@ -28,7 +28,7 @@ _PACE_SETTINGS = tuple(inspect.signature(Pace).parameters)
 
 
 def _add_option(parser: argparse.ArgumentParser, owner: Callable, name: str) -> None:
-    """Add the option for ``owner``'s parameter ``name``. Left out, the parameter's default holds."""
+    """Add the option for ``owner``'s parameter ``name``. If it is left out, the default holds."""
     kind = get_type_hints(owner, include_extras=True)[name]
     default = inspect.signature(owner).parameters[name].default
     if NoneType in get_args(kind):
@@ -102,9 +102,10 @@ def build_parser() -> argparse.ArgumentParser:
     groups = parser.add_subparsers(required=True, metavar="COMMAND")
     for group, purpose, functions, action in (
         ("run", "Run a live or batch job.", catalog.jobs(), _run),
-        ("analyze", "Run an analysis in batch, into a table of its name.", catalog.analyses(), _analyze),
+        ("analyze", "Run an analysis in batch and store it.", catalog.analyses(), _analyze),
     ):
-        commands = groups.add_parser(group, help=purpose).add_subparsers(required=True, metavar="NAME")
+        subparser = groups.add_parser(group, help=purpose)
+        commands = subparser.add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             _add_command(commands, name, function, action)
     _add_command(groups, "watch", watch, _run)
@@ -115,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name."""
     settings = vars(build_parser().parse_args(arguments))
-    action, inputs, output, show = (settings.pop(key) for key in ("action", "input", "output", "show"))
+    action, inputs, output, show = map(settings.pop, ("action", "input", "output", "show"))
     spark = SparkSession.getActiveSession() or build_session("shoptide")
     result = action(spark, inputs, output, settings)
     if show and result is not None:

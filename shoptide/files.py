@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def numbers_in(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers that follow ``prefix`` in the names inside ``folder``."""
+    names = [name.removeprefix(prefix) for name in names_in(spark, folder)]
+    return [int(name) for name in names if name.isdigit()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     file_system, target = _resolve(spark, path)
@@ -54,20 +60,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole at ``path``, unless one is there already."""
-    if exists(spark, path):
-        return
-    draft = Draft(spark, path.rpartition("/")[0])
-    file_system, target = _resolve(spark, draft.path)
-    stream = file_system.create(target, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    draft.move_to(path)
-
-
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Rename ``path`` to ``destination``, which must not exist."""
     file_system, target = _resolve(spark, destination)
@@ -79,7 +71,7 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
 class Draft:
     """A fresh path inside ``folder`` that Spark's readers skip until it is moved into place.
 
-    A draft belongs to the run that named it, and is the only thing this library ever deletes.
+    A draft belongs to the run that named it, which is why that run may delete it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -97,6 +89,21 @@ class Draft:
         file_system.delete(target, True)
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> Draft | None:
+    """Make a small file appear whole at ``path``, unless one is there already."""
+    if exists(spark, path):
+        return None
+    draft = Draft(spark, path.rpartition("/")[0])
+    file_system, target = _resolve(spark, draft.path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    draft.move_to(path)
+    return draft
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder inside ``parent`` that lasts until the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -109,7 +109,8 @@ def bursts(tallies: DataFrame, keys: Sequence[str], within: Seconds) -> DataFram
     """
     tally = F.struct("epoch_s", "has_miss", "hits", "first_seq", "last_s")
     placed = having(tallies.withColumn("block", floor_to("epoch_s", _BLOCK)), *keys, "block")
-    blocks = placed.groupBy(*keys, "block").agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
+    in_order = F.sort_array(F.collect_list(tally))
+    blocks = placed.groupBy(*keys, "block").agg(in_order.alias("tallies"))
     starts = F.expr(f"""
         aggregate(tallies, array(inherited), (starts, tally) ->
             concat(starts, array({_start_after("tally", "element_at(starts, -1)", within)})))""")

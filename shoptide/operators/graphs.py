@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
 from shoptide.session import work_folder
-from shoptide.sinks.tables import Snapshots, materialize
+from shoptide.sinks.snapshots import Snapshots
+from shoptide.sinks.tables import materialize
 
 # A score table of this many nodes takes about 100 MB as a broadcast.
 _MOST_BROADCAST_NODES = 2_000_000
@@ -25,7 +26,7 @@ def _iterations(rows: DataFrame, label: str) -> Snapshots:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` of the undirected edges from ``source`` to ``target``.
+    """A ``component`` label for each ``node`` of undirected edges (``source``, ``target``).
 
     Each node merges into its first neighbour in some order, and the edges between merged nodes
     form the next graph. Ordering by id collapses stars at once. In turn with that, ordering by a
@@ -63,19 +64,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def dense_core(links: DataFrame, least_links: Mapping[str, int]) -> DataFrame:
     """The largest set of ``links`` in which each value of a column has its ``least_links``.
 
-    Links with a weak end are peeled off until none is left. The result does not depend on the order.
+    Links with a weak end are peeled off until none is left; the order does not matter.
     """
     cores = _iterations(links, "core")
-    size = None
+    size_before = None
     for iteration in count():
+        links = cores.save(iteration, links)
+        size = links.count()
+        if size in (0, size_before):
+            break
+        size_before = size
         for end, least in least_links.items():
             degrees = links.groupBy(end).agg(F.count("*").alias("degree"))
             strong = degrees.where(F.col("degree") >= least).select(end)
             links = lookup(links, strong, [end], "left_semi")
-        links = cores.save(iteration, links)
-        size, size_before = links.count(), size
-        if size in (0, size_before):
-            break
     return links
 
 

@@ -42,7 +42,7 @@ class TimeBand:
     def join(
         self, left: DataFrame, right: DataFrame, how: str = "inner", also: Column | None = None
     ) -> DataFrame:
-        """An ``inner`` or ``left`` join of two tables or two streams; ``also`` is a further test."""
+        """An inner, left or semi join of two tables or streams; ``also`` is a further test."""
         condition = self._condition() if also is None else self._condition() & also
         return self._bucketed_left(left).join(self._bucketed_right(right), condition, how)
 

@@ -89,12 +89,14 @@ class SlidingWindows:
         measures = [name for name in spans.columns if name not in (*keys, *_BOUNDS)]
         block_bits = (_WINDOWS_PER_BLOCK * self.overlap).bit_length()
         first_block, last_block = (f"shiftright({bound}, {block_bits})" for bound in _BOUNDS)
+        crosses_border = f"{last_block} > {first_block}"
+        # A span steps up where it begins, once more in a second block, and down after its end.
         steps = spans.where(_NOT_EMPTY).selectExpr(
             *keys,
             *measures,
             f"""stack(3,
                 {first_block}, first_window, 1,
-                {last_block}, shiftleft({last_block}, {block_bits}), INT({last_block} > {first_block}),
+                {last_block}, shiftleft({last_block}, {block_bits}), INT({crosses_border}),
                 {last_block}, last_window + 1, -1
             ) AS (block, first_window, sign)""",
         )
@@ -147,13 +149,14 @@ class SlidingWindows:
         return ranked.select("window_end", *groups, "rank", key, *values)
 
     def _aligned_pieces(self, stretches: DataFrame) -> DataFrame:
-        """Cut each stretch into the fewest pieces of ``2 ** n`` windows that start at a multiple of that.
+        """Cut each stretch into the fewest pieces whose length, ``2 ** n``, divides their start.
 
         Of each length a stretch needs at most the first and the last piece that fit inside it, and
         only if they are not half of a longer one that fits too.
         """
         values = [name for name in stretches.columns if name not in _BOUNDS]
-        fitting = stretches.withColumn("n", F.explode(F.lit(list(range(self.overlap.bit_length())))))
+        powers = list(range(self.overlap.bit_length()))
+        fitting = stretches.withColumn("n", F.explode(F.lit(powers)))
         outermost = fitting.selectExpr(
             *values,
             "n",

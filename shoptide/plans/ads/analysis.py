@@ -109,7 +109,7 @@ def ad_order_attribution(
     max_clicks: int = MAX_CLICKS,
     lookback: Seconds = HOUR,
 ) -> DataFrame:
-    """Each order with its buyer's last kept click of the ``lookback`` before it, if there is one."""
+    """Each order with its buyer's last kept click of the ``lookback`` before it, if any."""
     kept = _first_clicks(ad_click, max_clicks).select("user_id", "epoch_s", "seq", "ad_id")
     orders = latest_before(placed_orders(sub_order), kept, ["user_id"], lookback, "click")
     return orders.selectExpr(

@@ -96,8 +96,9 @@ def abandoned_carts(user_behavior: DataFrame, *, timeout: Seconds = CART_TIMEOUT
 def item_moves(user_behavior: DataFrame, *, idle: Seconds = IDLE) -> DataFrame:
     """How often a view of one item was directly followed, in the same visit, by one of another."""
     steps = views(user_behavior, "user_id", "item_id").select("user_id", "item_id", *EVENT_ORDER)
-    paths = Ordered.by(steps, ["user_id"], EVENT_ORDER).with_previous("before", "item_id", "epoch_s")
-    moves = paths.rows.where(f"item_id != before.item_id AND epoch_s - before.epoch_s <= {idle}")
+    paths = Ordered.by(steps, ["user_id"], EVENT_ORDER)
+    pairs = paths.with_previous("before", "item_id", "epoch_s").rows
+    moves = pairs.where(f"item_id != before.item_id AND epoch_s - before.epoch_s <= {idle}")
     return moves.groupBy(
         F.col("before.item_id").alias("item_id"), F.col("item_id").alias("next_item_id")
     ).agg(F.count("*").alias("cnt"))

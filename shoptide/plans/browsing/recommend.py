@@ -70,6 +70,18 @@ def _stock_shelves(seen: DataFrame, interests: DataFrame, half_life: Seconds) ->
     )
 
 
+def _places_to_read(interests: DataFrame, top: int) -> DataFrame:
+    """A row per ``place`` that may hold a user's best unseen items. A crawler's are dealt out."""
+    depth = F.col("items") + top
+    starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
+    places = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth))
+    return (
+        interests.withColumn("start", F.explode(starts))
+        .repartition(shuffle_width(interests.sparkSession), "user_id", "start")
+        .select("user_id", "shelf", "interest", F.explode(places).alias("place"))
+    )
+
+
 def item_recommendations(
     user_behavior: DataFrame, *, cutoff: int, top: int = TOP, half_life: Seconds = HALF_LIFE
 ) -> DataFrame:
@@ -79,19 +91,9 @@ def item_recommendations(
     """
     seen = materialize(_seen_on_shelves(user_behavior, cutoff), "seen")
     interests = materialize(_interests(seen), "interests")
-    # A crawler has to read far along a shelf, so its places are dealt out over many tasks.
-    places = (
-        interests.withColumn("start", F.expr(f"explode(sequence(1, items + {top}, {_PLACES_PER_ROW}))"))
-        .repartition(shuffle_width(seen.sparkSession), "user_id", "start")
-        .selectExpr(
-            "user_id",
-            "shelf",
-            "interest",
-            f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, items + {top}))) AS place",
-        )
-    )
-    # An outer join, because Spark underrates exploded rows and would broadcast them in an inner one.
-    offers = lookup(places, _stock_shelves(seen, interests, half_life), ["shelf", "place"])
+    shelves = _stock_shelves(seen, interests, half_life)
+    # An outer join: Spark underrates exploded rows and would broadcast them in an inner one.
+    offers = lookup(_places_to_read(interests, top), shelves, ["shelf", "place"])
     viewed = seen.where(F.col("shelf") == _SHOP).selectExpr("user_id", "item_id", "true AS is_seen")
     unseen = (
         offers.selectExpr("user_id", "item_id", "interest * share AS score", "false AS is_seen")

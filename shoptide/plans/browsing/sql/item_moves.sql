@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT item_id, lead(item_id) OVER path AS next_item_id, lead(epoch_s) OVER path - epoch_s AS gap
+    SELECT item_id, lead(item_id) OVER path AS next_item_id,
+           lead(epoch_s) OVER path - epoch_s AS gap
     FROM ({{timed_views}})
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL
     WINDOW path AS (PARTITION BY user_id ORDER BY epoch_s, seq)

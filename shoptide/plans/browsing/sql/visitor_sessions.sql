@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM user_behavior
     WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS visit
+    SELECT *,
+           count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS visit
     FROM gaps
 )
 SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS first_ts,

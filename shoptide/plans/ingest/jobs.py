@@ -121,11 +121,16 @@ def ingest_feeds(
 
 
 def behavior_topic_publish(
-    spark: SparkSession, user_behavior: str, output: str, *, broker: str, topic: str = BEHAVIOR_TOPIC
+    spark: SparkSession,
+    user_behavior: str,
+    output: str,
+    *,
+    broker: str,
+    topic: str = BEHAVIOR_TOPIC,
 ) -> DataFrame:
     """Send stored behavior events to a topic as text lines, and return the messages.
 
-    ``broker`` is ``kafka://host:port`` or a folder. Rows that a line cannot hold go to ``quarantine``.
+    ``broker`` is ``kafka://host:port`` or a folder. Rows that fit no line go to ``quarantine``.
     """
     fields = USER_BEHAVIOR.fields
     events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted

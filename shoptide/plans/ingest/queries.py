@@ -60,4 +60,5 @@ def behavior_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and hour, how many events arrived late and by how much at most."""
-    return analysis.late_event_audit(**{feed.name: load(spark, data_dir, feed) for feed in LINE_FEEDS})
+    tables = {feed.name: load(spark, data_dir, feed) for feed in LINE_FEEDS}
+    return analysis.late_event_audit(**tables)

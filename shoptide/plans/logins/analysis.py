@@ -98,7 +98,7 @@ def login_fail_consecutive(login_event: DataFrame, *, within: Seconds = WITHIN)
 
 
 def login_fail_pattern(login_event: DataFrame, *, within: Seconds = WITHIN) -> DataFrame:
-    """An alert for every two failures of a user in a row in event time, less than ``within`` apart."""
+    """An alert for every two failures in a row in event time, less than ``within`` apart."""
     pairs = failure_pairs(attempts(login_event), EVENT_ORDER, within)
     return pair_alerts(pairs, PATTERN_MESSAGE, within)
 
@@ -142,7 +142,7 @@ def failure_measures() -> list[Column]:
 
 
 def address_alerts(per_account: DataFrame, window: Sequence[str], min_users: int) -> DataFrame:
-    """Add up :func:`failure_measures` per address and keep those that hit ``min_users`` accounts."""
+    """Add up :func:`failure_measures` per address, for those with ``min_users`` accounts."""
     totals = per_account.groupBy(*window, "ip").agg(
         F.count("*").alias("user_count"),
         F.sum("fails").alias("fail_count"),
@@ -167,7 +167,7 @@ def account_takeover_orders(
     within: Seconds = WITHIN,
     lookback: Seconds = HOUR,
 ) -> DataFrame:
-    """Orders placed up to ``lookback`` after a login that succeeded right after two quick failures."""
+    """Orders up to ``lookback`` after a login that succeeded right after two quick failures."""
     tries = having(login_event, "user_id", "epoch_s").withColumn(
         "failed", F.col("event_type").eqNullSafe("fail")
     )

@@ -4,7 +4,8 @@ WITH RECURSIVE attempts AS ({{numbered_attempts}}), reach AS (
            min(by_time) FILTER (NOT failed) OVER onward AS next_other,
            min(by_time) FILTER (failed) OVER onward AS next_failure
     FROM attempts
-    WINDOW span AS (PARTITION BY user_id ORDER BY epoch_s RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING),
+    WINDOW span AS (PARTITION BY user_id ORDER BY epoch_s
+                    RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING),
            onward AS (PARTITION BY user_id ORDER BY by_time DESC)
 ), successors AS MATERIALIZED (
     SELECT opener.user_id, opener.by_time, following_row.next_failure

@@ -15,7 +15,7 @@ from shoptide.functions.times import Seconds
 from shoptide.operators.filters import having
 from shoptide.plans.orders import analysis, risk
 from shoptide.plans.orders.analysis import TIMEOUT
-from shoptide.sinks.tables import materialize, replace_table
+from shoptide.sinks.tables import claim, materialize, replace_table
 from shoptide.sources.feeds import ORDER_EVENT, SUB_ORDER
 from shoptide.sources.inputs import read_stored
 from shoptide.streaming.job import LiveJob
@@ -91,7 +91,7 @@ def order_pay_status(
 
     An order is judged as soon as it has both a creation and a payment. A missing one is reported
     ``timeout`` plus ``grace`` after the other. Should it still come, a second row corrects the
-    first; repeated events within ``memory`` add nothing. The result is one current verdict per order.
+    first; repeated events within ``memory`` add nothing. The result has one verdict per order.
     """
     wait = timeout + grace
     tables = {"paid": "paid", "other": "exceptions"}
@@ -100,7 +100,8 @@ def order_pay_status(
         is_complete = F.col("create_s").isNotNull() & F.col("pay_s").isNotNull()
         is_overdue = F.least("create_s", "pay_s") + wait <= batch.watermark
         verdict = F.when(is_complete | is_overdue, analysis.pay_status(timeout))
-        verdicts = analysis.order_verdicts(_orders_to_report(batch, verdict, wait + memory), timeout)
+        orders = _orders_to_report(batch, verdict, wait + memory)
+        verdicts = analysis.order_verdicts(orders, timeout)
         batch.route(verdicts, F.expr("IF(status = 'paid', 'paid', 'other')"), tables)
 
     job = LiveJob(spark, output, pace)
@@ -169,6 +170,7 @@ def order_timeout_risk(
     lines = read_stored(spark, sub_order, SUB_ORDER).accepted
     features = materialize(risk.order_features(events, lines, cutoff, timeout), "order_features")
     if retrain:
+        claim(spark, f"{output}/model")
         risk.train(features).write().overwrite().save(f"{output}/model")
     model = LogisticRegressionModel.load(f"{output}/model")
     risks = risk.score(model, features.where(F.col("create_s") >= cutoff))

@@ -86,7 +86,7 @@ def reconcile(entries: DataFrame, tolerance: Seconds) -> DataFrame:
 def tx_reconcile(
     order_event: DataFrame, receipt: DataFrame, *, tolerance: Seconds = TOLERANCE
 ) -> DataFrame:
-    """All pairs at most ``tolerance`` apart, and the payments and receipts left without a partner."""
+    """All pairs at most ``tolerance`` apart, and the payments and receipts that are left over."""
     return reconcile(_timed_ledger(order_event, receipt), tolerance)
 
 

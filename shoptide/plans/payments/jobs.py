@@ -84,7 +84,7 @@ def tx_reconcile(
     delay: Seconds = SHORT_WAIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Sort payments and receipts into ``matches``, ``unmatched_payments`` and ``unmatched_receipts``.
+    """Sort both feeds into ``matches``, ``unmatched_payments`` and ``unmatched_receipts``.
 
     A row is reported once no partner within ``tolerance`` can come any more.
     """

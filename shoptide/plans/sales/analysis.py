@@ -60,7 +60,7 @@ def placed_orders(sub_order: DataFrame) -> DataFrame:
 
 
 def add_site_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Add up partial totals per day and site. The name that arrived first, by ``name_seq``, stays."""
+    """Add up partial totals per day and site. The name with the least ``name_seq`` stays."""
     parts = first.unionByName(second, allowMissingColumns=True)
     return parts.groupBy("day", "site_id").agg(
         F.min_by("site_name", "name_seq").alias("site_name"),
@@ -175,4 +175,5 @@ def top_merchandise(
 ) -> DataFrame:
     """Each site's products with the most units sold per shop day."""
     lines = having(sale_lines(sub_order, utc_offset), "merchandise_id")
-    return best_sellers(lines.groupBy("day", "site_id", "merchandise_id").agg(*line_measures()), top)
+    products = lines.groupBy("day", "site_id", "merchandise_id")
+    return best_sellers(products.agg(*line_measures()), top)

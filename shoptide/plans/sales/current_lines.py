@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptide import files
 from shoptide.session import side_by_side
-from shoptide.sinks.tables import MergedTable, materialize, publish, replace_table
+from shoptide.sinks.merged import MergedTable
+from shoptide.sinks.tables import materialize, replace_table
 from shoptide.sources.feeds import SUB_ORDER
 from shoptide.sources.inputs import raw_by_default, read_stored
 
@@ -44,24 +45,19 @@ def sub_order_merge(
     merge rewrites only those it touches. Merging the same messages again changes no value.
     ``action`` says whether a line was ``inserted``, ``updated`` or ``kept`` as first stored.
     """
-    path = f"{output}/current"
     files.write_text_once(spark, f"{output}/_state/buckets", str(buckets))
     buckets = int(files.read_text(spark, f"{output}/_state/buckets"))
+    stored = _versions(read_stored(spark, sub_order, SUB_ORDER, _IDENTITY).accepted, False, buckets)
     decoded = read_stored(spark, raw_by_default(messages), SUB_ORDER, _IDENTITY)
 
-    def fill_once() -> None:
-        stored = read_stored(spark, sub_order, SUB_ORDER, _IDENTITY).accepted
-        first = _winners(_versions(stored, False, buckets)).hint("rebalance", "bucket")
-        publish(first, path, partition_by=["bucket"])
-
+    table = MergedTable(spark, f"{output}/current", "bucket", stored.schema)
     changes, *_ = side_by_side(
         spark,
         lambda: materialize(_versions(decoded.accepted, True, buckets), "line_changes"),
         lambda: replace_table(decoded.rejected, f"{output}/quarantine/sub_order"),
-        fill_once,
+        lambda: table.fill(_winners(stored)),
     )
-    table = MergedTable(spark, path, "bucket", changes.schema)
-    table.merge(changes, lambda stored, new: _winners(stored.unionByName(new)))
+    table.merge(changes, lambda current, new: _winners(current.unionByName(new)))
 
     action = (
         F.when(~F.col("from_message"), "kept")

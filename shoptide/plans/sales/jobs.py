@@ -11,7 +11,8 @@ from shoptide.functions.times import DAY, SHOP_UTC_OFFSET, Seconds, day_of, floo
 from shoptide.plans.sales import analysis
 from shoptide.session import side_by_side
 from shoptide.sinks.days import DayRange, replace_days
-from shoptide.sinks.tables import replace_partitions, replace_table, upsert_by
+from shoptide.sinks.merged import upsert_by
+from shoptide.sinks.tables import replace_partitions, replace_table
 from shoptide.sources.feeds import SUB_ORDER
 from shoptide.sources.inputs import raw_by_default, read_stored
 from shoptide.sources.order_messages import SALE_COLUMNS
@@ -116,8 +117,9 @@ def top_merchandise(
 
     def rank_again(batch: MicroBatch) -> None:
         by_product = upsert_by("day", "site_id", "merchandise_id")
-        changed_days = batch.merge("products", "day", batch.rows, by_product)
-        replace_partitions(analysis.best_sellers(changed_days, top), f"{output}/best_sellers", "day")
+        read_changed_days = batch.merge("products", "day", batch.rows, by_product)
+        rankings = analysis.best_sellers(read_changed_days(), top)
+        replace_partitions(rankings, f"{output}/best_sellers", "day")
 
     job = LiveJob(spark, output, pace)
     lines = job.read(sub_order, SUB_ORDER, [*SALE_COLUMNS, "merchandise_id"])

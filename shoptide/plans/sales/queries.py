@@ -40,7 +40,8 @@ def site_daily_gmv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every order line, after merging the messages into the stored lines."""
     stored = table_path(data_dir, "sub_order")
-    return current_lines.sub_order_merge(spark, stored, *_paths(spark, data_dir, "sub_order_message"))
+    messages, output = _paths(spark, data_dir, "sub_order_message")
+    return current_lines.sub_order_merge(spark, stored, messages, output)
 
 
 def site_gmv_running(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +56,5 @@ def gmv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_paid_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily sales by whether they were paid."""
-    return analysis.site_paid_gmv(load(spark, data_dir, SUB_ORDER), load(spark, data_dir, ORDER_EVENT))
+    lines, events = load(spark, data_dir, SUB_ORDER), load(spark, data_dir, ORDER_EVENT)
+    return analysis.site_paid_gmv(lines, events)

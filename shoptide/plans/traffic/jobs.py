@@ -83,8 +83,8 @@ def unique_visitors_bitmap(
         return words.agg(F.bit_or("bits").alias("bits"))
 
     def recount(batch: MicroBatch) -> None:
-        touched = batch.merge("bitmaps", "end_s", batch.rows, set_bits)
-        upsert_windows(batch, "visitors", batch.hold(analysis.count_set_bits(touched)))
+        read_touched = batch.merge("bitmaps", "end_s", batch.rows, set_bits)
+        upsert_windows(batch, "visitors", batch.hold(analysis.count_set_bits(read_touched())))
 
     def as_words(visits: DataFrame) -> DataFrame:
         return analysis.visitor_bitmaps(visits, size, bits, seed)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import HOUR, floor_to
 from shoptide.operators.joins import lookup
 from shoptide.plans.traffic.analysis import views
-from shoptide.sinks.tables import MergedTable, append_batch, materialize, read_table
+from shoptide.sinks.merged import MergedTable
+from shoptide.sinks.tables import append_batch, materialize, read_table
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
 
@@ -64,9 +65,8 @@ class CategoryTraffic:
     def _fresh_views(self, load: DataFrame) -> DataFrame:
         counted = self._traffic.read().groupBy("end_s").agg(F.max("last_seq").alias("counted_to"))
         hourly = views(load).withColumn("end_s", floor_to("epoch_s", HOUR) + HOUR)
-        # One row per stored hour: under nine thousand for each year of history.
         return (
-            hourly.join(F.broadcast(counted), "end_s", "left")
+            lookup(hourly, counted, ["end_s"])
             .where("counted_to IS NULL OR seq > counted_to")
             .groupBy(*_GROUP, "user_id")
             .agg(F.count("*").alias("pv"), F.max("seq").alias("last_seq"))

@@ -38,24 +38,31 @@ def hot_urls(
     return windows.leaders(windows.counts(_hits(request), ["url"]), "url", top)
 
 
-def url_ranking_full(
-    request: DataFrame, *, size: Seconds = SIZE, slide: Seconds = SLIDE
-) -> DataFrame:
-    """Every requested url of each sliding window with its rank, however many there are."""
-    windows = SlidingWindows(size, slide)
-    counts = windows.expand(windows.counts(_hits(request), ["url"]))
+def rank_all(counts: DataFrame, windows: SlidingWindows, largest_share: float = 1) -> DataFrame:
+    """Stretches of url counts as a ranking per window that leaves no url out.
+
+    ``largest_share`` is the most of the result that one window can hold, if that is known.
+    """
     by_count = Ordered.by(
-        counts.select("window_end", "url", (-F.col("cnt")).alias("minus_cnt")),
+        windows.expand(counts).withColumn("minus_cnt", -F.col("cnt")).drop("cnt"),
         keys=["window_end"],
         order=["minus_cnt", "url"],
-        # A url that is in one window is in size / slide of them.
-        largest_share=1 / max(size // slide, 1),
+        largest_share=largest_share,
     )
     return by_count.with_number("rank").rows.selectExpr(
         "window_end", "CAST(rank AS INT) AS rank", "url", "-minus_cnt AS cnt"
     )
 
 
+def url_ranking_full(
+    request: DataFrame, *, size: Seconds = SIZE, slide: Seconds = SLIDE
+) -> DataFrame:
+    """Every requested url of each sliding window with its rank, however many there are."""
+    windows = SlidingWindows(size, slide)
+    # A url that is in one window is in size / slide of them.
+    return rank_all(windows.counts(_hits(request), ["url"]), windows, 1 / max(size // slide, 1))
+
+
 def hot_urls_allowed_lateness(
     request: DataFrame,
     *,

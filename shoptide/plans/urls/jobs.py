@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from shoptide.streaming.stateful import count_sliding, per_window, upsert_window
 RANKINGS = "window_end timestamp, rank int, url string, cnt bigint"
 
 
+def _requests(job: LiveJob, access_log: str, time_zone: str, delay: Seconds) -> DataFrame:
+    requests = job.read(raw_by_default(access_log), requests_logged_in(time_zone), ["url"])
+    return job.watermarked(requests, delay)
+
+
 def hot_urls(
     spark: SparkSession,
     access_log: str,
@@ -32,15 +39,31 @@ def hot_urls(
     time_zone: str = "UTC",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Live leaderboard: append each window's most requested urls to ``rankings``, once it is final."""
-    job = LiveJob(spark, output, pace)
-    requests = job.read(raw_by_default(access_log), requests_logged_in(time_zone), ["url"])
-    windows = SlidingWindows(size, slide)
+    """Live leaderboard: append each closed window's most requested urls to ``rankings``."""
+    job, windows = LiveJob(spark, output, pace), SlidingWindows(size, slide)
+    requests = _requests(job, access_log, time_zone, delay)
+    rank = partial(windows.leaders, key="url", top=top)
+    count_sliding(job, "rankings", requests, ["url"], windows, rank)
+    job.run()
+    return job.table("rankings", RANKINGS)
 
-    def rank(counts: DataFrame) -> DataFrame:
-        return windows.leaders(counts, "url", top)
 
-    count_sliding(job, "rankings", job.watermarked(requests, delay), ["url"], windows, rank)
+def url_ranking_full(
+    spark: SparkSession,
+    access_log: str,
+    output: str,
+    *,
+    size: Seconds = SIZE,
+    slide: Seconds = SLIDE,
+    delay: Seconds = DISORDER + LATENESS,
+    time_zone: str = "UTC",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append each closed window's ranking of all requested urls to ``rankings``."""
+    job, windows = LiveJob(spark, output, pace), SlidingWindows(size, slide)
+    requests = _requests(job, access_log, time_zone, delay)
+    rank = partial(analysis.rank_all, windows=windows)
+    count_sliding(job, "rankings", requests, ["url"], windows, rank)
     job.run()
     return job.table("rankings", RANKINGS)
 
@@ -73,10 +96,9 @@ def hot_urls_revised(
         batch.carry(panes.where(F.col("epoch_s") > batch.watermark))
 
     job = LiveJob(spark, output, pace)
-    requests = job.read(raw_by_default(access_log), requests_logged_in(time_zone), ["url"])
     # A pane stays open until the last window that it lies in is frozen.
-    watermarked = job.watermarked(requests, delay + size)
-    counts = per_window(watermarked, windows.pane, ["url"], F.count("*").alias("cnt"))
+    requests = _requests(job, access_log, time_zone, delay + size)
+    counts = per_window(requests, windows.pane, ["url"], F.count("*").alias("cnt"))
     job.for_each_batch("rankings", counts.drop("window"), revise, "update")
     job.run()
     return job.table("rankings", RANKINGS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def watch(spark: SparkSession, table: str, *, label: str = "", follow: bool = True) -> None:
-    """Print a result table's rows, headed by ``label``, and with ``follow`` the new ones as they come.
+    """Print a result table's rows under a ``label``, and ``follow`` it as new ones come.
 
     The table must have been written to at least once.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptide import files
 from shoptide.functions.times import DAY, TICKS_PER_SECOND, Seconds
-from shoptide.sinks.tables import materialize, read_table, replace_partitions, replace_table
+from shoptide.sinks.tables import claim, materialize, read_table, replace_partitions
 
 _EPOCH = date(1970, 1, 1)
 
@@ -51,6 +51,7 @@ def replace_days(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
     range, so one that no longer has any rows is emptied.
     """
     spark = rows.sparkSession
+    claim(spark, path)
     if days.first or days.last:
         within = F.col("day").between(days.first or F.col("day"), days.last or F.col("day"))
         rows = materialize(rows.where(within), "days")
@@ -58,6 +59,6 @@ def replace_days(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
         names = [name for name in files.names_in(spark, path) if name.startswith("day=")]
         for day in (date.fromisoformat(name.removeprefix("day=")) for name in names):
             if day in days and day not in filled:
-                replace_table(rows.drop("day").limit(0), f"{path}/day={day}")
+                rows.drop("day").limit(0).write.parquet(f"{path}/day={day}", mode="overwrite")
     replace_partitions(rows, path, "day")
     return read_table(spark, path, rows.schema)

@@ -1,35 +1,58 @@
-"""Parquet result tables: rebuilt whole, replaced by partition, published once, or merged into."""
+"""Parquet result tables: rebuilt whole, replaced by partition, or grown in write-once batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide import files
 from shoptide.session import work_folder
 
-# Takes the stored rows of some partitions and the changes to them; gives their new content.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Schema = StructType | str
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The columns of ``schema`` from a table. A table that was never written is empty."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-    return _no_rows(spark, schema)
-
+def read_table(
+    spark: SparkSession, path: str, schema: Schema, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """The columns of ``schema`` from a table, or from the named ``partitions`` of it.
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    Whatever was never written is empty.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(schema)
+    if partitions is None:
+        folders = [path] if files.exists(spark, path) else []
+    else:
+        stored = set(files.names_in(spark, path))
+        folders = [f"{path}/{name}" for name in partitions if name in stored]
+        reader = reader.option("basePath", path)
+    return reader.parquet(*folders).selectExpr(*schema.names) if folders else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Record that ``path`` is a job's own table, which later runs of it may replace.
+
+    A folder with anything else in it is refused, so a mistyped output never costs other data.
+    """
+    parent, _, name = path.rpartition("/")
+    record = f"{parent}/_{name}.claimed"
+    if not files.exists(spark, record):
+        if files.names_in(spark, path):
+            raise FileExistsError(f"{path} holds files that no job has written")
+        files.write_text_once(spark, record, "")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Rebuild a job's table from ``rows`` and return it as stored."""
+    claim(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
@@ -37,6 +60,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that ``rows`` has values for, and leave all others as they are."""
+    claim(rows.sparkSession, path)
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     writer = rows.hint("rebalance", partition).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
@@ -62,17 +86,6 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> fil
     return draft
 
 
-def next_batch(spark: SparkSession, table: str) -> int:
-    """The first number that a table of ``batch=<number>`` folders has not used."""
-    names = [name for name in files.names_in(spark, table) if name.startswith("batch=")]
-    return max((int(name.removeprefix("batch=")) for name in names), default=-1) + 1
-
-
-def append_batch(rows: DataFrame, table: str) -> None:
-    """:func:`publish` ``rows`` as the next batch of a table that has a single writer."""
-    publish(rows, f"{table}/batch={next_batch(rows.sparkSession, table)}")
-
-
 def publish_routed(rows: DataFrame, route: Column, paths: Mapping[str, str], scratch: str) -> None:
     """In one pass, :func:`publish` each row at the path that its ``route`` value names."""
     spark = rows.sparkSession
@@ -85,82 +98,11 @@ def publish_routed(rows: DataFrame, route: Column, paths: Mapping[str, str], scr
     draft.discard()
 
 
-class Snapshots:
-    """Numbered, write-once versions of a working table.
-
-    A retried step finds its own version and the one it started from, so those two are kept.
-    Older versions that this object wrote are deleted.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._written: list[files.Draft] = []
-
-    def versions(self) -> list[int]:
-        """The stored versions, oldest first."""
-        names = files.names_in(self._spark, self._folder)
-        return sorted(int(name) for name in names if name.isdigit())
-
-    def read(self, version: int, schema: StructType | str) -> DataFrame:
-        """The rows of one version."""
-        return read_table(self._spark, f"{self._folder}/{version}", schema)
-
-    def before(self, version: int, schema: StructType) -> DataFrame:
-        """The rows of the newest version below ``version``; none if there is no such version."""
-        earlier = [number for number in self.versions() if number < version]
-        return self.read(earlier[-1], schema) if earlier else _no_rows(self._spark, schema)
-
-    def save(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as ``version`` unless that exists, and return what is stored."""
-        if draft := publish(rows, f"{self._folder}/{version}"):
-            self._written.append(draft)
-        while len(self._written) > 2:
-            self._written.pop(0).discard()
-        return self.read(version, rows.schema)
-
-
-class MergedTable:
-    """A partitioned table that one writer merges changes into, rewriting only what they touch.
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The first number that a table of ``batch=<number>`` folders has not used."""
+    return max(files.numbers_in(spark, table, prefix="batch="), default=-1) + 1
 
-    The new content of those partitions is saved before the table is changed, and opening the table
-    finishes a merge that was cut off after that. So no partition is ever lost, and a merge with a
-    given version applies once, even if it adds to a total.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str, schema: StructType | str):
-        self._spark, self._path, self._partition, self._schema = spark, path, partition, schema
-        self._log = f"{path}/_merges"
-        self._staged = Snapshots(spark, self._log)
-        for version in self._staged.versions()[-1:]:
-            self._apply(version)
-
-    def read(self) -> DataFrame:
-        """What the table holds now."""
-        return read_table(self._spark, self._path, self._schema)
-
-    def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> DataFrame:
-        """Apply ``changes`` and return the touched partitions. By default this is a new version."""
-        if version is None:
-            version = max(self._staged.versions(), default=-1) + 1
-        touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-        stored = self.read().where(F.col(self._partition).isin(touched))
-        merged = self._staged.save(version, combine(stored, changes))
-        self._apply(version)
-        return merged
-
-    def _apply(self, version: int) -> None:
-        receipt = f"{self._log}/{version}/_APPLIED"
-        if not files.exists(self._spark, receipt):
-            replace_partitions(self._staged.read(version, self._schema), self._path, self._partition)
-            files.write_text_once(self._spark, receipt, "")
-
-
-def upsert_by(*keys: str) -> Combine:
-    """A merge in which a changed row takes the place of the stored row with the same keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_keys = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_keys, "left_anti").unionByName(changes)
-
-    return combine
+def append_batch(rows: DataFrame, table: str) -> None:
+    """:func:`publish` ``rows`` as the next batch of a table that has a single writer."""
+    publish(rows, f"{table}/batch={next_batch(rows.sparkSession, table)}")

@@ -101,7 +101,7 @@ def screen(
 
 
 def open_stored(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
-    """What the input ``name`` holds now: typed rows from a table, otherwise ``seq`` and ``line``."""
+    """What the input ``name`` holds now: a table's typed rows, or ``seq`` and ``line``."""
     source, scanner = Source.parse(name), Scanner(spark)
     if source.kind == "table":
         return scanner.table(source.location, feed.schema)

@@ -63,4 +63,5 @@ def number_lines(chunked: DataFrame, first: int = 0) -> DataFrame:
         .select("chunk", (lines_before + first - F.col("first_id")).alias("shift"))
     )
     seq = F.col("row_id") + F.col("shift")
-    return lines.join(shifts, "chunk").select(seq.alias("seq"), "line")
+    # As an outer join, Spark drops it altogether for a job that never looks at ``seq``.
+    return lines.join(shifts, "chunk", "left").select(seq.alias("seq"), "line")

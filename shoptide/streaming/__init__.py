@@ -1 +1 @@
-"""What the live jobs share: their life cycle, their stateful steps and their exactly-once output."""
+"""What the live jobs share: their life cycle, stateful steps and exactly-once output."""

@@ -60,7 +60,7 @@ class _Query(NamedTuple):
 
 
 def send_heartbeat(spark: SparkSession, output: str, *, epoch_s: int) -> None:
-    """Move a live job's event time on to ``epoch_s``, so that a quiet feed still meets deadlines."""
+    """Move a live job's event time on to ``epoch_s``, so that deadlines pass on a quiet feed."""
     files.write_text_once(spark, f"{output}/_state/heartbeats/{epoch_s}", str(epoch_s))
 
 
@@ -135,8 +135,9 @@ class LiveJob:
         # Spark plans every batch anew, without the side that has no data in it. Making all columns
         # nullable keeps the state's schema the same regardless. And no filter may move ahead of
         # the watermark, where it would stop the heartbeats.
+        nullable = [f"IF({_OPAQUE_FALSE}, NULL, {name}) AS {name}" for name in both.columns]
         return (
-            both.selectExpr(*[f"IF({_OPAQUE_FALSE}, NULL, {name}) AS {name}" for name in both.columns])
+            both.selectExpr(*nullable)
             .withWatermark("clock", f"{delay} seconds")
             .where(f"is_heartbeat IS NULL OR {_OPAQUE_FALSE}")
             .drop("is_heartbeat")
@@ -168,6 +169,9 @@ class LiveJob:
 
     def run(self) -> None:
         """Run the job for as long as its pace says."""
+        is_closed = files.exists(self.spark, f"{self._state}/heartbeats/{_END_OF_TIME}")
+        if is_closed and self._pace.until != "closed":
+            raise RuntimeError(f"the job in {self.output} was closed and takes no more events")
         if self._pace.until == "stopped":
             everything = [query for stage in self._stages for query in stage]
             self._run_together(everything, processingTime=f"{self._pace.refresh} seconds")
@@ -192,7 +196,8 @@ class LiveJob:
             .queryName(f"{self.output}/{name}")
             .option("checkpointLocation", f"{self._state}/{name}/checkpoint")
         )
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))} | _STATE_SETTINGS
+        width = str(shuffle_width(self.spark))
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": width}
         if files.is_on_local_disk(self.spark, self.output):
             settings |= _LOCAL_DISK_SETTINGS
         if output_mode == "update":

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from shoptide import files
 from shoptide.functions.times import LAST_SECOND
 from shoptide.session import side_by_side
-from shoptide.sinks.tables import Combine, MergedTable, Snapshots, publish, publish_routed
+from shoptide.sinks.merged import Combine, MergedTable
+from shoptide.sinks.snapshots import Snapshots
+from shoptide.sinks.tables import publish, publish_routed
 
 # The watermark before the first event and after the input is closed, with room for arithmetic.
 _BEFORE_EVERYTHING = -(1 << 62)
@@ -121,7 +123,7 @@ class MicroBatch:
         return rows.unionByName(self.carried(rows.schema, name))
 
     def carry(self, rows: DataFrame, name: str = "open") -> None:
-        """Hand the rows that are still undecided to the next batch, in place of the earlier ones."""
+        """Hand the undecided rows to the next batch, in place of those carried so far."""
         if not self.is_final:
             self._handler.carried(name).save(self.number, rows)
 
@@ -135,10 +137,12 @@ class MicroBatch:
         folders = {value: self._folder_in(table) for value, table in tables.items()}
         publish_routed(rows, by, folders, scratch=self._handler.state)
 
-    def merge(self, table: str, partition: str, changes: DataFrame, combine: Combine) -> DataFrame:
-        """Merge ``changes`` into an output table and return the partitions that they touched."""
+    def merge(
+        self, table: str, partition: str, changes: DataFrame, combine: Combine
+    ) -> Callable[[], DataFrame]:
+        """Merge ``changes`` into an output table. The result reads the touched partitions."""
         merged = self._handler.merged(table, partition, changes.schema)
-        return merged.merge(changes, combine, self.number)
+        return partial(merged.read, merged.merge(changes, combine, self.number))
 
     def _folder_in(self, table: str) -> str:
         return f"{self._handler.output}/{table}/batch={self.number}"

@@ -17,7 +17,7 @@ from shoptide.functions.times import Seconds, day_of, floor_to
 from shoptide.operators.ranking import top_k
 from shoptide.operators.sequences import FollowUp
 from shoptide.operators.windows import SlidingWindows
-from shoptide.sinks.tables import upsert_by
+from shoptide.sinks.merged import upsert_by
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 
@@ -132,4 +132,5 @@ class Quota:
         earlier = rows.groupBy(*group).agg((F.max("total") - F.count_if(is_event)).alias("earlier"))
         first = top_k(rows.where(is_event), group, ["seq"], self.limit).join(earlier, group)
         numbered = first.withColumn("number", F.col("earlier") + F.col("rank"))
-        return numbered.where(F.col("number") <= self.limit).drop("period", "total", "earlier", "rank")
+        within_limit = numbered.where(F.col("number") <= self.limit)
+        return within_limit.drop("period", "total", "earlier", "rank")

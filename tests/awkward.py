@@ -65,7 +65,9 @@ class _Maker:
         return self.one_of(*_USERS), address, outcome, time
 
     def transaction(self):
-        return self.one_of("hot", "hot", "HOT", f"t{self.number(9)}", f"t{self.number(9)}", "", None)
+        return self.one_of(
+            "hot", "hot", "HOT", f"t{self.number(9)}", f"t{self.number(9)}", "", None
+        )
 
     def order_event(self, time):
         kind = self.one_of(*["create", "pay"] * 4, "modify", "Pay", None)
@@ -80,7 +82,8 @@ class _Maker:
         return device, behavior, self.one_of("store", " store", None), self.millis(time)
 
     def sub_order(self, time):
-        ids = self.one_of(*_USERS), self.one_of(1, self.number(160)), self.number(200), self.number(3)
+        user, order = self.one_of(*_USERS), self.one_of(1, self.number(160))
+        ids = user, order, self.number(200), self.number(3)
         place = self.one_of("Old", 'New "Shop"', None), self.number(2), "town", self.number(2)
         sale = self.number(14), self.one_of(5, 120, 2**33, None), self.one_of(1, 1, 2, 0, -1)
         return *ids, *place, *sale, self.number(4), self.number(2), self.millis(time)
@@ -105,7 +108,9 @@ class _Maker:
     def feed_line(self, time):
         feed = self.one_of("user_behavior", *[feed.name for feed in LINE_FEEDS])
         line = ",".join("" if value is None else str(value) for value in getattr(self, feed)(time))
-        broken = [line.replace(",", " ,\t"), f"+{line},x", f"{line}000", f"{line}.0", line[:4], None]
+        broken = [
+            line.replace(",", " ,\t"), f"+{line},x", f"{line}000", f"{line}.0", line[:4], None
+        ]
         return self.one_of(*[feed] * 20, feed.upper(), None), self.one_of(*[line] * 9, *broken)
 
 

@@ -11,6 +11,9 @@ from shoptide.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import settings, write_tables
 
+# Thousands of tiny queries finish sooner without the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,8 +25,9 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -42,7 +46,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A folder of small tables full of ties, nulls, hot keys and very late rows."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1, stragglers=True))
+    return write_tables(
+        tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1, stragglers=True)
+    )
 
 
 @pytest.fixture

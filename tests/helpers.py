@@ -22,7 +22,9 @@ SCHEMAS = {name: feed.schema for name, feed in FEEDS.items() if feed != REQUEST}
 # 2025-03-12 00:00:00 UTC, where hours, windows and the UTC day all begin.
 MIDNIGHT = 1_741_737_600
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()
+}
 
 
 def _arrow(schema: str, rows) -> pa.Table:

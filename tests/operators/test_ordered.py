@@ -23,7 +23,9 @@ def test_all_functions_carry_across_slices(spark, keys):
         )
         for seq in range(600)
     ]
-    ordered = Ordered.by(frame(spark, "key string, text string, seq bigint, v bigint", rows), keys, ["text", "seq"])
+    ordered = Ordered.by(
+        frame(spark, "key string, text string, seq bigint, v bigint", rows), keys, ["text", "seq"]
+    )
     assert ordered.sliced.select("slice").distinct().count() > 10
     result = (
         ordered.with_previous("before", "seq")
@@ -45,12 +47,16 @@ def test_all_functions_carry_across_slices(spark, keys):
             earlier = [value for value in values[:index] if value is not None]
             latest = values[index] if values[index] is not None else [None, *earlier][-1]
             record = max(earlier, default=None)
-            expected.append((seq, neighbours[index], neighbours[index + 2], latest, record, index + 1))
+            expected.append(
+                (seq, neighbours[index], neighbours[index + 2], latest, record, index + 1)
+            )
     assert_rows(result, expected)
 
 
 def test_a_key_with_a_third_of_the_rows_in_one_second_is_cut_small(spark):
-    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "0L AS time", "id AS seq")
+    rows = spark.range(600_000).selectExpr(
+        "IF(id % 3 = 0, -1, id) AS key", "0L AS time", "id AS seq"
+    )
     slices = Ordered.by(rows, ["key"], ["time", "seq"]).sliced.groupBy("key", "slice").count()
     assert slices.agg(F.max("count")).first()[0] < 600_000 / 12
 

@@ -54,7 +54,10 @@ def test_follow_up(spark, within):
     events = _events(within, count=400, seconds=100, flagged=0.2)
     closing = [event for event in events if event[3]]
     expected = [
-        (seq, any(k == key and (time, seq) < (t, s) and t < time + within for k, t, s, _ in closing))
+        (
+            seq,
+            any(k == key and (time, seq) < (t, s) and t < time + within for k, t, s, _ in closing),
+        )
         for key, time, seq, closes in events
         if not closes
     ]

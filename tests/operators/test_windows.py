@@ -14,7 +14,10 @@ SHAPES = [(60, 5), (50, 15), (30, 30), (10, 25), (127, 1)]
 
 def _events(seed: int) -> list[tuple[int, int]]:
     chance = random.Random(seed)
-    return [(min(chance.randrange(30), chance.randrange(30)), chance.randint(-700, 700)) for _ in range(600)]
+    return [
+        (min(chance.randrange(30), chance.randrange(30)), chance.randint(-700, 700))
+        for _ in range(600)
+    ]
 
 
 def _counted_one_by_one(events, size: int, slide: int) -> Counter:

@@ -76,7 +76,9 @@ def test_new_visitors(spark, data_dir):
 
 def test_new_visitors_day_by_day_with_a_growing_filter_and_a_rerun(spark, crowd_dir, tmp_path):
     events = spark.read.parquet(f"{crowd_dir}/user_behavior.parquet")
-    events.selectExpr("*", "seq % 3 AS part").write.partitionBy("part").parquet(str(tmp_path / "in"))
+    events.selectExpr("*", "seq % 3 AS part").write.partitionBy("part").parquet(
+        str(tmp_path / "in")
+    )
     for day in (0, 1, 1, 2):
         result = jobs.new_visitors_approx(spark, str(tmp_path / f"in/part={day}"), str(tmp_path))
     _assert_new_visitors(result, crowd_dir)
@@ -101,7 +103,8 @@ def test_frequent_items(spark, data_dir):
 
 def test_pay_delay_quantiles(spark, data_dir):
     delays = """
-        SELECT date_trunc('hour', create_ts) + INTERVAL 1 HOUR, list(pay_delay_s ORDER BY pay_delay_s)
+        SELECT date_trunc('hour', create_ts) + INTERVAL 1 HOUR,
+               list(pay_delay_s ORDER BY pay_delay_s)
         FROM ({{order_status_backfill}}) WHERE pay_delay_s IS NOT NULL GROUP BY ALL"""
     exact = dict(sql_rows(data_dir, delays))
     result = rows_of(pay_delay_quantiles_approx(spark, data_dir))

@@ -22,7 +22,9 @@ def test_item_view_rank(spark, awkward_dir):
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_click_fraud_core(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    counted = "SELECT user_id, ad_id, count(*) AS n FROM ({{numbered_clicks}}) GROUP BY ALL HAVING n >= 3"
+    counted = """
+        SELECT user_id, ad_id, count(*) AS n FROM ({{numbered_clicks}}) GROUP BY ALL HAVING n >= 3
+    """
     clicks = {row[:2]: row[2] for row in sql_rows(data_dir, counted)}
     core = brute_force.core(clicks, 3)
     assert core
@@ -45,7 +47,9 @@ def test_attack_clusters(spark, sample_dir):
 
 def test_only_addresses_that_never_got_in_link_accounts(spark):
     chain = [(3, "a", "fail", 1), (2, "a", "fail", None), (2, "b", "fail", 1), (-1, "b", "fail", 1)]
-    at_home = [(4, "a", "fail", 1), (4, "a", "success", 2), (4, "c", "fail", 1), (4, "c", "fail", 1)]
+    at_home = [
+        (4, "a", "fail", 1), (4, "a", "success", 2), (4, "c", "fail", 1), (4, "c", "fail", 1)
+    ]
     unusable = [(5, ip, "fail", 1) for ip in ("", "unknown", None)]
     ignored = [(6, "a", "FAIL", 1), (None, "a", "fail", 1)]
     events = frame(spark, "login_event", numbered(chain + at_home + unusable + ignored))

@@ -28,22 +28,32 @@ def output(tmp_path) -> str:
 
 def test_a_timeout_is_reported_unprompted_and_corrected_by_a_late_payment(spark, tmp_path, output):
     def run(*events):
-        return orders.order_pay_status(spark, deliver(tmp_path, "order_event", events), output, delay=0)
+        return orders.order_pay_status(
+            spark, deliver(tmp_path, "order_event", events), output, delay=0
+        )
 
-    assert_rows(run((1, 7, "create", "", 100), (2, 8, "create", "", 1000)).select("status"), [("timeout",)])
+    assert_rows(
+        run((1, 7, "create", "", 100), (2, 8, "create", "", 1000)).select("status"), [("timeout",)]
+    )
     run((3, 7, "pay", "t", 1001), (4, 8, "pay", "u", 1001), (5, 8, "pay", "u", 1002))
     current = run((6, 7, "pay", "t", 1003), (7, 9, "create", "", 1004))
     assert_rows(current.select("order_id", "status"), [(7, "paid_late"), (8, "paid")])
     assert_rows(read_table(spark, f"{output}/paid", VERDICTS), [(8, "paid")])
-    assert_rows(read_table(spark, f"{output}/exceptions", VERDICTS), [(7, "timeout"), (7, "paid_late")])
+    assert_rows(
+        read_table(spark, f"{output}/exceptions", VERDICTS), [(7, "timeout"), (7, "paid_late")]
+    )
 
 
 def test_no_warning_verdict_comes_before_the_deadline_is_over(spark, tmp_path, output):
     def run(*events):
-        orders.order_timeout_warning(spark, deliver(tmp_path, "order_event", events), output, delay=0)
+        orders.order_timeout_warning(
+            spark, deliver(tmp_path, "order_event", events), output, delay=0
+        )
         return read_table(spark, f"{output}/verdicts", VERDICTS)
 
-    assert_rows(run((1, 7, "create", "", 100), (2, 7, "pay", "t", 101), (3, 8, "create", "", 1000)), [])
+    assert_rows(
+        run((1, 7, "create", "", 100), (2, 7, "pay", "t", 101), (3, 8, "create", "", 1000)), []
+    )
     assert_rows(run((4, 9, "create", "", 1001)), [(7, "paid")])
 
 
@@ -88,7 +98,9 @@ def test_the_revised_leaderboard_ends_like_the_final_one(spark, awkward_dir):
 
 def test_a_return_takes_a_product_off_the_board(spark, tmp_path, output):
     def sell(*units):
-        lines = [(0, 1, 1, 1, 5, None, 1, None, 1, item, 10, count, 1, 0, 0) for item, count in units]
+        lines = [
+            (0, 1, 1, 1, 5, None, 1, None, 1, item, 10, count, 1, 0, 0) for item, count in units
+        ]
         board = sales.top_merchandise(spark, deliver(tmp_path, "sub_order", lines), output, top=1)
         return board.select("merchandise_id", "quantity_sum")
 
@@ -113,8 +125,12 @@ def test_mixed_lines_land_exactly_once_across_a_restart(spark, tmp_path, output)
     lines = awkward_tables(seed=4, stragglers=True)["feed_line"]
     for part in (lines[:123], lines[123:]):
         landed = ingest.ingest_feeds(spark, deliver(tmp_path, "feed_line", part), output)
-    assert_rows(landed, sql_rows(str(tmp_path), "SELECT seq, feed, outcome FROM ({{decoded_lines}})"))
-    receipts = read_table(spark, f"{output}/receipt", "seq bigint, tx_id string, pay_channel string, ts timestamp")
+    assert_rows(
+        landed, sql_rows(str(tmp_path), "SELECT seq, feed, outcome FROM ({{decoded_lines}})")
+    )
+    receipts = read_table(
+        spark, f"{output}/receipt", "seq bigint, tx_id string, pay_channel string, ts timestamp"
+    )
     assert_matches_definition(receipts, "ingest_receipt", str(tmp_path))
 
 

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import islice
 from statistics import mean
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import DAY, HOUR
@@ -20,10 +19,13 @@ from tests.helpers import MIDNIGHT, assert_rows, deliver, frame, numbered, rows_
 
 def test_recommendations_beat_the_most_viewed_items(spark, sample_dir):
     earlier, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    seen = "SELECT user_id, item_id, epoch_s FROM ({{timed_views}}) WHERE user_id + item_id IS NOT NULL"
+    seen = """
+        SELECT user_id, item_id, epoch_s FROM ({{timed_views}})
+        WHERE user_id IS NOT NULL AND item_id IS NOT NULL"""
     for user, item, time in sql_rows(sample_dir, seen):
         (earlier if time < CUTOFF else later)[user].add(item)
-    for user, rank, item, score in sorted(rows_of(browsing.item_recommendations(spark, sample_dir))):
+    recommended = rows_of(browsing.item_recommendations(spark, sample_dir))
+    for user, rank, item, score in sorted(recommended):
         assert rank == len(offered[user]) + 1 and item not in earlier[user]
         assert all(score <= better for _, better in offered[user])
         offered[user].append((item, score))
@@ -33,9 +35,13 @@ def test_recommendations_beat_the_most_viewed_items(spark, sample_dir):
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
 
     def hit_rate(choose) -> float:
-        return mean(not later[user].isdisjoint(choose(user)) for user in earlier.keys() & later.keys())
+        return mean(
+            not later[user].isdisjoint(choose(user)) for user in earlier.keys() & later.keys()
+        )
 
-    plain = hit_rate(lambda user: islice((item for item in popular if item not in earlier[user]), 10))
+    plain = hit_rate(
+        lambda user: islice((item for item in popular if item not in earlier[user]), 10)
+    )
     assert hit_rate(lambda user: dict(offered[user])) > 1.5 * plain
 
 
@@ -53,8 +59,12 @@ def test_the_forecast_beats_the_last_days_mean(spark, sample_dir):
     hourly = "SELECT hour_end, category_id, count(*) FROM ({{timed_views}}) GROUP BY ALL"
     views = Counter({row[:2]: row[2] for row in sql_rows(sample_dir, hourly)})
     categories = {category for end, category in views if end <= CUTOFF and category is not None}
-    forecast = {row[:2]: row[2] for row in rows_of(traffic.category_view_forecast(spark, sample_dir))}
-    assert forecast.keys() == {(CUTOFF + n * HOUR, each) for n in range(1, 13) for each in categories}
+    forecast = {
+        row[:2]: row[2] for row in rows_of(traffic.category_view_forecast(spark, sample_dir))
+    }
+    assert forecast.keys() == {
+        (CUTOFF + n * HOUR, each) for n in range(1, 13) for each in categories
+    }
     assert min(forecast.values()) >= 0
 
     usual = {each: mean(views[CUTOFF - n * HOUR, each] for n in range(24)) for each in categories}
@@ -100,7 +110,8 @@ def test_timeout_risk_ranks_the_orders_that_time_out_higher(spark, sample_dir, t
 def test_without_history_the_risk_is_even(spark, tmp_path):
     undecided = [(1, "create", "", CUTOFF - 899), (1, "pay", "t", CUTOFF - 1)]
     new = [(2, "create", "", CUTOFF), (2, "pay", "u", CUTOFF + 1), (None, "create", "", CUTOFF)]
-    events, lines = deliver(tmp_path, "order_event", numbered(undecided + new)), deliver(tmp_path, "sub_order", [])
+    events = deliver(tmp_path, "order_event", numbered(undecided + new))
+    lines = deliver(tmp_path, "sub_order", [])
     risks = order_timeout_risk(spark, events, lines, str(tmp_path / "out"), cutoff=CUTOFF)
     assert_rows(risks, [(2, CUTOFF, 0.5)])
 

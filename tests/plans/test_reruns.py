@@ -28,7 +28,9 @@ def test_a_recomputed_day_counts_the_evening_before_and_spares_other_days(spark,
     day = date(2025, 3, 12)
     table = hot_items_backfill(spark, views_of(2), output, slide=1800, first_day=day, last_day=day)
     expected = [(0, 2), (1800, 2), (DAY, 1), (DAY + 1800, 1)]
-    assert_rows(table.select("window_end", "item_id"), [(MIDNIGHT + end, item) for end, item in expected])
+    assert_rows(
+        table.select("window_end", "item_id"), [(MIDNIGHT + end, item) for end, item in expected]
+    )
 
 
 def test_recomputing_one_sales_day_leaves_no_duplicates(spark, awkward_dir, output):
@@ -42,7 +44,9 @@ def test_recomputing_one_sales_day_leaves_no_duplicates(spark, awkward_dir, outp
 
 
 def test_an_order_that_changes_status_keeps_one_row(spark, tmp_path, output):
-    order_status_backfill(spark, deliver(tmp_path, "order_event", [(1, 7, "create", "", 0)]), output)
+    order_status_backfill(
+        spark, deliver(tmp_path, "order_event", [(1, 7, "create", "", 0)]), output
+    )
     source = deliver(tmp_path, "order_event", [(2, 7, "pay", "t", 950)])
     assert_rows(order_status_backfill(spark, source, output), [(7, 0, 950, 950, "paid_late")])
 
@@ -62,7 +66,9 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, out
 
 def test_loads_revise_only_their_hours_and_may_repeat_or_overlap(spark, tmp_path, output):
     def apply(name, rows):
-        return category_traffic_upsert(spark, deliver(tmp_path / name, "user_behavior", rows), output)
+        return category_traffic_upsert(
+            spark, deliver(tmp_path / name, "user_behavior", rows), output
+        )
 
     def stored_files(pattern):
         return sorted((tmp_path / "out").glob(pattern))

@@ -97,7 +97,9 @@ def test_the_shop_day_turns_at_sixteen_utc_and_an_order_counts_on_both_sides(spa
         return 1, 7, 1, 5, name, None, None, None, None, 2**33, quantity, 3, 0, epoch_ms
 
     turn = MIDNIGHT + 16 * HOUR
-    rows = [line("Old", 1, turn * 1000 - 1), line(None, 3, turn * 1000), line("New", -1, turn * 1000)]
+    rows = [
+        line("Old", 1, turn * 1000 - 1), line(None, 3, turn * 1000), line("New", -1, turn * 1000)
+    ]
     assert_rows(
         sales.site_daily_gmv(frame(spark, "sub_order", numbered(rows))),
         [(turn - 24 * HOUR, 5, "Old", 1, 1, 1, 2**33), (turn, 5, "New", 1, 2, 2, 2**34)],

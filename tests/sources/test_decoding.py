@@ -6,7 +6,13 @@ import pytest
 
 from shoptide.functions.times import LAST_SECOND, parse_duration
 from shoptide.sources.delimited import encode_delimited, encoding_obstacle
-from shoptide.sources.feeds import ORDER_EVENT, REQUEST, SUB_ORDER, USER_BEHAVIOR, requests_logged_in
+from shoptide.sources.feeds import (
+    ORDER_EVENT,
+    REQUEST,
+    SUB_ORDER,
+    USER_BEHAVIOR,
+    requests_logged_in,
+)
 from shoptide.sources.inputs import Source, screen
 from tests.helpers import MIDNIGHT, assert_rows, frame, plan_of
 
@@ -52,7 +58,11 @@ def test_comma_separated_lines(spark):
 
 
 def test_a_missing_transaction_id_is_empty_and_a_numeric_one_stays_text(spark):
-    _check(spark, ORDER_EVENT, {"1,create,,5": (1, "create", "", 5), "1,pay,007,6": (1, "pay", "007", 6)})
+    _check(
+        spark,
+        ORDER_EVENT,
+        {"1,create,,5": (1, "create", "", 5), "1,pay,007,6": (1, "pay", "007", 6)},
+    )
 
 
 def test_encoding_round_trips_or_says_why_not(spark):
@@ -100,7 +110,9 @@ def test_web_server_lines(spark):
 
 def test_order_messages(spark):
     def message(**changes):
-        return json.dumps({"orderId": 1, "siteId": 2, "price": 3, "quantity": -4, "timestamp": 5} | changes)
+        return json.dumps(
+            {"orderId": 1, "siteId": 2, "price": 3, "quantity": -4, "timestamp": 5} | changes
+        )
 
     def fields(**changes):
         values = {"order_id": 1, "site_id": 2, "price": 3, "quantity": -4, "epoch_ms": 5} | changes
@@ -143,7 +155,9 @@ def test_order_messages(spark):
     )
 
 
-@pytest.mark.parametrize(("feed", "parser"), [(USER_BEHAVIOR, "split("), (REQUEST, "split("), (SUB_ORDER, "from_json(")])
+@pytest.mark.parametrize(
+    ("feed", "parser"), [(USER_BEHAVIOR, "split("), (REQUEST, "split("), (SUB_ORDER, "from_json(")]
+)
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, feed, parser):
     lines = spark.range(3).selectExpr("id AS seq", "STRING(id) AS line")
     assert plan_of(screen(lines, feed, [feed.time_column]).accepted).count(parser) == 1

@@ -19,7 +19,9 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, pace):
         (folder / name).write_text("".join(f"{user},1,1,pv,5\n" for user in users))
         os.utime(folder / name, (age, age))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        table = ingest(spark, f"text:{folder}", str(tmp_path / "out"), feed="user_behavior", pace=pace)
+        table = ingest(
+            spark, f"text:{folder}", str(tmp_path / "out"), feed="user_behavior", pace=pace
+        )
     assert_rows(table.select("seq", "user_id"), [(number, number) for number in range(1000)])
 
 
@@ -27,7 +29,9 @@ def test_arrival_order_holds_from_one_run_to_the_next(spark, tmp_path):
     # The addresses are made up for the test.
     folder, output = tmp_path / "logins", str(tmp_path / "out")
     folder.mkdir()
-    (folder / "b.csv").write_text("1,192.0.2.1,fail,42\n1,192.0.2.1,success,44\n1,192.0.2.1,fail,43\n")
+    (folder / "b.csv").write_text(
+        "1,192.0.2.1,fail,42\n1,192.0.2.1,success,44\n1,192.0.2.1,fail,43\n"
+    )
     assert_rows(login_fail_consecutive(spark, f"text:{folder}", output), [])
     (folder / "a.csv").write_text("1,192.0.2.2,fail,44\n")
     alerts = login_fail_consecutive(spark, f"text:{folder}", output)

@@ -29,7 +29,9 @@ def test_the_leaderboard_replays_what_was_published(spark, tmp_path):
     assert_rows(held_back, [(*rows[2], "missing_user_id")])
 
     pace = Pace("closed", start="earliest")
-    board = hot_items(spark, f"topic:{broker}/hotitems", str(tmp_path / "board"), slide=3600, pace=pace)
+    board = hot_items(
+        spark, f"topic:{broker}/hotitems", str(tmp_path / "board"), slide=3600, pace=pace
+    )
     assert_rows(board, [(MIDNIGHT + 3600, 1, 7, 2)])
 
 
@@ -44,7 +46,9 @@ def test_kafka_options():
 
 
 def test_kafka_records_get_a_seq_that_is_unique_and_follows_their_offsets(spark):
-    records = frame(spark, "partition int, offset bigint, text string", [(0, 5, "a"), (1, 5, "é"), (0, 6, "c")])
+    records = frame(
+        spark, "partition int, offset bigint, text string", [(0, 5, "a"), (1, 5, "é"), (0, 6, "c")]
+    )
     lines = KafkaTopic.lines_of(records.selectExpr("*", "BINARY(text) AS value"))
     assert [row.line for row in lines.orderBy("seq").collect()] == ["a", "é", "c"]
     assert lines.select("seq").distinct().count() == 3

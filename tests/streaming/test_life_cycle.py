@@ -49,7 +49,9 @@ def test_unusable_rows_are_quarantined_and_cannot_move_the_watermark(spark, tmp_
 def test_limited_batches_are_all_read_before_the_input_closes(spark, tmp_path):
     for _ in range(3):
         source = _views(tmp_path, 0, 1)
-    result = page_views(spark, source, str(tmp_path / "out"), pace=Pace("closed", files_per_batch=1))
+    result = page_views(
+        spark, source, str(tmp_path / "out"), pace=Pace("closed", files_per_batch=1)
+    )
     assert_rows(result, [(MIDNIGHT + HOUR, 6)])
 
 
@@ -58,7 +60,9 @@ def test_following_an_input_picks_up_new_files_until_stopped(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(page_views, spark, source, str(output), pace=Pace("stopped"))
         try:
-            spark.read.parquet(_views(tmp_path / "later", 1, 2 * HOUR)).write.parquet(source, "append")
+            spark.read.parquet(_views(tmp_path / "later", 1, 2 * HOUR)).write.parquet(
+                source, "append"
+            )
             deadline = time.monotonic() + 90
             while time.monotonic() < deadline and not job.done():
                 committed = list(output.glob("page_views/_spark_metadata/[0-9]*"))
@@ -71,11 +75,13 @@ def test_following_an_input_picks_up_new_files_until_stopped(spark, tmp_path):
         assert_rows(job.result(), [(MIDNIGHT + HOUR, 2)])
 
 
-def test_a_run_leaves_the_session_as_it_was(spark, tmp_path):
+def test_a_closed_job_leaves_the_session_as_it_was_and_stays_closed(spark, tmp_path):
     before = spark.conf.getAll
     page_views(spark, _views(tmp_path, 0), str(tmp_path / "out"), pace=TO_THE_END)
     assert spark.conf.getAll == before
     assert spark.streams.active == []
+    with pytest.raises(RuntimeError, match="was closed"):
+        page_views(spark, _views(tmp_path, 1), str(tmp_path / "out"))
 
 
 @pytest.mark.parametrize(
@@ -87,7 +93,9 @@ def test_a_run_leaves_the_session_as_it_was(spark, tmp_path):
         ("site_daily_gmv", "sub_order_message"),
     ],
 )
-def test_a_crash_between_writing_and_committing_repeats_nothing(spark, tmp_path, monkeypatch, name, table):
+def test_a_crash_between_writing_and_committing_repeats_nothing(
+    spark, tmp_path, monkeypatch, name, table
+):
     def crash_after_each_first_attempt(handler, rows, number):
         handle(handler, rows, number)
         if number not in attempted:

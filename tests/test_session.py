@@ -24,7 +24,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_defaults_fill_gaps_and_are_taken_back(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.shoptide.test": "on"}):
+    with default_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.shoptide.test": "on"}
+    ):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.shoptide.test") == "on"
     assert spark.conf.get("spark.shoptide.test", None) is None

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.sinks import tables
+from shoptide.sinks import merged
 from shoptide.sinks.days import DayRange, replace_days
-from shoptide.sinks.tables import MergedTable, Snapshots, publish, read_table, upsert_by
+from shoptide.sinks.merged import MergedTable, upsert_by
+from shoptide.sinks.snapshots import Snapshots
+from shoptide.sinks.tables import publish, read_table, replace_table
 from tests.helpers import assert_rows, frame
 
 TOTALS = "part int, key string, total bigint"
@@ -17,6 +19,13 @@ def _add(stored, changes):
     return stored.unionByName(changes).groupBy("part", "key").agg(F.sum("total").alias("total"))
 
 
+def test_a_folder_that_no_job_has_written_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
 def test_publishing_twice_keeps_the_first(spark, tmp_path):
     for rows in (spark.range(2), spark.range(5)):
         publish(rows, str(tmp_path / "table/batch=0"))
@@ -35,7 +44,7 @@ def test_snapshots_delete_only_their_own_old_versions(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     for version in (2, 5, 11):
         snapshots.save(version, spark.range(version))
-    assert snapshots.versions() == [0, 5, 11]
+    assert {path.name for path in tmp_path.iterdir()} == {"0", "5", "11"}
     assert snapshots.before(11, spark.range(1).schema).count() == 5
 
 
@@ -63,9 +72,11 @@ def test_a_merge_that_was_cut_off_is_finished_on_opening(spark, tmp_path, monkey
     table = MergedTable(spark, str(tmp_path), "part", TOTALS)
     table.merge(frame(spark, TOTALS, [(1, "a", 5), (1, "b", 1)]), _add)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
-        patch.setattr(tables, "replace_partitions", lose_the_partition)
+        patch.setattr(merged, "replace_partitions", lose_the_partition)
         table.merge(frame(spark, TOTALS, [(1, "a", 5)]), _add)
-    assert_rows(MergedTable(spark, str(tmp_path), "part", TOTALS).read(), [(1, "a", 10), (1, "b", 1)])
+    assert_rows(
+        MergedTable(spark, str(tmp_path), "part", TOTALS).read(), [(1, "a", 10), (1, "b", 1)]
+    )
 
 
 def test_recomputing_a_range_empties_its_vanished_days_and_spares_the_others(spark, tmp_path):
