@@ -61,6 +61,10 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _plus(own: Column, passed: Column) -> Column:
+    return own + F.coalesce(passed, F.lit(0))
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in ascending ``order`` within each key. Every method adds one column to ``rows``."""
@@ -68,6 +72,7 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    original: DataFrame
 
     @classmethod
     def by(
@@ -81,62 +86,69 @@ class Ordered:
         """
         position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key_hash"), *order)
         slices = _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
-        if largest_share * slices > 1:
-            if cuts := _sample_cuts(rows.select(position.alias("position")), slices):
-                return cls(_with_slices(rows, position, cuts), keys, order)
-        return cls(rows.withColumn("slice", F.lit(0)), keys, order)
+        positions = rows.select(position.alias("position"))
+        cuts = _sample_cuts(positions, slices) if largest_share * slices > 1 else []
+        sliced = _with_slices(rows, position, cuts) if cuts else rows.withColumn("slice", F.lit(0))
+        return cls(sliced, keys, order, original=sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.sliced.drop("slice", "is_cut")
 
-    def with_previous(self, name: str, *columns: Column | str) -> Ordered:
+    def with_previous(self, name: str, *columns: str) -> Ordered:
         """Add a struct of ``columns`` from the row before; null in a key's first row."""
         value = F.struct(*columns)
-        last_value = F.max_by(value, F.struct(*self.order))
-        return self._add(name, F.lag(value).over(self._in_slice), last_value)
+        last_values = self._summaries(F.max_by(value, F.struct(*self.order)), columns)
+        return self._add(name, F.lag(value).over(self._in_slice), last_values)
 
-    def with_next(self, name: str, *columns: Column | str) -> Ordered:
+    def with_next(self, name: str, *columns: str) -> Ordered:
         """Add a struct of ``columns`` from the row after; null in a key's last row."""
         value = F.struct(*columns)
-        first_value = F.min_by(value, F.struct(*self.order))
-        return self._add(name, F.lead(value).over(self._in_slice), first_value, direction=F.desc)
+        first_values = self._summaries(F.min_by(value, F.struct(*self.order)), columns)
+        return self._add(name, F.lead(value).over(self._in_slice), first_values, direction=F.desc)
 
     def with_latest(self, name: str, value: Column) -> Ordered:
         """Add the last ``value`` that was not null, up to and including the row itself."""
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._add(name, _last_known(value).over(so_far), last_value)
+        last_values = self._summaries(last_value, self.sliced.columns)
+        return self._add(name, _last_known(value).over(so_far), last_values)
 
     def with_earlier_max(self, name: str, column: str) -> Ordered:
         """Add the greatest value of ``column`` in the rows before; null in a key's first row."""
         before = self._in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        return self._add(name, F.max(column).over(before), F.max(column), F.max, F.greatest)
+        maxima = self._summaries(F.max(column), [column])
+        return self._add(name, F.max(column).over(before), maxima, F.max, F.greatest)
 
     def with_number(self, name: str) -> Ordered:
         """Add the row's position within its key, counted from 1."""
         number = F.row_number().over(self._in_slice).cast("bigint")
-        return self._add(
-            name, number, F.count("*"), F.sum, lambda own, passed: own + F.ifnull(passed, F.lit(0))
-        )
+        return self._add(name, number, self._summaries(F.count("*"), []), F.sum, _plus)
 
     @property
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
 
+    def _summaries(self, summary: Column, reads: Sequence[str]) -> DataFrame | None:
+        """The ``summary`` of each slice of the keys that were cut, if any were."""
+        if "is_cut" not in self.original.columns:
+            return None
+        rows = self.original if set(reads) <= set(self.original.columns) else self.sliced
+        return rows.where("is_cut").groupBy(*self.keys, "slice").agg(summary.alias("summary"))
+
     def _add(
         self,
         name: str,
         within_slice: Column,
-        summary: Column,
+        summaries: DataFrame | None,
         across_slices: Callable[[Column], Column] = _last_known,
         combine: Callable[[Column, Column], Column] = F.coalesce,
         direction: Callable[[str], Column] = F.asc,
     ) -> Ordered:
-        """Add ``within_slice``, combined with the ``summary`` of the slices that lead up to it."""
+        """Add ``within_slice``, combined with the summaries of the slices that lead up to it."""
         rows = self.sliced.withColumn(name, within_slice)
-        if "is_cut" not in rows.columns:
+        if summaries is None:
             return replace(self, sliced=rows)
         leading_up = (
             Window.partitionBy(*self.keys)
@@ -144,14 +156,9 @@ class Ordered:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         slice_id = F.struct(*self.keys, "slice")
-        passed_on = (
-            self.sliced.where("is_cut")
-            .groupBy(*self.keys, "slice")
-            .agg(summary.alias("summary"))
-            .select(
-                slice_id.alias("receiver"),
-                across_slices(F.col("summary")).over(leading_up).alias("passed"),
-            )
+        passed_on = summaries.select(
+            slice_id.alias("receiver"),
+            across_slices(F.col("summary")).over(leading_up).alias("passed"),
         )
         # At most two slices per cut, and a few cuts per shuffle partition: small at any data size.
         joined = rows.join(F.broadcast(passed_on), slice_id == F.col("receiver"), "left")

@@ -39,8 +39,12 @@ def attempts(login_event: DataFrame) -> DataFrame:
     return having(login_event, "user_id", "epoch_s").select("user_id", "epoch_s", "seq", failed)
 
 
-def _ends_quick_pair(within: Seconds) -> Column:
-    return F.expr(f"failed AND before.failed AND epoch_s < before.epoch_s + {within}")
+def _ends_quick_pair(within: Seconds, attempt: str = "") -> Column:
+    """Whether the row, or the struct that ``attempt`` points into, is a quick second failure."""
+    first = f"{attempt}before."
+    return F.expr(
+        f"{attempt}failed AND {first}failed AND {attempt}epoch_s < {first}epoch_s + {within}"
+    )
 
 
 def failure_pairs(tries: DataFrame, order: Sequence[str], within: Seconds) -> DataFrame:
@@ -174,10 +178,10 @@ def account_takeover_orders(
     history = (
         Ordered.by(tries, ["user_id"], EVENT_ORDER)
         .with_previous("before", "epoch_s", "failed")
-        .with_previous("last", _ends_quick_pair(within).alias("raised_alert"))
+        .with_previous("last", "epoch_s", "failed", "before")
         .rows
     )
-    suspect = history.where("event_type = 'success' AND last.raised_alert")
+    suspect = history.where((F.col("event_type") == "success") & _ends_quick_pair(within, "last."))
     logins = suspect.select("user_id", "epoch_s", "seq", "ip")
     orders = latest_before(placed_orders(sub_order), logins, ["user_id"], lookback, "login")
     return orders.where("login IS NOT NULL").selectExpr(
