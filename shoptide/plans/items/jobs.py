@@ -13,7 +13,7 @@ from shoptide.plans.items import analysis
 from shoptide.plans.items.analysis import SIZE, SLIDE, TOP
 from shoptide.plans.traffic.analysis import views
 from shoptide.sinks.days import DayRange, replace_days
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.reports import replace_reports
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
 from shoptide.streaming.job import LiveJob
@@ -79,7 +79,7 @@ def hot_items_report(
     slide: Seconds = SLIDE,
     top: int = TOP,
 ) -> DataFrame:
-    """Write each window's most viewed items as a text block to ``reports``."""
+    """Write each window's most viewed items as a text block to ``reports`` and ``text``."""
     events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted
     ranking = analysis.hot_items(events, size=size, slide=slide, top=top)
-    return replace_table(analysis.item_report(ranking), f"{output}/reports")
+    return replace_reports(analysis.item_report(ranking), output)

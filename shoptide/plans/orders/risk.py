@@ -77,7 +77,7 @@ def train(features: DataFrame) -> LogisticRegressionModel:
     prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS DOUBLE) AS timed_out")
     history = having(features, "timed_out").unionByName(prior, allowMissingColumns=True)
     learner = LogisticRegression(
-        labelCol="timed_out", regParam=_PENALTY / history.count(), standardization=False, tol=1e-4
+        labelCol="timed_out", regParam=_PENALTY / history.count(), standardization=False, tol=1e-3
     )
     return learner.fit(_as_vectors(history))
 

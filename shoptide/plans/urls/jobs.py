@@ -11,7 +11,7 @@ from shoptide.functions.times import Seconds
 from shoptide.operators.windows import SlidingWindows
 from shoptide.plans.urls import analysis
 from shoptide.plans.urls.analysis import DISORDER, LATENESS, SIZE, SLIDE, TOP
-from shoptide.sinks.tables import replace_table
+from shoptide.sinks.reports import replace_reports
 from shoptide.sources.feeds import requests_logged_in
 from shoptide.sources.inputs import raw_by_default, read_stored
 from shoptide.streaming.job import LiveJob
@@ -114,7 +114,7 @@ def hot_urls_report(
     top: int = TOP,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Write each window's most requested urls as a text block to ``reports``."""
+    """Write each window's most requested urls as a text block to ``reports`` and ``text``."""
     log = read_stored(spark, raw_by_default(access_log), requests_logged_in(time_zone))
     ranking = analysis.hot_urls(log.accepted, size=size, slide=slide, top=top)
-    return replace_table(analysis.url_report(ranking), f"{output}/reports")
+    return replace_reports(analysis.url_report(ranking), output)

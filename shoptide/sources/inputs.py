@@ -104,8 +104,10 @@ def open_stored(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
     """What the input ``name`` holds now: a table's typed rows, or ``seq`` and ``line``."""
     source, scanner = Source.parse(name), Scanner(spark)
     if source.kind == "table":
+        scanner.check(source.location, feed.schema)
         return scanner.table(source.location, feed.schema)
     if source.kind == "raw":
+        scanner.check(source.location, feed.raw_schema)
         return raw_lines(scanner, source.location, feed)
     if source.kind == "topic":
         return source.topic.read(spark)

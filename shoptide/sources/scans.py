@@ -28,6 +28,12 @@ class Scanner:
         rows = self._load("parquet", path, f"{schema}, batch bigint")
         return rows.selectExpr(*StructType.fromDDL(schema).names)
 
+    def check(self, path: str, schema: str) -> None:
+        """Raise if a stored table lacks declared columns, which would be read as nulls."""
+        stored = self.spark.read.parquet(path).columns
+        if missing := [name for name in StructType.fromDDL(schema).names if name not in stored]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+
     def text(self, path: str) -> DataFrame:
         """Each ``line`` of a text file or folder, with the ``chunk`` of the file it lies in."""
         chunk = F.struct(

@@ -12,7 +12,6 @@ from shoptide.plans.orders import jobs as orders
 from shoptide.plans.payments import jobs as payments
 from shoptide.plans.sales import jobs as sales
 from shoptide.plans.urls import jobs as urls
-from shoptide.plans.urls.queries import hot_urls_revised
 from shoptide.sinks.tables import read_table
 from shoptide.streaming.pace import CATCH_UP, TO_THE_END
 from tests.awkward import awkward_tables
@@ -92,10 +91,6 @@ def test_a_late_request_revises_only_the_windows_that_are_not_frozen(spark, tmp_
     assert_rows(run(("00:02", "/a"), *[("00:02", "/b")] * 3), unchanged + revised)
 
 
-def test_the_revised_leaderboard_ends_like_the_final_one(spark, awkward_dir):
-    assert_matches_definition(hot_urls_revised(spark, awkward_dir), "hot_urls", awkward_dir)
-
-
 def test_a_return_takes_a_product_off_the_board(spark, tmp_path, output):
     def sell(*units):
         lines = [

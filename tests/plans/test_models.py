@@ -107,6 +107,29 @@ def test_timeout_risk_ranks_the_orders_that_time_out_higher(spark, sample_dir, t
     assert_rows(again, scored)
 
 
+def test_the_risk_model_learns_a_planted_rule_despite_odd_lines(spark, tmp_path):
+    events, lines = [], []
+    for order in range(400):
+        created, is_dear = CUTOFF + (order - 300) * 100, order % 3 == 0
+        events += [(order, "create", "", created)] * (1 + order % 2)
+        events.append((order, "pay", "t", created + (900 if is_dear else 899)))
+        basket = [(2**33 if is_dear else 50, 1, 0), (None, -1, 59), (2**50, 9, 60), (5, 0, None)]
+        for price, quantity, after in basket:
+            time = None if after is None else (created + after) * 1000
+            lines.append((1, order, 1, order % 5 or None, *[None] * 5, price, quantity, 1, 0, time))
+    events += [(400, "create", "", CUTOFF), (401, "pay", "t", CUTOFF), (402, "create", "", None)]
+    inputs = [
+        deliver(tmp_path, table, numbered(rows))
+        for table, rows in (("order_event", events), ("sub_order", lines))
+    ]
+    scored = order_timeout_risk(spark, *inputs, str(tmp_path / "out"), cutoff=CUTOFF)
+    risks = dict(rows_of(scored.select("order_id", "risk")))
+    assert 0 < risks.pop(400) < 1
+    assert {order: risk > 0.5 for order, risk in risks.items()} == {
+        order: order % 3 == 0 for order in range(300, 400)
+    }
+
+
 def test_without_history_the_risk_is_even(spark, tmp_path):
     undecided = [(1, "create", "", CUTOFF - 899), (1, "pay", "t", CUTOFF - 1)]
     new = [(2, "create", "", CUTOFF), (2, "pay", "u", CUTOFF + 1), (None, "create", "", CUTOFF)]

@@ -6,12 +6,19 @@ import pytest
 
 from shoptide.functions.times import DAY, HOUR
 from shoptide.plans.ads.jobs import ad_click_cap
-from shoptide.plans.items.jobs import hot_items_backfill
+from shoptide.plans.items.jobs import hot_items_backfill, hot_items_report
 from shoptide.plans.orders.jobs import order_status_backfill
 from shoptide.plans.sales.current_lines import sub_order_merge
 from shoptide.plans.sales.jobs import site_daily_gmv_backfill
 from shoptide.plans.traffic.loads import category_traffic_upsert
-from tests.helpers import MIDNIGHT, assert_matches_definition, assert_rows, deliver, numbered
+from tests.helpers import (
+    MIDNIGHT,
+    assert_matches_definition,
+    assert_rows,
+    deliver,
+    numbered,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -51,6 +58,20 @@ def test_an_order_that_changes_status_keeps_one_row(spark, tmp_path, output):
     assert_rows(order_status_backfill(spark, source, output), [(7, 0, 950, 950, "paid_late")])
 
 
+def test_the_wrong_input_is_refused_before_a_table_is_replaced(spark, awkward_dir, output):
+    orders = order_status_backfill(spark, f"{awkward_dir}/order_event.parquet", output)
+    with pytest.raises(ValueError, match="no column order_id, event_type"):
+        order_status_backfill(spark, f"{awkward_dir}/receipt.parquet", output)
+    assert_matches_definition(orders, "order_status_backfill", awkward_dir)
+
+
+def test_the_text_files_hold_each_report_once_and_in_order(spark, awkward_dir, tmp_path, output):
+    for _ in range(2):
+        reports = hot_items_report(spark, f"{awkward_dir}/user_behavior.parquet", output)
+    text = "".join(part.read_text("utf-8") for part in sorted(tmp_path.glob("out/text/part-*")))
+    assert text == "".join(f"{report}\n" for _, report in sorted(rows_of(reports)))
+
+
 def test_capping_capped_clicks_removes_nothing(spark, awkward_dir, tmp_path, output):
     ad_click_cap(spark, f"{awkward_dir}/ad_click.parquet", output)
     again = ad_click_cap(spark, f"{output}/kept_clicks", str(tmp_path / "again"))
