@@ -70,7 +70,8 @@ def _add_command(commands, name: str, function: Callable, action: Callable) -> N
     parser.set_defaults(action=partial(action, function), input=[], output=None)
     positional = catalog.positional_parameters(function)
     if inputs := tuple(each.upper() for each in positional if each not in ("spark", "output")):
-        parser.add_argument("--input", required=True, nargs=len(inputs), metavar=inputs)
+        kinds = "a path, with table:, raw:, text: or topic: in front to say what it holds"
+        parser.add_argument("--input", required=True, nargs=len(inputs), metavar=inputs, help=kinds)
     if "output" in positional or action is _analyze:
         parser.add_argument("--output", required=True, metavar="FOLDER")
     for setting in inspect.signature(function).parameters:
@@ -115,9 +116,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name."""
-    settings = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    settings = vars(parser.parse_args(arguments))
     action, inputs, output, show = map(settings.pop, ("action", "input", "output", "show"))
     spark = SparkSession.getActiveSession() or build_session("shoptide")
-    result = action(spark, inputs, output, settings)
+    try:
+        result = action(spark, inputs, output, settings)
+    except (ValueError, FileExistsError) as refusal:
+        parser.error(str(refusal))
     if show and result is not None:
         result.show(show, truncate=False)

@@ -56,7 +56,7 @@ def ad_blacklist(
 
     A day's counts are kept until ``delay`` after its end.
     """
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, max_clicks=max_clicks)
     _cap(job, ad_click, max_clicks, delay, keep_clicks=False)
     job.run()
     return job.table("warnings", WARNINGS)
@@ -77,7 +77,7 @@ def ad_clicks_by_province(
 
     The clicks that pass the cap go to ``kept_clicks``, and blacklisted users to ``warnings``.
     """
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, max_clicks=max_clicks, size=size, slide=slide)
     _cap(job, ad_click, max_clicks, delay, keep_clicks=True)
     kept = job.watermarked(job.follow("kept_clicks", AD_CLICK.schema), delay)
     windows = SlidingWindows(size, slide)

@@ -32,7 +32,7 @@ def visitor_sessions(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each visit to ``sessions`` once its user has been silent for more than ``idle``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, idle=idle)
     events = analysis.activity(job.read(user_behavior, USER_BEHAVIOR, ["user_id"]))
     # An event at the very end of the idle time still extends a visit, hence the extra second.
     job.append("sessions", analysis.sessions_of(job.watermarked(events, delay + 1), idle))
@@ -55,7 +55,7 @@ def abandoned_carts(
         carts = settle(batch, analysis.purchase_after_cart(timeout))
         batch.append(alerts=analysis.cart_alerts(carts, timeout))
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, timeout=timeout)
     events = job.read(user_behavior, USER_BEHAVIOR, ["user_id", "item_id"], needs_seq=True)
     carts_and_buys = job.watermarked(analysis.cart_events(events), delay)
     job.for_each_batch("alerts", in_event_order(carts_and_buys), alert)

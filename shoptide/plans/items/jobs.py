@@ -35,7 +35,7 @@ def hot_items(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Live leaderboard: append each closed window's most viewed items to ``rankings``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
     events = views(job.read(user_behavior, USER_BEHAVIOR, required=["item_id"]))
     windows = SlidingWindows(size, slide)
 

@@ -57,7 +57,7 @@ def login_fail_consecutive(
 
     Nothing is held back. ``delay`` only says how long a failure is remembered for a late partner.
     """
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, within=within)
     step = partial(
         _alert_on_pairs, order=ARRIVAL_ORDER, within=within, message=analysis.CONSECUTIVE_MESSAGE
     )
@@ -76,7 +76,7 @@ def login_fail_pattern(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert when two failures of a user follow each other in event time, however they arrive."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, within=within)
     step = partial(
         _alert_on_pairs, order=EVENT_ORDER, within=within, message=analysis.PATTERN_MESSAGE
     )
@@ -104,7 +104,7 @@ def login_fail_burst(
         batch.append(alerts=analysis.burst_alerts(found.where(is_closed), within, min_fails))
         batch.carry(found.where(~is_closed))
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, within=within)
     job.for_each_batch("alerts", in_event_order(_attempts(job, login_event, delay)), close_bursts)
     job.run()
     return job.table("alerts", BURST_ALERTS)
@@ -121,7 +121,7 @@ def login_fail_by_ip(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert on each address that failed on many different accounts in a window."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size)
     failures = analysis.address_failures(job.read(login_event, LOGIN_EVENT, ["user_id"]))
     per_account = per_window(
         job.watermarked(failures, delay), size, ["ip", "user_id"], *analysis.failure_measures()

@@ -36,7 +36,7 @@ def marketing_by_channel(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's promotion events per channel and behavior to ``counts``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
     events = analysis.promotions(job.read(marketing_event, MARKETING_EVENT))
     return _count(job, job.watermarked(events, delay), SlidingWindows(size, slide))
 
@@ -52,6 +52,6 @@ def marketing_total(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's total of promotion events to ``counts``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
     events = analysis.as_total(analysis.promotions(job.read(marketing_event, MARKETING_EVENT)))
     return _count(job, job.watermarked(events, delay), SlidingWindows(size, slide))

@@ -71,7 +71,7 @@ def order_timeout_pattern(
         creations = settle(batch, analysis.payment_after_creation(timeout))
         batch.route(analysis.creation_verdicts(creations), F.col("status"), tables)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, timeout=timeout)
     _watch(job, order_event, delay, report)
     return job.tables(tables.values(), CREATION_VERDICTS)
 
@@ -104,7 +104,7 @@ def order_pay_status(
         verdicts = analysis.order_verdicts(orders, timeout)
         batch.route(verdicts, F.expr("IF(status = 'paid', 'paid', 'other')"), tables)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, timeout=timeout)
     _watch(job, order_event, delay, report)
     times = _earliest_times(job.tables(tables.values(), ORDER_TIMES))
     return analysis.order_verdicts(times, timeout).drop("create_s", "pay_s")
@@ -136,7 +136,7 @@ def order_timeout_warning(
         orders = _orders_to_report(batch, verdict, wait)
         batch.route(analysis.deadline_verdicts(orders, timeout), verdict, tables)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, timeout=timeout)
     _watch(job, order_event, delay, report)
     times = having(_earliest_times(job.tables(tables.values(), ORDER_TIMES)), "create_s")
     return analysis.deadline_verdicts(times, timeout).drop("create_s", "pay_s")

@@ -59,7 +59,7 @@ def tx_interval_join(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append to ``pairs`` each payment with every receipt from ``lower`` to ``upper`` after it."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, lower=lower, upper=upper)
     # A join takes a row exactly at the watermark for late, hence the extra second.
     payments, receipts = _streams(job, order_event, receipt, delay + 1)
     # The same band on the clocks tells Spark when a waiting row can be forgotten.
@@ -96,7 +96,7 @@ def tx_reconcile(
         batch.route(results.where(batch.just_passed(last_chance)), F.col("status"), _OUTCOMES)
         _carry_possible_partners(batch, entries, tolerance)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, tolerance=tolerance)
     stream = analysis.ledger(*_streams(job, order_event, receipt, delay, needs_seq=True))
     job.for_each_batch("results", in_event_order(stream), report)
     job.run()
@@ -130,7 +130,7 @@ def tx_match_one_to_one(
         batch.route(results, F.col("status"), _OUTCOMES)
         batch.carry(paired.where(is_waiting).select(*batch.rows.columns))
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, tolerance=tolerance)
     stream = analysis.ledger(*_streams(job, order_event, receipt, delay, needs_seq=True))
     entries = stream.drop("order_id", "event_type", "pay_channel")
     job.for_each_batch("results", in_event_order(entries), report)
@@ -162,7 +162,7 @@ def pay_channel_health(
         batch.carry(totals.where(~is_closed), "totals")
         _carry_possible_partners(batch, seconds, tolerance)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, tolerance=tolerance, size=size)
     stream = analysis.ledger(*_streams(job, order_event, receipt, delay))
     keys = ["is_receipt", "tx_id", "pay_channel"]
     counted = per_window(stream, 1, keys, F.count("*").alias("cnt")).drop("window")

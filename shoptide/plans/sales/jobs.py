@@ -72,7 +72,7 @@ def site_daily_gmv(
 
     A message that is read twice counts once. A day takes messages until ``delay`` after its end.
     """
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, utc_offset=utc_offset)
     lines = job.read(raw_by_default(messages), SUB_ORDER, SALE_COLUMNS, needs_seq=True)
     timed = lines.withColumn("epoch_s", floor_div("epoch_ms", 1000))
     return _keep_board(job, job.watermarked(timed, delay), utc_offset)
@@ -92,7 +92,7 @@ def site_gmv_wall_clock(
     A message that is read again within ``memory`` counts once, even across midnight. A batch keeps
     its time when it is retried.
     """
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, utc_offset=utc_offset)
     lines = job.read(raw_by_default(messages), SUB_ORDER, SALE_COLUMNS, needs_seq=True)
     timed = lines.withColumn("epoch_s", F.unix_seconds(F.current_timestamp()))
     once = job.watermarked(timed, memory).dropDuplicatesWithinWatermark(["seq"])
@@ -121,7 +121,7 @@ def top_merchandise(
         rankings = analysis.best_sellers(read_changed_days(), top)
         replace_partitions(rankings, f"{output}/best_sellers", "day")
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, utc_offset=utc_offset)
     lines = job.read(sub_order, SUB_ORDER, [*SALE_COLUMNS, "merchandise_id"])
     totals = per_window(
         job.watermarked(analysis.sale_lines(lines, utc_offset), delay),

@@ -36,7 +36,7 @@ def page_views(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's number of page views to ``page_views``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size)
     events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR)), delay)
     counts = per_window(events, size, [], F.count("*").alias("pv"))
     job.append("page_views", counts.select(window_end(size), "pv"))
@@ -54,7 +54,7 @@ def unique_visitors(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's exact number of visitors to ``visitors``."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size)
     events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"])), delay)
     visitors = per_window(events, size, ["user_id"], F.count("*"))
     counts = visitors.groupBy("window", "epoch_s").agg(F.count("*").alias("uv"))
@@ -89,7 +89,7 @@ def unique_visitors_bitmap(
     def as_words(visits: DataFrame) -> DataFrame:
         return analysis.visitor_bitmaps(visits, size, bits, seed)
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, bits=bits, seed=seed)
     events = views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"]))
     job.for_each_batch("visitors", events.select("epoch_s", "user_id"), recount, condense=as_words)
     job.run()
@@ -107,7 +107,7 @@ def unique_visitors_approx(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep ``estimates`` of each window's visitors current, with one small sketch as its state."""
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, precision=precision)
     events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"])), delay)
     visitors = F.hll_sketch_estimate(analysis.visitor_sketch(precision)).alias("uv")
     figures = per_window(events, size, [], F.count("*").alias("pv"), visitors)
@@ -141,7 +141,7 @@ def unique_visitors_running(
         totals = earlier.unionByName(newcomers).groupBy("epoch_s")
         batch.carry(totals.agg(F.sum("visitors").alias("visitors")))
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size)
     events = views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"], needs_seq=True))
     first_views = first_seen(
         job.watermarked(events, delay), size, ["user_id"], F.min("seq").alias("seq")

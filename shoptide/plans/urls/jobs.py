@@ -40,7 +40,8 @@ def hot_urls(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Live leaderboard: append each closed window's most requested urls to ``rankings``."""
-    job, windows = LiveJob(spark, output, pace), SlidingWindows(size, slide)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
+    windows = SlidingWindows(size, slide)
     requests = _requests(job, access_log, time_zone, delay)
     rank = partial(windows.leaders, key="url", top=top)
     count_sliding(job, "rankings", requests, ["url"], windows, rank)
@@ -60,7 +61,8 @@ def url_ranking_full(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's ranking of all requested urls to ``rankings``."""
-    job, windows = LiveJob(spark, output, pace), SlidingWindows(size, slide)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
+    windows = SlidingWindows(size, slide)
     requests = _requests(job, access_log, time_zone, delay)
     rank = partial(analysis.rank_all, windows=windows)
     count_sliding(job, "rankings", requests, ["url"], windows, rank)
@@ -95,7 +97,7 @@ def hot_urls_revised(
         upsert_windows(batch, "rankings", batch.hold(windows.leaders(revisable, "url", top)))
         batch.carry(panes.where(F.col("epoch_s") > batch.watermark))
 
-    job = LiveJob(spark, output, pace)
+    job = LiveJob(spark, output, pace, size=size, slide=slide)
     # A pane stays open until the last window that it lies in is frozen.
     requests = _requests(job, access_log, time_zone, delay + size)
     counts = per_window(requests, windows.pane, ["url"], F.count("*").alias("cnt"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,16 +54,25 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``defaults`` that the session does not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give some of the session's settings other ``values``."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Within the block, apply those ``defaults`` that the session does not set itself."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.session import work_folder
+
+# Of a larger batch, Spark prints this many rows and says that there are more.
+_MOST_ROWS_SHOWN = 1000
+
 
 def watch(spark: SparkSession, table: str, *, label: str = "", follow: bool = True) -> None:
     """Print a result table's rows under a ``label``, and ``follow`` it as new ones come.
@@ -15,6 +20,8 @@ def watch(spark: SparkSession, table: str, *, label: str = "", follow: bool = Tr
     rows = spark.readStream.schema(schema).option("ignoreMissingFiles", True).parquet(table)
     if label:
         rows = rows.select(F.lit(label).alias("label"), "*")
-    writer = rows.drop("batch").writeStream.format("console").option("truncate", False)
+    options = {"truncate": False, "numRows": _MOST_ROWS_SHOWN}
+    writer = rows.drop("batch").writeStream.format("console").options(**options)
     trigger = {"processingTime": "1 second"} if follow else {"availableNow": True}
-    writer.option("numRows", 1000).trigger(**trigger).start().awaitTermination()
+    query = writer.trigger(**trigger).start(checkpointLocation=work_folder(spark, "watch"))
+    query.awaitTermination()

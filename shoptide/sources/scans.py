@@ -61,7 +61,9 @@ def number_lines(chunked: DataFrame, first: int = 0) -> DataFrame:
     chunk has to be exchanged to turn those into positions.
     """
     lines = chunked.withColumn("row_id", F.monotonically_increasing_id())
-    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One group on purpose: it has a row per chunk, as many as the scan has pieces of files.
+    all_chunks = Window.partitionBy(F.col("size") > 0)
+    earlier = all_chunks.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
     shifts = (
         lines.groupBy("chunk")

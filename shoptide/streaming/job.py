@@ -6,6 +6,7 @@ The folder holds the job's tables, a ``quarantine`` with the rows it could not u
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -65,13 +66,18 @@ def send_heartbeat(spark: SparkSession, output: str, *, epoch_s: int) -> None:
 
 
 class LiveJob:
-    """Collects a job's inputs and outputs, then runs them as checkpointed streaming queries."""
+    """Collects a job's inputs and outputs, then runs them as checkpointed streaming queries.
 
-    def __init__(self, spark: SparkSession, output: str, pace: Pace):
+    ``rules`` are the settings that give the saved state its meaning. They are recorded on the first
+    run, and a later run with other values is refused.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, pace: Pace, **rules: int | str):
         self.spark = spark
         self.output = output
         self.scanner = Scanner(spark, True, pace.files_per_batch, pace.messages_per_batch)
         self._pace = pace
+        self._rules = rules
         self._state = f"{output}/_state"
         self._stages: list[list[_Query]] = [[]]
 
@@ -169,9 +175,7 @@ class LiveJob:
 
     def run(self) -> None:
         """Run the job for as long as its pace says."""
-        is_closed = files.exists(self.spark, f"{self._state}/heartbeats/{_END_OF_TIME}")
-        if is_closed and self._pace.until != "closed":
-            raise RuntimeError(f"the job in {self.output} was closed and takes no more events")
+        self._check_resumable()
         if self._pace.until == "stopped":
             everything = [query for stage in self._stages for query in stage]
             self._run_together(everything, processingTime=f"{self._pace.refresh} seconds")
@@ -190,6 +194,16 @@ class LiveJob:
         """What several output tables with the same columns hold together."""
         return reduce(DataFrame.unionByName, [self.table(table, schema) for table in tables])
 
+    def _check_resumable(self) -> None:
+        record = f"{self._state}/rules.json"
+        if not files.write_text_once(self.spark, record, json.dumps(self._rules)):
+            recorded = json.loads(files.read_text(self.spark, record))
+            if recorded != self._rules:
+                raise ValueError(f"{self.output} was started with {recorded}, not {self._rules}")
+        is_closed = files.exists(self.spark, f"{self._state}/heartbeats/{_END_OF_TIME}")
+        if is_closed and self._pace.until != "closed":
+            raise ValueError(f"the job in {self.output} was closed and takes no more events")
+
     def _add(self, name: str, writer: DataStreamWriter, output_mode: str) -> None:
         writer = (
             writer.outputMode(output_mode)

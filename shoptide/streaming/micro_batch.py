@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoptide import files
 from shoptide.functions.times import LAST_SECOND
-from shoptide.session import side_by_side
+from shoptide.session import changed_settings, side_by_side
 from shoptide.sinks.merged import Combine, MergedTable
 from shoptide.sinks.snapshots import Snapshots
 from shoptide.sinks.tables import publish, publish_routed
@@ -24,6 +24,8 @@ from shoptide.sinks.tables import publish, publish_routed
 _BEFORE_EVERYTHING = -(1 << 62)
 _AFTER_EVERYTHING = 1 << 62
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class BatchHandler:
     """Runs ``step`` on each :class:`MicroBatch` of one query, and knows where its state is."""
@@ -35,6 +37,7 @@ class BatchHandler:
         self.output = output
         self.state = state
         self._step = step
+        self._adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
         self._carries: dict[str, Snapshots] = {}
         self._merged: dict[str, MergedTable] = {}
 
@@ -44,7 +47,10 @@ class BatchHandler:
         try:
             # Counting fills the cache, so that Spark's state is updated once and in full.
             if batch.rows.count() or self._may_have_expired(number):
-                self._step(batch)
+                # Spark turns adaptive execution off for a stateful stream. The step is plain batch
+                # work, and needs it to split the hot keys of its joins.
+                with changed_settings(rows.sparkSession, self._adaptive):
+                    self._step(batch)
         finally:
             batch.release()
 

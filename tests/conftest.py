@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptide.operators.ordered import SMALLEST_SLICE_SETTING
-from shoptide.session import build_session
+from shoptide.session import build_session, changed_settings
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 # Thousands of tiny queries finish sooner without the optimising compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -54,5 +54,5 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark: SparkSession):
     """Makes ordered scans cut keys of just a few rows."""
-    with settings(spark, {SMALLEST_SLICE_SETTING: "3"}):
+    with changed_settings(spark, {SMALLEST_SLICE_SETTING: "3"}):
         yield

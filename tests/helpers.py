@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -100,22 +99,6 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_rows(result, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings within the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as adaptive execution has left it so far."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import TimeBand, latest_before, lookup, with_nearest_gap
-from tests.helpers import assert_rows, frame, plan_of, settings
+from shoptide.session import changed_settings
+from tests.helpers import assert_rows, frame, plan_of
 
 EVENTS = "key bigint, epoch_s bigint, seq bigint"
 
@@ -75,7 +76,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
-    with settings(spark, small_cluster):
+    with changed_settings(spark, small_cluster):
         rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         total = joined.agg(F.sum(F.col("id") + F.col("count")))

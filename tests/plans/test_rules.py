@@ -8,9 +8,10 @@ from shoptide.plans.logins import analysis as logins
 from shoptide.plans.orders import analysis as orders
 from shoptide.plans.payments import analysis as payments
 from shoptide.plans.sales import analysis as sales
+from shoptide.session import changed_settings
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import load
-from tests.helpers import MIDNIGHT, assert_rows, frame, numbered, plan_of, settings
+from tests.helpers import MIDNIGHT, assert_rows, frame, numbered, plan_of
 
 
 def test_a_tie_for_the_last_rank_goes_to_the_smaller_item(spark):
@@ -22,7 +23,7 @@ def test_a_tie_for_the_last_rank_goes_to_the_smaller_item(spark):
 
 
 def test_the_leaderboard_reads_only_the_rows_and_columns_it_needs(spark, awkward_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(items.hot_items(load(spark, awkward_dir, USER_BEHAVIOR)))
     assert "EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan

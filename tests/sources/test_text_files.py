@@ -7,8 +7,9 @@ import pytest
 from shoptide.plans.ingest.jobs import ingest
 from shoptide.plans.logins.jobs import login_fail_consecutive
 from shoptide.plans.urls.jobs import hot_urls
+from shoptide.session import changed_settings
 from shoptide.streaming.pace import CATCH_UP, TO_THE_END
-from tests.helpers import MIDNIGHT, assert_rows, settings
+from tests.helpers import MIDNIGHT, assert_rows
 
 
 @pytest.mark.parametrize("pace", [None, CATCH_UP])
@@ -18,7 +19,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, pace):
     for age, (name, users) in enumerate([("z.csv", range(900)), ("a.csv", range(900, 1000))], 1):
         (folder / name).write_text("".join(f"{user},1,1,pv,5\n" for user in users))
         os.utime(folder / name, (age, age))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         table = ingest(
             spark, f"text:{folder}", str(tmp_path / "out"), feed="user_behavior", pace=pace
         )

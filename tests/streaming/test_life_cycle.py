@@ -8,11 +8,20 @@ from pyspark.errors import StreamingQueryException
 
 from shoptide.functions.times import DAY, HOUR
 from shoptide.plans.traffic.jobs import page_views
-from shoptide.streaming.job import send_heartbeat
+from shoptide.sources.feeds import USER_BEHAVIOR
+from shoptide.streaming.job import LiveJob, send_heartbeat
 from shoptide.streaming.micro_batch import BatchHandler
 from shoptide.streaming.pace import CATCH_UP, TO_THE_END, Pace
+from shoptide.streaming.stateful import in_event_order
 from tests.awkward import awkward_tables
-from tests.helpers import MIDNIGHT, assert_matches_definition, assert_rows, deliver, numbered
+from tests.helpers import (
+    MIDNIGHT,
+    assert_matches_definition,
+    assert_rows,
+    deliver,
+    numbered,
+    plan_of,
+)
 from tests.streaming.test_resume import LIVE_JOBS
 
 
@@ -75,12 +84,33 @@ def test_following_an_input_picks_up_new_files_until_stopped(spark, tmp_path):
         assert_rows(job.result(), [(MIDNIGHT + HOUR, 2)])
 
 
+def test_a_run_may_change_its_delay_but_not_its_windows(spark, tmp_path):
+    source, output = _views(tmp_path, 0), str(tmp_path / "out")
+    page_views(spark, source, output)
+    with pytest.raises(ValueError, match="was started with"):
+        page_views(spark, source, output, size=60)
+    assert_rows(
+        page_views(spark, source, output, delay=60, pace=TO_THE_END), [(MIDNIGHT + HOUR, 1)]
+    )
+
+
+def test_the_step_after_a_stateful_operator_runs_adaptively(spark, tmp_path):
+    def note_plan(batch):
+        plans.append(plan_of(batch.rows.groupBy("user_id").count()))
+
+    job, plans = LiveJob(spark, str(tmp_path / "out"), TO_THE_END), []
+    events = job.watermarked(job.read(_views(tmp_path, 0), USER_BEHAVIOR), delay=0)
+    job.for_each_batch("plans", in_event_order(events), note_plan)
+    job.run()
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_a_closed_job_leaves_the_session_as_it_was_and_stays_closed(spark, tmp_path):
     before = spark.conf.getAll
     page_views(spark, _views(tmp_path, 0), str(tmp_path / "out"), pace=TO_THE_END)
     assert spark.conf.getAll == before
     assert spark.streams.active == []
-    with pytest.raises(RuntimeError, match="was closed"):
+    with pytest.raises(ValueError, match="was closed"):
         page_views(spark, _views(tmp_path, 1), str(tmp_path / "out"))
 
 
