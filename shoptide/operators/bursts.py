@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MINUTE, Seconds, floor_to
-from shoptide.operators.filters import having
 from shoptide.operators.joins import lookup
 
 _BLOCK = 15 * MINUTE
@@ -58,8 +57,8 @@ def _start_after(tally: str, start: str, within: Seconds) -> str:
     return f"IF({_ends_burst(tally, start, within)}, {opened}, {start})"
 
 
-def _inherited_starts(blocks: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
-    """For the blocks that a burst may reach into, the start of that burst as ``inherited``.
+def _with_inherited(blocks: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
+    """Add ``inherited``, the start of a burst that may reach into the block from an earlier one.
 
     An inherited burst swallows at most ``within`` tallies. For each tally that could be the first
     one left, the block works out in advance which burst would be open at its end.
@@ -79,13 +78,13 @@ def _inherited_starts(blocks: DataFrame, keys: Sequence[str], within: Seconds) -
             filter(outcomes, head -> {_ends_burst("head", "start", within)}).final_start,
             array(start)
         )[0])"""
-    at_a_border = blocks.selectExpr(
-        *keys,
-        "block",
-        "tallies[0].epoch_s AS first_s",
-        "element_at(tallies, -1).epoch_s AS last_s",
-        f"{outcomes} AS outcomes",
-    ).where(f"first_s - {within} < block OR last_s + {within} >= block + {_BLOCK}")
+    ends = {"first_s": "tallies[0].epoch_s", "last_s": "element_at(tallies, -1).epoch_s"}
+    near_a_border = f"first_s - {within} < block OR last_s + {within} >= block + {_BLOCK}"
+    prepared = (
+        blocks.withColumns({name: F.expr(time) for name, time in ends.items()})
+        .where(f"{near_a_border} OR array_max(tallies.hits) > 0")
+        .withColumn("outcomes", F.expr(f"IF({near_a_border}, {outcomes}, NULL)"))
+    )
     by_block = Window.partitionBy(*keys).orderBy("block")
     earlier_in_chain = (
         Window.partitionBy(*keys, "chain")
@@ -94,10 +93,10 @@ def _inherited_starts(blocks: DataFrame, keys: Sequence[str], within: Seconds) -
     )
     is_apart = F.col("first_s") - F.lag("last_s").over(by_block) > within
     return (
-        at_a_border.withColumn("is_apart", is_apart)
+        prepared.withColumn("is_apart", is_apart)
         .withColumn("chain", F.count_if("is_apart").over(by_block))
         .withColumn("earlier_outcomes", F.collect_list("outcomes").over(earlier_in_chain))
-        .selectExpr(*keys, "block", f"{inherited} AS inherited")
+        .selectExpr(*blocks.columns, f"{inherited} AS inherited")
     )
 
 
@@ -108,14 +107,14 @@ def bursts(tallies: DataFrame, keys: Sequence[str], within: Seconds) -> DataFram
     at its start, so one that is still open can be fed back in with later tallies.
     """
     tally = F.struct("epoch_s", "has_miss", "hits", "first_seq", "last_s")
-    placed = having(tallies.withColumn("block", floor_to("epoch_s", _BLOCK)), *keys, "block")
-    in_order = F.sort_array(F.collect_list(tally))
-    blocks = placed.groupBy(*keys, "block").agg(in_order.alias("tallies"))
+    in_order = F.sort_array(F.collect_list(tally)).alias("tallies")
+    blocks = tallies.groupBy(*keys, floor_to("epoch_s", _BLOCK).alias("block")).agg(in_order)
     starts = F.expr(f"""
         aggregate(tallies, array(inherited), (starts, tally) ->
             concat(starts, array({_start_after("tally", "element_at(starts, -1)", within)})))""")
     assigned = (
-        blocks.join(_inherited_starts(blocks, keys, within), [*keys, "block"], "left")
+        _with_inherited(blocks, keys, within)
+        .repartition(*keys, "block")
         .withColumn("starts", starts)
         .selectExpr(*keys, "starts", "posexplode(tallies) AS (index, tally)")
     )

@@ -23,6 +23,7 @@ class KafkaTopic:
 
     brokers: str
     name: str
+    connector: str = "kafka"
 
     def reader_options(self, start: str, messages_per_batch: int | None = None) -> dict[str, str]:
         """Connector options for reading from ``start``, ``latest`` or ``earliest``."""
@@ -47,17 +48,18 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every line that the topic still holds."""
-        return self.lines_of(spark.read.load(format="kafka", **self.reader_options("earliest")))
+        options = self.reader_options("earliest")
+        return self.lines_of(spark.read.load(format=self.connector, **options))
 
     def tail(self, scanner: Scanner, start: str, bookmark: str) -> DataFrame:
         """The lines as a stream. The connector keeps its own bookmark in the checkpoint."""
         options = self.reader_options(start, scanner.messages_per_batch)
-        return self.lines_of(scanner.spark.readStream.load(format="kafka", **options))
+        return self.lines_of(scanner.spark.readStream.load(format=self.connector, **options))
 
     def send(self, messages: DataFrame) -> None:
         """Send the ``value`` of each row without a key. A retried task may send one twice."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        messages.select("value").write.save(format="kafka", mode="append", **options)
+        messages.select("value").write.save(format=self.connector, mode="append", **options)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,9 @@ def test_peeling_one_link_can_unravel_many(spark):
     assert_rows(dense_core(links, {"source": 3, "target": 2}), [])
 
 
-def test_page_rank_with_a_dead_end_and_a_node_that_nothing_leads_to(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_page_rank_with_a_dead_end_and_an_unreached_node(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("shoptide.operators.graphs._MOST_BROADCAST_NODES", broadcast_limit)
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 4, 5), (5, 1, 1)]
     scores = dict(rows_of(page_rank(frame(spark, f"{EDGES}, weight bigint", edges), 0.7, 3)))
     assert scores == pytest.approx(brute_force.page_rank(edges, 0.7, 3), abs=1e-11)

@@ -1,4 +1,7 @@
-"""Publishing to and following message topics. There is no broker here, so folders stand in."""
+"""Publishing to and following message topics. Folders and a fake connector stand in for Kafka."""
+
+import pytest
+from pyspark.sql import datasource
 
 from shoptide.plans.ingest.jobs import behavior_topic_publish, behavior_topic_tail
 from shoptide.plans.items.jobs import hot_items
@@ -35,6 +38,53 @@ def test_the_leaderboard_replays_what_was_published(spark, tmp_path):
     assert_rows(board, [(MIDNIGHT + 3600, 1, 7, 2)])
 
 
+@pytest.fixture
+def fake_topic(spark, tmp_path) -> KafkaTopic:
+    """A topic behind a connector that takes Kafka's options and keeps messages in a file."""
+
+    def log(options, topic_option):
+        return tmp_path / f"{options['kafka.bootstrap.servers']}-{options[topic_option]}"
+
+    class Reader(datasource.DataSourceReader):
+        def __init__(self, options):
+            self.path = log(options, "subscribe")
+
+        def read(self, partition):
+            for offset, value in enumerate(self.path.read_bytes().splitlines()):
+                yield 0, offset, value
+
+    class Writer(datasource.DataSourceWriter):
+        def __init__(self, options):
+            self.path = log(options, "topic")
+
+        def write(self, rows):
+            with self.path.open("a") as topic:
+                topic.writelines(f"{value}\n" for (value,) in rows)
+            return datasource.WriterCommitMessage()
+
+    class Connector(datasource.DataSource):
+        @classmethod
+        def name(cls):
+            return "fake_kafka"
+
+        def schema(self):
+            return "partition int, offset bigint, value binary"
+
+        def reader(self, schema):
+            return Reader(self.options)
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+    spark.dataSource.register(Connector)
+    return KafkaTopic("broker.example", "views", connector="fake_kafka")
+
+
+def test_a_message_comes_back_through_the_connector(spark, fake_topic):
+    fake_topic.send(frame(spark, "seq bigint, value string", [(9, "1,7,2,pv,5")]))
+    assert_rows(fake_topic.read(spark), [(0, "1,7,2,pv,5")])
+
+
 def test_kafka_options():
     topic = Source.parse("topic:kafka://one.example:9092,two.example:9092/views").topic
     assert topic.reader_options("latest", messages_per_batch=500) == {
