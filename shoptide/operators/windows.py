@@ -81,7 +81,7 @@ class SlidingWindows:
         return spans.withColumn("first_window", first).where(_NOT_EMPTY)
 
     def stretches(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key, the sums of the other columns of ``spans`` over each run of windows with some.
+        """Add up the other columns of ``spans`` per key, over each run of windows with one total.
 
         Runs are cut at the borders of blocks of several window lengths. A span reaches into at most
         two blocks, and no running sum grows with the length of the history.

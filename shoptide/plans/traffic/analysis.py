@@ -16,6 +16,7 @@ from shoptide.functions.times import (
     window_end,
 )
 from shoptide.operators.filters import having
+from shoptide.operators.ordered import Ordered
 from shoptide.operators.windows import SlidingWindows
 
 # The size of the visitor bitmap and the multiplier of its hash.
@@ -42,6 +43,19 @@ def unique_visitors(user_behavior: DataFrame, *, size: Seconds = HOUR) -> DataFr
     return per_window.agg(F.count_distinct("user_id").alias("uv"))
 
 
+def count_arrivals(first_views: DataFrame) -> DataFrame:
+    """Number users' first views, as ``uv``, in the window that starts at their ``epoch_s``."""
+    return Ordered.by(first_views, ["epoch_s"], ["seq"]).with_number("uv").rows
+
+
+def unique_visitors_running(user_behavior: DataFrame, *, size: Seconds = HOUR) -> DataFrame:
+    """A window's number of visitors after each user's first view in it, in arrival order."""
+    start = floor_to("epoch_s", size).alias("epoch_s")
+    visits = views(user_behavior, "user_id").groupBy(start, "user_id")
+    counted = count_arrivals(visits.agg(F.min("seq").alias("seq")))
+    return counted.select(window_end(size), "user_id", "seq", "uv")
+
+
 def visitor_bitmaps(visits: DataFrame, size: Seconds, bits: int, seed: int) -> DataFrame:
     """Per window, which ends at ``end_s``, the non-empty words of a bitmap with a bit per user."""
     offsets = visits.select(
@@ -112,6 +126,19 @@ def visitor_sketch(precision: int) -> Column:
     return F.hll_sketch_agg("user_id", precision)
 
 
+def visitor_estimates(precision: int) -> list[Column]:
+    """The aggregates for exact views and estimated visitors."""
+    return [F.count("*").alias("pv"), F.hll_sketch_estimate(visitor_sketch(precision)).alias("uv")]
+
+
+def unique_visitors_approx(
+    user_behavior: DataFrame, *, size: Seconds = HOUR, precision: int = SKETCH_PRECISION
+) -> DataFrame:
+    """Views and estimated visitors per window, from one fixed-size sketch each."""
+    per_window = views(user_behavior, "user_id").groupBy(window_end(size))
+    return per_window.agg(*visitor_estimates(precision))
+
+
 def visitor_summaries(user_behavior: DataFrame, *, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per hour and category, the views and a fixed-size sketch of the ``visitors``."""
     groups = views(user_behavior, "user_id").groupBy(window_end(HOUR), "category_id")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import HOUR, SHOP_UTC_OFFSET, Seconds, day_of, window_end
 from shoptide.operators.bloom import FILTER_SCHEMA, DatedBloomFilter
 from shoptide.operators.joins import lookup
-from shoptide.operators.ordered import Ordered
 from shoptide.plans.traffic import analysis
 from shoptide.plans.traffic.analysis import BITMAP_BITS, BITMAP_SEED, SKETCH_PRECISION, views
 from shoptide.sinks.days import DayRange, replace_days
@@ -109,8 +108,7 @@ def unique_visitors_approx(
     """Keep ``estimates`` of each window's visitors current, with one small sketch as its state."""
     job = LiveJob(spark, output, pace, size=size, precision=precision)
     events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"])), delay)
-    visitors = F.hll_sketch_estimate(analysis.visitor_sketch(precision)).alias("uv")
-    figures = per_window(events, size, [], F.count("*").alias("pv"), visitors)
+    figures = per_window(events, size, [], *analysis.visitor_estimates(precision))
 
     def store(batch: MicroBatch) -> None:
         upsert_windows(batch, "estimates", batch.rows)
@@ -134,9 +132,8 @@ def unique_visitors_running(
     def count_on(batch: MicroBatch) -> None:
         newcomers = batch.rows.groupBy("epoch_s").agg(F.count("*").alias("visitors"))
         earlier = batch.carried(newcomers.schema)
-        numbered = Ordered.by(batch.rows, ["epoch_s"], ["seq"]).with_number("place").rows
-        total = F.col("place") + F.coalesce("visitors", F.lit(0))
-        counted = lookup(numbered, earlier, ["epoch_s"])
+        counted = lookup(analysis.count_arrivals(batch.rows), earlier, ["epoch_s"])
+        total = F.col("uv") + F.coalesce("visitors", F.lit(0))
         batch.append(arrivals=counted.select(window_end(size), "user_id", "seq", total.alias("uv")))
         totals = earlier.unionByName(newcomers).groupBy("epoch_s")
         batch.carry(totals.agg(F.sum("visitors").alias("visitors")))

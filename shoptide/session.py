@@ -19,6 +19,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A live job's micro-batch uses more generated classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -31,6 +31,8 @@ _LOG = logging.getLogger(__name__)
 # The heartbeat that closes the input, thousands of years after the last possible event.
 _END_OF_TIME = 4 * LAST_SECOND
 _LINES_PER_BATCH = 1 << 40
+# Seconds to wait on one query before looking at the others.
+_POLL = 10
 # Never true, but the optimizer can neither tell that nor move anything past it.
 _OPAQUE_FALSE = "spark_partition_id() < 0"
 
@@ -80,6 +82,7 @@ class LiveJob:
         self._rules = rules
         self._state = f"{output}/_state"
         self._stages: list[list[_Query]] = [[]]
+        self._warned_up_to: dict[str, int] = {}
 
     def open(self, name: str, feed: Feed, needs_seq: bool = True) -> DataFrame:
         """The input ``name`` as a stream: typed rows from a table, otherwise ``seq`` and ``line``.
@@ -232,14 +235,18 @@ class LiveJob:
                     started.append(writer.trigger(**trigger).start())
             running = started
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                still_running = [query for query in running if not query.awaitTermination(_POLL)]
+                for query in running:
+                    self._warn_about_late_events(query)
+                running = still_running
         finally:
             for query in started:
                 query.stop()
-                _warn_about_late_rows(query)
 
-
-def _warn_about_late_rows(query: StreamingQuery) -> None:
-    operators = [operator for report in query.recentProgress for operator in report.stateOperators]
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        _LOG.warning("%s left out events that came later than its delay allows", query.name)
+    def _warn_about_late_events(self, query: StreamingQuery) -> None:
+        for report in query.recentProgress:
+            has_dropped = any(each.numRowsDroppedByWatermark for each in report.stateOperators)
+            if has_dropped and report.batchId > self._warned_up_to.get(report.name, -1):
+                self._warned_up_to[report.name] = report.batchId
+                message = "batch %d of %s left out events that came later than its delay allows"
+                _LOG.warning(message, report.batchId, report.name)

@@ -26,7 +26,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -9,6 +9,8 @@ from shoptide.functions.times import DAY
 from shoptide.plans.items.queries import hot_items_approx
 from shoptide.plans.orders.queries import pay_delay_quantiles_approx
 from shoptide.plans.traffic import analysis, jobs, queries
+from shoptide.sources.feeds import USER_BEHAVIOR
+from shoptide.sources.inputs import load
 from tests.helpers import MIDNIGHT, assert_rows, frame, numbered, rows_of, sql_rows
 
 
@@ -50,8 +52,9 @@ def test_hourly_visitor_estimates(spark, data_dir):
     exact = """
         SELECT hour_end, count(*), count(DISTINCT user_id)
         FROM ({{timed_views}}) WHERE user_id IS NOT NULL GROUP BY ALL"""
-    estimated = rows_of(queries.unique_visitors_approx(spark, data_dir))
-    _assert_close_visitors(estimated, sql_rows(data_dir, exact))
+    in_batch = analysis.unique_visitors_approx(load(spark, data_dir, USER_BEHAVIOR))
+    for estimated in (queries.unique_visitors_approx(spark, data_dir), in_batch):
+        _assert_close_visitors(rows_of(estimated), sql_rows(data_dir, exact))
 
 
 def test_visitor_rollup(spark, data_dir):
