@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,29 +155,39 @@ def visitor_rollup_approx(
     user_behavior: str,
     output: str,
     *,
+    first_day: date | None = None,
+    last_day: date | None = None,
     precision: int = SKETCH_PRECISION,
     utc_offset: Seconds = SHOP_UTC_OFFSET,
 ) -> DataFrame:
     """Store hourly visitor sketches per category in ``summaries``, and roll them up by day.
 
-    The input's days replace the stored ones. The result covers all stored days without reading
-    their events again.
+    The given days, or all that the input has, are summarised anew. The result covers every stored
+    day without reading its events again.
     """
     if utc_offset % HOUR:
         raise ValueError("hourly summaries only add up to days that start on a whole hour")
-    events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted
+    days = DayRange(first_day, last_day, utc_offset)
+    events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted.where(days.holds("epoch_s"))
     summaries = analysis.visitor_summaries(events, precision=precision)
     dated = summaries.select(day_of(F.unix_seconds("window_end") - HOUR, utc_offset), "*")
-    return analysis.visitor_rollup(replace_days(dated, f"{output}/summaries", DayRange()))
+    return analysis.visitor_rollup(replace_days(dated, f"{output}/summaries", days))
 
 
 def new_visitors_approx(
-    spark: SparkSession, user_behavior: str, output: str, *, utc_offset: Seconds = SHOP_UTC_OFFSET
+    spark: SparkSession,
+    user_behavior: str,
+    output: str,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    utc_offset: Seconds = SHOP_UTC_OFFSET,
 ) -> DataFrame:
     """Count each day's first-time visitors into ``days``, against the Bloom filter ``seen``.
 
     The filter holds no ids and lets the next run read only its own days. It never takes a known
-    user for new, and takes a few new ones in a thousand for known.
+    user for new, and takes a few new ones in a thousand for known. If days are given, stragglers
+    from other days enter the filter but leave those days' figures alone.
     """
     events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted
     users = views(events, "user_id").agg(F.approx_count_distinct("user_id")).first()[0]
@@ -185,4 +197,4 @@ def new_visitors_approx(
     figures = visits.groupBy("day").agg(
         F.count("*").alias("uv"), F.count_if("is_new").alias("new_visitors")
     )
-    return replace_days(figures, f"{output}/days", DayRange())
+    return replace_days(figures, f"{output}/days", DayRange(first_day, last_day, utc_offset))

@@ -10,6 +10,7 @@ from shoptide.plans.items.jobs import hot_items_backfill, hot_items_report
 from shoptide.plans.orders.jobs import order_status_backfill
 from shoptide.plans.sales.current_lines import sub_order_merge
 from shoptide.plans.sales.jobs import site_daily_gmv_backfill
+from shoptide.plans.traffic.jobs import new_visitors_approx, visitor_rollup_approx
 from shoptide.plans.traffic.loads import category_traffic_upsert
 from tests.helpers import (
     MIDNIGHT,
@@ -50,6 +51,20 @@ def test_recomputing_one_sales_day_leaves_no_duplicates(spark, awkward_dir, outp
     assert counted + set_aside == spark.read.parquet(source).count()
 
 
+def test_a_straggler_in_todays_input_leaves_yesterdays_visitors_alone(spark, tmp_path, output):
+    def views(name, *visits):
+        rows = [(user, 1, 1, "pv", MIDNIGHT + day * DAY) for user, day in visits]
+        return deliver(tmp_path / name, "user_behavior", numbered(rows))
+
+    yesterday, today = date(2025, 3, 12), date(2025, 3, 13)
+    inputs = {yesterday: views("old", (1, 0), (2, 0)), today: views("new", (3, 0), (3, 1), (4, 1))}
+    for day, source in inputs.items():
+        rollup = visitor_rollup_approx(spark, source, output, first_day=day)
+        newcomers = new_visitors_approx(spark, source, output, first_day=day)
+    assert_rows(rollup.where("level = 'total'").select("day", "uv"), [(yesterday, 2), (today, 2)])
+    assert_rows(newcomers, [(yesterday, 2, 2), (today, 2, 1)])
+
+
 def test_an_order_that_changes_status_keeps_one_row(spark, tmp_path, output):
     order_status_backfill(
         spark, deliver(tmp_path, "order_event", [(1, 7, "create", "", 0)]), output
