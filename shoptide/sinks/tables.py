@@ -103,6 +103,19 @@ def next_batch(spark: SparkSession, table: str) -> int:
     return max(files.numbers_in(spark, table, prefix="batch="), default=-1) + 1
 
 
-def append_batch(rows: DataFrame, table: str) -> None:
-    """:func:`publish` ``rows`` as the next batch of a table that has a single writer."""
-    publish(rows, f"{table}/batch={next_batch(rows.sparkSession, table)}")
+def append_batch(rows: DataFrame, table: str, number: int | None = None) -> None:
+    """Like :func:`publish`, add ``rows`` as a table's batch ``number``, by default the next.
+
+    Only a table's first batch may be empty, so that quiet times leave no trail of empty files.
+    """
+    spark = rows.sparkSession
+    path = f"{table}/batch={next_batch(spark, table) if number is None else number}"
+    if files.exists(spark, path):
+        return
+    is_first = not files.exists(spark, table)
+    draft = files.Draft(spark, table)
+    rows.write.parquet(draft.path)
+    if is_first or not spark.read.schema(rows.schema).parquet(f"{draft.path}/part-*").isEmpty():
+        draft.move_to(path)
+    else:
+        draft.discard()

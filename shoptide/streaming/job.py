@@ -164,12 +164,14 @@ class LiveJob:
         step: Callable[[MicroBatch], None],
         output_mode: str = "append",
         condense: Callable[[DataFrame], DataFrame] | None = None,
+        due_every: Seconds = 1,
     ) -> None:
         """Finish a stream with ``step``, for work that only batch DataFrames can do.
 
-        A batch is cached for the step. ``condense`` may shrink it before that.
+        A batch is cached for the step; ``condense`` may shrink it before that. An empty batch gets
+        to the step once per ``due_every`` seconds of event time, to settle what was carried over.
         """
-        handler = BatchHandler(self.spark, self.output, f"{self._state}/{name}", step)
+        handler = BatchHandler(self.spark, self.output, f"{self._state}/{name}", step, due_every)
 
         def handle(batch_rows: DataFrame, number: int) -> None:
             handler.handle(condense(batch_rows) if condense else batch_rows, number)

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptide import files
-from shoptide.functions.times import LAST_SECOND
+from shoptide.functions.times import LAST_SECOND, Seconds
 from shoptide.session import changed_settings, side_by_side
 from shoptide.sinks.merged import Combine, MergedTable
 from shoptide.sinks.snapshots import Snapshots
-from shoptide.sinks.tables import publish, publish_routed
+from shoptide.sinks.tables import append_batch, publish_routed
 
 # The watermark before the first event and after the input is closed, with room for arithmetic.
 _BEFORE_EVERYTHING = -(1 << 62)
@@ -28,15 +28,24 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class BatchHandler:
-    """Runs ``step`` on each :class:`MicroBatch` of one query, and knows where its state is."""
+    """Runs ``step`` on each :class:`MicroBatch` of one query, and knows where its state is.
+
+    Carried rows come due only when the watermark reaches a multiple of ``due_every`` seconds.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, state: str, step: Callable[[MicroBatch], None]
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        step: Callable[[MicroBatch], None],
+        due_every: Seconds,
     ):
         self.spark = spark
         self.output = output
         self.state = state
         self._step = step
+        self._due_every = due_every
         self._adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
         self._carries: dict[str, Snapshots] = {}
         self._merged: dict[str, MergedTable] = {}
@@ -55,8 +64,10 @@ class BatchHandler:
             batch.release()
 
     def _may_have_expired(self, number: int) -> bool:
-        has_carried = number > 0 and files.exists(self.spark, f"{self.state}/carried")
-        return has_carried and self.watermark(number) > self.watermark(number - 1)
+        if number == 0 or not files.exists(self.spark, f"{self.state}/carried"):
+            return False
+        before, now = (self.watermark(each) // self._due_every for each in (number - 1, number))
+        return now > before
 
     def watermark(self, number: int) -> int:
         """The watermark of a batch in Unix seconds.
@@ -135,12 +146,16 @@ class MicroBatch:
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to the named output tables."""
-        writes = [partial(publish, rows, self._folder_in(table)) for table, rows in tables.items()]
+        writes = [
+            partial(append_batch, rows, f"{self._handler.output}/{table}", self.number)
+            for table, rows in tables.items()
+        ]
         side_by_side(self._handler.spark, *writes)
 
     def route(self, rows: DataFrame, by: Column, tables: Mapping[str, str]) -> None:
         """Add each row to the output table that ``tables`` gives for its value of ``by``."""
-        folders = {value: self._folder_in(table) for value, table in tables.items()}
+        output, batch = self._handler.output, f"batch={self.number}"
+        folders = {value: f"{output}/{table}/{batch}" for value, table in tables.items()}
         publish_routed(rows, by, folders, scratch=self._handler.state)
 
     def merge(
@@ -149,6 +164,3 @@ class MicroBatch:
         """Merge ``changes`` into an output table. The result reads the touched partitions."""
         merged = self._handler.merged(table, partition, changes.schema)
         return partial(merged.read, merged.merge(changes, combine, self.number))
-
-    def _folder_in(self, table: str) -> str:
-        return f"{self._handler.output}/{table}/batch={self.number}"

@@ -86,7 +86,7 @@ def count_sliding(
         batch.carry(windows.after(spans, closed))
 
     panes = per_window(events, windows.pane, keys, F.count("*").alias("cnt"))
-    job.for_each_batch(table, panes.drop("window"), close_windows)
+    job.for_each_batch(table, panes.drop("window"), close_windows, due_every=windows.pane)
 
 
 def upsert_windows(batch: MicroBatch, table: str, figures: DataFrame) -> None:

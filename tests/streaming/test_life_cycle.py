@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptide.functions.times import DAY, HOUR
+from shoptide.plans.items.jobs import hot_items
 from shoptide.plans.traffic.jobs import page_views
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.streaming.job import LiveJob, send_heartbeat
@@ -41,6 +42,17 @@ def test_a_window_waits_for_the_delay_and_later_rows_are_reported(spark, tmp_pat
     assert "later than its delay" in caplog.text
 
 
+def test_batches_that_settle_nothing_write_nothing(spark, tmp_path):
+    def written_after(*offsets):
+        hot_items(spark, _views(tmp_path, *offsets), str(tmp_path / "out"), size=600, delay=0)
+        patterns = "out/rankings/batch=*", "out/_state/rankings/carried/open/*"
+        return [len(list(tmp_path.glob(pattern))) for pattern in patterns]
+
+    assert written_after(0, 300) == [1, 1]
+    assert written_after(599) == [1, 1]
+    assert written_after(9000) == [2, 2]
+
+
 def test_a_heartbeat_closes_the_windows_of_a_quiet_feed(spark, tmp_path):
     source, output = _views(tmp_path, 0, 1), str(tmp_path / "out")
     assert_rows(page_views(spark, source, output), [])

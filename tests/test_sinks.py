@@ -9,7 +9,7 @@ from shoptide.sinks import merged
 from shoptide.sinks.days import DayRange, replace_days
 from shoptide.sinks.merged import MergedTable, upsert_by
 from shoptide.sinks.snapshots import Snapshots
-from shoptide.sinks.tables import publish, read_table, replace_table
+from shoptide.sinks.tables import append_batch, publish, read_table, replace_table
 from tests.helpers import assert_rows, frame
 
 TOTALS = "part int, key string, total bigint"
@@ -32,6 +32,12 @@ def test_publishing_twice_keeps_the_first(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path / "table"), "id bigint"), [(0,), (1,)])
 
 
+def test_empty_batches_leave_no_files_after_the_first(spark, tmp_path):
+    for number, count in enumerate([0, 0, 2, 0]):
+        append_batch(spark.range(count), str(tmp_path / "table"), number)
+    assert {path.name for path in (tmp_path / "table").iterdir()} == {"batch=0", "batch=2"}
+
+
 def test_a_failed_write_shows_nothing(spark, tmp_path):
     failing = spark.range(8).where("id < 7 OR raise_error('made to fail') IS NULL")
     with pytest.raises(Exception, match="made to fail"):
