@@ -12,6 +12,9 @@ from shoptide.sinks.tables import Schema, claim, publish, read_table, replace_pa
 # Takes the stored rows of some partitions and the changes to them; gives their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_STAGED = "_merges/staged"
+_APPLIED = "_merges/applied"
+
 
 class MergedTable:
     """A table partitioned by a date or a number, of which a merge rewrites only what it touches.
@@ -23,7 +26,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, partition: str, schema: Schema):
         self._spark, self._path, self._partition, self._schema = spark, path, partition, schema
-        self._staged, self._applied = f"{path}/_merges/staged", f"{path}/_merges/applied"
+        self._staged, self._applied = f"{path}/{_STAGED}", f"{path}/{_APPLIED}"
         self._receipt: files.Draft | None = None
         claim(spark, path)
         self._version = max(files.numbers_in(spark, self._applied), default=-1)
@@ -36,21 +39,43 @@ class MergedTable:
         names = None if partitions is None else [f"{self._partition}={each}" for each in partitions]
         return read_table(self._spark, self._path, self._schema, names)
 
-    def fill(self, rows: DataFrame) -> None:
+    def fill(self, rows: DataFrame, version: int = 0) -> None:
         """Give the table its first content, unless it has been written to before."""
-        publish(rows.hint("rebalance", self._partition), self._path, [self._partition])
+        if self._version >= 0:
+            return
+        if files.exists(self._spark, self._path):
+            self._replace(rows, version)
+            return
+        # A new folder can appear whole, together with its version, so it needs no staging.
+        draft = files.Draft(self._spark, self._path.rpartition("/")[0])
+        balanced = rows.hint("rebalance", self._partition)
+        balanced.write.partitionBy(self._partition).parquet(draft.path)
+        files.write_text_once(self._spark, f"{draft.path}/{_APPLIED}/{version}", "")
+        draft.move_to(self._path)
+        self._version = version
 
-    def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> list:
-        """Apply ``changes``, by default as the next version, and list the partitions they touch."""
+    def merge(
+        self, changes: DataFrame, combine: Combine, version: int | None = None
+    ) -> list | None:
+        """Apply ``changes``, by default as the next version.
+
+        Returns the partitions that they touched as :meth:`read` takes them, so None means all.
+        """
         version = self._version + 1 if version is None else version
+        if self._version < 0:
+            self.fill(combine(self.read([]), changes), version)
+            return None
         touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
         if touched and version > self._version:
-            staged = publish(combine(self.read(touched), changes), f"{self._staged}/{version}")
-            self._apply(version)
-            if staged:
-                staged.discard()
+            self._replace(combine(self.read(touched), changes), version)
         return touched
 
+    def _replace(self, partitions: DataFrame, version: int) -> None:
+        staged = publish(partitions, f"{self._staged}/{version}")
+        self._apply(version)
+        if staged:
+            staged.discard()
+
     def _apply(self, version: int) -> None:
         staged = read_table(self._spark, f"{self._staged}/{version}", self._schema)
         replace_partitions(staged, self._path, self._partition)

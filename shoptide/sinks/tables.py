@@ -73,7 +73,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> files.Draft | None:
+def publish(rows: DataFrame, path: str) -> files.Draft | None:
     """Make ``rows`` appear at ``path`` all at once. If it is there already, do nothing.
 
     Readers never see half a folder, and a retry never changes one, so a stream may follow it.
@@ -81,7 +81,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> fil
     if files.exists(rows.sparkSession, path):
         return None
     draft = files.Draft(rows.sparkSession, path.rpartition("/")[0])
-    rows.write.partitionBy(*partition_by).parquet(draft.path)
+    rows.write.parquet(draft.path)
     draft.move_to(path)
     return draft
 
@@ -115,7 +115,10 @@ def append_batch(rows: DataFrame, table: str, number: int | None = None) -> None
     is_first = not files.exists(spark, table)
     draft = files.Draft(spark, table)
     rows.write.parquet(draft.path)
-    if is_first or not spark.read.schema(rows.schema).parquet(f"{draft.path}/part-*").isEmpty():
-        draft.move_to(path)
-    else:
-        draft.discard()
+    parts = [name for name in files.names_in(spark, draft.path) if name.startswith("part-")]
+    # Spark writes an empty result as a single file.
+    if len(parts) == 1 and not is_first:
+        if read_table(spark, f"{draft.path}/{parts[0]}", rows.schema).isEmpty():
+            draft.discard()
+            return
+    draft.move_to(path)

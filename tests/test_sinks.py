@@ -63,9 +63,11 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert sorted((tmp_path / "part=1").iterdir()) == untouched
 
 
-def test_a_repeated_merge_adds_once(spark, tmp_path):
-    for version in (0, 1, 1):
-        table = MergedTable(spark, str(tmp_path), "part", TOTALS)
+@pytest.mark.parametrize("folder_exists", [True, False])
+def test_a_repeated_merge_adds_once(spark, tmp_path, folder_exists):
+    folder = tmp_path if folder_exists else tmp_path / "new"
+    for version in (0, 0, 1, 1):
+        table = MergedTable(spark, str(folder), "part", TOTALS)
         table.merge(frame(spark, TOTALS, [(1, "a", 5)]), _add, version)
     assert_rows(table.read(), [(1, "a", 10)])
 
