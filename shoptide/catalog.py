@@ -46,7 +46,6 @@ def analyses() -> dict[str, Callable]:
     return {name: over_feeds[name] for name in queries() if name in over_feeds}
 
 
-def live_jobs() -> dict[str, Callable]:
-    """The jobs that can run as streams."""
-    everything = jobs().items()
-    return {name: job for name, job in everything if "pace" in inspect.signature(job).parameters}
+def is_live(job: Callable) -> bool:
+    """Whether a job can run as a stream."""
+    return "pace" in inspect.signature(job).parameters

@@ -61,9 +61,10 @@ def _add_option(parser: argparse.ArgumentParser, owner: Callable, name: str) ->
 
 def _add_command(commands, name: str, function: Callable, action: Callable) -> None:
     description = inspect.getdoc(function).replace("``", "'")
+    summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(
         name,
-        help=description.splitlines()[0].replace("%", "%%"),
+        help=f"[live] {summary}" if catalog.is_live(function) else summary,
         description=description,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

@@ -7,6 +7,7 @@ from shoptide.plans.definitions import has_definition
 from shoptide.sources.feeds import FEEDS, REQUEST
 from shoptide.sources.inputs import read_stored, table_path
 from tests.helpers import assert_matches_definition, plan_of
+from tests.streaming.test_resume import LIVE_JOBS
 
 QUERIES = {name: query for name, query in catalog.queries().items() if has_definition(name)}
 
@@ -15,7 +16,7 @@ _ORDER_DIFFERS = {"ad_blacklist", "ad_clicks_by_province"}
 BATCH_FORMS = {
     name: analysis
     for name, analysis in catalog.analyses().items()
-    if name in QUERIES and name in catalog.live_jobs() and name not in _ORDER_DIFFERS
+    if name in LIVE_JOBS and name not in _ORDER_DIFFERS
 }
 
 

@@ -7,11 +7,16 @@ import pytest
 
 from shoptide import catalog
 from shoptide.plans.definitions import has_definition
+from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, TO_THE_END
 from tests.awkward import DISORDER, awkward_tables
 from tests.helpers import assert_matches_definition, deliver
 
-LIVE_JOBS = {name: job for name, job in catalog.live_jobs().items() if has_definition(name)}
+LIVE_JOBS = {
+    name: job
+    for name, job in catalog.jobs().items()
+    if catalog.is_live(job) and has_definition(name)
+}
 
 
 def run_in_deliveries(spark, folder, name: str, seed: int, deliveries: int) -> None:
@@ -37,3 +42,10 @@ def run_in_deliveries(spark, folder, name: str, seed: int, deliveries: int) -> N
 def test_resumed_job_matches_its_definition(spark, tmp_path, name):
     assert DISORDER <= SHORT_WAIT
     run_in_deliveries(spark, tmp_path, name, seed=2, deliveries=3)
+
+
+@pytest.mark.parametrize("name", ["login_fail_pattern", "ad_blacklist", "unique_visitors_running"])
+def test_a_batch_whose_cache_is_lost_is_computed_again_alike(spark, tmp_path, monkeypatch, name):
+    # Without the cache, every action reruns the stateful operator, as after losing an executor.
+    monkeypatch.setattr(MicroBatch, "hold", lambda batch, rows: rows)
+    run_in_deliveries(spark, tmp_path, name, seed=5, deliveries=2)
