@@ -44,15 +44,21 @@ def _earliest_times(times: DataFrame, *measures: Column) -> DataFrame:
 def _orders_to_report(batch: MicroBatch, verdict: Column, memory: Seconds) -> DataFrame:
     """The times of the orders whose ``verdict`` is new. It is null while an order is undecided.
 
-    An order is carried along, with what was reported, until ``memory`` after its last event.
+    Undecided orders are carried along. Decided ones are remembered for ``memory`` with what was
+    reported, and only looked at again if they get another event.
     """
     arrived = analysis.first_times(batch.rows, F.max("epoch_s").alias("last_s"))
-    known = batch.with_carried(arrived.withColumn("reported", F.lit(None).cast("string")))
-    latest = [F.max(name).alias(name) for name in ("last_s", "reported")]
-    orders = batch.hold_to_split(_earliest_times(known, *latest))
-    remembered = orders.where(F.col("last_s") + memory >= batch.watermark)
-    batch.carry(remembered.withColumn("reported", verdict))
-    return orders.where(verdict.isNotNull() & ~verdict.eqNullSafe(F.col("reported")))
+    arrived = arrived.withColumn("reported", F.lit(None).cast("string"))
+    returning = batch.recall(arrived.schema, memory).join(arrived, "order_id", "left_semi")
+    last_report = F.max_by("reported", F.when(F.col("reported").isNotNull(), F.col("last_s")))
+    known = batch.with_carried(arrived).unionByName(returning)
+    orders = batch.hold_to_split(
+        _earliest_times(known, F.max("last_s").alias("last_s"), last_report.alias("reported"))
+    )
+    decided = orders.where(verdict.isNotNull())
+    batch.carry(orders.where(verdict.isNull()))
+    batch.remember(decided.withColumn("reported", verdict))
+    return decided.where(~verdict.eqNullSafe(F.col("reported")))
 
 
 def order_timeout_pattern(
@@ -100,7 +106,7 @@ def order_pay_status(
         is_complete = F.col("create_s").isNotNull() & F.col("pay_s").isNotNull()
         is_overdue = F.least("create_s", "pay_s") + wait <= batch.watermark
         verdict = F.when(is_complete | is_overdue, analysis.pay_status(timeout))
-        orders = _orders_to_report(batch, verdict, wait + memory)
+        orders = _orders_to_report(batch, verdict, memory)
         verdicts = analysis.order_verdicts(orders, timeout)
         batch.route(verdicts, F.expr("IF(status = 'paid', 'paid', 'other')"), tables)
 
@@ -122,18 +128,17 @@ def order_timeout_warning(
 ) -> DataFrame:
     """Append each created order to ``verdicts``, as paid or timed out, once its deadline is over.
 
-    An order that has been silent for ``memory`` beyond that is forgotten, and judged afresh if it
-    returns. If it was only ever paid, it goes to ``unclaimed_payments``. The result draws on both
-    tables, so it has one exact verdict per order however far apart its events lie.
+    One that was paid but not created within ``timeout`` goes to ``unclaimed_payments``. An order
+    that returns after more than ``memory`` is judged afresh. The result draws on both tables, so it
+    has one exact verdict per order however far apart its events lie.
     """
-    wait = timeout + memory
     tables = {"due": "verdicts", "unclaimed": "unclaimed_payments"}
 
     def report(batch: MicroBatch) -> None:
-        is_unclaimed = F.col("create_s").isNull() & (F.col("pay_s") + wait < batch.watermark)
+        is_unclaimed = F.col("create_s").isNull() & (F.col("pay_s") + timeout < batch.watermark)
         is_due = F.col("create_s") + timeout < batch.watermark
         verdict = F.when(is_due, "due").when(is_unclaimed, "unclaimed")
-        orders = _orders_to_report(batch, verdict, wait)
+        orders = _orders_to_report(batch, verdict, memory)
         batch.route(analysis.deadline_verdicts(orders, timeout), verdict, tables)
 
     job = LiveJob(spark, output, pace, timeout=timeout)

@@ -26,8 +26,7 @@ class Snapshots:
         path = f"{self._folder}/{version}"
         if draft := publish(rows, path):
             self._written.append(draft)
-        while len(self._written) > 2:
-            self._written.pop(0).discard()
+        self.discard(keep=2)
         return read_table(self._spark, path, rows.schema)
 
     def before(self, version: int, schema: StructType) -> DataFrame:
@@ -36,3 +35,8 @@ class Snapshots:
         if not earlier:
             return no_rows(self._spark, schema)
         return read_table(self._spark, f"{self._folder}/{max(earlier)}", schema)
+
+    def discard(self, keep: int = 0) -> None:
+        """Delete the versions that this object wrote, except for the newest ``keep``."""
+        while len(self._written) > keep:
+            self._written.pop(0).discard()

@@ -8,23 +8,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptide import files
-from shoptide.functions.times import LAST_SECOND, Seconds
+from shoptide.functions.times import HOUR, LAST_SECOND, Seconds
 from shoptide.session import changed_settings, side_by_side
 from shoptide.sinks.merged import Combine, MergedTable
 from shoptide.sinks.snapshots import Snapshots
-from shoptide.sinks.tables import append_batch, publish_routed
+from shoptide.sinks.tables import append_batch, no_rows, publish_routed
 
 # The watermark before the first event and after the input is closed, with room for arithmetic.
 _BEFORE_EVERYTHING = -(1 << 62)
 _AFTER_EVERYTHING = 1 << 62
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_REMEMBERED = "remembered-"
 
 
 class BatchHandler:
@@ -85,6 +86,14 @@ class BatchHandler:
         """The versions of the rows that batches hand on under ``name``."""
         return self._carries.setdefault(name, Snapshots(self.spark, f"{self.state}/carried/{name}"))
 
+    def remembered_hours(self, since: int) -> list[int]:
+        """The hours whose remembered rows reach to ``since``. Those before are given up."""
+        hours = files.numbers_in(self.spark, f"{self.state}/carried", prefix=_REMEMBERED)
+        for hour in hours:
+            if hour < since // HOUR and f"{_REMEMBERED}{hour}" in self._carries:
+                self._carries.pop(f"{_REMEMBERED}{hour}").discard()
+        return [hour for hour in hours if hour >= since // HOUR]
+
     def merged(self, table: str, partition: str, schema: StructType) -> MergedTable:
         """An output table that batches merge into."""
         if table not in self._merged:
@@ -107,6 +116,10 @@ class MicroBatch:
         """No event timed before this Unix second will come in a later batch."""
         return self._handler.watermark(self.number)
 
+    @cached_property
+    def _previous_watermark(self) -> int:
+        return self._handler.watermark(self.number - 1) if self.number else _BEFORE_EVERYTHING
+
     @property
     def is_final(self) -> bool:
         """Whether the input is closed, so that every window and deadline has passed."""
@@ -114,8 +127,7 @@ class MicroBatch:
 
     def just_passed(self, seconds: Column) -> Column:
         """Whether this is the batch in which the watermark moved beyond a time."""
-        before = self._handler.watermark(self.number - 1) if self.number else _BEFORE_EVERYTHING
-        return (seconds >= before) & (seconds < self.watermark)
+        return (seconds >= self._previous_watermark) & (seconds < self.watermark)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends."""
@@ -144,6 +156,17 @@ class MicroBatch:
         if not self.is_final:
             self._handler.carried(name).save(self.number, rows)
 
+    def remember(self, rows: DataFrame) -> None:
+        """Add to what later batches can :meth:`recall`. Only the current hour's is rewritten."""
+        name = f"{_REMEMBERED}{self.watermark // HOUR}"
+        self.carry(self.with_carried(rows, name), name)
+
+    def recall(self, schema: StructType, memory: Seconds) -> DataFrame:
+        """The rows that earlier batches remembered, at least those of the last ``memory``."""
+        hours = self._handler.remembered_hours(since=self._previous_watermark - memory)
+        parts = [self.carried(schema, f"{_REMEMBERED}{hour}") for hour in hours]
+        return reduce(DataFrame.unionByName, parts, no_rows(self.rows.sparkSession, schema))
+
     def append(self, **tables: DataFrame) -> None:
         """Add rows to the named output tables."""
         writes = [

@@ -13,6 +13,7 @@ from shoptide.plans.payments import jobs as payments
 from shoptide.plans.sales import jobs as sales
 from shoptide.plans.urls import jobs as urls
 from shoptide.sinks.tables import read_table
+from shoptide.streaming.job import send_heartbeat
 from shoptide.streaming.pace import CATCH_UP, TO_THE_END
 from tests.awkward import awkward_tables
 from tests.helpers import MIDNIGHT, assert_matches_definition, assert_rows, deliver, sql_rows
@@ -43,6 +44,22 @@ def test_a_timeout_is_reported_unprompted_and_corrected_by_a_late_payment(spark,
     )
 
 
+def test_a_decided_order_is_remembered_for_hours_and_then_forgotten(spark, tmp_path, output):
+    def run(hour, *kinds):
+        events = [(hour * 10 + n, 7, kind, "t", hour * HOUR) for n, kind in enumerate(kinds)]
+        send_heartbeat(spark, output, epoch_s=hour * HOUR + 1000)
+        source = deliver(tmp_path, "order_event", events)
+        current = orders.order_pay_status(spark, source, output, memory=2 * HOUR)
+        assert_rows(current.select("order_id", "status"), [(7, "paid")])
+        return read_table(spark, f"{output}/exceptions", VERDICTS)
+
+    run(1, "create", "pay")
+    run(2)
+    assert_rows(run(3, "pay"), [])
+    run(9)
+    assert_rows(run(10, "pay"), [(7, "missing_create")])
+
+
 def test_no_warning_verdict_comes_before_the_deadline_is_over(spark, tmp_path, output):
     def run(*events):
         orders.order_timeout_warning(
