@@ -30,6 +30,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of the file system that Spark would look for it in."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, target = _resolve(spark, folder)
@@ -90,6 +96,11 @@ class Draft:
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> Draft | None:
+    """Like :func:`write_once`, for a UTF-8 file."""
+    return write_once(spark, path, text.encode())
+
+
+def write_once(spark: SparkSession, path: str, content: bytes) -> Draft | None:
     """Make a small file appear whole at ``path``, unless one is there already."""
     if exists(spark, path):
         return None
@@ -97,7 +108,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> Draft | None:
     file_system, target = _resolve(spark, draft.path)
     stream = file_system.create(target, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     draft.move_to(path)

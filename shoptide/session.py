@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from shoptide import files
 
+# Names the folder for working tables on a single machine whose session has no checkpoint folder.
+WORK_DIR_VARIABLE = "SHOPTIDE_WORK_DIR"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Any other session works too, in any time zone."""
@@ -42,16 +45,14 @@ def shuffle_width(spark: SparkSession) -> int:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
-    It is removed when the application ends. Only a single-machine session may leave the
-    setting out, since a machine's own temporary folder is of no use to a cluster.
+    It is removed when the application ends. Only a single-machine session may leave the setting
+    out; it then works under ``$SHOPTIDE_WORK_DIR`` or, failing that, in its warehouse.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
         if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptide-"))
-        shared = context.getCheckpointDir()
+        shared = os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return files.temporary_folder(spark, shared, label)
 
 
