@@ -28,7 +28,8 @@ def read_table(
         stored = set(files.names_in(spark, path))
         folders = [f"{path}/{name}" for name in partitions if name in stored]
         reader = reader.option("basePath", path)
-    return reader.parquet(*folders).selectExpr(*schema.names) if folders else no_rows(spark, schema)
+    names = ["`{}`".format(name.replace("`", "``")) for name in schema.names]
+    return reader.parquet(*folders).selectExpr(*names) if folders else no_rows(spark, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
