@@ -20,7 +20,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from shoptide.llm.hashing import GOLDEN, scramble
-from shoptide.llm.tasks import code_points
+from shoptide.llm.tasks import code_points, flattened, ragged
 
 # What SentencePiece writes for a space.
 _SPACE_MARK = "▁"
@@ -37,11 +37,6 @@ def _pair_slots(points: np.ndarray) -> np.ndarray:
     return (points[:-1] * np.uint32(2053) + points[1:]) & np.uint32(_PAIR_SLOTS - 1)
 
 
-def _binary_array(offsets: np.ndarray, content: pa.Buffer | np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """A unigram model's own scores. A BPE model's are ranks, to which Zipf's law is applied."""
     if (scores != scores.round()).any():
@@ -122,10 +117,10 @@ class PieceLattice:
         """The text of each list of ids. Ids that spell nothing, or are null, are skipped."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         is_foreign = (numbers < 0) | (numbers >= len(self._spellings))
-        spelled = self._spellings.take(pa.array(numbers, mask=is_foreign))
-        _, offsets, content = spelled.buffers()
+        spellings = self._spellings.take(pa.array(numbers, mask=is_foreign))
+        content, piece_bounds = flattened(spellings, np.uint8)
         bounds = np.concatenate([[0], ids.value_lengths().fill_null(0).to_numpy().cumsum()])
-        texts = _binary_array(np.frombuffer(offsets, np.int64)[bounds], content).to_pylist()
+        texts = ragged(content, piece_bounds[bounds]).to_pylist()
         return [text.decode(errors="replace").removeprefix(self._prefix) for text in texts]
 
     def _match(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -164,10 +159,9 @@ class PieceLattice:
         self, points: np.ndarray, cuts: np.ndarray, streams: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sample all spans between ``cuts`` a piece at a time: where each ends, and which it is."""
-        spans = _binary_array(4 * cuts, points).dictionary_encode()
-        _, offsets, content = spans.dictionary.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(spans.dictionary) + 1) // 4
-        pieces = self._match(np.frombuffer(content, np.uint32, bounds[-1]), bounds)
+        spans = ragged(points, cuts).dictionary_encode()
+        symbols, bounds = flattened(spans.dictionary, np.uint32)
+        pieces = self._match(symbols, bounds)
         chances = self._filter_forward(pieces, bounds)
 
         starts, ends, places = cuts[:-1], cuts[1:] - 1, bounds[1:][spans.indices.to_numpy()] - 1

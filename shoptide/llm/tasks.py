@@ -104,3 +104,16 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of ``texts`` end to end, and the bounds between the texts, both ends too."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     return points, np.cumsum([0, *map(len, texts)])
+
+
+def ragged(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of the ``values`` between each two ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(values.itemsize * bounds.astype(np.int64)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def flattened(items: pa.LargeBinaryArray, kind: type[np.integer]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds that :func:`ragged` would make ``items`` from."""
+    _, offsets, content = items.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(items) + 1) // np.dtype(kind).itemsize
+    return np.frombuffer(content, kind, bounds[-1]), bounds

@@ -7,12 +7,15 @@ leaves it touches, encodes only those again, and corrects the sums on the way ba
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from shoptide.llm.columns import as_column, whole_text
-from shoptide.llm.tasks import with_row_results
-from shoptide.llm.tokenizer import WordEncoder, share_tokenizer
+from shoptide.llm.tasks import with_batch_results, with_row_results
+from shoptide.llm.tokenizer import EncodedText, WordEncoder, share_tokenizer
 
 EDITS_TYPE = "array<struct<start:bigint,length:bigint,replacement:string>>"
 
@@ -22,18 +25,8 @@ _WORDS_PER_LEAF = 16
 _MOST_WORDS_PER_LEAF = 4 * _WORDS_PER_LEAF
 
 
-def _measure_words(text: str, encoder: WordEncoder) -> np.ndarray:
-    """The characters and the tokens of each word of ``text``, the space before it included."""
-    words = encoder.words(text)
-    sizes = np.empty((len(words), 2), np.int32)
-    sizes[:, _CHARS] = np.fromiter(map(len, words), np.int32, len(words)) + 1
-    sizes[:, _TOKENS] = np.fromiter(map(len, encoder.encode_words(words)), np.int64) // 4
-    sizes[0, _CHARS] -= 1
-    return sizes
-
-
-def _group(sizes: np.ndarray, per_leaf: int) -> np.ndarray:
-    return np.add.reduceat(sizes, np.arange(0, len(sizes), per_leaf))
+def _leaf_bounds(word_bounds: np.ndarray, per_leaf: int) -> np.ndarray:
+    return np.append(word_bounds[:-1:per_leaf], word_bounds[-1])
 
 
 class TokenTree:
@@ -45,10 +38,17 @@ class TokenTree:
     def __init__(self, nodes: np.ndarray):
         self._nodes = nodes
 
+    @classmethod
+    def of(cls, encoded: EncodedText) -> TokenTree:
+        """The tree of a text that was encoded whole."""
+        totals = encoded.chars_before, encoded.tokens_before
+        bounds = [_leaf_bounds(each, _WORDS_PER_LEAF) for each in totals]
+        return cls(cls._lay_out(np.diff(bounds).T))
+
     @classmethod
     def of_text(cls, text: str, encoder: WordEncoder) -> TokenTree:
-        """Encode a whole text."""
-        return cls(cls._lay_out(_group(_measure_words(text, encoder), _WORDS_PER_LEAF)))
+        """The tree of a single text."""
+        return cls.of(*encoder.encode([text]))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> TokenTree:
@@ -72,18 +72,18 @@ class TokenTree:
     def edit(self, edited: str, start: int, end: int, encoder: WordEncoder) -> int:
         """Follow the text to ``edited``, in which what lay from ``start`` to ``end`` was replaced.
 
-        Returns how many characters were encoded. A word begins at a space and the character after
-        it, so the region takes in enough context for both of its ends to stay beginnings of words.
+        Returns how many characters were encoded. Where a word begins depends on the character to
+        either side, so with one of context at each end, the region still lies between two words.
         """
-        first, begin = self._leaf_at(max(start - 2, 0))
+        first, begin = self._leaf_at(max(start - 1, 0))
         last, last_begin = self._leaf_at(min(end, self.chars - 1))
         stop = last_begin + int(self._nodes[last, _CHARS]) + len(edited) - self.chars
-        self._replace(first, last, _measure_words(edited[begin:stop], encoder))
+        self._replace(first, last, edited[begin:stop], encoder)
         return stop - begin
 
     @staticmethod
     def _lay_out(leaves: np.ndarray) -> np.ndarray:
-        width = 1 << (len(leaves) - 1).bit_length()
+        width = 1 << max(len(leaves) - 1, 0).bit_length()
         nodes = np.zeros((2 * width, 2), "<i4")
         nodes[width : width + len(leaves)] = leaves
         TokenTree._sum_above(nodes, width, 2 * width - 1)
@@ -106,16 +106,18 @@ class TokenTree:
                 node += 1
         return node, begin
 
-    def _replace(self, first: int, last: int, words: np.ndarray) -> None:
-        """Spread ``words`` over the leaves from ``first`` to ``last``, or more if they need it."""
-        nodes = self._nodes
+    def _replace(self, first: int, last: int, region: str, encoder: WordEncoder) -> None:
+        """Spread ``region`` over the leaves from ``first`` to ``last``, or more if it needs it."""
+        nodes, words = self._nodes, encoder.word_bounds(region)
         per_leaf = -(-len(words) // (last - first + 1))
-        if per_leaf > _MOST_WORDS_PER_LEAF:
-            before, after = nodes[len(nodes) // 2 : first], nodes[last + 1 :]
-            leaves = np.concatenate([before, _group(words, _WORDS_PER_LEAF), after])
+        overflows = per_leaf > _MOST_WORDS_PER_LEAF
+        bounds = _leaf_bounds(words, _WORDS_PER_LEAF if overflows else per_leaf).tolist()
+        sizes = [(end - start, encoder.count(region[start:end])) for start, end in pairwise(bounds)]
+        leaves = np.array(sizes, np.int32).reshape(-1, 2)
+        if overflows:
+            leaves = np.concatenate([nodes[len(nodes) // 2 : first], leaves, nodes[last + 1 :]])
             self._nodes = self._lay_out(leaves[leaves[:, _CHARS] > 0])
             return
-        leaves = _group(words, per_leaf)
         nodes[first : last + 1] = 0
         nodes[first : first + len(leaves)] = leaves
         self._sum_above(nodes, first, last)
@@ -132,12 +134,12 @@ def with_token_tree(
     """
     encoder = share_tokenizer(documents.sparkSession, tokenizer_path)
 
-    def build(content: str) -> tuple[int, bytes]:
-        tree = TokenTree.of_text(content, encoder.value)
-        return tree.tokens, tree.to_bytes()
+    def build(texts: pa.Array) -> tuple[list[int], list[bytes]]:
+        trees = list(map(TokenTree.of, encoder.value.encode(texts.to_pylist())))
+        return [tree.tokens for tree in trees], [tree.to_bytes() for tree in trees]
 
     outputs = "n_tokens bigint, token_tree binary"
-    return with_row_results(documents, build, [whole_text(text)], outputs)
+    return with_batch_results(documents, build, [whole_text(text)], outputs)
 
 
 def apply_edits(documents: DataFrame, edits: Column | str, tokenizer_path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shoptide import files
 from shoptide.llm.columns import as_column, whole_text
 from shoptide.llm.elias_fano import EliasFano
-from shoptide.llm.tasks import map_batches
+from shoptide.llm.tasks import map_batches, ragged
 from shoptide.llm.tokenizer import share_tokenizer
 from shoptide.session import shuffle_width
 from shoptide.sinks.tables import materialize
@@ -92,8 +92,8 @@ def _write_shard(
     bounds, doc_ids = array("q", [0]), array("q")
     with file_system.open_output_stream(f"{path}.bin", buffer_size=1 << 20) as output:
         for doc_id, packed in documents:
-            output.write(np.frombuffer(packed, np.uint32).astype(f"<u{width}").tobytes())
-            bounds.append(bounds[-1] + len(packed) // 4)
+            output.write(packed)
+            bounds.append(bounds[-1] + len(packed) // width)
             if doc_id is not None:
                 doc_ids.append(doc_id)
             if bounds[-1] >= shard_tokens or len(bounds) > _MOST_SHARD_DOCUMENTS:
@@ -146,14 +146,15 @@ def write_token_files(
     target = files.uri(spark, folder)
     encoder = share_tokenizer(spark, tokenizer_path)
     width = 2 if max(encoder.value.largest_id, end_id) < 1 << 16 else 4
-    ending = array("I", [end_id]).tobytes()
+    ending = end_id.to_bytes(width, "little")
+
+    def encode(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+        keys, contents = batch.to_pydict().values()
+        for key, encoded in zip(keys, encoder.value.encode(contents), strict=True):
+            yield key, encoded.ids.astype(f"<u{width}").tobytes() + ending
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoded = (
-            (key, encoder.value.encode(content) + ending)
-            for batch in batches
-            for key, content in zip(*batch.to_pydict().values(), strict=True)
-        )
+        encoded = chain.from_iterable(map(encode, batches))
         task, attempt, start = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
         for number, first in zip(count(), encoded):
             shard = f"tokens-{task:06d}-{number:05d}-{attempt}"
@@ -182,10 +183,9 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     source = files.uri(spark, folder)
 
     def as_ids(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
-        if not packed:
-            return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
-        buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.astype("<u4"))]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        if packed:
+            return ragged(ids.astype("<u4"), offsets)
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

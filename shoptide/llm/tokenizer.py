@@ -3,25 +3,42 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# A space that is followed by something else, where a new pre-token begins whatever came before.
-_WORD_START = re.compile(r" (?=\S)")
-# A tokenizer that encodes this the same whole and word by word is trusted to do so with any text.
-_PROBE = "It's  one of the  \n words:\tin a 12 345 e\u0301 \u0301x . . .  ΟΔΟΣ 你 好 \n\n end "
+from shoptide.llm.tasks import code_points, flattened, ragged
+
+# The kinds of characters that decide where a word begins.
+_OTHER, _LETTER, _STOP, _SPACE, _BLANK = range(5)
+_KINDS = np.zeros(0x110000, np.uint8)
+_KINDS[ord("a") : ord("z") + 1] = _LETTER
+_KINDS[[ord("."), ord(",")]] = _STOP
+_KINDS[ord(" ")] = _SPACE
+# The rest of Unicode's white space.
+_KINDS[[*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]] = _BLANK
+_KINDS[[0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _BLANK
+
+# Ways to cut a text into words, finest first, as the pairs of kinds that a cut lies between.
+_BEFORE_SPACE = [(kind, _SPACE) for kind in (_OTHER, _LETTER, _STOP)]
+_BEFORE_BLANK = [(kind, _BLANK) for kind in (_OTHER, _LETTER, _STOP)]
+_RULES = [*_BEFORE_SPACE, *_BEFORE_BLANK, (_LETTER, _STOP)], _BEFORE_SPACE
+# A way of cutting that leaves the ids of this text unchanged is trusted with any text.
+_PROBE = "It's  one of the  \n words,\tin a 1 23 é x.\n. . ΟΔΟΣ 你 好\r\n\n a.com, x,y.. "
 
 # The cache holds at most so many words of at most so many characters: about 100 MB.
 _MOST_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
+_NEW_WORDS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,65 +49,112 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class WordEncoder(dict):
-    """Maps each word to the ids it has after a space, packed as unsigned 32-bit integers.
+def _cuts(points: np.ndarray, bounds: np.ndarray, rule: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Where words begin or end in texts that lie end to end."""
+    is_parted = np.zeros(25, bool)
+    is_parted[[5 * before + after for before, after in rule]] = True
+    kinds = _KINDS.take(points)
+    is_cut = np.ones(len(points) + 1, bool)
+    is_cut[1:-1] = is_parted.take(5 * kinds[:-1] + kinds[1:])
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
-    No pre-token of the usual BPE and WordPiece tokenizers reaches across the space before a word,
-    so a text's ids are those of its words end to end, and most words have been seen before. For a
+
+class EncodedText(NamedTuple):
+    """A text's ids, and the characters and tokens before each of its words and before its end."""
+
+    ids: np.ndarray
+    chars_before: np.ndarray
+    tokens_before: np.ndarray
+
+
+class WordEncoder:
+    """Encodes texts without adding special tokens, and remembers the ids of each word.
+
+    No pre-token of the usual BPE and WordPiece tokenizers reaches from one word into the next, so a
+    text's ids are those of its words end to end, and most words have been seen before. For a
     tokenizer where that does not hold, a whole text counts as one word.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._definition = definition
+        self._known: dict[str, bytes] = {}
 
     def __reduce__(self):
         return type(self), (self._definition,)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(word) <= _LONGEST_CACHED_WORD and "\n" not in word:
-            if len(self) >= _MOST_CACHED_WORDS:
-                for oldest in list(islice(self, _MOST_CACHED_WORDS // 8)):
-                    del self[oldest]
-            self[word] = ids
-        return ids
+    @property
+    def largest_id(self) -> int:
+        """The greatest id in the vocabulary."""
+        return max(self._tokenizer.get_vocab().values())
+
+    def word_bounds(self, text: str) -> np.ndarray:
+        """Where the words of a text begin, which depends on just two characters, and its end."""
+        return _cuts(*code_points([text]), self._rule)
+
+    def count(self, text: str) -> int:
+        """How many tokens a single short text has."""
+        return len(self._tokenizer.encode(text))
+
+    def encode(self, texts: Sequence[str]) -> Iterator[EncodedText]:
+        """Each of a batch of texts."""
+        points, bounds = code_points(texts)
+        cuts = _cuts(points, bounds, self._rule)
+        words = ragged(points, cuts).dictionary_encode()
+        letters, word_bounds = flattened(words.dictionary, np.uint32)
+        spelled = letters.tobytes().decode("utf-32-le")
+        distinct = [spelled[start:end] for start, end in pairwise(word_bounds.tolist())]
+        packed = pa.array(self._look_up(distinct), pa.large_binary())
+        ids, counts = flattened(packed.take(words.indices), np.uint32)
+        for first, last in pairwise(cuts.searchsorted(bounds).tolist()):
+            chars, tokens = cuts[first : last + 1], counts[first : last + 1]
+            yield EncodedText(ids[tokens[0] : tokens[-1]], chars - chars[0], tokens - tokens[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         return tokenizer
 
     @cached_property
-    def _cuts_at_spaces(self) -> bool:
-        has_phrases = any(
-            " " in token.content or token.lstrip or token.rstrip
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        by_word = b"".join(self.encode_words(_WORD_START.split(_PROBE)))
-        return not has_phrases and by_word == self._encode(_PROBE)
-
-    @property
-    def largest_id(self) -> int:
-        """The greatest id in the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def words(self, text: str) -> list[str]:
-        """``text`` cut at the spaces that no pre-token crosses. Joined by spaces, it is whole."""
-        return _WORD_START.split(text) if self._cuts_at_spaces else [text]
-
-    def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        """The packed ids of each of a text's :meth:`words`."""
-        return [self._encode(words[0]), *map(self.__getitem__, words[1:])]
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text, without special tokens added."""
-        return b"".join(self.encode_words(self.words(text)))
+    def _rule(self) -> Sequence[tuple[int, int]]:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(f" {token.content} a{token.content}." for token in added)
+        for rule in _RULES:
+            cuts = pairwise(_cuts(*code_points([probe]), rule))
+            if b"".join(self._pack(probe[start:end]) for start, end in cuts) == self._pack(probe):
+                return rule
+        return ()
+
+    def _pack(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text).ids).tobytes()
+
+    def _pack_together(self, words: list[str]) -> list[bytes]:
+        """Encode words that stay apart when joined, which takes a third less time in one call."""
+        encoding = self._tokenizer.encode("".join(words))
+        starts = [start for start, _ in encoding.offsets]
+        bounds = 4 * np.searchsorted(starts, np.cumsum([0, *map(len, words)]))
+        packed = array("I", encoding.ids).tobytes()
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The packed ids of distinct words, from the cache or else into it."""
+        found = list(map(self._known.get, words))
+        missing = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        short = [word for word in missing if len(word) <= _LONGEST_CACHED_WORD and self._rule]
+        joinable = [word for word in short if word[0] == " " and not word[-1].isspace()]
+        new: dict[str, bytes] = {}
+        for start in range(0, len(joinable), _NEW_WORDS_PER_CALL):
+            some = joinable[start : start + _NEW_WORDS_PER_CALL]
+            new.update(zip(some, self._pack_together(some), strict=True))
+        new.update({word: self._pack(word) for word in missing if word not in new})
+
+        self._known.update(zip(short, map(new.get, short), strict=True))
+        for oldest in list(islice(self._known, max(len(self._known) - _MOST_CACHED_WORDS, 0))):
+            del self._known[oldest]
+        return [new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[WordEncoder]:

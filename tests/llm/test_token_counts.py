@@ -5,6 +5,8 @@ from functools import cache
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -13,7 +15,7 @@ from shoptide.llm.tokenizer import WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "a", "the", "'s", "7", "!", "\u0301", "🙂"]
+PIECES = [*"  \n\t\xa0\x1ca7!.,🙂\N{COMBINING ACUTE ACCENT}", "  ", "the", "'s"]
 
 
 @cache
@@ -21,13 +23,26 @@ def library(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def word_encoder(name: str) -> WordEncoder:
+    return WordEncoder(Path(tokenizer_file(name)).read_text())
+
+
 def count(name: str, text: str | None) -> int:
     return len(library(name).encode(text or "", add_special_tokens=False))
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)))
+def test_ids_put_together_from_words_are_the_tokenizers_own(name, texts):
+    expected = [library(name).encode(text, add_special_tokens=False).ids for text in texts]
+    assert [encoded.ids.tolist() for encoded in word_encoder(name).encode(texts)] == expected
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_random_edits_keep_the_count_exact(name):
-    encoder, draw = WordEncoder(Path(tokenizer_file(name)).read_text()), random.Random(0)
+    encoder, draw = word_encoder(name), random.Random(0)
     for _ in range(60):
         text = "".join(draw.choices(PIECES, k=draw.choice([0, 3, 300, 900])))
         tree = TokenTree.of_text(text, encoder)
@@ -43,7 +58,7 @@ def test_random_edits_keep_the_count_exact(name):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_an_edit_at_any_position_is_exact_also_between_leaves(name):
-    encoder, text = WordEncoder(Path(tokenizer_file(name)).read_text()), "the  cat " * 20
+    encoder, text = word_encoder(name), "the  cat " * 20
     for start in range(len(text) + 1):
         for end, added in [(start, " "), (start, "s"), (start + 1, ""), (start + 1, "\n")]:
             tree, edited = TokenTree.of_text(text, encoder), text[:start] + added + text[end:]
