@@ -1,11 +1,12 @@
 """Bursts: a hit opens one, it takes the events of the next seconds, and a miss cancels it.
 
 Where a burst starts depends on where the one before it started, so the rule seems to need a walk
-over all events of a key. It is evaluated in three levels instead:
+over all events of a key. It is evaluated in four levels instead:
 
 1. The events of each key and second are reduced to one *tally*.
 2. The tallies of each key and *block* of a quarter of an hour, at most 900, are folded in one row.
-3. Blocks that touch pass on the start of the burst that is open between them.
+3. The blocks of a day, at most 96, pass on the start of the burst that is open between them.
+4. So do the days, each reduced to a few numbers, in a single pass.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import MINUTE, Seconds, floor_to
+from shoptide.functions.times import DAY, MINUTE, Seconds, floor_to
 from shoptide.operators.joins import lookup
 
 _BLOCK = 15 * MINUTE
@@ -57,6 +58,50 @@ def _start_after(tally: str, start: str, within: Seconds) -> str:
     return f"IF({_ends_burst(tally, start, within)}, {opened}, {start})"
 
 
+def _passed_through(outcomes: str, start: str, within: Seconds) -> str:
+    """SQL for the burst open after a stretch with ``outcomes``, given the one open before it."""
+    enders = f"filter({outcomes}, head -> {_ends_burst('head', start, within)})"
+    return f"concat({enders}.final_start, array({start}))[0]"
+
+
+def _folded(stretches: str, start: str, within: Seconds) -> str:
+    """Like :func:`_passed_through`, for an array of the outcomes of consecutive stretches."""
+    step = _passed_through("stretch", "open", within)
+    return f"aggregate({stretches}, {start}, (open, stretch) -> {step})"
+
+
+def _open_at_midnight(blocks: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
+    """Per key and ``day``, as ``overnight``, the start of a burst that may reach into the day."""
+    days = (
+        blocks.where("outcomes IS NOT NULL")
+        .groupBy(*keys, "day")
+        .agg(
+            F.expr("sort_array(collect_list(struct(block, outcomes))).outcomes AS parts"),
+            F.expr(f"bool_or({_near_a_border('day', DAY, within)}) AS matters"),
+        )
+    )
+    outcomes = f"""
+        slice(flatten(transform(slice(parts, 1, {within + 1}), (part, index) ->
+            transform(part, own -> struct(
+                own.epoch_s AS epoch_s,
+                own.has_miss AS has_miss,
+                {_folded("slice(parts, index + 2, size(parts))", "own.final_start", within)}
+                    AS final_start
+            ))
+        )), 1, {within + 1})"""
+    in_order = F.expr(f"sort_array(collect_list(struct(day, {outcomes} AS outcomes))) AS days")
+    step = _passed_through("next.outcomes", "element_at(starts, -1)", within)
+    starts = f"aggregate(days, array({_NO_BURST}), (starts, next) -> array_append(starts, {step}))"
+    histories = days.where("matters").groupBy(*keys).agg(in_order)
+    return histories.selectExpr(
+        *keys, f"inline(arrays_zip(days.day, {starts})) AS (day, overnight)"
+    ).where(f"overnight + {within} >= day")
+
+
+def _near_a_border(start: str, length: Seconds, within: Seconds) -> str:
+    return f"(first_s - {within} < {start} OR last_s + {within} >= {start} + {length})"
+
+
 def _with_inherited(blocks: DataFrame, keys: Sequence[str], within: Seconds) -> DataFrame:
     """Add ``inherited``, the start of a burst that may reach into the block from an earlier one.
 
@@ -73,30 +118,22 @@ def _with_inherited(blocks: DataFrame, keys: Sequence[str], within: Seconds) ->
                 (start, tally) -> {_start_after("tally", "start", within)}
             ) AS final_start
         ))"""
-    inherited = f"""
-        aggregate(earlier_outcomes, {_NO_BURST}, (start, outcomes) -> concat(
-            filter(outcomes, head -> {_ends_burst("head", "start", within)}).final_start,
-            array(start)
-        )[0])"""
     ends = {"first_s": "tallies[0].epoch_s", "last_s": "element_at(tallies, -1).epoch_s"}
-    near_a_border = f"first_s - {within} < block OR last_s + {within} >= block + {_BLOCK}"
+    near_a_border = _near_a_border("block", _BLOCK, within)
     prepared = (
         blocks.withColumns({name: F.expr(time) for name, time in ends.items()})
         .where(f"{near_a_border} OR array_max(tallies.hits) > 0")
         .withColumn("outcomes", F.expr(f"IF({near_a_border}, {outcomes}, NULL)"))
     )
-    by_block = Window.partitionBy(*keys).orderBy("block")
-    earlier_in_chain = (
-        Window.partitionBy(*keys, "chain")
-        .orderBy("block")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier_that_day = (
+        Window.partitionBy(*keys, "day").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    is_apart = F.col("first_s") - F.lag("last_s").over(by_block) > within
-    return (
-        prepared.withColumn("is_apart", is_apart)
-        .withColumn("chain", F.count_if("is_apart").over(by_block))
-        .withColumn("earlier_outcomes", F.collect_list("outcomes").over(earlier_in_chain))
-        .selectExpr(*blocks.columns, f"{inherited} AS inherited")
+    inherited = _folded("earlier_outcomes", "overnight", within)
+    chained = prepared.withColumn(
+        "earlier_outcomes", F.collect_list("outcomes").over(earlier_that_day)
+    )
+    return lookup(chained, _open_at_midnight(prepared, keys, within), [*keys, "day"]).selectExpr(
+        *blocks.columns, f"{inherited} AS inherited"
     )
 
 
@@ -108,13 +145,14 @@ def bursts(tallies: DataFrame, keys: Sequence[str], within: Seconds) -> DataFram
     """
     tally = F.struct("epoch_s", "has_miss", "hits", "first_seq", "last_s")
     in_order = F.sort_array(F.collect_list(tally)).alias("tallies")
-    blocks = tallies.groupBy(*keys, floor_to("epoch_s", _BLOCK).alias("block")).agg(in_order)
+    # A key has at most one tally per second, so one shuffle by day serves all but the last level.
+    by_day = tallies.withColumn("day", floor_to("epoch_s", DAY)).repartition(*keys, "day")
+    blocks = by_day.groupBy(*keys, "day", floor_to("epoch_s", _BLOCK).alias("block")).agg(in_order)
     starts = F.expr(f"""
         aggregate(tallies, array(inherited), (starts, tally) ->
             concat(starts, array({_start_after("tally", "element_at(starts, -1)", within)})))""")
     assigned = (
         _with_inherited(blocks, keys, within)
-        .repartition(*keys, "block")
         .withColumn("starts", starts)
         .selectExpr(*keys, "starts", "posexplode(tallies) AS (index, tally)")
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import Seconds, floor_div
+from shoptide.functions.times import DAY, Seconds, floor_div
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -106,27 +106,34 @@ def with_nearest_gap(rows: DataFrame, keys: Sequence[str], side: str) -> DataFra
     """Add ``nearest_gap_s``: how far away the key's closest row of the other ``side`` is.
 
     ``side`` names a boolean column. The gap is null if the key has no such row. The search runs
-    over one row per key and second, however many rows that second holds.
+    over one row per key and second, a day at a time, and one summary per day links the days.
     """
-    seconds = rows.groupBy(*keys, "epoch_s").agg(
-        F.bool_or(side).alias("has_true"), F.bool_or(~F.col(side)).alias("has_false")
-    )
-
-    def gap_to(flag: str) -> Column:
-        gaps = []
-        for direction in (F.asc, F.desc):
-            so_far = (
-                Window.partitionBy(*keys)
-                .orderBy(direction("epoch_s"))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            closest = F.last(F.when(F.col(flag), F.col("epoch_s")), ignorenulls=True).over(so_far)
-            gaps.append(F.abs(closest - F.col("epoch_s")))
-        return F.least(*gaps)
-
-    gaps = seconds.select(
-        *keys, "epoch_s", gap_to("has_true").alias("to_true"), gap_to("has_false").alias("to_false")
+    time = F.col("epoch_s")
+    sides = {"true": F.col(side), "false": ~F.col(side)}
+    seconds = rows.groupBy(*keys, floor_div(time, DAY).alias("day"), "epoch_s").agg(
+        *[F.max(F.when(is_on, time)).alias(f"at_{name}") for name, is_on in sides.items()]
     )
+    # Looking back, the closest time is the greatest; looking ahead, the least.
+    searches = {
+        f"{name}_{way}": (f"at_{name}", closest, direction)
+        for name in sides
+        for way, closest, direction in (("back", F.max, F.asc), ("ahead", F.min, F.desc))
+    }
+    in_day, beyond_day, distances = [], [], {}
+    for name, (times, closest, direction) in searches.items():
+        days = Window.partitionBy(*keys).orderBy(direction("day"))
+        so_far = Window.partitionBy(*keys, "day").orderBy(direction("epoch_s"))
+        in_day.append(closest(times).alias(name))
+        other_days = days.rowsBetween(Window.unboundedPreceding, -1)
+        beyond_day.append(closest(name).over(other_days).alias(name))
+        distances[name] = F.abs(F.coalesce(closest(times).over(so_far), name) - time)
+
+    summaries = seconds.groupBy(*keys, "day").agg(*in_day).select(*keys, "day", *beyond_day)
+    nearest = [
+        F.least(distances[f"{name}_back"], distances[f"{name}_ahead"]).alias(f"to_{name}")
+        for name in sides
+    ]
+    gaps = lookup(seconds, summaries, [*keys, "day"]).select(*keys, "epoch_s", *nearest)
     gap = F.when(F.col(side), F.col("to_false")).otherwise(F.col("to_true"))
     measured = lookup(rows, gaps, [*keys, "epoch_s"]).withColumn("nearest_gap_s", gap)
     return measured.drop("to_true", "to_false")

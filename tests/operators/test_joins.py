@@ -53,8 +53,13 @@ def test_latest_before(spark, within):
     assert_rows(result.select("seq", "found.label"), expected)
 
 
-def test_nearest_gap(spark):
-    rows = [(*row, side) for side, seed in ((False, 5), (True, 6)) for row in _events(seed)]
+@pytest.mark.parametrize("spacing", [1, 20_000])
+def test_nearest_gap(spark, spacing):
+    rows = [
+        (key, time * spacing, seq, side)
+        for side, seed in ((False, 5), (True, 6))
+        for key, time, seq in _events(seed)
+    ]
     expected = [
         (seq, min((abs(t - time) for k, t, _, s in rows if k == key and s != side), default=None))
         for key, time, seq, side in rows

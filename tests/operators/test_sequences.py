@@ -49,6 +49,14 @@ def test_bursts_along_chains_that_cross_many_blocks(spark, within, hit_share):
     assert_rows(found, _walked_bursts(events, within))
 
 
+@pytest.mark.parametrize(("within", "count"), [(600, 6000), (5000, 900), (100_000, 40)])
+def test_bursts_along_chains_that_cross_many_days(spark, within, count):
+    events = _events(within, count, seconds=400_000, flagged=0.998)
+    tallies = tally_seconds(frame(spark, EVENTS, events), ["key"], F.col("flag"))
+    found = bursts(tallies, ["key"], within).select("key", "epoch_s", "first_seq", "last_s", "hits")
+    assert_rows(found, _walked_bursts(events, within))
+
+
 @pytest.mark.parametrize("within", [1, 10])
 def test_follow_up(spark, within):
     events = _events(within, count=400, seconds=100, flagged=0.2)
