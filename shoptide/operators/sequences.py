@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import Seconds, floor_div
 from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import Ordered
+from shoptide.sinks.tables import materialize
 
 ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("epoch_s", "seq")
@@ -107,6 +108,8 @@ def funnel(
     )
     previous = first
     for step in middle:
+        # It is read twice, which would double the plan at every step.
+        progress = materialize(progress, "funnel")
         candidates = events.where(steps[step]).select(*keys, position.alias(step))
         taken = (
             lookup(candidates, progress.select(*keys, previous), keys, "inner")

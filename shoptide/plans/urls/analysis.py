@@ -10,6 +10,7 @@ from shoptide.operators.filters import having
 from shoptide.operators.ordered import Ordered
 from shoptide.operators.ranking import leaderboard_report, top_k
 from shoptide.operators.windows import SlidingWindows
+from shoptide.sinks.tables import materialize
 
 SIZE = 10 * MINUTE
 SLIDE = 5
@@ -77,7 +78,9 @@ def hot_urls_allowed_lateness(
     that arrived ahead of it. It still counts in its later windows.
     """
     windows = SlidingWindows(size, slide)
-    arrivals = Ordered.by(_hits(request).select("seq", "epoch_s", "url"), keys=[], order=["seq"])
+    # An ordered scan reads its rows several times, and they may have to be parsed from a log.
+    parsed = materialize(_hits(request).select("seq", "epoch_s", "url"), "hits")
+    arrivals = Ordered.by(parsed, keys=[], order=["seq"])
     hits = arrivals.with_earlier_max("newest_s", "epoch_s").rows
     horizon = F.greatest(F.col("newest_s") - delay, F.col("epoch_s"))
     panes = windows.pane_counts(hits, ["url", windows.last_ended(horizon).alias("frozen")])
