@@ -11,40 +11,41 @@ from shoptide.plans.traffic.analysis import views
 _HOURS_PER_DAY = DAY // HOUR
 # Each day counts this much of the day after it.
 _DECAY = 0.7
-# A day with views in fewer hours than this share of the best day's was only partly recorded.
-_FULL_DAY = 0.9
 # A category's own figure for an hour outweighs the shop's rhythm beyond this many views.
 _TRUST_AFTER_VIEWS = 200.0
 
 
 def _typical_day(history: DataFrame, cutoff: int) -> DataFrame:
-    """Mean ``views`` per category and ``slot``, the hour of the day counted from the cutoff."""
+    """Mean ``views`` per category and ``slot``, the hour of the day counted from the cutoff.
+
+    A day that was only partly recorded weighs by its hours with views, and has a say only from the
+    first of those to the last.
+    """
     hourly = history.groupBy(
         "category_id",
         floor_div(cutoff - 1 - F.col("epoch_s"), DAY).alias("age"),
         floor_div(F.pmod(F.col("epoch_s") - cutoff, F.lit(DAY)), HOUR).alias("slot"),
     ).agg(F.count("*").alias("views"))
-    days = hourly.groupBy("age").agg(F.count_distinct("slot").alias("hours"))
-    full_days = days.where(F.col("hours") >= _FULL_DAY * days.agg(F.max("hours")).scalar())
-    weights = full_days.select("age", F.pow(_DECAY, "age").alias("weight"))
-    total_weight = weights.agg(F.sum("weight")).scalar()
-    weights = weights.withColumn("weight", F.col("weight") / total_weight)
-    # One row per day of history.
-    weighted = hourly.join(F.broadcast(weights), "age").groupBy("category_id", "slot")
-    return weighted.agg(F.expr("sum(views * weight)").alias("views"))
+    days = hourly.groupBy("age").agg(
+        F.count_distinct("slot").alias("hours"),
+        F.sequence(F.min("slot"), F.max("slot")).alias("recorded"),
+    )
+    weight = F.pow(_DECAY, F.col("age") - days.agg(F.min("age")).scalar()) * F.col("hours")
+    weights = days.select("age", F.explode("recorded").alias("slot"), weight.alias("weight"))
+    share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("slot")))
+    weighted = hourly.join(weights.withColumn("share", share), ["age", "slot"])
+    return weighted.groupBy("category_id", "slot").agg(F.expr("sum(views * share)").alias("views"))
 
 
-def category_view_forecast(
-    user_behavior: DataFrame, *, cutoff: int, hours: int = 12, history_days: int = 14
-) -> DataFrame:
+def category_view_forecast(user_behavior: DataFrame, *, cutoff: int, hours: int = 12) -> DataFrame:
     """Expected page views per category in each of the ``hours`` from the Unix second ``cutoff``.
 
     A category's daily volume is spread over the day in the whole shop's rhythm, which is far less
     noisy than its own. Where it has enough views at an hour of the day, its own figure takes over.
-    Recent days weigh most, and nothing from the cutoff on is read.
+    All history counts, recent days most, and nothing from the cutoff on is read.
     """
     past = views(user_behavior, "category_id").where(F.col("epoch_s") < cutoff)
-    typical = _typical_day(past.where(F.col("epoch_s") >= cutoff - history_days * DAY), cutoff)
+    typical = _typical_day(past, cutoff)
     grid = (
         past.select("category_id")
         .distinct()

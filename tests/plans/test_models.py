@@ -87,6 +87,17 @@ def test_a_steady_rhythm_is_forecast_exactly_whatever_else_the_table_holds(spark
     assert_rows(category_view_forecast(events, cutoff=CUTOFF, hours=30), expected)
 
 
+def test_the_forecast_draws_on_history_of_any_age_and_on_partial_days(spark):
+    def views(day, hours, count):
+        return [(1, 1, 1, "pv", CUTOFF - day * DAY + hour * HOUR) for hour in hours] * count
+
+    history = numbered(views(40, range(24), 2) + views(39, range(12), 8))
+    events = frame(spark, "user_behavior", history)
+    forecast = category_view_forecast(events, cutoff=CUTOFF, hours=24)
+    expected = [round((0.7 * 24 * 2 + 12 * 8) / (0.7 * 24 + 12), 12)] * 12 + [2] * 12
+    assert [row[2] for row in sorted(rows_of(forecast))] == expected
+
+
 def test_timeout_risk_ranks_the_orders_that_time_out_higher(spark, sample_dir, tmp_path):
     events, lines = f"{sample_dir}/order_event.parquet", f"{sample_dir}/sub_order.parquet"
     scored = rows_of(order_timeout_risk(spark, events, lines, str(tmp_path), cutoff=CUTOFF))
