@@ -50,6 +50,12 @@ def numbers_in(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     return [int(name) for name in names if name.isdigit()]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     file_system, target = _resolve(spark, path)

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.session import work_folder
 
-# Of a larger batch, Spark prints this many rows and says that there are more.
-_MOST_ROWS_SHOWN = 1000
 
-
-def watch(spark: SparkSession, table: str, *, label: str = "", follow: bool = True) -> None:
+def watch(
+    spark: SparkSession, table: str, *, label: str = "", follow: bool = True, page: int = 50_000
+) -> None:
     """Print a result table's rows under a ``label``, and ``follow`` it as new ones come.
 
-    The table must have been written to at least once.
+    Every row is printed, as a line of JSON, and about a ``page`` of them is fetched at a time. The
+    table must have been written to at least once.
     """
+
+    def show(rows: DataFrame, number: int) -> None:
+        text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        lines, pages = rows.select(text), -(-rows.count() // page)
+        for (line,) in (lines.repartition(pages) if pages > 1 else lines).toLocalIterator():
+            print(f"{label}> {line}" if label else line)
+
     schema = spark.read.parquet(table).schema
     rows = spark.readStream.schema(schema).option("ignoreMissingFiles", True).parquet(table)
-    if label:
-        rows = rows.select(F.lit(label).alias("label"), "*")
-    options = {"truncate": False, "numRows": _MOST_ROWS_SHOWN}
-    writer = rows.drop("batch").writeStream.format("console").options(**options)
     trigger = {"processingTime": "1 second"} if follow else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=work_folder(spark, "watch"))
-    query.awaitTermination()
+    writer = rows.drop("batch").writeStream.foreachBatch(show).trigger(**trigger)
+    writer.start(checkpointLocation=work_folder(spark, "watch")).awaitTermination()

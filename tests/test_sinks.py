@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.sinks import merged
+from shoptide.sinks.changes import ChangeLog
+from shoptide.sinks.console import watch
 from shoptide.sinks.days import DayRange, replace_days
 from shoptide.sinks.merged import MergedTable, upsert_by
 from shoptide.sinks.snapshots import Snapshots
@@ -96,3 +98,29 @@ def test_recomputing_a_range_empties_its_vanished_days_and_spares_the_others(spa
     days = DayRange(date(2025, 3, 11), date(2025, 3, 12))
     stored = replace_days(rows(2, 10, 11), str(tmp_path), days)
     assert_rows(stored.selectExpr("day(day)", "version"), [(10, 1), (11, 2), (13, 1)])
+
+
+def test_compaction_keeps_the_totals_and_spares_a_large_old_folder(spark, tmp_path):
+    def add_up(changes):
+        return changes.groupBy("part", "key").agg(F.sum("total").alias("total"))
+
+    base = spark.range(50_000).selectExpr("0 AS part", "md5(STRING(id)) AS key", "1L AS total")
+    log = ChangeLog(spark, str(tmp_path), base.schema)
+    log.append(base, 0)
+    for version in range(1, 11):
+        if version == 3:
+            log = ChangeLog(spark, str(tmp_path), base.schema)
+        log.compact(add_up, before=version)
+        log.append(frame(spark, TOTALS, [(1, "a", version)]), version)
+    log.append(base, 10)
+    folders = {path.name for path in tmp_path.iterdir()}
+    assert folders == {"0-0", "1-1", "2-2", "1-8", "9-9", "10-10"}
+    assert_rows(log.read().where("part = 1").select("total"), [(36,), (9,), (10,)])
+    assert log.read(before=10).count() == 50_002
+
+
+def test_watching_prints_every_row(spark, tmp_path, capsys):
+    spark.range(2500).write.parquet(str(tmp_path / "table"))
+    watch(spark, str(tmp_path / "table"), label="ids", follow=False, page=400)
+    printed = capsys.readouterr().out.splitlines()
+    assert sorted(printed) == sorted(f'ids> {{"id":{number}}}' for number in range(2500))
