@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.times import TICKS_PER_SECOND, Seconds
 from shoptide.sources.feeds import Feed
-from shoptide.sources.scans import Scanner, number_lines
+from shoptide.sources.scans import Scanner, identify_lines, number_lines
 from shoptide.sources.topics import FolderTopic, KafkaTopic, topic_on
 
 _KINDS = ("table", "raw", "text", "topic")
@@ -66,10 +66,14 @@ def raw_lines(scanner: Scanner, path: str, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screened:
-    """A feed's rows divided into the usable ones and the others, which carry a ``reason``."""
+    """A feed's rows divided into the usable ones and the others, which carry a ``reason``.
+
+    ``judged`` has both kinds together, with a null ``reason`` for the usable ones.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    judged: DataFrame
 
 
 def screen(
@@ -97,6 +101,7 @@ def screen(
     return Screened(
         accepted=rows.where(is_usable).selectExpr(*feed.columns),
         rejected=rows.where(f"NOT ({is_usable})").selectExpr(*evidence, first_reason),
+        judged=rows.selectExpr(*dict.fromkeys([*feed.columns, *evidence]), first_reason),
     )
 
 
@@ -121,6 +126,22 @@ def read_stored(
     return screen(open_stored(spark, name, feed), feed, required)
 
 
+def read_identified(
+    spark: SparkSession, name: str, feed: Feed, required: Sequence[str] = ()
+) -> Screened:
+    """Like :func:`read_stored`, for jobs that must know a row when they meet it in a later run.
+
+    Text lines and Kafka records are numbered anew on each read. Here their ``seq`` is a hash of
+    where they come from instead, which says nothing about their order.
+    """
+    source = Source.parse(name)
+    if source.kind == "text":
+        return screen(identify_lines(Scanner(spark).text(source.location)), feed, required)
+    if source.kind == "topic":
+        return screen(source.topic.read(spark, identified=True), feed, required)
+    return read_stored(spark, name, feed, required)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a folder of tables keeps ``table``."""
     return f"{data_dir}/{table}.parquet"

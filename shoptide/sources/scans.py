@@ -54,22 +54,31 @@ class Scanner:
         return reader.load(path, file_format, schema)
 
 
-def number_lines(chunked: DataFrame, first: int = 0) -> DataFrame:
-    """Give the lines from :meth:`Scanner.text` a ``seq``: older files first, then top to bottom.
+def _with_positions(chunked: DataFrame, sequence: Column, first: int) -> DataFrame:
+    """Number the lines of each ``sequence`` of chunks in ``seq``.
 
     One task reads a chunk in order, so its lines get consecutive row ids. Only the size of each
     chunk has to be exchanged to turn those into positions.
     """
     lines = chunked.withColumn("row_id", F.monotonically_increasing_id())
-    # One group on purpose: it has a row per chunk, as many as the scan has pieces of files.
-    all_chunks = Window.partitionBy(F.col("size") > 0)
-    earlier = all_chunks.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    in_order = Window.partitionBy(sequence).orderBy("chunk")
+    lines_before = F.sum("size").over(in_order) - F.col("size")
     shifts = (
         lines.groupBy("chunk")
         .agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
         .select("chunk", (lines_before + first - F.col("first_id")).alias("shift"))
     )
-    seq = F.col("row_id") + F.col("shift")
     # As an outer join, Spark drops it altogether for a job that never looks at ``seq``.
-    return lines.join(shifts, "chunk", "left").select(seq.alias("seq"), "line")
+    return lines.join(shifts, "chunk", "left").withColumn("seq", F.col("row_id") + F.col("shift"))
+
+
+def number_lines(chunked: DataFrame, first: int = 0) -> DataFrame:
+    """Give the lines from :meth:`Scanner.text` a ``seq``: older files first, then top to bottom."""
+    # One sequence on purpose: it has a row per chunk, as many as the scan has pieces of files.
+    return _with_positions(chunked, F.col("size") > 0, first).select("seq", "line")
+
+
+def identify_lines(chunked: DataFrame) -> DataFrame:
+    """Give each line a ``seq`` from its file, its place there and its text, the same on any run."""
+    identity = F.xxhash64("chunk.file_path", "seq", "line").alias("seq")
+    return _with_positions(chunked, F.col("chunk.file_path"), 0).select(identity, "line")

@@ -6,15 +6,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptide import files
-from shoptide.sinks.tables import append_batch, next_batch, read_table
+from shoptide.operators.ordered import Ordered
+from shoptide.sinks.tables import append_batch, materialize, next_batch, read_table
 from shoptide.sources.scans import Scanner
 
 KAFKA_SCHEME = "kafka://"
 
-_MOST_PARTITIONS = 1 << 16
-_MESSAGE_SCHEMA = "seq bigint, topic string, value string"
+_RECORD_ORDER = ("sent_us", "partition", "offset")
+_MESSAGE_SCHEMA = "seq bigint, topic string, key string, value string"
+
+
+def number_records(records: DataFrame, first: int = 0) -> DataFrame:
+    """Give stored Kafka records a ``seq``: by their time, then by partition and offset.
+
+    Offsets alone would not do, because a quiet partition's are behind those of a busy one.
+    """
+    numbered = Ordered.by(records, [], _RECORD_ORDER).with_number("seq").rows
+    return numbered.select((F.col("seq") - 1 + first).alias("seq"), "line")
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    return messages.withColumn("key", key.cast("string"))
 
 
 @dataclass(frozen=True)
@@ -36,30 +52,39 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(messages_per_batch)
         return options
 
-    @staticmethod
-    def lines_of(records: DataFrame) -> DataFrame:
-        """Connector records as ``seq`` and ``line``.
-
-        ``seq`` is the same when a record is read again, and follows arrival within a partition,
-        which is the only order that Kafka keeps.
-        """
-        seq = F.col("offset") * _MOST_PARTITIONS + F.col("partition")
-        return records.select(seq.alias("seq"), F.col("value").cast("string").alias("line"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every line that the topic still holds."""
+    def read(self, spark: SparkSession, identified: bool = False) -> DataFrame:
+        """Every line that the topic still holds, numbered or ``identified`` by ``seq``."""
         options = self.reader_options("earliest")
-        return self.lines_of(spark.read.load(format=self.connector, **options))
+        records = self._decoded(spark.read.load(format=self.connector, **options))
+        if identified:
+            identity = F.xxhash64(F.lit(self.name), "partition", "offset")
+            return records.select(identity.alias("seq"), "line")
+        return number_records(materialize(records, "records"))
 
     def tail(self, scanner: Scanner, start: str, bookmark: str) -> DataFrame:
-        """The lines as a stream. The connector keeps its own bookmark in the checkpoint."""
+        """A stream for :func:`number_records`. The connector keeps its own bookmark."""
         options = self.reader_options(start, scanner.messages_per_batch)
-        return self.lines_of(scanner.spark.readStream.load(format=self.connector, **options))
+        return self._decoded(scanner.spark.readStream.load(format=self.connector, **options))
 
     def send(self, messages: DataFrame) -> None:
-        """Send the ``value`` of each row without a key. A retried task may send one twice."""
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        messages.select("value").write.save(format=self.connector, mode="append", **options)
+        """Send each row's ``value``, with its ``key`` if any. A retried task may send one twice."""
+        writer = _keyed(messages).select("key", "value").write
+        writer.save(format=self.connector, mode="append", **self._writer_options)
+
+    def sink(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that does for a stream what :meth:`send` does for a table."""
+        writer = _keyed(messages).select("key", "value").writeStream
+        return writer.format(self.connector).options(**self._writer_options)
+
+    @property
+    def _writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
+
+    @staticmethod
+    def _decoded(records: DataFrame) -> DataFrame:
+        return records.selectExpr(
+            "unix_micros(timestamp) AS sent_us", "partition", "offset", "STRING(value) AS line"
+        )
 
 
 @dataclass(frozen=True)
@@ -75,11 +100,11 @@ class FolderTopic:
         return f"{self.folder}/{self.name}"
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        """Every message sent so far, as ``seq``, ``topic`` and ``value``."""
+        """Every message sent so far, as ``seq``, ``topic``, ``key`` and ``value``."""
         return read_table(spark, self.path, _MESSAGE_SCHEMA)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every line sent so far."""
+    def read(self, spark: SparkSession, identified: bool = False) -> DataFrame:
+        """Every line sent so far. The ``seq`` it was sent with both orders and identifies it."""
         return self.messages(spark).select("seq", F.col("value").alias("line"))
 
     def tail(self, scanner: Scanner, start: str, bookmark: str) -> DataFrame:
@@ -93,10 +118,14 @@ class FolderTopic:
         return wanted.select("seq", F.col("value").alias("line"))
 
     def send(self, messages: DataFrame) -> None:
-        """Add the ``seq`` and ``value`` of each row, all at once."""
+        """Add the ``seq``, ``value`` and any ``key`` of each row, all at once."""
         delivery = F.lit(next_batch(messages.sparkSession, self.path)).cast("bigint")
         labels = {"topic": F.lit(self.name), "delivery": delivery}
-        append_batch(messages.select("seq", "value").withColumns(labels), self.path)
+        append_batch(_keyed(messages).select("seq", "key", "value").withColumns(labels), self.path)
+
+    def sink(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends each batch of a stream. After a crash it may send one again."""
+        return messages.writeStream.foreachBatch(lambda batch, number: self.send(batch))
 
 
 def topic_on(broker: str, name: str) -> KafkaTopic | FolderTopic:

@@ -23,6 +23,7 @@ from shoptide.sinks.tables import read_table
 from shoptide.sources.feeds import Feed
 from shoptide.sources.inputs import Source, raw_lines, screen
 from shoptide.sources.scans import Scanner, number_lines
+from shoptide.sources.topics import FolderTopic, KafkaTopic, number_records
 from shoptide.streaming.micro_batch import BatchHandler, MicroBatch
 from shoptide.streaming.pace import Pace
 
@@ -87,8 +88,8 @@ class LiveJob:
     def open(self, name: str, feed: Feed, needs_seq: bool = True) -> DataFrame:
         """The input ``name`` as a stream: typed rows from a table, otherwise ``seq`` and ``line``.
 
-        Text files have no ``seq`` of their own. If it is needed, their lines are first numbered
-        into a table, which costs an extra write.
+        Text files and Kafka records have no ``seq`` of their own. If it is needed, their lines are
+        first numbered into a table, which costs an extra write.
         """
         source = Source.parse(name)
         if source.kind == "table":
@@ -97,16 +98,20 @@ class LiveJob:
             return raw_lines(self.scanner, source.location, feed)
         if source.kind == "topic":
             bookmark = f"{self._state}/{feed.name}.start"
-            return source.topic.tail(self.scanner, self._pace.start, bookmark)
-        chunked = self.scanner.text(source.location)
+            lines = source.topic.tail(self.scanner, self._pace.start, bookmark)
+        else:
+            lines = self.scanner.text(source.location)
+        if "seq" in lines.columns:
+            return lines
         if not needs_seq:
-            return chunked.select(F.lit(None).cast("bigint").alias("seq"), "line")
+            return lines.select(F.lit(None).cast("bigint").alias("seq"), "line")
         landing = f"{feed.name}_lines"
+        number = number_records if source.kind == "topic" else number_lines
 
         def land(batch: MicroBatch) -> None:
-            batch.append(**{landing: number_lines(batch.rows, batch.number * _LINES_PER_BATCH)})
+            batch.append(**{landing: number(batch.rows, batch.number * _LINES_PER_BATCH)})
 
-        self.for_each_batch(landing, chunked, land)
+        self.for_each_batch(landing, lines, land)
         return self.follow(landing, "seq bigint, line string")
 
     def read(
@@ -157,6 +162,10 @@ class LiveJob:
         writer = rows.writeStream.format("parquet").option("path", f"{self.output}/{table}")
         self._add(table, writer, "append")
 
+    def publish(self, messages: DataFrame, topic: KafkaTopic | FolderTopic) -> None:
+        """Send a stream of messages to a topic. None is lost, but a crash may repeat some."""
+        self._add(f"topic-{topic.name}", topic.sink(messages), "append")
+
     def for_each_batch(
         self,
         name: str,

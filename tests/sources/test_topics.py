@@ -1,14 +1,20 @@
 """Publishing to and following message topics. Folders and a fake connector stand in for Kafka."""
 
+import json
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import datasource
 
 from shoptide.plans.ingest.jobs import behavior_topic_publish, behavior_topic_tail
 from shoptide.plans.items.jobs import hot_items
+from shoptide.sources import inputs
+from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import Source
 from shoptide.sources.topics import FolderTopic, KafkaTopic
-from shoptide.streaming.pace import Pace
-from tests.helpers import MIDNIGHT, assert_rows, deliver, frame, numbered
+from shoptide.streaming.job import LiveJob
+from shoptide.streaming.pace import CATCH_UP, Pace
+from tests.helpers import MIDNIGHT, assert_rows, deliver, frame, numbered, rows_of
 
 
 def test_a_tail_skips_the_backlog_and_resumes_where_it_stopped(spark, tmp_path):
@@ -39,28 +45,56 @@ def test_the_leaderboard_replays_what_was_published(spark, tmp_path):
 
 
 @pytest.fixture
-def fake_topic(spark, tmp_path) -> KafkaTopic:
-    """A topic behind a connector that takes Kafka's options and keeps messages in a file."""
+def fake_topic(spark, tmp_path, monkeypatch) -> KafkaTopic:
+    """A topic behind a connector that takes Kafka's options and keeps its records in a file.
+
+    A message's key is the number of its partition, and its place in the file stands for its time.
+    """
 
     def log(options, topic_option):
         return tmp_path / f"{options['kafka.bootstrap.servers']}-{options[topic_option]}"
 
-    class Reader(datasource.DataSourceReader):
+    def records(options, start=0, end=None):
+        sent = list(map(json.loads, log(options, "subscribe").read_text().splitlines()))
+        keys = [int(key or 0) for key, _ in sent]
+        return sorted(
+            (keys[at], keys[:at].count(keys[at]), datetime.fromtimestamp(at, UTC), value.encode())
+            for at, (_, value) in list(enumerate(sent))[start:end]
+        )
+
+    def write(options, rows):
+        with log(options, "topic").open("a") as topic:
+            topic.writelines(json.dumps([row.key, row.value]) + "\n" for row in rows)
+        return datasource.WriterCommitMessage()
+
+    class Part:
         def __init__(self, options):
-            self.path = log(options, "subscribe")
+            self.options = options
 
+    class Reader(Part, datasource.DataSourceReader):
         def read(self, partition):
-            for offset, value in enumerate(self.path.read_bytes().splitlines()):
-                yield 0, offset, value
+            yield from records(self.options)
 
-    class Writer(datasource.DataSourceWriter):
-        def __init__(self, options):
-            self.path = log(options, "topic")
+    class StreamReader(Part, datasource.DataSourceStreamReader):
+        def initialOffset(self):
+            return self.latestOffset() if self.options["startingOffsets"] == "latest" else {"at": 0}
+
+        def latestOffset(self):
+            return {"at": len(records(self.options))}
+
+        def partitions(self, start, end):
+            return [datasource.InputPartition((start["at"], end["at"]))]
+
+        def read(self, partition):
+            yield from records(self.options, *partition.value)
+
+    class Writer(Part, datasource.DataSourceWriter):
+        def write(self, rows):
+            return write(self.options, rows)
 
+    class StreamWriter(Part, datasource.DataSourceStreamWriter):
         def write(self, rows):
-            with self.path.open("a") as topic:
-                topic.writelines(f"{value}\n" for (value,) in rows)
-            return datasource.WriterCommitMessage()
+            return write(self.options, rows)
 
     class Connector(datasource.DataSource):
         @classmethod
@@ -68,16 +102,24 @@ def fake_topic(spark, tmp_path) -> KafkaTopic:
             return "fake_kafka"
 
         def schema(self):
-            return "partition int, offset bigint, value binary"
+            return "partition int, offset bigint, timestamp timestamp, value binary"
 
         def reader(self, schema):
             return Reader(self.options)
 
+        def streamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def streamWriter(self, schema, overwrite):
+            return StreamWriter(self.options)
+
     spark.dataSource.register(Connector)
-    return KafkaTopic("broker.example", "views", connector="fake_kafka")
+    topic = KafkaTopic("broker.example", "views", connector="fake_kafka")
+    monkeypatch.setattr(inputs, "topic_on", lambda broker, name: topic)
+    return topic
 
 
 def test_a_message_comes_back_through_the_connector(spark, fake_topic):
@@ -85,6 +127,31 @@ def test_a_message_comes_back_through_the_connector(spark, fake_topic):
     assert_rows(fake_topic.read(spark), [(0, "1,7,2,pv,5")])
 
 
+def test_a_kafka_tail_resumes_and_keeps_the_order_of_uneven_partitions(spark, tmp_path, fake_topic):
+    def send_and_tail(*messages):
+        rows = [(partition, f"{user},7,2,pv,5") for partition, user in messages]
+        fake_topic.send(frame(spark, "key int, value string", rows).coalesce(1))
+        events = behavior_topic_tail(spark, "kafka://broker.example", str(tmp_path / "out"))
+        return [user for _, user, *_ in sorted(rows_of(events))]
+
+    assert send_and_tail(*[(0, 1)] * 5) == []
+    assert send_and_tail((0, 2), (1, 3), (0, 4)) == [2, 3, 4]
+    assert send_and_tail((1, 5)) == [2, 3, 4, 5]
+
+
+def test_a_live_job_publishes_and_its_records_keep_their_identity(spark, tmp_path, fake_topic):
+    def publish(behavior):
+        job = LiveJob(spark, str(tmp_path / "out"), CATCH_UP)
+        source = deliver(tmp_path, "user_behavior", [(1, 1, 1, 1, behavior, 5)])
+        job.publish(job.open(source, USER_BEHAVIOR).selectExpr("behavior AS value"), fake_topic)
+        job.run()
+        return {line: seq for seq, line in rows_of(fake_topic.read(spark, identified=True))}
+
+    first, both = publish("pv"), publish("é")
+    assert first["pv"] == both["pv"] != both["é"]
+    assert_rows(fake_topic.read(spark), [(0, "pv"), (1, "é")])
+
+
 def test_kafka_options():
     topic = Source.parse("topic:kafka://one.example:9092,two.example:9092/views").topic
     assert topic.reader_options("latest", messages_per_batch=500) == {
@@ -93,12 +160,3 @@ def test_kafka_options():
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
     }
-
-
-def test_kafka_records_get_a_seq_that_is_unique_and_follows_their_offsets(spark):
-    records = frame(
-        spark, "partition int, offset bigint, text string", [(0, 5, "a"), (1, 5, "é"), (0, 6, "c")]
-    )
-    lines = KafkaTopic.lines_of(records.selectExpr("*", "BINARY(text) AS value"))
-    assert [row.line for row in lines.orderBy("seq").collect()] == ["a", "é", "c"]
-    assert lines.select("seq").distinct().count() == 3
