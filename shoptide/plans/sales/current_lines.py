@@ -1,14 +1,18 @@
-"""The table ``current``, which holds the latest version of every order line."""
+"""The table ``current``, which gives the latest version of every order line.
+
+A merge appends its versions, and they are compacted now and then. So it costs what it changes, and
+the table is read through :func:`current_lines`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptide import files
 from shoptide.session import side_by_side
-from shoptide.sinks.merged import MergedTable
-from shoptide.sinks.tables import materialize, replace_table
+from shoptide.sinks.changes import ChangeLog
+from shoptide.sinks.tables import claim, replace_table
 from shoptide.sources.feeds import SUB_ORDER
 from shoptide.sources.inputs import raw_by_default, read_stored
 
@@ -18,51 +22,56 @@ _VALUES = ("order_id", "site_id", "price", "quantity", "order_status")
 _IDENTITY = ("sub_order_id", "epoch_ms")
 
 
-def _versions(lines: DataFrame, from_message: bool, buckets: int) -> DataFrame:
-    return lines.withColumn("from_message", F.lit(from_message)).select(
-        F.pmod(F.hash("sub_order_id"), F.lit(buckets)).alias("bucket"),
-        "sub_order_id",
-        *_PRECEDENCE,
-        *_VALUES,
-        F.lit(not from_message).alias("was_stored"),
-    )
+def _log(spark: SparkSession, output: str) -> ChangeLog:
+    own = [f"{name} {SUB_ORDER.columns[name]}" for name in (*_IDENTITY, "seq", *_VALUES)]
+    schema = ", ".join([*own, "from_message boolean", "was_stored boolean"])
+    return ChangeLog(spark, f"{output}/current", StructType.fromDDL(schema))
+
+
+def _versions(lines: DataFrame, from_message: bool) -> DataFrame:
+    origin = {"from_message": F.lit(from_message), "was_stored": F.lit(not from_message)}
+    return lines.withColumns(origin)
 
 
 def _winners(versions: DataFrame) -> DataFrame:
-    lines = versions.groupBy("bucket", "sub_order_id").agg(
+    lines = versions.groupBy("sub_order_id").agg(
         F.max(F.struct(*_PRECEDENCE, *_VALUES)).alias("winner"),
         F.bool_or("was_stored").alias("was_stored"),
     )
-    return lines.select("bucket", "sub_order_id", "winner.*", "was_stored")
+    return lines.select("sub_order_id", "winner.*", "was_stored")
 
 
-def sub_order_merge(
-    spark: SparkSession, sub_order: str, messages: str, output: str, *, buckets: int = 16
-) -> DataFrame:
-    """Merge new and amended order-line messages into ``current``; bad ones go to ``quarantine``.
+def current_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each line in the output folder of :func:`sub_order_merge`.
 
-    The first run fills the table from ``sub_order``, in ``buckets`` partitions by id, of which a
-    merge rewrites only those it touches. Merging the same messages again changes no value.
     ``action`` says whether a line was ``inserted``, ``updated`` or ``kept`` as first stored.
     """
-    files.write_text_once(spark, f"{output}/_state/buckets", str(buckets))
-    buckets = int(files.read_text(spark, f"{output}/_state/buckets"))
-    stored = _versions(read_stored(spark, sub_order, SUB_ORDER, _IDENTITY).accepted, False, buckets)
-    decoded = read_stored(spark, raw_by_default(messages), SUB_ORDER, _IDENTITY)
-
-    table = MergedTable(spark, f"{output}/current", "bucket", stored.schema)
-    changes, *_ = side_by_side(
-        spark,
-        lambda: materialize(_versions(decoded.accepted, True, buckets), "line_changes"),
-        lambda: replace_table(decoded.rejected, f"{output}/quarantine/sub_order"),
-        lambda: table.fill(_winners(stored)),
-    )
-    table.merge(changes, lambda current, new: _winners(current.unionByName(new)))
-
     action = (
         F.when(~F.col("from_message"), "kept")
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
         .alias("action")
     )
-    return table.read().select("sub_order_id", *_VALUES, SUB_ORDER.timestamp, action)
+    lines = _winners(_log(spark, folder).read())
+    return lines.select("sub_order_id", *_VALUES, SUB_ORDER.timestamp, action)
+
+
+def sub_order_merge(spark: SparkSession, sub_order: str, messages: str, output: str) -> DataFrame:
+    """Merge new and amended order-line messages into ``current``; bad ones go to ``quarantine``.
+
+    The first run fills the table from ``sub_order``. Merging the same messages again changes no
+    value.
+    """
+    stored = read_stored(spark, sub_order, SUB_ORDER, _IDENTITY).accepted
+    decoded = read_stored(spark, raw_by_default(messages), SUB_ORDER, _IDENTITY)
+    claim(spark, f"{output}/current")
+    log = _log(spark, output)
+    if log.next_version == 0:
+        log.append(_versions(stored, from_message=False), 0)
+    side_by_side(
+        spark,
+        lambda: log.append(_versions(decoded.accepted, from_message=True), log.next_version),
+        lambda: replace_table(decoded.rejected, f"{output}/quarantine/sub_order"),
+    )
+    log.compact(_winners)
+    return current_lines(spark, output)

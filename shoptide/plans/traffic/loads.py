@@ -1,9 +1,8 @@
 """Hourly views and visitors per category, kept current as loads of events arrive.
 
-The output folder has two tables. ``visitors`` is the set of users seen per hour and category, and
-only grows. ``traffic`` has the figures, in a partition per hour, with the last ``seq`` that they
-include. Loads must come in ``seq`` order; rows at or below an hour's last ``seq`` are known
-already, which is why a repeated or overlapping load changes nothing.
+The output folder has two tables. ``views`` lists every view that was counted, and only grows.
+``traffic`` has the figures, in a partition per hour. A load adds just the views that are not listed
+yet, so loads may repeat, overlap or come in any order.
 """
 
 from __future__ import annotations
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import HOUR, floor_to
 from shoptide.operators.joins import lookup
 from shoptide.plans.traffic.analysis import views
-from shoptide.sinks.merged import MergedTable
+from shoptide.sinks.merged import MergedTable, upsert_by
 from shoptide.sinks.tables import append_batch, materialize, read_table
 from shoptide.sources.feeds import USER_BEHAVIOR
-from shoptide.sources.inputs import read_stored
+from shoptide.sources.inputs import read_identified
 
-TRAFFIC = "end_s bigint, category_id int, pv bigint, uv bigint, last_seq bigint"
-VISITORS = "end_s bigint, category_id int, user_id bigint"
+TRAFFIC = "end_s bigint, category_id int, pv bigint, uv bigint"
+VIEWS = "end_s bigint, category_id int, user_id bigint, seq bigint"
 
 _GROUP = ("end_s", "category_id")
 
@@ -32,7 +31,7 @@ class CategoryTraffic:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._visitors_path = f"{output}/visitors"
+        self._views_path = f"{output}/views"
         self._traffic = MergedTable(spark, f"{output}/traffic", "end_s", TRAFFIC)
 
     def read(self) -> DataFrame:
@@ -42,41 +41,22 @@ class CategoryTraffic:
 
     def apply(self, load: DataFrame) -> None:
         """Add the views of a load that are not counted yet, rewriting only their hours."""
-        fresh = materialize(self._fresh_views(load), "load")
-        hours = fresh.agg(F.collect_set("end_s")).first()[0]
-        if not hours:
+        end = (floor_to("epoch_s", HOUR) + HOUR).alias("end_s")
+        arrived = views(load).select(end, "category_id", "user_id", "seq")
+        unknown = lookup(arrived, self._counted_beside(arrived), arrived.columns, "left_anti")
+        fresh = materialize(unknown, "load")
+        if fresh.isEmpty():
             return
+        hours = self._counted_beside(fresh).unionByName(fresh).groupBy(*_GROUP)
+        figures = hours.agg(F.count("*").alias("pv"), F.count_distinct("user_id").alias("uv"))
+        # The figures come first, so that a load that is cut off is still new when it is run again.
+        self._traffic.merge(materialize(figures, "figures"), upsert_by(*_GROUP))
+        append_batch(fresh.sortWithinPartitions("end_s"), self._views_path)
 
-        def known_visitors() -> DataFrame:
-            stored = read_table(self._spark, self._visitors_path, VISITORS)
-            return stored.where(F.col("end_s").isin(hours))
-
-        visitors = fresh.where("user_id IS NOT NULL").select(*_GROUP, "user_id")
-        unknown = lookup(visitors, known_visitors(), visitors.columns, "left_anti")
-        append_batch(unknown.sortWithinPartitions("end_s"), self._visitors_path)
-
-        def revise(stored: DataFrame, added: DataFrame) -> DataFrame:
-            recounted = known_visitors().groupBy(*_GROUP).agg(F.count("*").alias("uv"))
-            parts = stored.unionByName(added).withColumn("uv", F.lit(0).cast("bigint"))
-            return _add_up(parts.unionByName(recounted, allowMissingColumns=True))
-
-        self._traffic.merge(_add_up(fresh.withColumn("uv", F.lit(0))), revise)
-
-    def _fresh_views(self, load: DataFrame) -> DataFrame:
-        counted = self._traffic.read().groupBy("end_s").agg(F.max("last_seq").alias("counted_to"))
-        hourly = views(load).withColumn("end_s", floor_to("epoch_s", HOUR) + HOUR)
-        return (
-            lookup(hourly, counted, ["end_s"])
-            .where("counted_to IS NULL OR seq > counted_to")
-            .groupBy(*_GROUP, "user_id")
-            .agg(F.count("*").alias("pv"), F.max("seq").alias("last_seq"))
-        )
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_GROUP).agg(
-        F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.max("last_seq").alias("last_seq")
-    )
+    def _counted_beside(self, new_views: DataFrame) -> DataFrame:
+        """The views that were counted in the hours of ``new_views``."""
+        hours = new_views.agg(F.collect_set("end_s")).first()[0]
+        return read_table(self._spark, self._views_path, VIEWS).where(F.col("end_s").isin(hours))
 
 
 def in_loads(events: DataFrame, loads: int) -> list[DataFrame]:
@@ -100,6 +80,6 @@ def category_traffic_upsert(
     A large backlog can be applied in several ``loads``, so that a failure loses only one of them.
     """
     table = CategoryTraffic(spark, output)
-    for load in in_loads(read_stored(spark, user_behavior, USER_BEHAVIOR).accepted, loads):
+    for load in in_loads(read_identified(spark, user_behavior, USER_BEHAVIOR).accepted, loads):
         table.apply(load)
     return table.read()

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -102,3 +104,12 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as adaptive execution has left it so far."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_written(folder: str) -> Iterator[Counter]:
+    """After the block, the rows of the Parquet files that it added, by top-level table."""
+    before, written = set(Path(folder).rglob("*.parquet")), Counter()
+    yield written
+    for path in set(Path(folder).rglob("*.parquet")) - before:
+        written[path.relative_to(folder).parts[0]] += pq.read_metadata(path).num_rows

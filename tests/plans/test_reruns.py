@@ -1,17 +1,20 @@
 """Batch jobs that are run again, on the same input or on more of it."""
 
+import json
 from datetime import date
 
 import pytest
 
 from shoptide.functions.times import DAY, HOUR
 from shoptide.plans.ads.jobs import ad_click_cap
+from shoptide.plans.ingest.archive import behavior_archive_compaction
 from shoptide.plans.items.jobs import hot_items_backfill, hot_items_report
 from shoptide.plans.orders.jobs import order_status_backfill
 from shoptide.plans.sales.current_lines import sub_order_merge
 from shoptide.plans.sales.jobs import site_daily_gmv_backfill
 from shoptide.plans.traffic.jobs import new_visitors_approx, visitor_rollup_approx
 from shoptide.plans.traffic.loads import category_traffic_upsert
+from shoptide.sinks import merged
 from tests.helpers import (
     MIDNIGHT,
     assert_matches_definition,
@@ -19,6 +22,7 @@ from tests.helpers import (
     deliver,
     numbered,
     rows_of,
+    rows_written,
 )
 
 
@@ -95,8 +99,8 @@ def test_capping_capped_clicks_removes_nothing(spark, awkward_dir, tmp_path, out
 
 def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, output):
     inputs = f"{awkward_dir}/sub_order.parquet", f"{awkward_dir}/sub_order_message.parquet"
-    sub_order_merge(spark, *inputs, output, buckets=3)
-    again = sub_order_merge(spark, *inputs, output, buckets=5)
+    sub_order_merge(spark, *inputs, output)
+    again = sub_order_merge(spark, *inputs, output)
     assert_matches_definition(again, "sub_order_merge", awkward_dir)
 
 
@@ -120,3 +124,53 @@ def test_loads_revise_only_their_hours_and_may_repeat_or_overlap(spark, tmp_path
     everything = stored_files("**/*")
     assert_rows(apply("repeated", first + late), expected)
     assert stored_files("**/*") == everything
+
+
+def test_each_text_file_counts_once_whatever_it_is_loaded_with(spark, tmp_path, output):
+    (tmp_path / "lines").mkdir()
+    for name, users in (("b.csv", (1, 2, 3)), ("a.csv", (4, 5, 6))):
+        (tmp_path / "lines" / name).write_text("".join(f"{user},1,9,pv,0\n" for user in users))
+        traffic = category_traffic_upsert(spark, f"text:{tmp_path}/lines/{name}", output)
+    assert_rows(traffic, [(HOUR, 9, 6, 6)])
+    (tmp_path / "lines/c.csv").write_text("1,1,9,pv,0\n" * 2)
+    assert_rows(category_traffic_upsert(spark, f"text:{tmp_path}/lines", output), [(HOUR, 9, 8, 6)])
+
+
+def test_merging_a_hundred_messages_writes_a_hundred_rows(spark, tmp_path, output):
+    def merge(name, ids):
+        sale = {"orderId": 1, "siteId": 1, "price": 9, "quantity": 1, "timestamp": 5}
+        payloads = numbered([(json.dumps(sale | {"subOrderId": each}),) for each in ids])
+        messages = deliver(tmp_path / name, "sub_order_message", payloads)
+        return sub_order_merge(spark, stored, messages, output)
+
+    lines = [(n, 1, 1, n, 5, None, 1, None, 1, 1, 10, 1, 1, 0, 0) for n in range(5000)]
+    stored = deliver(tmp_path, "sub_order", lines)
+    merge("first", [0])
+    with rows_written(output) as written:
+        current = merge("second", range(4950, 5050))
+    assert written.total() == 100
+    expected = [("kept", 4949), ("updated", 51), ("inserted", 50)]
+    assert_rows(current.groupBy("action").count(), expected)
+
+
+def test_the_archive_takes_loads_in_any_order_and_survives_a_cut(spark, tmp_path, monkeypatch):
+    def compact(name, *rows):
+        events = [(seq, None, 1, 1, "pv", time) for seq, time in rows]
+        source = deliver(tmp_path / name, "user_behavior", events)
+        archive = behavior_archive_compaction(spark, source, str(tmp_path / "out"))
+        return archive.select("seq", "ts", "copy_count")
+
+    def cut_off(*arguments):
+        raise OSError("cut off")
+
+    compact("first", (5, 0), (6, 0), (7, DAY), (8, None))
+    second_day = sorted(tmp_path.glob("out/archive/day=1970-01-02/*"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(merged, "publish", cut_off)
+        compact("lost", (2, 0), (3, 9))
+    for name in ("again", "once more"):
+        archive = compact(name, (2, 0), (3, 9), (6, 0), (8, None))
+        assert_rows(archive, [(2, 0, 3), (3, 9, 1), (7, DAY, 1)])
+    assert sorted(tmp_path.glob("out/archive/day=1970-01-02/*")) == second_day
+    assert len(list(tmp_path.glob("out/archive/day=1970-01-01/*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "out/quarantine/user_behavior")).count() == 1
