@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.functions.times import Seconds
-from shoptide.plans.browsing import analysis, recommend
+from shoptide.plans.browsing import analysis, profiles, recommend
 from shoptide.plans.browsing.analysis import CART_TIMEOUT, IDLE
 from shoptide.sinks.tables import replace_table
-from shoptide.sources.feeds import USER_BEHAVIOR
+from shoptide.sources.feeds import AD_CLICK, LOGIN_EVENT, SUB_ORDER, USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
@@ -76,3 +76,18 @@ def item_recommendations(
     events = read_stored(spark, user_behavior, USER_BEHAVIOR).accepted
     chosen = recommend.item_recommendations(events, cutoff=cutoff, top=top, half_life=half_life)
     return replace_table(chosen, f"{output}/recommendations")
+
+
+def shopper_profile(
+    spark: SparkSession,
+    user_behavior: str,
+    ad_click: str,
+    login_event: str,
+    sub_order: str,
+    output: str,
+) -> DataFrame:
+    """Rebuild ``profiles``, a row per user with their browsing, clicks, logins and purchases."""
+    inputs = user_behavior, ad_click, login_event, sub_order
+    feeds = zip(inputs, (USER_BEHAVIOR, AD_CLICK, LOGIN_EVENT, SUB_ORDER), strict=True)
+    tables = [read_stored(spark, name, feed).accepted for name, feed in feeds]
+    return replace_table(profiles.shopper_profile(*tables), f"{output}/profiles")

@@ -44,3 +44,10 @@ def item_view_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen items for each shopper, learned from the views before the cutoff."""
     return jobs.item_recommendations(spark, *_paths(spark, data_dir), cutoff=CUTOFF)
+
+
+def shopper_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user, from browsing, ad clicks, logins and orders."""
+    tables = "user_behavior", "ad_click", "login_event", "sub_order"
+    inputs = [table_path(data_dir, table) for table in tables]
+    return jobs.shopper_profile(spark, *inputs, work_folder(spark, "profiles"))
