@@ -24,6 +24,11 @@ SHOP_UTC_OFFSET = 8 * HOUR
 # 9999-12-31 23:59:59 UTC, the latest time that a feed may carry.
 LAST_SECOND = 253_402_300_799
 
+# A live job tells times apart up to this far from 1970, which is over 60,000 years.
+CLOCK_RANGE = 2 * 10**12
+# Spark takes any time up to 1970 for late, so the clock of a stream runs this far ahead.
+CLOCK_SHIFT = CLOCK_RANGE + DAY
+
 TICKS_PER_SECOND = {"epoch_s": 1, "epoch_ms": 1000}
 
 _UNITS = {"": 1, "s": 1, "m": MINUTE, "h": HOUR, "d": DAY}

@@ -24,7 +24,7 @@ SIZE = HOUR
 SLIDE = 5
 
 # The text of a blacklist warning.
-_WARNING = "Click over {max_clicks} times today."
+WARNING = "Click over {max_clicks} times today."
 
 
 def clicks(ad_click: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def warnings_for(first_excess_clicks: DataFrame, max_clicks: int) -> DataFrame:
         "user_id",
         "ad_id",
         F.timestamp_seconds("epoch_s").alias("ts"),
-        F.lit(_WARNING.format(max_clicks=max_clicks)).alias("msg"),
+        F.lit(WARNING.format(max_clicks=max_clicks)).alias("msg"),
     )
 
 

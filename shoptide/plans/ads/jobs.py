@@ -15,6 +15,7 @@ from shoptide.plans.ads.analysis import MAX_CLICKS, SIZE, SLIDE
 from shoptide.sinks.tables import materialize, replace_table
 from shoptide.sources.feeds import AD_CLICK
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
@@ -24,23 +25,35 @@ WARNINGS = "user_id bigint, ad_id bigint, ts timestamp, msg string"
 PROVINCE_COUNTS = "window_end timestamp, province string, cnt bigint"
 
 
+def daily_quota(max_clicks: int) -> Quota:
+    """Numbers the clicks of each user, ad and UTC day, up to the first one beyond the cap."""
+    return Quota(["user_id", "ad_id"], DAY, max_clicks + 1)
+
+
+def counted_clicks(job: LiveJob, ad_click: str, delay: Seconds) -> DataFrame:
+    """The clicks that come while their day is still counted, which is until ``delay`` after it."""
+    admission = Admission(delay, DAY, stamped=True)
+    clicks = job.read(ad_click, AD_CLICK, ["user_id", "ad_id"], admission, needs_seq=True)
+    return job.watermarked(clicks, delay)
+
+
 def _cap(job: LiveJob, ad_click: str, max_clicks: int, delay: Seconds, keep_clicks: bool) -> None:
     """Write ``warnings`` and, if asked to, the ``kept_clicks``."""
-    quota = Quota(["user_id", "ad_id"], DAY, max_clicks + 1)
+    quota = daily_quota(max_clicks)
 
     def apply(batch: MicroBatch) -> None:
         numbered = quota.numbered(batch)
         tables = {}
         if keep_clicks:
             kept = batch.hold(numbered).where(F.col("number") <= max_clicks)
-            tables["kept_clicks"] = kept.select(*AD_CLICK.columns)
+            tables["kept_clicks"] = kept.select(*AD_CLICK.columns, "newest_s")
         first_excess = numbered.where(F.col("number") > max_clicks)
         batch.append(warnings=analysis.warnings_for(first_excess, max_clicks), **tables)
 
-    events = job.read(ad_click, AD_CLICK, ["user_id", "ad_id"], needs_seq=True)
+    events = counted_clicks(job, ad_click, delay)
     if not keep_clicks:
-        events = events.drop("province", "city")
-    job.for_each_batch("cap", quota.track(job.watermarked(events, delay)), apply, "update")
+        events = events.drop("province", "city", "newest_s")
+    job.for_each_batch("cap", quota.track(events), apply, "update")
 
 
 def ad_blacklist(
@@ -71,17 +84,19 @@ def ad_clicks_by_province(
     size: Seconds = SIZE,
     slide: Seconds = SLIDE,
     delay: Seconds = SHORT_WAIT,
+    cap_delay: Seconds = LONG_WAIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each closed window's clicks per province to ``counts``, after the daily cap.
 
-    The clicks that pass the cap go to ``kept_clicks``, and blacklisted users to ``warnings``.
+    The clicks that pass the cap go to ``kept_clicks``, and blacklisted users to ``warnings``. As in
+    ``ad_blacklist``, a day's counts are kept until ``cap_delay`` after its end.
     """
     job = LiveJob(spark, output, pace, max_clicks=max_clicks, size=size, slide=slide)
-    _cap(job, ad_click, max_clicks, delay, keep_clicks=True)
-    kept = job.watermarked(job.follow("kept_clicks", AD_CLICK.schema), delay)
+    _cap(job, ad_click, max_clicks, max(cap_delay, size + delay), keep_clicks=True)
+    kept = job.follow("kept_clicks", f"{AD_CLICK.schema}, newest_s bigint")
     windows = SlidingWindows(size, slide)
-    count_sliding(job, "counts", kept, ["province"], windows, windows.expand)
+    count_sliding(job, "counts", kept, ["province"], windows, delay, windows.expand)
     job.run()
     return job.table("counts", PROVINCE_COUNTS)
 

@@ -10,6 +10,7 @@ from shoptide.plans.browsing.analysis import CART_TIMEOUT, IDLE
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import AD_CLICK, LOGIN_EVENT, SUB_ORDER, USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
@@ -33,8 +34,9 @@ def visitor_sessions(
 ) -> DataFrame:
     """Append each visit to ``sessions`` once its user has been silent for more than ``idle``."""
     job = LiveJob(spark, output, pace, idle=idle)
-    events = analysis.activity(job.read(user_behavior, USER_BEHAVIOR, ["user_id"]))
     # An event at the very end of the idle time still extends a visit, hence the extra second.
+    rule = Admission(delay + 1, size=idle, slide=1)
+    events = analysis.activity(job.read(user_behavior, USER_BEHAVIOR, ["user_id"], admission=rule))
     job.append("sessions", analysis.sessions_of(job.watermarked(events, delay + 1), idle))
     job.run()
     return job.table("sessions", SESSIONS)
@@ -56,7 +58,8 @@ def abandoned_carts(
         batch.append(alerts=analysis.cart_alerts(carts, timeout))
 
     job = LiveJob(spark, output, pace, timeout=timeout)
-    events = job.read(user_behavior, USER_BEHAVIOR, ["user_id", "item_id"], needs_seq=True)
+    required = ["user_id", "item_id"]
+    events = job.read(user_behavior, USER_BEHAVIOR, required, Admission(delay), needs_seq=True)
     carts_and_buys = job.watermarked(analysis.cart_events(events), delay)
     job.for_each_batch("alerts", in_event_order(carts_and_buys), alert)
     job.run()

@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import Seconds, day_of
+from shoptide.functions.times import DAY, Seconds, day_of, floor_div
 from shoptide.operators.windows import SlidingWindows
 from shoptide.plans.items import analysis
 from shoptide.plans.items.analysis import SIZE, SLIDE, TOP
-from shoptide.plans.traffic.analysis import views
+from shoptide.plans.traffic.analysis import IS_VIEW, views
 from shoptide.sinks.days import DayRange, replace_days
 from shoptide.sinks.reports import replace_reports
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
 from shoptide.streaming.stateful import count_sliding
 
 RANKINGS = "window_end timestamp, rank int, item_id bigint, cnt bigint"
+LEDGER = "seq bigint, outcome string, windows_counted int"
+
+
+def _rank_items(job: LiveJob, user_behavior: str, top: int, rule: Admission) -> None:
+    needs_seq = rule.audit is not None
+    events = views(job.read(user_behavior, USER_BEHAVIOR, ["item_id"], rule, needs_seq))
+    windows = SlidingWindows(rule.size, rule.slide)
+    rank = partial(windows.leaders, key="item_id", top=top)
+    count_sliding(job, "rankings", events, ["item_id"], windows, rule.delay, rank)
+    job.run()
 
 
 def hot_items(
@@ -36,15 +48,56 @@ def hot_items(
 ) -> DataFrame:
     """Live leaderboard: append each closed window's most viewed items to ``rankings``."""
     job = LiveJob(spark, output, pace, size=size, slide=slide)
-    events = views(job.read(user_behavior, USER_BEHAVIOR, required=["item_id"]))
-    windows = SlidingWindows(size, slide)
+    rule = Admission(delay, size, slide, wanted=IS_VIEW, stamped=True)
+    _rank_items(job, user_behavior, top, rule)
+    return job.table("rankings", RANKINGS)
 
-    def rank(counts: DataFrame) -> DataFrame:
-        return windows.leaders(counts, "item_id", top)
 
-    count_sliding(job, "rankings", job.watermarked(events, delay), ["item_id"], windows, rank)
-    job.run()
-    return job.table("rankings", RANKINGS)
+def _account(rows: DataFrame, windows: SlidingWindows, delay: Seconds) -> dict[str, DataFrame]:
+    time, is_view = F.col("epoch_s"), F.col("outcome").isin("accepted", "late")
+    closed = windows.last_ended(F.greatest(time, F.col("newest_s") - delay))
+    still_open = F.greatest(floor_div(time, windows.slide) - closed, F.lit(0))
+    outcome = (
+        F.when(~F.expr(IS_VIEW).eqNullSafe(True), "filtered")
+        .when(F.col("outcome") != "accepted", F.col("outcome"))
+        .when(closed > windows.last_ended(time), "partly_late")
+        .otherwise("counted")
+    )
+    counted = F.when(is_view, still_open).otherwise(0).cast("int")
+    judged = rows.withColumns({"outcome": outcome, "windows_counted": counted})
+    judged = judged.drop("time_s", "heartbeat_s")
+    return {
+        "ledger": judged.select("seq", "outcome", "windows_counted"),
+        f"late/{USER_BEHAVIOR.name}": judged.where("outcome IN ('late', 'partly_late')"),
+        f"quarantine/{USER_BEHAVIOR.name}": judged.where("outcome IN ('invalid', 'future')"),
+    }
+
+
+def late_view_ledger(
+    spark: SparkSession,
+    user_behavior: str,
+    output: str,
+    *,
+    size: Seconds = SIZE,
+    slide: Seconds = SLIDE,
+    top: int = TOP,
+    delay: Seconds = 0,
+    beyond_median: Seconds = 7 * DAY,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """The live item leaderboard with a ``ledger`` of what became of every row that it received.
+
+    A view is ``counted``, ``partly_late`` or ``late`` as all, some or none of its windows were
+    open. Other rows are ``filtered``, ``invalid``, or ``future`` if they lie more than
+    ``beyond_median`` after the median view of their batch.
+    """
+    audit = partial(_account, windows=SlidingWindows(size, slide), delay=delay)
+    rule = Admission(
+        delay, size, slide, wanted=IS_VIEW, stamped=True, beyond_median=beyond_median, audit=audit
+    )
+    job = LiveJob(spark, output, pace, size=size, slide=slide, delay=delay)
+    _rank_items(job, user_behavior, top, rule)
+    return job.table("ledger", LEDGER)
 
 
 def hot_items_backfill(

@@ -47,14 +47,19 @@ def _ends_quick_pair(within: Seconds, attempt: str = "") -> Column:
     )
 
 
+def second_failures(tries: DataFrame, order: Sequence[str], within: Seconds) -> DataFrame:
+    """The later attempt of each of the :func:`failure_pairs`, with the one ``before`` it."""
+    ordered = Ordered.by(tries, ["user_id"], order)
+    pairs = ordered.with_previous("before", "epoch_s", "seq", "failed").rows
+    return pairs.where(_ends_quick_pair(within))
+
+
 def failure_pairs(tries: DataFrame, order: Sequence[str], within: Seconds) -> DataFrame:
     """Every two failures of a user that are adjacent in ``order`` and quick enough.
 
     The second must be timed before the first plus ``within``. Pairs overlap.
     """
-    ordered = Ordered.by(tries, ["user_id"], order)
-    pairs = ordered.with_previous("before", "epoch_s", "seq", "failed").rows
-    return pairs.where(_ends_quick_pair(within)).selectExpr(
+    return second_failures(tries, order, within).selectExpr(
         "before.seq AS first_seq",
         "user_id",
         "timestamp_seconds(before.epoch_s) AS first_fail_ts",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,11 @@ from shoptide.plans.logins.analysis import ADDRESS_WINDOW, MIN_FAILS, MIN_USERS,
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import LOGIN_EVENT
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
-from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
-from shoptide.streaming.stateful import in_event_order, per_window
+from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
+from shoptide.streaming.stateful import Waiting, in_event_order, per_window
 
 PAIR_ALERTS = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
 BURST_ALERTS = f"{PAIR_ALERTS}, fail_count bigint"
@@ -31,17 +31,19 @@ ADDRESS_ALERTS = (
 
 
 def _attempts(job: LiveJob, login_event: str, delay: Seconds) -> DataFrame:
-    events = job.read(login_event, LOGIN_EVENT, ["user_id"], needs_seq=True)
+    events = job.read(login_event, LOGIN_EVENT, ["user_id"], Admission(delay), needs_seq=True)
     return job.watermarked(analysis.attempts(events), delay)
 
 
-def _alert_on_pairs(batch: MicroBatch, order: Sequence[str], within: Seconds, message: str) -> None:
-    """Alert on a batch's pairs, and carry each user's last attempt if it may still begin one."""
-    tries = batch.with_carried(batch.rows)
-    pairs = analysis.failure_pairs(tries, order, within)
-    batch.append(alerts=analysis.pair_alerts(pairs, message, within))
-    latest = top_k(tries, ["user_id"], [F.desc(name) for name in order], 1).drop("rank")
-    batch.carry(latest.where(F.col("failed") & (F.col("epoch_s") + within > batch.watermark)))
+def with_last_failures(batch: MicroBatch, order: Sequence[str], wait: Seconds | None) -> DataFrame:
+    """A batch's attempts, and each of its users' attempt before them if that was a failure.
+
+    Such a failure waits for the user's next attempt for ``wait``, or else for good.
+    """
+    waiting = Waiting(batch, batch.rows.schema, batch.rows.select("user_id"), wait)
+    latest = top_k(batch.rows, ["user_id"], [F.desc(name) for name in order], 1)
+    waiting.put_back(latest.where("failed"))
+    return batch.rows.union(waiting.taken)
 
 
 def login_fail_consecutive(
@@ -50,18 +52,21 @@ def login_fail_consecutive(
     output: str,
     *,
     within: Seconds = WITHIN,
-    delay: Seconds = LONG_WAIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert at once when two failures of a user arrive in a row, less than ``within`` apart.
 
-    Nothing is held back. ``delay`` only says how long a failure is remembered for a late partner.
+    Nothing is held back, and no attempt is ever too late.
     """
+
+    def alert(batch: MicroBatch) -> None:
+        tries = with_last_failures(batch, ARRIVAL_ORDER, wait=None)
+        pairs = analysis.failure_pairs(tries, ARRIVAL_ORDER, within)
+        batch.append(alerts=analysis.pair_alerts(pairs, analysis.CONSECUTIVE_MESSAGE, within))
+
     job = LiveJob(spark, output, pace, within=within)
-    step = partial(
-        _alert_on_pairs, order=ARRIVAL_ORDER, within=within, message=analysis.CONSECUTIVE_MESSAGE
-    )
-    job.for_each_batch("alerts", _attempts(job, login_event, delay).drop("clock"), step)
+    events = job.read(login_event, LOGIN_EVENT, ["user_id"], needs_seq=True)
+    job.for_each_batch("alerts", analysis.attempts(events), alert)
     job.run()
     return job.table("alerts", PAIR_ALERTS)
 
@@ -76,11 +81,14 @@ def login_fail_pattern(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert when two failures of a user follow each other in event time, however they arrive."""
+
+    def alert(batch: MicroBatch) -> None:
+        tries = with_last_failures(batch, EVENT_ORDER, wait=within)
+        pairs = analysis.failure_pairs(tries, EVENT_ORDER, within)
+        batch.append(alerts=analysis.pair_alerts(pairs, analysis.PATTERN_MESSAGE, within))
+
     job = LiveJob(spark, output, pace, within=within)
-    step = partial(
-        _alert_on_pairs, order=EVENT_ORDER, within=within, message=analysis.PATTERN_MESSAGE
-    )
-    job.for_each_batch("alerts", in_event_order(_attempts(job, login_event, delay)), step)
+    job.for_each_batch("alerts", in_event_order(_attempts(job, login_event, delay)), alert)
     job.run()
     return job.table("alerts", PAIR_ALERTS)
 
@@ -122,7 +130,8 @@ def login_fail_by_ip(
 ) -> DataFrame:
     """Alert on each address that failed on many different accounts in a window."""
     job = LiveJob(spark, output, pace, size=size)
-    failures = analysis.address_failures(job.read(login_event, LOGIN_EVENT, ["user_id"]))
+    events = job.read(login_event, LOGIN_EVENT, ["user_id"], admission=Admission(delay, size))
+    failures = analysis.address_failures(events)
     per_account = per_window(
         job.watermarked(failures, delay), size, ["ip", "user_id"], *analysis.failure_measures()
     )

@@ -29,7 +29,7 @@ _JOURNEY = {
 def promotions(marketing_event: DataFrame) -> DataFrame:
     """The timed events other than uninstalls."""
     kept = having(marketing_event, "epoch_ms").where("behavior IS DISTINCT FROM 'UNINSTALL'")
-    return kept.select(*KEYS, floor_div("epoch_ms", 1000).alias("epoch_s"))
+    return kept.withColumn("epoch_s", floor_div("epoch_ms", 1000)).drop("user_id", "epoch_ms")
 
 
 def as_total(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptide.operators.windows import SlidingWindows
 from shoptide.plans.marketing import analysis
 from shoptide.plans.marketing.analysis import KEYS, SIZE, SLIDE
 from shoptide.sources.feeds import MARKETING_EVENT
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
 from shoptide.streaming.stateful import count_sliding
@@ -18,9 +19,14 @@ from shoptide.streaming.stateful import count_sliding
 COUNTS = "window_start timestamp, window_end timestamp, channel string, behavior string, cnt bigint"
 
 
-def _count(job: LiveJob, events: DataFrame, windows: SlidingWindows) -> DataFrame:
+def _count(
+    job: LiveJob, marketing_event: str, windows: SlidingWindows, delay: Seconds, as_total: bool
+) -> DataFrame:
+    admission = Admission(delay, windows.size, windows.slide, stamped=True)
+    events = analysis.promotions(job.read(marketing_event, MARKETING_EVENT, admission=admission))
+    labelled = analysis.as_total(events) if as_total else events
     finish = partial(analysis.window_counts, windows=windows)
-    count_sliding(job, "counts", events, KEYS, windows, finish)
+    count_sliding(job, "counts", labelled, KEYS, windows, delay, finish)
     job.run()
     return job.table("counts", COUNTS)
 
@@ -37,8 +43,7 @@ def marketing_by_channel(
 ) -> DataFrame:
     """Append each closed window's promotion events per channel and behavior to ``counts``."""
     job = LiveJob(spark, output, pace, size=size, slide=slide)
-    events = analysis.promotions(job.read(marketing_event, MARKETING_EVENT))
-    return _count(job, job.watermarked(events, delay), SlidingWindows(size, slide))
+    return _count(job, marketing_event, SlidingWindows(size, slide), delay, as_total=False)
 
 
 def marketing_total(
@@ -53,5 +58,4 @@ def marketing_total(
 ) -> DataFrame:
     """Append each closed window's total of promotion events to ``counts``."""
     job = LiveJob(spark, output, pace, size=size, slide=slide)
-    events = analysis.as_total(analysis.promotions(job.read(marketing_event, MARKETING_EVENT)))
-    return _count(job, job.watermarked(events, delay), SlidingWindows(size, slide))
+    return _count(job, marketing_event, SlidingWindows(size, slide), delay, as_total=True)

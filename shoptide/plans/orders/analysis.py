@@ -37,20 +37,14 @@ def creates_and_pays(order_event: DataFrame) -> DataFrame:
     return events.selectExpr("order_id", "event_type = 'pay' AS is_pay", "epoch_s", "seq")
 
 
-def first_times(events: DataFrame, *measures: Column) -> DataFrame:
-    """Per order of :func:`creates_and_pays`, its earliest ``create_s`` and ``pay_s``, or null."""
-    return events.groupBy("order_id").agg(
+def order_times(order_event: DataFrame) -> DataFrame:
+    """Each order's earliest ``create_s`` and ``pay_s``, or null."""
+    return creates_and_pays(order_event).groupBy("order_id").agg(
         F.min(F.when(~F.col("is_pay"), F.col("epoch_s"))).alias("create_s"),
         F.min(F.when(F.col("is_pay"), F.col("epoch_s"))).alias("pay_s"),
-        *measures,
     )
 
 
-def order_times(order_event: DataFrame) -> DataFrame:
-    """Each order's earliest ``create_s`` and ``pay_s``."""
-    return first_times(creates_and_pays(order_event))
-
-
 def pay_status(timeout: Seconds) -> Column:
     """The ``status`` that an order's times give. A payment exactly at the deadline is late."""
     return (

@@ -5,60 +5,31 @@ A deadline passes with the feed's watermark, so an order is judged even if it ge
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import Seconds
-from shoptide.operators.filters import having
 from shoptide.plans.orders import analysis, risk
 from shoptide.plans.orders.analysis import TIMEOUT
+from shoptide.plans.orders.verdicts import VerdictRule, keep_verdicts
 from shoptide.sinks.tables import claim, materialize, replace_table
 from shoptide.sources.feeds import ORDER_EVENT, SUB_ORDER
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
-from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
+from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
 from shoptide.streaming.stateful import in_event_order, settle
 
 CREATION_VERDICTS = "create_seq bigint, order_id bigint, status string, msg string"
-ORDER_TIMES = "order_id bigint, create_s bigint, pay_s bigint"
-
-
-def _watch(
-    job: LiveJob, order_event: str, delay: Seconds, step: Callable[[MicroBatch], None]
-) -> None:
-    events = job.read(order_event, ORDER_EVENT, ["order_id"], needs_seq=True)
-    relevant = job.watermarked(analysis.creates_and_pays(events), delay)
-    job.for_each_batch("verdicts", in_event_order(relevant), step)
-    job.run()
-
+ORDER_VERDICTS = "order_id bigint, status string, msg string"
 
-def _earliest_times(times: DataFrame, *measures: Column) -> DataFrame:
-    earliest = [F.min(name).alias(name) for name in ("create_s", "pay_s")]
-    return times.groupBy("order_id").agg(*earliest, *measures)
 
-
-def _orders_to_report(batch: MicroBatch, verdict: Column, memory: Seconds) -> DataFrame:
-    """The times of the orders whose ``verdict`` is new. It is null while an order is undecided.
-
-    Undecided orders are carried along. Decided ones are remembered for ``memory`` with what was
-    reported, and only looked at again if they get another event.
-    """
-    arrived = analysis.first_times(batch.rows, F.max("epoch_s").alias("last_s"))
-    arrived = arrived.withColumn("reported", F.lit(None).cast("string"))
-    returning = batch.recall(arrived.schema, memory).join(arrived, "order_id", "left_semi")
-    last_report = F.max_by("reported", F.when(F.col("reported").isNotNull(), F.col("last_s")))
-    known = batch.with_carried(arrived).unionByName(returning)
-    orders = batch.hold_to_split(
-        _earliest_times(known, F.max("last_s").alias("last_s"), last_report.alias("reported"))
-    )
-    decided = orders.where(verdict.isNotNull())
-    batch.carry(orders.where(verdict.isNull()))
-    batch.remember(decided.withColumn("reported", verdict))
-    return decided.where(~verdict.eqNullSafe(F.col("reported")))
+def timely_events(job: LiveJob, order_event: str, delay: Seconds) -> DataFrame:
+    """The creations and payments that come within ``delay``, as a watermarked stream."""
+    events = job.read(order_event, ORDER_EVENT, ["order_id"], Admission(delay), needs_seq=True)
+    return job.watermarked(analysis.creates_and_pays(events), delay)
 
 
 def order_timeout_pattern(
@@ -78,7 +49,8 @@ def order_timeout_pattern(
         batch.route(analysis.creation_verdicts(creations), F.col("status"), tables)
 
     job = LiveJob(spark, output, pace, timeout=timeout)
-    _watch(job, order_event, delay, report)
+    job.for_each_batch("verdicts", in_event_order(timely_events(job, order_event, delay)), report)
+    job.run()
     return job.tables(tables.values(), CREATION_VERDICTS)
 
 
@@ -89,31 +61,27 @@ def order_pay_status(
     *,
     timeout: Seconds = TIMEOUT,
     grace: Seconds = 0,
-    memory: Seconds = LONG_WAIT,
     delay: Seconds = SHORT_WAIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append orders paid in time to ``paid`` and all other verdicts to ``exceptions``.
 
     An order is judged as soon as it has both a creation and a payment. A missing one is reported
-    ``timeout`` plus ``grace`` after the other. Should it still come, a second row corrects the
-    first; repeated events within ``memory`` add nothing. The result has one verdict per order.
+    ``timeout`` plus ``grace`` after the other. Should it still come, however late, the new verdict
+    replaces the old one. So the two tables together always hold one row per judged order.
     """
-    wait = timeout + grace
-    tables = {"paid": "paid", "other": "exceptions"}
-
-    def report(batch: MicroBatch) -> None:
-        is_complete = F.col("create_s").isNotNull() & F.col("pay_s").isNotNull()
-        is_overdue = F.least("create_s", "pay_s") + wait <= batch.watermark
-        verdict = F.when(is_complete | is_overdue, analysis.pay_status(timeout))
-        orders = _orders_to_report(batch, verdict, memory)
-        verdicts = analysis.order_verdicts(orders, timeout)
-        batch.route(verdicts, F.expr("IF(status = 'paid', 'paid', 'other')"), tables)
-
-    job = LiveJob(spark, output, pace, timeout=timeout)
-    _watch(job, order_event, delay, report)
-    times = _earliest_times(job.tables(tables.values(), ORDER_TIMES))
-    return analysis.order_verdicts(times, timeout).drop("create_s", "pay_s")
+    rule = VerdictRule(
+        is_complete=F.col("create_s").isNotNull() & F.col("pay_s").isNotNull(),
+        waits_from=F.least("create_s", "pay_s"),
+        wait=timeout + grace,
+        judge=lambda times: analysis.order_verdicts(times, timeout),
+        table=F.expr("IF(status = 'paid', 'paid', 'exceptions')"),
+        tables=("paid", "exceptions"),
+    )
+    job = LiveJob(spark, output, pace, timeout=timeout, grace=grace)
+    keep_verdicts(job, order_event, delay, rule)
+    job.run()
+    return job.tables(rule.tables, ORDER_VERDICTS)
 
 
 def order_timeout_warning(
@@ -122,29 +90,27 @@ def order_timeout_warning(
     output: str,
     *,
     timeout: Seconds = TIMEOUT,
-    memory: Seconds = LONG_WAIT,
     delay: Seconds = SHORT_WAIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each created order to ``verdicts``, as paid or timed out, once its deadline is over.
 
-    One that was paid but not created within ``timeout`` goes to ``unclaimed_payments``. An order
-    that returns after more than ``memory`` is judged afresh. The result draws on both tables, so it
-    has one exact verdict per order however far apart its events lie.
+    Repeated events change nothing. An event that arrives late but is timed before those known
+    replaces the order's verdict, so the table always holds one row per judged order.
     """
-    tables = {"due": "verdicts", "unclaimed": "unclaimed_payments"}
-
-    def report(batch: MicroBatch) -> None:
-        is_unclaimed = F.col("create_s").isNull() & (F.col("pay_s") + timeout < batch.watermark)
-        is_due = F.col("create_s") + timeout < batch.watermark
-        verdict = F.when(is_due, "due").when(is_unclaimed, "unclaimed")
-        orders = _orders_to_report(batch, verdict, memory)
-        batch.route(analysis.deadline_verdicts(orders, timeout), verdict, tables)
-
+    # A payment in the very second of the deadline still counts, hence the extra second.
+    rule = VerdictRule(
+        is_complete=F.lit(False),
+        waits_from=F.col("create_s"),
+        wait=timeout + 1,
+        judge=lambda times: analysis.deadline_verdicts(times, timeout),
+        table=F.lit("verdicts"),
+        tables=("verdicts",),
+    )
     job = LiveJob(spark, output, pace, timeout=timeout)
-    _watch(job, order_event, delay, report)
-    times = having(_earliest_times(job.tables(tables.values(), ORDER_TIMES)), "create_s")
-    return analysis.deadline_verdicts(times, timeout).drop("create_s", "pay_s")
+    keep_verdicts(job, order_event, delay, rule)
+    job.run()
+    return job.table("verdicts", f"{ORDER_VERDICTS}, deadline timestamp")
 
 
 def order_status_backfill(

@@ -6,6 +6,8 @@ is merely behind.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shoptide.plans.payments.analysis import TOLERANCE
 from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import ORDER_EVENT, RECEIPT, SUB_ORDER
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, Pace
@@ -40,11 +43,17 @@ _OUTCOMES = {
 
 
 def _streams(
-    job: LiveJob, order_event: str, receipt: str, delay: Seconds, needs_seq: bool = False
+    job: LiveJob,
+    order_event: str,
+    receipt: str,
+    delay: Seconds,
+    needs_seq: bool = False,
+    margin: Seconds = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    payments = analysis.with_transaction(job.read(order_event, ORDER_EVENT, needs_seq=needs_seq))
-    receipts = job.read(receipt, RECEIPT, needs_seq=needs_seq)
-    return job.watermarked(payments, delay), job.watermarked(receipts, delay)
+    read = partial(job.read, needs_seq=needs_seq, admission=Admission(delay))
+    payments = analysis.with_transaction(read(order_event, ORDER_EVENT))
+    receipts = read(receipt, RECEIPT)
+    return job.watermarked(payments, delay + margin), job.watermarked(receipts, delay + margin)
 
 
 def tx_interval_join(
@@ -61,7 +70,7 @@ def tx_interval_join(
     """Append to ``pairs`` each payment with every receipt from ``lower`` to ``upper`` after it."""
     job = LiveJob(spark, output, pace, lower=lower, upper=upper)
     # A join takes a row exactly at the watermark for late, hence the extra second.
-    payments, receipts = _streams(job, order_event, receipt, delay + 1)
+    payments, receipts = _streams(job, order_event, receipt, delay, margin=1)
     # The same band on the clocks tells Spark when a waiting row can be forgotten.
     clocks_in_band = F.expr(
         f"right.clock >= left.clock - INTERVAL {max(-lower, 0)} SECONDS"

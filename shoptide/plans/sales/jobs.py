@@ -11,11 +11,11 @@ from shoptide.functions.times import DAY, SHOP_UTC_OFFSET, Seconds, day_of, floo
 from shoptide.plans.sales import analysis
 from shoptide.session import side_by_side
 from shoptide.sinks.days import DayRange, replace_days
-from shoptide.sinks.merged import upsert_by
-from shoptide.sinks.tables import replace_partitions, replace_table
+from shoptide.sinks.tables import replace_table
 from shoptide.sources.feeds import SUB_ORDER
 from shoptide.sources.inputs import raw_by_default, read_stored
 from shoptide.sources.order_messages import SALE_COLUMNS
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, Pace
@@ -73,7 +73,8 @@ def site_daily_gmv(
     A message that is read twice counts once. A day takes messages until ``delay`` after its end.
     """
     job = LiveJob(spark, output, pace, utc_offset=utc_offset)
-    lines = job.read(raw_by_default(messages), SUB_ORDER, SALE_COLUMNS, needs_seq=True)
+    admission = Admission(delay, DAY, utc_offset=utc_offset)
+    lines = job.read(raw_by_default(messages), SUB_ORDER, SALE_COLUMNS, admission, needs_seq=True)
     timed = lines.withColumn("epoch_s", floor_div("epoch_ms", 1000))
     return _keep_board(job, job.watermarked(timed, delay), utc_offset)
 
@@ -111,18 +112,33 @@ def top_merchandise(
 ) -> DataFrame:
     """Keep ``best_sellers`` current with each site's top products of the shop day.
 
-    Returns can lower a total, so all of them are kept, in ``products``, and a changed day is ranked
-    afresh.
+    Changed totals compete with the stored leaders. Only when returns lower a leader's total are
+    the site's other products read again.
     """
+    site, product = ["day", "site_id"], ["day", "site_id", "merchandise_id"]
 
-    def rank_again(batch: MicroBatch) -> None:
-        by_product = upsert_by("day", "site_id", "merchandise_id")
-        read_changed_days = batch.merge("products", "day", batch.rows, by_product)
-        rankings = analysis.best_sellers(read_changed_days(), top)
-        replace_partitions(rankings, f"{output}/best_sellers", "day")
+    def latest(totals: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("sub_order_count", "quantity_sum", "gmv")).alias("newest")
+        return totals.groupBy(*product).agg(newest).select(*product, "newest.*")
 
-    job = LiveJob(spark, output, pace, utc_offset=utc_offset)
-    lines = job.read(sub_order, SUB_ORDER, [*SALE_COLUMNS, "merchandise_id"])
+    def rank_again(batch: MicroBatch) -> None:
+        def with_leaders(stored: DataFrame, _: DataFrame) -> DataFrame:
+            leaders = stored.drop("rank").withColumn("sub_order_count", F.lit(0))
+            before = leaders.select(*product, F.col("quantity_sum").alias("before"))
+            lowered = batch.rows.join(before, product).where("quantity_sum < before").select(*site)
+            contenders = batch.rows.unionByName(leaders)
+            if days := lowered.agg(F.collect_set("day")).first()[0]:
+                others = earlier.where(F.col("day").isin(days)).join(lowered, site, "left_semi")
+                contenders = contenders.unionByName(others)
+            return analysis.best_sellers(latest(contenders), top)
+
+        earlier = batch.logged(batch.rows.schema, latest)
+        batch.merge("best_sellers", "day", analysis.best_sellers(batch.rows, top), with_leaders)
+        batch.log(batch.rows)
+
+    job = LiveJob(spark, output, pace, utc_offset=utc_offset, top=top)
+    admission = Admission(delay, DAY, utc_offset=utc_offset)
+    lines = job.read(sub_order, SUB_ORDER, [*SALE_COLUMNS, "merchandise_id"], admission=admission)
     totals = per_window(
         job.watermarked(analysis.sale_lines(lines, utc_offset), delay),
         DAY,

@@ -19,6 +19,8 @@ from shoptide.operators.filters import having
 from shoptide.operators.ordered import Ordered
 from shoptide.operators.windows import SlidingWindows
 
+IS_VIEW = "behavior = 'pv'"
+
 # The size of the visitor bitmap and the multiplier of its hash.
 BITMAP_BITS = 1 << 29
 BITMAP_SEED = 61
@@ -29,7 +31,7 @@ SKETCH_PRECISION = 14
 
 def views(user_behavior: DataFrame, *required: str) -> DataFrame:
     """The page views that have a time and each of the ``required`` columns."""
-    return having(user_behavior.where(F.col("behavior") == "pv"), "epoch_s", *required)
+    return having(user_behavior.where(IS_VIEW), "epoch_s", *required)
 
 
 def page_views(user_behavior: DataFrame, *, size: Seconds = HOUR) -> DataFrame:

@@ -16,6 +16,7 @@ from shoptide.sinks.days import DayRange, replace_days
 from shoptide.sinks.tables import append_batch, materialize, read_table
 from shoptide.sources.feeds import USER_BEHAVIOR
 from shoptide.sources.inputs import read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, LONG_WAIT, SHORT_WAIT, Pace
@@ -27,6 +28,14 @@ ESTIMATES = "window_end timestamp, pv bigint, uv bigint"
 ARRIVALS = "window_end timestamp, user_id bigint, seq bigint, uv bigint"
 
 
+def _timely_views(
+    job: LiveJob, user_behavior: str, size: Seconds, delay: Seconds, *required: str, **options
+) -> DataFrame:
+    admission = Admission(delay, size, wanted=analysis.IS_VIEW)
+    events = job.read(user_behavior, USER_BEHAVIOR, required, admission=admission, **options)
+    return job.watermarked(views(events), delay)
+
+
 def page_views(
     spark: SparkSession,
     user_behavior: str,
@@ -38,7 +47,7 @@ def page_views(
 ) -> DataFrame:
     """Append each closed window's number of page views to ``page_views``."""
     job = LiveJob(spark, output, pace, size=size)
-    events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR)), delay)
+    events = _timely_views(job, user_behavior, size, delay)
     counts = per_window(events, size, [], F.count("*").alias("pv"))
     job.append("page_views", counts.select(window_end(size), "pv"))
     job.run()
@@ -56,7 +65,7 @@ def unique_visitors(
 ) -> DataFrame:
     """Append each closed window's exact number of visitors to ``visitors``."""
     job = LiveJob(spark, output, pace, size=size)
-    events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"])), delay)
+    events = _timely_views(job, user_behavior, size, delay, "user_id")
     visitors = per_window(events, size, ["user_id"], F.count("*"))
     counts = visitors.groupBy("window", "epoch_s").agg(F.count("*").alias("uv"))
     job.append("visitors", counts.select(window_end(size), "uv"))
@@ -76,16 +85,26 @@ def unique_visitors_bitmap(
 ) -> DataFrame:
     """Keep ``visitors`` current from a bitmap per window, which holds no user ids.
 
-    The bitmaps stay in the table ``bitmaps``, so a view counts however late it comes.
+    The bitmaps are kept for good, so a view counts however late it comes. A batch stores only the
+    bits that it is the first to set, and adds their number.
     """
+    word = ["end_s", "word"]
 
-    def set_bits(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        words = stored.unionByName(changes).groupBy("end_s", "word")
-        return words.agg(F.bit_or("bits").alias("bits"))
+    def united(words: DataFrame) -> DataFrame:
+        return words.groupBy(*word).agg(F.bit_or("bits").alias("bits"))
+
+    def added(stored: DataFrame, gains: DataFrame) -> DataFrame:
+        windows = stored.unionByName(gains).groupBy("period", "window_end")
+        return windows.agg(F.sum("uv").alias("uv"))
 
     def recount(batch: MicroBatch) -> None:
-        read_touched = batch.merge("bitmaps", "end_s", batch.rows, set_bits)
-        upsert_windows(batch, "visitors", batch.hold(analysis.count_set_bits(read_touched())))
+        ends = batch.rows.agg(F.collect_set("end_s")).first()[0]
+        bitmaps = batch.logged(batch.rows.schema, united).where(F.col("end_s").isin(ends))
+        known = united(bitmaps.join(batch.rows, word, "left_semi")).toDF(*word, "known")
+        compared = batch.rows.join(known, word, "left")
+        new = compared.selectExpr(*word, "bits & ~coalesce(known, 0) AS bits").where("bits != 0")
+        batch.log(batch.hold(new))
+        upsert_windows(batch, "visitors", analysis.count_set_bits(new), combine=added)
 
     def as_words(visits: DataFrame) -> DataFrame:
         return analysis.visitor_bitmaps(visits, size, bits, seed)
@@ -109,7 +128,7 @@ def unique_visitors_approx(
 ) -> DataFrame:
     """Keep ``estimates`` of each window's visitors current, with one small sketch as its state."""
     job = LiveJob(spark, output, pace, size=size, precision=precision)
-    events = job.watermarked(views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"])), delay)
+    events = _timely_views(job, user_behavior, size, delay, "user_id")
     figures = per_window(events, size, [], *analysis.visitor_estimates(precision))
 
     def store(batch: MicroBatch) -> None:
@@ -141,10 +160,8 @@ def unique_visitors_running(
         batch.carry(totals.agg(F.sum("visitors").alias("visitors")))
 
     job = LiveJob(spark, output, pace, size=size)
-    events = views(job.read(user_behavior, USER_BEHAVIOR, ["user_id"], needs_seq=True))
-    first_views = first_seen(
-        job.watermarked(events, delay), size, ["user_id"], F.min("seq").alias("seq")
-    )
+    events = _timely_views(job, user_behavior, size, delay, "user_id", needs_seq=True)
+    first_views = first_seen(events, size, ["user_id"], F.min("seq").alias("seq"))
     job.for_each_batch("arrivals", first_views, count_on, "update")
     job.run()
     return job.table("arrivals", ARRIVALS)

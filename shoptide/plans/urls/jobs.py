@@ -14,6 +14,7 @@ from shoptide.plans.urls.analysis import DISORDER, LATENESS, SIZE, SLIDE, TOP
 from shoptide.sinks.reports import replace_reports
 from shoptide.sources.feeds import requests_logged_in
 from shoptide.sources.inputs import raw_by_default, read_stored
+from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, Pace
@@ -22,9 +23,12 @@ from shoptide.streaming.stateful import count_sliding, per_window, upsert_window
 RANKINGS = "window_end timestamp, rank int, url string, cnt bigint"
 
 
-def _requests(job: LiveJob, access_log: str, time_zone: str, delay: Seconds) -> DataFrame:
-    requests = job.read(raw_by_default(access_log), requests_logged_in(time_zone), ["url"])
-    return job.watermarked(requests, delay)
+def _requests(
+    job: LiveJob, access_log: str, time_zone: str, windows: SlidingWindows, delay: Seconds
+) -> DataFrame:
+    feed = requests_logged_in(time_zone)
+    admission = Admission(delay, windows.size, windows.slide, stamped=True)
+    return job.read(raw_by_default(access_log), feed, ["url"], admission=admission)
 
 
 def hot_urls(
@@ -42,9 +46,9 @@ def hot_urls(
     """Live leaderboard: append each closed window's most requested urls to ``rankings``."""
     job = LiveJob(spark, output, pace, size=size, slide=slide)
     windows = SlidingWindows(size, slide)
-    requests = _requests(job, access_log, time_zone, delay)
+    requests = _requests(job, access_log, time_zone, windows, delay)
     rank = partial(windows.leaders, key="url", top=top)
-    count_sliding(job, "rankings", requests, ["url"], windows, rank)
+    count_sliding(job, "rankings", requests, ["url"], windows, delay, rank)
     job.run()
     return job.table("rankings", RANKINGS)
 
@@ -63,9 +67,9 @@ def url_ranking_full(
     """Append each closed window's ranking of all requested urls to ``rankings``."""
     job = LiveJob(spark, output, pace, size=size, slide=slide)
     windows = SlidingWindows(size, slide)
-    requests = _requests(job, access_log, time_zone, delay)
+    requests = _requests(job, access_log, time_zone, windows, delay)
     rank = partial(analysis.rank_all, windows=windows)
-    count_sliding(job, "rankings", requests, ["url"], windows, rank)
+    count_sliding(job, "rankings", requests, ["url"], windows, delay, rank)
     job.run()
     return job.table("rankings", RANKINGS)
 
@@ -90,16 +94,20 @@ def hot_urls_revised(
     windows = SlidingWindows(size, slide)
 
     def revise(batch: MicroBatch) -> None:
-        panes = batch.with_carried(batch.rows).groupBy("epoch_s", "url")
-        panes = batch.hold(panes.agg(F.max("cnt").alias("cnt")))
+        def current(panes: DataFrame) -> DataFrame:
+            recent = panes.where(F.col("epoch_s") > batch.watermark)
+            return recent.groupBy("epoch_s", "url").agg(F.max("cnt").alias("cnt"))
+
+        panes = current(batch.rows.union(batch.logged(batch.rows.schema, current)))
         frozen = windows.last_ended(F.lit(batch.watermark + size).cast("bigint"))
         revisable = windows.stretches(windows.after(windows.spans(panes), frozen), ["url"])
-        upsert_windows(batch, "rankings", batch.hold(windows.leaders(revisable, "url", top)))
-        batch.carry(panes.where(F.col("epoch_s") > batch.watermark))
+        rankings = batch.hold(windows.leaders(revisable, "url", top))
+        upsert_windows(batch, "rankings", rankings, period=size)
+        batch.log(batch.rows)
 
     job = LiveJob(spark, output, pace, size=size, slide=slide)
     # A pane stays open until the last window that it lies in is frozen.
-    requests = _requests(job, access_log, time_zone, delay + size)
+    requests = job.watermarked(_requests(job, access_log, time_zone, windows, delay), delay + size)
     counts = per_window(requests, windows.pane, ["url"], F.count("*").alias("cnt"))
     job.for_each_batch("rankings", counts.drop("window"), revise, "update")
     job.run()

@@ -30,14 +30,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions to use where adaptive execution cannot choose for itself."""
     setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None and _is_single_machine(spark):
+    if spark.conf.get(setting, None) is None and is_single_machine(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
 
@@ -50,7 +51,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not _is_single_machine(spark):
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return files.temporary_folder(spark, shared, label)
@@ -80,6 +81,6 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -123,3 +123,14 @@ def append_batch(rows: DataFrame, table: str, number: int | None = None) -> None
             draft.discard()
             return
     draft.move_to(path)
+
+
+def retract_rows(marked: DataFrame, table: str) -> None:
+    """Replace each ``batch`` that ``marked`` has rows of by those where not ``is_retracted``."""
+    batches = marked.groupBy("batch").agg({"is_retracted": "bool_and"}).collect()
+    kept = marked.where("NOT is_retracted").drop("is_retracted")
+    if not all(is_emptied for _, is_emptied in batches):
+        replace_partitions(kept, table, "batch")
+    for number, is_emptied in batches:
+        if is_emptied:
+            kept.drop("batch").limit(0).write.parquet(f"{table}/batch={number}", mode="overwrite")

@@ -1,7 +1,8 @@
 """A live job: the streaming queries that write into one output folder.
 
-The folder holds the job's tables, a ``quarantine`` with the rows it could not use, and under
-``_state`` the checkpoints from which the next run resumes.
+The folder holds the job's tables, a ``quarantine`` with the rows it could not use, those that came
+too ``late``, the ``events`` that it accepted, and under ``_state`` the checkpoints from which the
+next run resumes.
 """
 
 from __future__ import annotations
@@ -17,21 +18,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide import files
-from shoptide.functions.times import LAST_SECOND, Seconds
-from shoptide.session import default_settings, shuffle_width
+from shoptide.functions.times import CLOCK_RANGE, CLOCK_SHIFT, Seconds
+from shoptide.session import default_settings, is_single_machine, shuffle_width
 from shoptide.sinks.tables import read_table
 from shoptide.sources.feeds import Feed
 from shoptide.sources.inputs import Source, raw_lines, screen
 from shoptide.sources.scans import Scanner, number_lines
 from shoptide.sources.topics import FolderTopic, KafkaTopic, number_records
+from shoptide.streaming.intake import Admission, Intake
 from shoptide.streaming.micro_batch import BatchHandler, MicroBatch
 from shoptide.streaming.pace import Pace
 
 _LOG = logging.getLogger(__name__)
 
 # The heartbeat that closes the input, thousands of years after the last possible event.
-_END_OF_TIME = 4 * LAST_SECOND
+_END_OF_TIME = 2 * CLOCK_RANGE
 _LINES_PER_BATCH = 1 << 40
+# Goes up whenever saved state changes its meaning, so that older folders are refused.
+_STATE_LAYOUT = 2
 # Seconds to wait on one query before looking at the others.
 _POLL = 10
 # Never true, but the optimizer can neither tell that nor move anything past it.
@@ -46,7 +50,7 @@ _STATE_SETTINGS = {
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk the default manager starts several processes for every file that it renames,
+# On one machine's disk the default manager starts several processes for every file that it renames,
 # and Hadoop already keeps a checksum beside each file.
 _LOCAL_DISK_SETTINGS = {
     f"{_STREAMING}.checkpointFileManagerClass": (
@@ -80,10 +84,13 @@ class LiveJob:
         self.output = output
         self.scanner = Scanner(spark, True, pace.files_per_batch, pace.messages_per_batch)
         self._pace = pace
-        self._rules = rules
+        self._rules = rules | {"layout": _STATE_LAYOUT}
         self._state = f"{output}/_state"
         self._stages: list[list[_Query]] = [[]]
         self._warned_up_to: dict[str, int] = {}
+        self._is_one_pass = files.exists(spark, f"{self._state}/one_pass") or (
+            pace.is_last_batch and not files.exists(spark, f"{self._state}/rules.json")
+        )
 
     def open(self, name: str, feed: Feed, needs_seq: bool = True) -> DataFrame:
         """The input ``name`` as a stream: typed rows from a table, otherwise ``seq`` and ``line``.
@@ -115,17 +122,33 @@ class LiveJob:
         return self.follow(landing, "seq bigint, line string")
 
     def read(
-        self, name: str, feed: Feed, required: Sequence[str] = (), needs_seq: bool = False
+        self,
+        name: str,
+        feed: Feed,
+        required: Sequence[str] = (),
+        admission: Admission | None = None,
+        needs_seq: bool = False,
     ) -> DataFrame:
         """A stream of the input's usable events.
 
         Lines that do not decode, and rows that lack their time or a ``required`` column, go to
-        ``quarantine/<feed>`` with a reason.
+        ``quarantine/<feed>`` with a reason. A job that goes by event time gives an ``admission``,
+        and its events pass through an :class:`Intake`. That write is saved if the job takes its
+        whole input in one batch, because then no event can be late or make another one so.
         """
         rows = self.open(name, feed, needs_seq)
         screened = screen(rows, feed, [*required, feed.time_column], self._pace.most_ahead)
-        self.append(f"quarantine/{feed.name}", screened.rejected)
-        return screened.accepted
+        if admission is None or (self._is_one_pass and not admission.audit):
+            self.append(f"quarantine/{feed.name}", screened.rejected)
+            events = screened.accepted.withColumn("newest_s", F.lit(None).cast("bigint"))
+        else:
+            step = f"intake_{feed.name}"
+            state = f"{self._state}/{step}"
+            intake = Intake(self.spark, state, feed, admission, self._pace.longest_gap)
+            arrivals = screened.judged.unionByName(self._heartbeats(), allowMissingColumns=True)
+            self.for_each_batch(step, arrivals, intake.take)
+            events = self.follow(f"events/{feed.name}", f"{feed.schema}, newest_s bigint")
+        return events if admission and admission.stamped else events.drop("newest_s")
 
     def follow(self, table: str, schema: str) -> DataFrame:
         """One of the job's own tables as a stream, for queries that run after those so far."""
@@ -136,15 +159,14 @@ class LiveJob:
     def watermarked(self, events: DataFrame, delay: Seconds) -> DataFrame:
         """Add ``clock``, the events' ``epoch_s`` as a timestamp with a watermark ``delay`` behind.
 
-        Heartbeats move the watermark and are then removed. Spark would drop any time before 1970
-        as late, so the clock goes no lower; ``epoch_s`` keeps the true time.
+        Heartbeats move the watermark and are then removed. The clock runs ``CLOCK_SHIFT`` ahead,
+        and ``epoch_s`` keeps the true time.
         """
-        folder = f"{self._state}/heartbeats"
-        files.make_folder(self.spark, folder)
-        heartbeats = self.spark.readStream.text(folder).selectExpr(
-            "timestamp_seconds(CAST(value AS BIGINT)) AS clock", "true AS is_heartbeat"
+        heartbeats = self._heartbeats().selectExpr(
+            f"timestamp_seconds(heartbeat_s + {CLOCK_SHIFT}) AS clock", "true AS is_heartbeat"
         )
-        clock = F.expr(f"timestamp_seconds(least(greatest(epoch_s, 1), {LAST_SECOND}))")
+        in_range = F.expr(f"least(greatest(epoch_s, -{CLOCK_RANGE}), {CLOCK_RANGE})")
+        clock = F.timestamp_seconds(in_range + CLOCK_SHIFT)
         both = events.withColumn("clock", clock).unionByName(heartbeats, allowMissingColumns=True)
         # Spark plans every batch anew, without the side that has no data in it. Making all columns
         # nullable keeps the state's schema the same regardless. And no filter may move ahead of
@@ -173,19 +195,22 @@ class LiveJob:
         step: Callable[[MicroBatch], None],
         output_mode: str = "append",
         condense: Callable[[DataFrame], DataFrame] | None = None,
-        due_every: Seconds = 1,
+        due_every: Seconds | None = None,
     ) -> None:
         """Finish a stream with ``step``, for work that only batch DataFrames can do.
 
         A batch is cached for the step; ``condense`` may shrink it before that. An empty batch gets
         to the step once per ``due_every`` seconds of event time, to settle what was carried over.
+        By default that is every second in append mode, and never in update mode.
         """
-        handler = BatchHandler(self.spark, self.output, f"{self._state}/{name}", step, due_every)
+        state = f"{self._state}/{name}"
+        handler = BatchHandler(self.spark, self.output, state, step, due_every or 1)
 
         def handle(batch_rows: DataFrame, number: int) -> None:
             handler.handle(condense(batch_rows) if condense else batch_rows, number)
 
-        self._add(name, rows.writeStream.foreachBatch(handle), output_mode)
+        only_with_data = output_mode == "update" and due_every is None
+        self._add(name, rows.writeStream.foreachBatch(handle), output_mode, only_with_data)
 
     def run(self) -> None:
         """Run the job for as long as its pace says."""
@@ -208,7 +233,14 @@ class LiveJob:
         """What several output tables with the same columns hold together."""
         return reduce(DataFrame.unionByName, [self.table(table, schema) for table in tables])
 
+    def _heartbeats(self) -> DataFrame:
+        folder = f"{self._state}/heartbeats"
+        files.make_folder(self.spark, folder)
+        return self.spark.readStream.text(folder).selectExpr("BIGINT(value) AS heartbeat_s")
+
     def _check_resumable(self) -> None:
+        if self._is_one_pass:
+            files.write_text_once(self.spark, f"{self._state}/one_pass", "")
         record = f"{self._state}/rules.json"
         if not files.write_text_once(self.spark, record, json.dumps(self._rules)):
             recorded = json.loads(files.read_text(self.spark, record))
@@ -218,7 +250,9 @@ class LiveJob:
         if is_closed and self._pace.until != "closed":
             raise ValueError(f"the job in {self.output} was closed and takes no more events")
 
-    def _add(self, name: str, writer: DataStreamWriter, output_mode: str) -> None:
+    def _add(
+        self, name: str, writer: DataStreamWriter, output_mode: str, only_with_data: bool = False
+    ) -> None:
         writer = (
             writer.outputMode(output_mode)
             .queryName(f"{self.output}/{name}")
@@ -226,9 +260,9 @@ class LiveJob:
         )
         width = str(shuffle_width(self.spark))
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": width}
-        if files.is_on_local_disk(self.spark, self.output):
+        if is_single_machine(self.spark) and files.is_on_local_disk(self.spark, self.output):
             settings |= _LOCAL_DISK_SETTINGS
-        if output_mode == "update":
+        if only_with_data:
             settings |= _UPDATE_SETTINGS
         self._stages[-1].append(_Query(writer, settings))
 

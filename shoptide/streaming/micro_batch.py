@@ -8,24 +8,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptide import files
-from shoptide.functions.times import HOUR, LAST_SECOND, Seconds
+from shoptide.functions.times import CLOCK_RANGE, CLOCK_SHIFT, Seconds
 from shoptide.session import changed_settings, side_by_side
+from shoptide.sinks.changes import ChangeLog, Condense
 from shoptide.sinks.merged import Combine, MergedTable
 from shoptide.sinks.snapshots import Snapshots
-from shoptide.sinks.tables import append_batch, no_rows, publish_routed
+from shoptide.sinks.tables import append_batch, publish_routed, retract_rows
 
 # The watermark before the first event and after the input is closed, with room for arithmetic.
 _BEFORE_EVERYTHING = -(1 << 62)
 _AFTER_EVERYTHING = 1 << 62
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_REMEMBERED = "remembered-"
+_OFFSET_LOG_VERSION = "v1"
 
 
 class BatchHandler:
@@ -49,6 +50,7 @@ class BatchHandler:
         self._due_every = due_every
         self._adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
         self._carries: dict[str, Snapshots] = {}
+        self._logs: dict[str, ChangeLog] = {}
         self._merged: dict[str, MergedTable] = {}
 
     def handle(self, rows: DataFrame, number: int) -> None:
@@ -56,7 +58,7 @@ class BatchHandler:
         batch = MicroBatch(self, rows, number)
         try:
             # Counting fills the cache, so that Spark's state is updated once and in full.
-            if batch.rows.count() or self._may_have_expired(number):
+            if batch.size or self._may_have_expired(number):
                 # Spark turns adaptive execution off for a stateful stream. The step is plain batch
                 # work, and needs it to split the hot keys of its joins.
                 with changed_settings(rows.sparkSession, self._adaptive):
@@ -77,22 +79,23 @@ class BatchHandler:
         batch starts, so a second attempt sees the same value.
         """
         entry = files.read_text(self.spark, f"{self.state}/checkpoint/offsets/{number}")
-        seconds = json.loads(entry.splitlines()[1])["batchWatermarkMs"] // 1000
-        if seconds == 0:
+        version, metadata, *_ = entry.splitlines()
+        if version != _OFFSET_LOG_VERSION:
+            raise RuntimeError(f"cannot read the watermark from an offset log of version {version}")
+        millis = json.loads(metadata)["batchWatermarkMs"]
+        if millis == 0:
             return _BEFORE_EVERYTHING
-        return _AFTER_EVERYTHING if seconds > LAST_SECOND else seconds
+        seconds = millis // 1000 - CLOCK_SHIFT
+        return _AFTER_EVERYTHING if seconds > CLOCK_RANGE else seconds
 
     def carried(self, name: str) -> Snapshots:
         """The versions of the rows that batches hand on under ``name``."""
         return self._carries.setdefault(name, Snapshots(self.spark, f"{self.state}/carried/{name}"))
 
-    def remembered_hours(self, since: int) -> list[int]:
-        """The hours whose remembered rows reach to ``since``. Those before are given up."""
-        hours = files.numbers_in(self.spark, f"{self.state}/carried", prefix=_REMEMBERED)
-        for hour in hours:
-            if hour < since // HOUR and f"{_REMEMBERED}{hour}" in self._carries:
-                self._carries.pop(f"{_REMEMBERED}{hour}").discard()
-        return [hour for hour in hours if hour >= since // HOUR]
+    def log(self, name: str, schema: StructType) -> ChangeLog:
+        """The rows that batches have logged under ``name``."""
+        folder = f"{self.state}/carried/{name}"
+        return self._logs.setdefault(name, ChangeLog(self.spark, folder, schema))
 
     def merged(self, table: str, partition: str, schema: StructType) -> MergedTable:
         """An output table that batches merge into."""
@@ -111,13 +114,19 @@ class MicroBatch:
         self.number = number
         self.rows = self.hold(rows)
 
+    @cached_property
+    def size(self) -> int:
+        """How many rows the batch has."""
+        return self.rows.count()
+
     @cached_property
     def watermark(self) -> int:
         """No event timed before this Unix second will come in a later batch."""
         return self._handler.watermark(self.number)
 
     @cached_property
-    def _previous_watermark(self) -> int:
+    def previous_watermark(self) -> int:
+        """The watermark of the batch before."""
         return self._handler.watermark(self.number - 1) if self.number else _BEFORE_EVERYTHING
 
     @property
@@ -127,7 +136,7 @@ class MicroBatch:
 
     def just_passed(self, seconds: Column) -> Column:
         """Whether this is the batch in which the watermark moved beyond a time."""
-        return (seconds >= self._previous_watermark) & (seconds < self.watermark)
+        return (seconds >= self.previous_watermark) & (seconds < self.watermark)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends."""
@@ -152,20 +161,20 @@ class MicroBatch:
         return rows.unionByName(self.carried(rows.schema, name))
 
     def carry(self, rows: DataFrame, name: str = "open") -> None:
-        """Hand the undecided rows to the next batch, in place of those carried so far."""
+        """Hand a few undecided rows to the next batch, in place of those carried so far."""
         if not self.is_final:
             self._handler.carried(name).save(self.number, rows)
 
-    def remember(self, rows: DataFrame) -> None:
-        """Add to what later batches can :meth:`recall`. Only the current hour's is rewritten."""
-        name = f"{_REMEMBERED}{self.watermark // HOUR}"
-        self.carry(self.with_carried(rows, name), name)
+    def log(self, rows: DataFrame, name: str = "log") -> None:
+        """Write what the batch's rows add to the state, for state too large to :meth:`carry`."""
+        if self.size and not self.is_final:
+            self._handler.log(name, rows.schema).append(rows, self.number)
 
-    def recall(self, schema: StructType, memory: Seconds) -> DataFrame:
-        """The rows that earlier batches remembered, at least those of the last ``memory``."""
-        hours = self._handler.remembered_hours(since=self._previous_watermark - memory)
-        parts = [self.carried(schema, f"{_REMEMBERED}{hour}") for hour in hours]
-        return reduce(DataFrame.unionByName, parts, no_rows(self.rows.sparkSession, schema))
+    def logged(self, schema: StructType, condense: Condense, name: str = "log") -> DataFrame:
+        """What earlier batches logged. Parts of it have been through ``condense``."""
+        log = self._handler.log(name, schema)
+        log.compact(condense, before=self.number)
+        return log.read(before=self.number)
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to the named output tables."""
@@ -181,9 +190,12 @@ class MicroBatch:
         folders = {value: f"{output}/{table}/{batch}" for value, table in tables.items()}
         publish_routed(rows, by, folders, scratch=self._handler.state)
 
-    def merge(
-        self, table: str, partition: str, changes: DataFrame, combine: Combine
-    ) -> Callable[[], DataFrame]:
-        """Merge ``changes`` into an output table. The result reads the touched partitions."""
-        merged = self._handler.merged(table, partition, changes.schema)
-        return partial(merged.read, merged.merge(changes, combine, self.number))
+    def retract(self, table: str, marked: DataFrame) -> None:
+        """Rewrite some earlier batches of a table, given whole, without what ``is_retracted``."""
+        # Stored first, the rows are still there if the rewrite is cut off and has to be repeated.
+        stored = self._handler.carried(f"retracted_{table}").save(self.number, marked)
+        retract_rows(stored, f"{self._handler.output}/{table}")
+
+    def merge(self, table: str, partition: str, changes: DataFrame, combine: Combine) -> None:
+        """Merge ``changes`` into an output table whose partitions are small."""
+        self._handler.merged(table, partition, changes.schema).merge(changes, combine, self.number)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from shoptide.functions.times import HOUR, Seconds
+from shoptide.functions.times import DAY, HOUR, Seconds
 
 Until = Literal["stopped", "caught_up", "closed"]
 Start = Literal["latest", "earliest"]
@@ -32,8 +32,10 @@ class Pace:
     start
         Where a topic is joined on the first run. Later runs continue from the saved offsets.
     most_ahead
-        Quarantine events that are timed further than this beyond the wall clock. Without it, one
-        event from the far future moves the watermark there and makes all later ones late.
+        Quarantine events that are timed further than this beyond the wall clock.
+    longest_gap
+        Quarantine events that lie this far beyond the rest of their feed. One such event would
+        otherwise move the watermark there and make all later ones late.
     """
 
     until: Until = "caught_up"
@@ -42,8 +44,11 @@ class Pace:
     messages_per_batch: int | None = None
     start: Start = "latest"
     most_ahead: Seconds | None = None
+    longest_gap: Seconds = 7 * DAY
 
     def __post_init__(self) -> None:
+        if self.longest_gap <= 0:
+            raise ValueError("the longest gap must be positive")
         for value, choices in ((self.until, get_args(Until)), (self.start, get_args(Start))):
             if value not in choices:
                 raise ValueError(f"{value!r} is not one of {', '.join(choices)}")

@@ -1,8 +1,8 @@
 """Stateful steps for streams from :meth:`LiveJob.watermarked`.
 
-Each is a watermarked streaming aggregation. Spark keeps its state, expires it and drops what comes
-too late. Unlike ``dropDuplicates`` or a per-key state function, an aggregation combines rows before
-the shuffle, so a hot key never floods one task.
+Each is a watermarked streaming aggregation. Spark keeps its state and expires it. Unlike
+``dropDuplicates`` or a per-key state function, an aggregation combines rows before the shuffle, so
+a hot key never floods one task.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptide.functions.times import Seconds, day_of, floor_to
+from shoptide.functions.times import CLOCK_SHIFT, DAY, Seconds, floor_div, floor_to
+from shoptide.operators.joins import lookup
 from shoptide.operators.ranking import top_k
 from shoptide.operators.sequences import FollowUp
 from shoptide.operators.windows import SlidingWindows
-from shoptide.sinks.merged import upsert_by
+from shoptide.sinks.merged import Combine, upsert_by
 from shoptide.streaming.job import LiveJob
 from shoptide.streaming.micro_batch import MicroBatch
 
@@ -35,7 +37,7 @@ def per_window(
     end. In update mode a row comes out whenever it changes.
     """
     duration = f"{size} seconds"
-    window = F.window("clock", duration, duration, f"{-utc_offset % size} seconds")
+    window = F.window("clock", duration, duration, f"{(CLOCK_SHIFT - utc_offset) % size} seconds")
     start = floor_to("epoch_s", size, utc_offset).alias("epoch_s")
     return events.groupBy(window, start, *keys).agg(*measures)
 
@@ -70,40 +72,94 @@ def count_sliding(
     events: DataFrame,
     keys: Sequence[str],
     windows: SlidingWindows,
+    delay: Seconds,
     finish: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Count events per key in sliding windows, and append each closed window to ``table`` once.
 
     ``finish`` turns the stretches of the closed windows into the table's rows. An event updates a
-    single pane, however many windows it lies in, and is late once the watermark has passed that
-    pane. A closed pane is carried along until its last window has closed too.
+    single pane, however many windows it lies in, and a closed pane is written once. Events must be
+    stamped with ``newest_s``: one that is over ``delay`` behind joins the oldest open pane, and so
+    counts in those of its windows that have not closed.
     """
 
     def close_windows(batch: MicroBatch) -> None:
-        spans = batch.with_carried(windows.spans(batch.rows))
-        closed = windows.last_ended(F.lit(batch.watermark).cast("bigint"))
-        batch.append(**{table: finish(windows.stretches(windows.up_to(spans, closed), keys))})
-        batch.carry(windows.after(spans, closed))
+        watermarks = batch.previous_watermark, batch.watermark
+        written, closed = (windows.last_ended(F.lit(each).cast("bigint")) for each in watermarks)
+        earlier = batch.logged(batch.rows.schema, lambda spans: windows.after(spans, written))
+        spans = windows.up_to(batch.rows.unionByName(windows.after(earlier, written)), closed)
+        batch.append(**{table: finish(windows.stretches(spans, keys))})
+        batch.log(windows.after(batch.rows, closed))
+
+    placed = events.withColumns(
+        {
+            "last_window": floor_div("epoch_s", windows.slide),
+            "epoch_s": F.greatest("epoch_s", F.col("newest_s") - delay),
+        }
+    )
+    count = F.count("*").alias("cnt")
+    panes = per_window(job.watermarked(placed, delay), windows.pane, [*keys, "last_window"], count)
+    first_window = (windows.last_ended(F.col("epoch_s")) + 1).alias("first_window")
+    stream = panes.select(*keys, "cnt", first_window, "last_window")
+    job.for_each_batch(table, stream, close_windows, due_every=windows.pane)
+
+
+def upsert_windows(
+    batch: MicroBatch,
+    table: str,
+    figures: DataFrame,
+    period: Seconds = DAY,
+    combine: Combine | None = None,
+) -> None:
+    """Replace, or ``combine``, the rows of each ``window_end`` in a table stored by ``period``."""
+    filed = figures.select(floor_to(F.unix_seconds("window_end"), period).alias("period"), "*")
+    batch.merge(table, "period", filed, combine or upsert_by("window_end"))
+
+
+class Waiting:
+    """Rows that wait from batch to batch, until ``wait`` after their ``epoch_s`` or for good.
+
+    A batch takes out only those that are due or whose key it has ``touched``. A row is logged once
+    as it begins to wait, and once more if it leaves before its time is up.
+    """
+
+    def __init__(
+        self, batch: MicroBatch, schema: StructType, touched: DataFrame, wait: Seconds | None
+    ):
+        self._batch, self._columns, self._wait = batch, schema.names, wait
+        signed = StructType([*schema]).add("sign", "long")
+        entries = batch.logged(signed, lambda some: self._net(some, batch.previous_watermark))
+        is_due = ~self.is_open(batch.watermark)
+        concerned = lookup(entries.where(~is_due), touched.distinct(), touched.columns, "left_semi")
+        taken = self._net(entries.where(is_due).union(concerned), batch.previous_watermark)
+        self.taken = batch.hold_to_split(taken.drop("sign"))
 
-    panes = per_window(events, windows.pane, keys, F.count("*").alias("cnt"))
-    job.for_each_batch(table, panes.drop("window"), close_windows, due_every=windows.pane)
+    def is_open(self, watermark: int) -> Column:
+        """Whether a row's time is not up at a watermark."""
+        return F.lit(True) if self._wait is None else F.col("epoch_s") > watermark - self._wait
 
+    def put_back(self, rows: DataFrame) -> None:
+        """Let ``rows`` wait in place of those :attr:`taken`."""
+        gone = self.taken.withColumn("sign", F.lit(-1))
+        changes = gone.union(rows.select(*self._columns, F.lit(1)))
+        self._batch.log(self._net(changes, self._batch.watermark))
 
-def upsert_windows(batch: MicroBatch, table: str, figures: DataFrame) -> None:
-    """Replace the rows of each ``window_end`` in ``figures`` in an output table stored by day."""
-    dated = figures.select(day_of(F.unix_seconds("window_end")), "*")
-    batch.merge(table, "day", dated, upsert_by("window_end"))
+    def _net(self, entries: DataFrame, watermark: int) -> DataFrame:
+        rows = entries.where(self.is_open(watermark)).groupBy(*self._columns)
+        return rows.agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
 def settle(batch: MicroBatch, expected: FollowUp) -> DataFrame:
-    """The opening events that a batch from :func:`in_event_order` decides; the rest are carried.
+    """The opening events that a batch from :func:`in_event_order` decides; the rest wait.
 
     One is decided once it has been ``followed``, or once its time has run out.
     """
-    judged = batch.hold_to_split(expected.judge(batch.with_carried(batch.rows)))
-    is_decided = F.col("followed") | (F.col("epoch_s") + expected.within <= batch.watermark)
-    batch.carry(judged.where(~is_decided).drop("followed"))
-    return judged.where(is_decided)
+    closed_keys = batch.rows.where(expected.closes).select(*expected.keys)
+    waiting = Waiting(batch, batch.rows.schema, closed_keys, expected.within)
+    judged = batch.hold_to_split(expected.judge(batch.rows.union(waiting.taken)))
+    is_undecided = ~F.col("followed") & waiting.is_open(batch.watermark)
+    waiting.put_back(judged.where(is_undecided))
+    return judged.where(~is_undecided)
 
 
 @dataclass(frozen=True)

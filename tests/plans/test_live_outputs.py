@@ -7,7 +7,9 @@ import pytest
 
 from shoptide.functions.times import DAY, HOUR
 from shoptide.plans.ads import jobs as ads
+from shoptide.plans.browsing import jobs as browsing
 from shoptide.plans.ingest import jobs as ingest
+from shoptide.plans.logins import jobs as logins
 from shoptide.plans.orders import jobs as orders
 from shoptide.plans.payments import jobs as payments
 from shoptide.plans.sales import jobs as sales
@@ -39,25 +41,22 @@ def test_a_timeout_is_reported_unprompted_and_corrected_by_a_late_payment(spark,
     current = run((6, 7, "pay", "t", 1003), (7, 9, "create", "", 1004))
     assert_rows(current.select("order_id", "status"), [(7, "paid_late"), (8, "paid")])
     assert_rows(read_table(spark, f"{output}/paid", VERDICTS), [(8, "paid")])
-    assert_rows(
-        read_table(spark, f"{output}/exceptions", VERDICTS), [(7, "timeout"), (7, "paid_late")]
-    )
+    assert_rows(read_table(spark, f"{output}/exceptions", VERDICTS), [(7, "paid_late")])
 
 
-def test_a_decided_order_is_remembered_for_hours_and_then_forgotten(spark, tmp_path, output):
-    def run(hour, *kinds):
-        events = [(hour * 10 + n, 7, kind, "t", hour * HOUR) for n, kind in enumerate(kinds)]
+@pytest.mark.parametrize("job", [orders.order_pay_status, orders.order_timeout_warning])
+def test_an_order_keeps_one_true_verdict_however_far_apart_its_events(spark, tmp_path, output, job):
+    def run(hour, *events):
+        rows = [(0, order, kind, "t", time) for order, kind, time in events]
         send_heartbeat(spark, output, epoch_s=hour * HOUR + 1000)
-        source = deliver(tmp_path, "order_event", events)
-        current = orders.order_pay_status(spark, source, output, memory=2 * HOUR)
-        assert_rows(current.select("order_id", "status"), [(7, "paid")])
-        return read_table(spark, f"{output}/exceptions", VERDICTS)
+        stored = job(spark, deliver(tmp_path, "order_event", rows), output)
+        return stored.select("order_id", "status")
 
-    run(1, "create", "pay")
-    run(2)
-    assert_rows(run(3, "pay"), [])
-    run(9)
-    assert_rows(run(10, "pay"), [(7, "missing_create")])
+    first = run(0, (7, "create", 0), (7, "pay", 10), (8, "create", 0), (9, "create", 0))
+    assert_rows(first, [(7, "paid"), (8, "timeout"), (9, "timeout")])
+    later = run(10, (7, "create", 10 * HOUR), (8, "pay", 20), (9, "create", 10 * HOUR))
+    assert_rows(later, [(7, "paid"), (8, "paid"), (9, "timeout")])
+    assert_rows(run(30, (7, "pay", 30 * HOUR)), [(7, "paid"), (8, "paid"), (9, "timeout")])
 
 
 def test_no_warning_verdict_comes_before_the_deadline_is_over(spark, tmp_path, output):
@@ -94,6 +93,42 @@ def test_the_province_job_also_writes_the_blacklist(spark, awkward_dir, output):
     assert_matches_definition(warnings, "ad_blacklist", awkward_dir)
 
 
+def test_the_province_job_warns_of_a_click_that_is_late_across_midnight(spark, tmp_path, output):
+    def click(seq, user, offset):
+        return seq, user, 1, "north", "town", MIDNIGHT + offset
+
+    capped = [click(seq, 1, -2) for seq in range(3)]
+    for clicks in ([*capped, click(3, 2, 11)], [click(4, 1, -1)]):
+        source = deliver(tmp_path, "ad_click", clicks)
+        ads.ad_clicks_by_province(spark, source, output, max_clicks=3)
+    warnings = read_table(spark, f"{output}/warnings", ads.WARNINGS)
+    assert_rows(warnings, [(1, 1, MIDNIGHT - 1, "Click over 3 times today.")])
+
+
+def test_a_late_request_counts_in_every_window_that_is_still_open(spark, tmp_path, output):
+    def run(clock, url, pace):
+        line = f"192.0.2.1 - - 12/03/2025:00:{clock} +0000 GET {url}"
+        return urls.hot_urls(spark, deliver(tmp_path, "access_log", [(0, line)]), output, pace=pace)
+
+    run("01:10", "/new", CATCH_UP)
+    late = run("00:00", "/late", TO_THE_END).where("url = '/late'")
+    assert_rows(late.select("window_end"), [(MIDNIGHT + end,) for end in range(10, 605, 5)])
+
+
+def test_a_pair_of_failures_is_found_across_a_stop_of_any_length(spark, tmp_path, output):
+    for seq, (user, time) in enumerate([(1, 0), (2, 3 * DAY), (3, 4 * DAY), (1, 1)]):
+        source = deliver(tmp_path, "login_event", [(seq, user, "", "fail", time)])
+        alerts = logins.login_fail_consecutive(spark, source, output)
+    assert_rows(alerts.drop("msg"), [(1, 0, 1)])
+
+
+def test_visits_around_and_before_1970_stay_apart(spark, tmp_path, output):
+    times = [-28_800, -3000, 0, 1801]
+    source = deliver(tmp_path, "user_behavior", [(0, 1, 1, 1, "pv", time) for time in times])
+    sessions = browsing.visitor_sessions(spark, source, output, pace=TO_THE_END)
+    assert_rows(sessions.select("first_ts"), [(time,) for time in times])
+
+
 def test_a_late_request_revises_only_the_windows_that_are_not_frozen(spark, tmp_path, output):
     def run(*hits):
         lines = [(0, f"192.0.2.1 - - 12/03/2025:00:{clock} +0000 GET {url}") for clock, url in hits]

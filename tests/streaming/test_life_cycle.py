@@ -1,5 +1,6 @@
 """When live jobs emit, what they set aside, and how they come back from a crash."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptide.functions.times import DAY, HOUR
+from shoptide.plans.ads.jobs import ad_clicks_by_province
 from shoptide.plans.items.jobs import hot_items
 from shoptide.plans.traffic.jobs import page_views
 from shoptide.sources.feeds import USER_BEHAVIOR
@@ -31,21 +33,41 @@ def _views(folder, *offsets) -> str:
     return deliver(folder, "user_behavior", numbered([(1, 1, 1, "pv", each) for each in times]))
 
 
-def test_a_window_waits_for_the_delay_and_later_rows_are_reported(spark, tmp_path, caplog):
+def test_a_window_waits_for_the_delay_and_later_rows_are_stored(spark, tmp_path, caplog):
     def run(*offsets):
         return page_views(spark, _views(tmp_path, *offsets), str(tmp_path / "out"), delay=10)
 
     assert_rows(run(0, HOUR + 9), [])
     assert_rows(run(HOUR - 1, HOUR + 10), [(MIDNIGHT + HOUR, 2)])
+    assert not (tmp_path / "out/late").exists()
+    assert_rows(run(HOUR - 1, HOUR), [(MIDNIGHT + HOUR, 2)])
+    late = spark.read.parquet(str(tmp_path / "out/late/user_behavior"))
+    assert_rows(late.select("epoch_s", "newest_s"), [(MIDNIGHT + HOUR - 1, MIDNIGHT + HOUR + 10)])
     assert "later than its delay" not in caplog.text
-    assert_rows(run(5), [(MIDNIGHT + HOUR, 2)])
+
+    # A longer delay cannot open a window again, and the event that it lets in is reported.
+    page_views(spark, _views(tmp_path, 5), str(tmp_path / "out"), delay=60)
     assert "later than its delay" in caplog.text
 
 
+def test_a_wrong_clock_is_set_aside_but_a_long_backlog_or_a_pause_is_not(spark, tmp_path):
+    def views_after(*offsets, pace=CATCH_UP):
+        counts = page_views(spark, _views(tmp_path, *offsets), str(tmp_path / "out"), pace=pace)
+        return sum(row.pv for row in counts.collect())
+
+    assert views_after(*range(0, 61 * DAY, DAY)) == 60
+    assert views_after(365 * DAY) == 60
+    assert views_after(60 * DAY + 1, 60 * DAY + 2, 400 * DAY) == 60
+    assert views_after(*[100 * DAY] * 10, pace=TO_THE_END) == 73
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/user_behavior"))
+    expected = [(MIDNIGHT + days * DAY, "future_time") for days in (365, 400)]
+    assert_rows(quarantine.select("epoch_s", "reason"), expected)
+
+
 def test_batches_that_settle_nothing_write_nothing(spark, tmp_path):
     def written_after(*offsets):
         hot_items(spark, _views(tmp_path, *offsets), str(tmp_path / "out"), size=600, delay=0)
-        patterns = "out/rankings/batch=*", "out/_state/rankings/carried/open/*"
+        patterns = "out/rankings/batch=*", "out/_state/rankings/carried/log/*"
         return [len(list(tmp_path.glob(pattern))) for pattern in patterns]
 
     assert written_after(0, 300) == [1, 1]
@@ -96,6 +118,29 @@ def test_following_an_input_picks_up_new_files_until_stopped(spark, tmp_path):
         assert_rows(job.result(), [(MIDNIGHT + HOUR, 2)])
 
 
+def test_all_stages_of_a_job_follow_their_inputs_together(spark, tmp_path):
+    def click_at(offset):
+        return deliver(tmp_path, "ad_click", [(offset, 1, 1, "north", "town", MIDNIGHT + offset)])
+
+    # Files are taken in the order of their times, which must therefore differ.
+    os.utime(f"{click_at(0)}/0.parquet", (time.time() - 60,) * 2)
+    source, output = click_at(2 * HOUR), tmp_path / "out"
+    with ThreadPoolExecutor(1) as pool:
+        settings = {"slide": HOUR, "pace": Pace("stopped", files_per_batch=1)}
+        job = pool.submit(ad_clicks_by_province, spark, source, str(output), **settings)
+        try:
+            deadline = time.monotonic() + 90
+            while time.monotonic() < deadline and not job.done():
+                is_idle = not any(query.status["isTriggerActive"] for query in spark.streams.active)
+                if is_idle and any(output.glob("counts/batch=*")):
+                    break
+                time.sleep(0.3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_rows(job.result(), [(MIDNIGHT + HOUR, "north", 1)])
+
+
 def test_a_run_may_change_its_delay_but_not_its_windows(spark, tmp_path):
     source, output = _views(tmp_path, 0), str(tmp_path / "out")
     page_views(spark, source, output)
@@ -132,7 +177,10 @@ def test_a_closed_job_leaves_the_session_as_it_was_and_stays_closed(spark, tmp_p
         ("hot_items", "user_behavior"),
         ("ad_blacklist", "ad_click"),
         ("order_timeout_pattern", "order_event"),
+        ("order_pay_status", "order_event"),
         ("site_daily_gmv", "sub_order_message"),
+        ("top_merchandise", "sub_order"),
+        ("unique_visitors_bitmap", "user_behavior"),
     ],
 )
 def test_a_crash_between_writing_and_committing_repeats_nothing(

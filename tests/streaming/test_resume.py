@@ -1,28 +1,54 @@
-"""A live job that is stopped and resumed between deliveries ends with the result of one pass."""
+"""A live job that is stopped and resumed between deliveries ends with the result of one pass.
+
+With stragglers, that is one pass over all rows but those that the job stored as late.
+"""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptide import catalog
+from shoptide.functions.times import DAY
 from shoptide.plans.definitions import has_definition
+from shoptide.plans.items.jobs import late_view_ledger
 from shoptide.streaming.micro_batch import MicroBatch
 from shoptide.streaming.pace import CATCH_UP, SHORT_WAIT, TO_THE_END
 from tests.awkward import DISORDER, awkward_tables
-from tests.helpers import assert_matches_definition, deliver
+from tests.helpers import MIDNIGHT, assert_matches_definition, assert_rows, deliver
 
 LIVE_JOBS = {
     name: job
     for name, job in catalog.jobs().items()
     if catalog.is_live(job) and has_definition(name)
 }
+# In these, a straggler may count in just some of its windows, which the ledger's test covers.
+SLIDING = {
+    "ad_clicks_by_province",
+    "hot_items",
+    "hot_urls",
+    "hot_urls_revised",
+    "marketing_by_channel",
+    "marketing_total",
+    "url_ranking_full",
+}
+
+
+def _without_late(rows: list[tuple], table) -> list[tuple]:
+    parts = [pq.read_table(part)["seq"].to_pylist() for part in table.rglob("*.parquet")]
+    late, kept = Counter(seq for part in parts for seq in part), []
+    for row in rows:
+        late[row[0]] -= 1
+        kept += [row] * (late[row[0]] < 0)
+    return kept
 
 
 def run_in_deliveries(spark, folder, name: str, seed: int, deliveries: int) -> None:
     """Cut each input at its own random places, run the job after each part, and check the end."""
     job, chance = LIVE_JOBS[name], random.Random(f"{name} {seed}")
-    tables = awkward_tables(seed, stragglers=False)
+    tables = awkward_tables(seed, stragglers=name not in SLIDING)
     parts = {}
     for parameter in catalog.positional_parameters(job)[1:-1]:
         table = "sub_order_message" if parameter == "messages" else parameter
@@ -35,13 +61,46 @@ def run_in_deliveries(spark, folder, name: str, seed: int, deliveries: int) -> N
         if number < deliveries - 1 or chance.random() < 0.5:
             job(spark, *inputs, str(folder / "output"), pace=CATCH_UP)
     result = job(spark, *inputs, str(folder / "output"), pace=TO_THE_END)
-    assert_matches_definition(result, name, str(folder))
+    for table in parts:
+        late = folder / "output/late" / table.removesuffix("_message")
+        deliver(folder / "used", table, _without_late(tables[table], late))
+    assert_matches_definition(result, name, str(folder / "used"))
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_resumed_job_matches_its_definition(spark, tmp_path, name):
+def test_resumed_job_matches_its_definition(spark, tmp_path, caplog, name):
     assert DISORDER <= SHORT_WAIT
     run_in_deliveries(spark, tmp_path, name, seed=2, deliveries=3)
+    assert "later than its delay" not in caplog.text
+
+
+def test_the_ledger_accounts_for_every_row_and_the_board_agrees_with_it(spark, tmp_path):
+    rows = awkward_tables(seed=2, stragglers=True)["user_behavior"]
+    rows.insert(200, (0, 1, 1, 1, "pv", MIDNIGHT + 365 * DAY))
+    expected, counts, newest = [], Counter(), -DAY
+    for start, end in pairwise([0, 150, 300, 420, None]):
+        closed_to = newest
+        for seq, _, item, _, behavior, time in rows[start:end]:
+            if behavior != "pv" or None in (item, time) or seq == 0:
+                outcome = "filtered" if behavior != "pv" else "invalid" if seq else "future"
+                expected.append((seq, outcome, 0))
+                continue
+            ends = [time // 300 * 300 + 300 * step for step in range(1, 13)]
+            still_open = [(each, item) for each in ends if each > closed_to]
+            outcome = {12: "counted", 0: "late"}.get(len(still_open), "partly_late")
+            expected.append((seq, outcome, len(still_open)))
+            counts.update(still_open)
+            newest = max(newest, time)
+        source = deliver(tmp_path, "user_behavior", rows[start:end])
+        pace = CATCH_UP if end else TO_THE_END
+        ledger = late_view_ledger(spark, source, str(tmp_path / "out"), top=9, pace=pace)
+
+    assert len({outcome for _, outcome, _ in expected}) == 6
+    assert_rows(ledger, expected)
+    board = spark.read.parquet(str(tmp_path / "out/rankings")).drop("rank", "batch")
+    assert_rows(board, [(*key, count) for key, count in counts.items()])
+    late = spark.read.parquet(str(tmp_path / "out/late/user_behavior")).select(*ledger.columns)
+    assert_rows(late, [row for row in expected if row[1].endswith("late")])
 
 
 @pytest.mark.parametrize("name", ["login_fail_pattern", "ad_blacklist", "unique_visitors_running"])
