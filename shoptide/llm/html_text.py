@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from shoptide.llm.columns import whole_text
-from shoptide.llm.dom import BLOCKS, BREAKS, Element, parse
+from shoptide.llm.dom import BLOCKS, BREAKS, HEADINGS, Element, parse
 from shoptide.llm.tasks import with_row_results
 
 # Elements whose content a reader does not see as text.
@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = frozenset({"article", "main"})
+# Elements that are pieces of a running text, however much of it they hold.
+_TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl li ol p pre table tbody tr ul".split())
 
 # A further subtree belongs to the article if its density sum is this share of the greatest.
 _LEAST_SUM_SHARE = 0.5
@@ -101,6 +103,10 @@ def _is_furniture(element: Element, in_article: bool, wraps_article: bool) -> bo
     return is_suspect and not wraps_article
 
 
+def _children(element: Element) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element)]
+
+
 def _path_up(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element
@@ -141,6 +147,8 @@ def _count(elements: list[Element]) -> dict[Element, _Measure]:
         own.link_chars += chars * counts_as_link
         own.loose_chars += chars * (not counts_as_link)
         own.furniture_chars += chars * own.is_furniture
+        if element.tag in BLOCKS and element.tag not in _TEXT_TAGS:
+            own.has_blocks |= sum(child.tag in BREAKS for child in _children(element)) > 1
         if above := measures.get(element.parent):
             is_block = element.tag in BLOCKS or own.has_blocks
             above.has_blocks |= is_block
@@ -168,6 +176,17 @@ def _measure(elements: list[Element]) -> dict[Element, _Measure]:
     return measures
 
 
+def _whole_text_around(path: list[Element]) -> list[Element]:
+    """The densest subtree, the first of ``path``, with the title and the paragraphs beside it."""
+    for element in path:
+        if element.tag == "article":
+            return [element]
+    holder = next(element for element in path if element.tag not in _TEXT_TAGS)
+    if holder.parent in (None, path[-1]):
+        return [holder]
+    return [holder, *(other for other in _children(holder.parent) if other.tag in ("h1", "p"))]
+
+
 def _select(measures: dict[Element, _Measure]) -> set[Element]:
     """The subtrees that make up the article."""
 
@@ -186,20 +205,21 @@ def _select(measures: dict[Element, _Measure]) -> set[Element]:
 
     path = list(_path_up(best))
     threshold = min(measures[element].density for element in path)
-    # The title and the short paragraphs of a marked-up article lie outside its densest part.
-    selected = {next((element for element in path if element.tag == "article"), best)}
+    selected = set(_whole_text_around(path))
+    is_marked_up = any(element.tag == "article" for element in path)
     kind = best.tag, best.attributes.get("class")
+    is_telling = bool(kind[1]) or best.tag == "section"
     waiting = [body]
     while waiting:
         element = waiting.pop()
         if element in selected or measures[element].density < threshold:
             continue
         part = densest_below[element]
-        continues_best = kind != ("div", None) and kind == (part.tag, part.attributes.get("class"))
+        continues_best = is_telling and kind == (part.tag, part.attributes.get("class"))
         is_comparable = density_sum(part) >= _LEAST_SUM_SHARE * density_sum(best)
-        if part.tag == "h1" or continues_best or is_comparable:
+        if part.tag == "h1" or continues_best or (is_comparable and not is_marked_up):
             selected.add(part)
-        waiting += [child for child in element.children if isinstance(child, Element)]
+        waiting += _children(element)
     return selected
 
 
@@ -240,7 +260,7 @@ def with_main_text(pages: DataFrame, *, html: Column | str = "html") -> DataFram
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. A page that is null, empty or has nothing else gives an empty text. Broken markup is read
-    as well as it can be, at any length and depth. Of two subtrees with the same sum, both are kept.
+    as well as it can be, at any length and depth. Of subtrees with the same sum, the first leads.
     Pages are handled one by one, so repeated rows stay repeated and an empty table stays empty.
     """
 

@@ -57,6 +57,17 @@ def test_an_article_in_several_parts_is_joined_in_page_order():
     assert main_text(page) == ARTICLE
 
 
+def test_a_long_list_or_body_does_not_push_out_the_text_beside_it():
+    for inner in (f"<ul>{wrapped('li')}</ul>", f"<div>{wrapped('p')}</div>"):
+        page = f"<ul>{LINKS}</ul><div><h1>Title</h1><p>Lead.</p>{inner}</div><p>Imprint</p>"
+        assert main_text(page) == f"Title\nLead.\n{ARTICLE}"
+
+
+def test_a_table_cell_with_line_breaks_can_be_the_article():
+    cells = [f"<ul>{LINKS}</ul>", "<br><br>".join(PARAGRAPHS), "Our offer of the week"]
+    assert main_text(f"<table><tr>{wrapped('td', cells)}</tr></table>") == ARTICLE
+
+
 def test_a_form_or_a_layout_class_around_the_whole_page_hides_nothing():
     page = f'<form><div class="sidebar-left"><h1>Title</h1>{wrapped("p")}</div></form>'
     assert main_text(page) == f"Title\n{ARTICLE}"
