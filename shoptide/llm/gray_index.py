@@ -99,7 +99,7 @@ def _blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
 
 
 def _block_pairs(blocks: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of blocks ``a <= b`` that the descent from the root cannot prune."""
+    """The pairs of blocks ``a <= b`` that the descent cannot prune, with the pattern of ``b``."""
     height = -(-max(blocks.count() - 1, 1).bit_length() // _FAN_OUT_BITS)
     pairs = blocks.sparkSession.range(1, numPartitions=1).selectExpr("id AS a", "id AS b")
     for level in reversed(range(height)):
@@ -112,8 +112,9 @@ def _block_pairs(blocks: DataFrame, max_distance: int) -> DataFrame:
             patterns = nodes.toDF(side, f"{side}_ones", f"{side}_zeros")
             pairs = pairs.withColumn(side, children).join(patterns, side)
         differences = F.expr("bit_count(a_ones & b_zeros | a_zeros & b_ones)")
-        pairs = pairs.where("a <= b").where(differences <= max_distance).select("a", "b")
-    return pairs
+        survivors = pairs.where("a <= b").where(differences <= max_distance)
+        pairs = survivors.select("a", "b").repartition(shuffle_width(blocks.sparkSession), "a")
+    return survivors.select("a", "b", "b_ones", "b_zeros")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -130,7 +131,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int)
         for batch in batches:
             for sides in zip(batch["left"], batch["right"], strict=True):
                 left, right = (side.values.to_numpy().view(np.uint64) for side in sides)
-                shift = 0 if left[0] == right[0] else len(left)
+                shift = 0 if np.array_equal(left, right) else len(left)
                 members = np.concatenate([left[:shift], right]).view(np.int64)
                 found = close_pairs(left, right, max_distance)
                 roots = _roots(len(members), ((a, b + shift) for a, b in found))
@@ -138,10 +139,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int)
                 yield members[linked], members[roots[linked]]
 
     blocks = materialize(_blocks(fingerprints.select("fingerprint"), block_size), "blocks")
-    width = shuffle_width(blocks.sparkSession)
-    # The pairs are few and small, and the work on each is not, so they are spread out by hand.
-    pairs = _block_pairs(blocks, max_distance)
-    for side, name in (("a", "left"), ("b", "right")):
-        members = blocks.select("block", "members").toDF(side, name)
-        pairs = pairs.repartition(width, side).join(members.hint("merge"), side)
+
+    def with_members(pairs: DataFrame, side: str, name: str) -> DataFrame:
+        # The pairs are few and small, and the work on each is not, so they are spread out by hand.
+        spread = pairs.repartition(shuffle_width(blocks.sparkSession), side)
+        return spread.join(blocks.select("block", "members").toDF(side, name).hint("merge"), side)
+
+    # A fingerprint travels to another block only if it is close to that block's pattern.
+    close = f"filter(left, own -> bit_count(own & b_zeros | ~own & b_ones) <= {max_distance})"
+    sent = with_members(_block_pairs(blocks, max_distance), "a", "left")
+    pairs = with_members(sent.selectExpr("b", f"{close} AS left"), "b", "right")
     return map_batches(pairs.select("left", "right"), link, "source bigint, target bigint")

@@ -83,7 +83,7 @@ def test_the_upper_levels_prune_all_blocks_whose_patterns_are_far_apart(spark):
         "shiftleft(1023 ^ id ^ shiftright(id, 1), 54) AS zeros",
     )
     expected = all_close_pairs([block ^ block >> 1 for block in range(1024)], 2)
-    assert_rows(gray_index._block_pairs(blocks, 2), expected)
+    assert_rows(gray_index._block_pairs(blocks, 2).select("a", "b"), expected)
 
 
 def test_the_query_equals_brute_force(spark, tmp_path):
