@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # So many rows of a few numbers take under 100 MB as a broadcast.
-_MOST_BROADCAST_ROWS = 1_000_000
+_MOST_BROADCAST_ROWS = 500_000
 
 
 def as_column(column: Column | str) -> Column:
