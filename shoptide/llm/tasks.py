@@ -22,7 +22,9 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _ARCHIVE = "shoptide-modules.zip"
-_SLICE_BYTES = 4 << 20
+# Results for each row may take forty times the size of their slice; other work takes far less.
+_ROW_SLICE_BYTES = 1 << 20
+_BATCH_SLICE_BYTES = 4 << 20
 
 
 def _ship_package(spark: SparkSession) -> None:
@@ -39,12 +41,12 @@ def _ship_package(spark: SparkSession) -> None:
     context.addPyFile(files.uri(spark, path))
 
 
-def _slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+def _slices(batches: Iterable[Batch], most_bytes: int) -> Iterator[Batch]:
     """The rows of ``batches`` in order, in parts that are either small or a single row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > _SLICE_BYTES:
+        if len(batch) > 1 and batch.nbytes > most_bytes:
             half = len(batch) // 2
-            yield from _slices([batch.slice(0, half), batch.slice(half)])
+            yield from _slices([batch.slice(0, half), batch.slice(half)], most_bytes)
         elif len(batch):
             yield batch
 
@@ -66,8 +68,9 @@ def with_batch_results(
     row_type = to_arrow_type(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in _slices(batches):
+        for part in _slices(batches, _ROW_SLICE_BYTES):
             yield _struct(compute(*part.flatten()), row_type)
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(inputs)))
     result = F.arrow_udf(run, schema)(arguments)
@@ -94,8 +97,9 @@ def map_batches(
     row_type = to_arrow_type(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(_slices(batches)):
+        for columns in compute(_slices(batches, _BATCH_SLICE_BYTES)):
             yield pa.RecordBatch.from_struct_array(_struct(columns, row_type))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
