@@ -3,4 +3,4 @@
 The analyses and jobs are in :mod:`shoptide.plans`; ``python -m shoptide --help`` lists them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
