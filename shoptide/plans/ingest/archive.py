@@ -37,7 +37,8 @@ def behavior_archive_compaction(
     """Merge landed behavior events into ``archive``, and those without a time into ``quarantine``.
 
     Rows that differ only in ``seq`` are copies of one event, which keeps the least ``seq`` and
-    their ``copy_count``. Only days with new rows are rewritten, in files of up to ``file_megabytes``.
+    their ``copy_count``. Only days with new rows are rewritten, in files of at most about
+    ``file_megabytes``.
     """
     landed = read_identified(spark, user_behavior, USER_BEHAVIOR, ["epoch_s"])
     _add_new(landed.rejected, f"{output}/quarantine/{USER_BEHAVIOR.name}")

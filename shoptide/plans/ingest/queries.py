@@ -55,7 +55,7 @@ def behavior_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     source, output = table_path(data_dir, "user_behavior"), work_folder(spark, "publish")
     topic = FolderTopic(f"{output}/topics", jobs.BEHAVIOR_TOPIC)
     jobs.behavior_topic_publish(spark, source, output, broker=topic.folder, topic=topic.name)
-    return topic.messages(spark)
+    return topic.messages(spark).drop("key")
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
