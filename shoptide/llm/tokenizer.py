@@ -35,8 +35,8 @@ _RULES = [*_BEFORE_SPACE, *_BEFORE_BLANK, (_LETTER, _STOP)], _BEFORE_SPACE
 # A way of cutting that leaves the ids of this text unchanged is trusted with any text.
 _PROBE = "It's  one of the  \n words,\tin a 1 23 é x.\n. . ΟΔΟΣ 你 好\r\n\n a.com, x,y.. "
 
-# The cache holds at most so many words of at most so many characters: about 100 MB.
-_MOST_CACHED_WORDS = 600_000
+# The cache holds at most so many words of at most so many characters: about 200 MB.
+_MOST_CACHED_WORDS = 1_200_000
 _LONGEST_CACHED_WORD = 32
 _NEW_WORDS_PER_CALL = 256
 
