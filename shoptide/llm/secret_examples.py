@@ -20,6 +20,11 @@ _PATHS = (
     "", "web", "src/main.py", "https://example.org/post", "config/prod.yaml", ".env",
     "tests/fixtures.py", "docs/readme.md", "package.lock",
 )
+# What stands between a name and its value in settings, code, markup and command lines.
+_SIGNS = (
+    "=", "=", " = ", ": ", '="', ' = "', " = '", '": "', ': "',
+    "    = ", ":\t", "', '", "'] = '", ">", " ",
+)
 
 
 def _quoted(text: str) -> str:
@@ -64,7 +69,7 @@ def _vocabulary(draw: _Draws) -> dict[str, str]:
         "secret_name": draw.word(secret_words.SECRET_NAMES),
         "harmless_name": draw.word(secret_words.HARMLESS_NAMES),
         "owner": draw.word(["", "", "", "api_", "access_", "db_", "client-", "app."]),
-        "sign": draw.word(["=", "=", " = ", ": ", '="', ' = "', " = '", '": "', ': "']),
+        "sign": draw.word(_SIGNS),
         "digits": draw.characters(string.digits, 1, 4),
         "hex": draw.either(draw.characters(_HEX, 12, 24), draw.characters(_HEX, 24, 64)),
         "uuid": "concat_ws('-', {})".format(
@@ -143,6 +148,7 @@ def _kinds(draw: _Draws) -> list[tuple[str, str, str, str]]:
         ("false", not_as_secret, generated, after),
         ("false", anywhere, word, after),
         ("false", not_as_secret, draw.either(number, word), after),
+        ("false", told("secret_name"), draw.either(number, "compound", "first"), after),
     ]
 
 

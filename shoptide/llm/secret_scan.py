@@ -1,9 +1,9 @@
 """Finding credentials in texts, with a random forest to weed out the false positives.
 
-A deliberately loose pattern picks the candidates: private keys, assigned values, passwords in urls
-and long tokens. Most of them are hashes, ids, placeholders or ordinary words. A forest tells them
-apart by a candidate's length, its changes between kinds of characters, how much of it dictionary
-words cover, the document's path and the neighbouring words.
+A deliberately loose pattern picks the candidates: private keys, assigned or named values, passwords
+in urls and long tokens. Most of them are hashes, ids, placeholders or ordinary words. A forest
+tells them apart by a candidate's length, its changes between kinds of characters, how much of it
+dictionary words cover, the document's path and the neighbouring words.
 
 The whole scan is one projection of built-in functions. It shuffles nothing and runs no Python.
 """
@@ -34,14 +34,20 @@ _CANDIDATE = r"""(?x) (?<![A-Za-z0-9_]) (?:
   | (?<![+-]) (?=[\w+/-]{16}) (?=.[a-z_+/-]{0,64}+[A-Z0-9])
         (?![\w+/-]{1,128}+\x20?[=:]\x20?[^\s=]{6}) (?<![=:]|[=:]["'\x20]|[=:>]\x20["'])
         [\w+/-]++ (?:\.[\w-]{8,}+){0,4}+ ={0,2}+
-    # An assigned value
-  | (?<=[=:]|[=:]["'\x20]|[=:>]\x20["']) (?!//|=) [^\s"'`,;<>&()]{6,}+
-)"""
+    # An assigned value, unless it is a url or assigns a credential itself; those are searched
+  | (?<=[=:]|[=:]["'\x20]|[=:>]\x20["']) (?!//|=|[a-z][a-z0-9+:]{1,20}://)
+        (?![\w.-]{0,64}?(?i:SECRET_NAME)=[^\s=]) [^\s"'`,;<>&()]{6,}+
+    # A value with a digit or a symbol after the name of a credential, as in options, calls and XML
+  | (?=[A-Za-z]{0,32}+[0-9!\#@]) (?=\S{6})
+        (?<=(?i:SECRET_NAME) (?:\x20is)? [\x20\t"'=:>,\]]{1,16}) [^\s"'`,;<>&()]{6,}+
+)""".replace("SECRET_NAME", "|".join(secret_words.SECRET_NAMES))
 # How many characters before and after a candidate are its neighbourhood.
 _BEFORE, _AFTER = 40, 20
 
 _RUN_OF_ONE_KIND = r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
-_ASSIGNMENT = r"""[=:]>? ?["']?$"""
+_ASSIGNMENT = r"""[=:]>?[ \t]*["']?$"""
+# What may stand between a name and its value, such as the scheme of an HTTP header.
+_AFTER_NAME = r"(?: is|\W{1,4}basic)?[^\w\n.]{1,16}$"
 _URL_USER = r"://[^\s/]*:$"
 _TEMPLATE = r"^[$%{\[]|\*\*\*|\.\.\.|^\w+\.\w+[.\[]"
 
@@ -64,7 +70,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / length
 
     def is_last_word(words: Sequence[str]) -> Column:
-        return before.rlike(_any_of(words) + r"(?: is)?\W{1,6}$")
+        return before.rlike(_any_of(words) + _AFTER_NAME)
 
     def is_near(words: Sequence[str]) -> Column:
         return F.concat_ws(" ", before, after).rlike(f"(?<![a-z]){_any_of(words)}(?![a-z])")
@@ -157,14 +163,21 @@ def _cut(text: Column) -> Column:
 
 
 def _candidates(cut: Column) -> Column:
-    """Each candidate's ``start``, its ``value``, and the text ``before`` and ``after`` it."""
+    """Each candidate's ``start``, its ``value``, and the text ``before`` and ``after`` it.
+
+    The text before reaches across the previous candidate, which is often the value's name.
+    """
     values, gaps = cut["values"], cut["gaps"]
 
+    def ending(text: Column) -> Column:
+        return F.right(text, F.lit(_BEFORE))
+
     def describe(end: Column, at: Column) -> Column:
+        earlier = F.get(gaps, at - 1), F.get(values, at - 1), gaps[at]
         return F.struct(
             (end - F.length(values[at])).alias("start"),
             values[at].alias("value"),
-            F.right(gaps[at], F.lit(_BEFORE)).alias("before"),
+            ending(F.concat_ws("", *map(ending, earlier))).alias("before"),
             F.left(gaps[at + 1], F.lit(_AFTER)).alias("after"),
         )
 

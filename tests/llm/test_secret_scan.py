@@ -28,6 +28,7 @@ def made_up(length: int, alphabet: str = string.ascii_letters + string.digits) -
 
 
 HEX = made_up(40, "0123456789abcdef")
+PASSWORD = "Xk29!vmQp4"
 PRIVATE_KEY = "\n".join(["-----BEGIN {0}-----", made_up(64), made_up(30), "-----END {0}-----"])
 SECRETS = [
     ("use {} to log in", "AKIA" + made_up(16, string.ascii_uppercase + string.digits)),
@@ -38,6 +39,22 @@ SECRETS = [
     ('{{"api_key": "{}", "retries": 3}}', made_up(32)),
     ("connect to postgres://admin:{}@db.example.org/shop", made_up(14)),
     ("Authorization: Bearer {}", ".".join(["eyJ" + made_up(30), made_up(50), made_up(43)])),
+    ("Authorization: Bearer {}", made_up(33)),
+    ('curl -H "Authorization: Bearer {}" https://api.example.org', HEX),
+    ("Authorization: Basic {}", made_up(30) + "=="),
+    ('"awsSecretAccessKey": "{}"', made_up(41)),
+    ("os.environ['SERVICE_ACCESS_TOKEN'] = '{}'", HEX),
+    ("ENV SERVICE_ACCESS_TOKEN {}", made_up(34)),
+    ("note: password={}", HEX),
+    ("url: https://api.example.org/items?access_token={}&page=2", made_up(35)),
+    ("DATABASE_URL=postgres://admin:{}@db.example.org/shop", made_up(15)),
+    ('api_key   =   "{}"', HEX),
+    ("env: DB_PASSWORD={}", PASSWORD),
+    ("password:\t{}", PASSWORD),
+    ("<password>{}</password>", PASSWORD),
+    ("mysql --password {} -u root", PASSWORD),
+    ("define('DB_PASSWORD', '{}');", PASSWORD),
+    ("my password is {} for now", PASSWORD),
     ("key file:\n{}\nend", PRIVATE_KEY.format("RSA PRIVATE KEY")),
 ]
 HARMLESS = [
@@ -48,6 +65,10 @@ HARMLESS = [
     "password=${DB_PASSWORD}",
     "token = os.environ.get('TOKEN')",
     "password: ********",
+    "Authorization: Bearer YOUR_TOKEN_HERE",
+    f'"lastCommitChecksum": "{HEX}"',
+    f"password: required, checksum {HEX}",
+    "the key is 100000 times longer",
     "call createDefaultConnectionFactory2 first",
     "order 4041894974608795 by ann.42@mail8.example.com from 42.144.35.254",
     "see https://example.org/static/images/2024/logo-large.png",
