@@ -116,9 +116,10 @@ def _sample_sizes(candidates: DataFrame) -> DataFrame:
 
 
 def _last_ranks(candidates: DataFrame) -> DataFrame:
-    """Per stratum that takes any document, as ``key``: the greatest rank taken, as ``value``.
+    """Per stratum that takes any document, as ``key``: where its sample ends, as ``value``.
 
-    Ranks are counted in bins, and only the bin in which the sample ends is sorted.
+    That is the greatest ``rank`` taken, how many rows are ``tied`` at it, and how many of those are
+    ``wanted``. Ranks are counted in bins, and only the distinct ranks of the last bin are sorted.
     """
     sizes = materialize(_sample_sizes(candidates), "sample_sizes")
     binned = with_match(candidates, F.col("stratum"), sizes, "sample").selectExpr(
@@ -130,15 +131,29 @@ def _last_ranks(candidates: DataFrame) -> DataFrame:
     last_bins = counted.select(
         place.alias("key"), (F.col("take") - before).alias("value"), "count"
     ).where("value BETWEEN 1 AND count")
+    lower = F.sum("tied").over(Window.partitionBy("stratum").orderBy("rank")) - F.col("tied")
     return (
         with_match(binned, place, materialize(last_bins, "last_bins"), "wanted")
         .where("wanted IS NOT NULL")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("stratum").orderBy("rank")))
-        .where("turn = wanted")
-        .selectExpr("stratum AS key", "rank AS value")
+        .groupBy("stratum", "wanted", "rank")
+        .agg(F.count("*").alias("tied"))
+        .withColumn("wanted", F.col("wanted") - lower)
+        .where("wanted BETWEEN 1 AND tied")
+        .selectExpr("stratum AS key", "struct(rank, tied, wanted) AS value")
     )
 
 
+def _with_turn(rows: DataFrame, group: Column, name: str) -> DataFrame:
+    """Number the rows of each ``group`` from 1 in any order, a large group over many tasks."""
+    packed = rows.select(
+        F.struct("*").alias("row"),
+        group.alias("group"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = Ordered.by(materialize(packed, "ties"), ["group"], ["place"]).with_number(name)
+    return numbered.rows.select("row.*", name)
+
+
 @dataclass(frozen=True)
 class Mixer:
     """Mixes documents with a ``doc_id``, a ``source`` and a ``text``. Sizes are counted in words.
@@ -154,11 +169,12 @@ class Mixer:
         proportion. Where it is null or not positive, the document is left out. The default is the
         logarithm of the size, which favours whole articles a little over fragments.
     seed
-        With each ``doc_id``, the source of all randomness: reruns agree, however partitioned.
+        With each ``doc_id`` and text, the source of all randomness: reruns agree, however the rows
+        are partitioned.
 
     A null source is a source of its own. A text that is null or has no word is never taken. Rows
-    with the same ``doc_id``, null included, size and preference tie in rank, and are all taken or
-    all left. An empty table gives an empty mix.
+    with the same ``doc_id``, null included, text and preference tie in rank; where a sample ends
+    among them, only as many are taken as it has room for. An empty table gives an empty mix.
     """
 
     weighting: Weighting
@@ -203,7 +219,7 @@ class Mixer:
                 F.xxhash64(F.isnull("source"), "source").alias("source_key"),
                 size.alias("size"),
                 F.when(is_wanted, given).alias("preference"),
-                F.xxhash64(F.lit(self.seed), "doc_id", size).alias("random"),
+                F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("random"),
             )
 
         # As the argument of a function, the words are counted only once.
@@ -262,8 +278,15 @@ class Mixer:
     def _with_copies(
         self, rows: DataFrame, name: str, levels: DataFrame, last_ranks: DataFrame
     ) -> DataFrame:
-        own, last = F.col(name), spare_name()
+        """Add to the struct ``name`` the ``copies`` that the mix takes of each row."""
+        last, turn = spare_name(), spare_name()
+        own, end = F.col(name), F.col(last)
         judged = with_match(self._with_rank(rows, name, levels), own["stratum"], last_ranks, last)
-        is_sampled = (own["chance"] > 0) & (own["rank"] <= F.col(last))
-        copies = own["certain"] + F.when(is_sampled, 1).otherwise(0)
-        return judged.withColumn(name, own.withField("copies", copies)).drop(last)
+        queued = judged.withColumn(turn, F.lit(1))
+        if not last_ranks.where("value.wanted < value.tied").isEmpty():
+            is_tied = own["rank"].eqNullSafe(end["rank"])
+            tied = _with_turn(judged.where(is_tied), own["stratum"], turn)
+            queued = queued.where(~is_tied).union(tied)
+        has_room = (own["rank"] <= end["rank"]) & (F.col(turn) <= end["wanted"])
+        copies = own["certain"] + F.when((own["chance"] > 0) & has_room, 1).otherwise(0)
+        return queued.withColumn(name, own.withField("copies", copies)).drop(last, turn)

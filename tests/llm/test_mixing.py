@@ -69,7 +69,7 @@ def test_whole_copies_are_certain_and_the_rest_is_a_pareto_sample_of_fixed_size(
     mixer = Mixer(named_weights({None: 1}), total_share=0.9, preference=F.col("wish"), seed=7)
     copies = by_id(mixer.allocate(rows), "copies")
 
-    hashed = rows.withColumn("hash", F.xxhash64(F.lit(7), "doc_id", F.lit(4).cast("bigint")))
+    hashed = rows.withColumn("hash", F.xxhash64(F.lit(7), "doc_id", "text"))
     ranks = {}
     for number, (wish, own) in enumerate(zip(wishes, by_id(hashed, "hash"), strict=True)):
         uniform, chance = own % 2**64 / 2**64, wish % 1
@@ -98,5 +98,16 @@ def test_repeated_rows_and_null_ids_are_taken_or_left_together(spark):
     assert sum(row["copies"] for row in allocated) == 100
 
 
+def test_a_sample_that_ends_among_repeated_rows_keeps_its_size(spark, tiny_slices):
+    ids = [7] * 150 + list(range(100, 150))
+    rows = with_clashing_columns(documents(spark, ["two words"] * 200, doc_id=ids))
+    mixer = Mixer(named_weights({}, default=1), total_share=0.5)
+    expected = Counter(row["doc_id"] for row in mixer.allocate(rows).collect() if row["copies"])
+    assert expected.total() == 100
+    mixed = mixer.mix(rows.repartition(3))
+    assert mixed.dtypes == rows.dtypes
+    assert Counter(row["doc_id"] for row in mixed.collect()) == expected
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert USUAL_MIX.allocate(documents(spark, [])).collect() == []
