@@ -144,7 +144,13 @@ def keep_identified(
     least_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The documents that are in one of ``languages``, by default any, with ``least_score``."""
+    """The documents that are in one of ``languages``, by default any, with ``least_score``.
+
+    A model that knows no language has no ground to reject a text. Unless ``languages`` are asked
+    for, it keeps every text that has a letter.
+    """
+    if not model.languages and languages is None:
+        return documents.where(whole_text(text).rlike(r"\p{L}"))
     language, score = names = spare_name(), spare_name()
     is_wanted = F.col(language) != UNDETERMINED
     if languages is not None:

@@ -66,6 +66,13 @@ def test_a_model_without_training_knows_nothing(spark):
     assert by_id(with_language(documents(spark, ["text"]), model), "lang_pred") == ["und"]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark):
+    rows = documents(spark, ["text", None, "123 !?", "你好"])
+    model = train_language_model(rows)
+    assert by_id(keep_identified(rows, model), "text") == ["text", "你好"]
+    assert keep_identified(rows, model, languages=["en"]).isEmpty()
+
+
 def test_a_matrix_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="languages"):
         train_language_model(documents(spark, list("abc"), lang=list("abc")), bits=24)
