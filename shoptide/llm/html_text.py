@@ -6,14 +6,16 @@ element whose children's densities have the greatest sum holds the article. The
 the path from there up to the body is the threshold that any further part of the article must reach.
 
 Markup that declares itself a menu, an advert or the like is measured as if it were all links, so it
-pulls densities down as link lists do, and its text is never returned.
+pulls densities down as link lists do, and its text is never returned. The same goes for reader
+comments that only their shape gives away: a run of like boxes after the text, each with a byline.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +52,12 @@ _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl li ol p pre table tbody tr u
 _LEAST_SUM_SHARE = 0.5
 # Inside the article, a block of several links that make up this share of it is a link list.
 _LINK_LIST_SHARE = 0.8
+# A byline is this short, and has a link or one of these tags.
+_MOST_BYLINE_CHARS = 60
+_BYLINE_TAGS = frozenset({"cite", "time"})
+_POST_TAGS = frozenset({"article", "div", "li"})
+# Posts with less text than this before them comment on nothing: they are the page, as in a forum.
+_LEAST_COMMENTED_CHARS = 150
 
 
 @dataclass(slots=True)
@@ -61,6 +69,7 @@ class _Measure:
     in_link: bool = False
     in_article: bool = False
     has_blocks: bool = False
+    has_byline_tag: bool = False
     chars: int = 0
     loose_chars: int = 0
     link_chars: int = 0
@@ -126,15 +135,16 @@ def _wrappers(elements: list[Element]) -> set[Element]:
     return wrappers
 
 
-def _count(elements: list[Element]) -> dict[Element, _Measure]:
+def _count(elements: list[Element], comments: Collection[Element] = ()) -> dict[Element, _Measure]:
     """Classify the elements from the top down, then add up their contents from the bottom up."""
     wrappers = _wrappers(elements)
     measures = {elements[0]: _Measure()}
     for element in elements[1:]:
         above = measures[element.parent]
+        is_known_furniture = above.is_furniture or (element in comments and element not in wrappers)
         measures[element] = _Measure(
             above.is_unseen or _is_unseen(element),
-            above.is_furniture or _is_furniture(element, above.in_article, element in wrappers),
+            is_known_furniture or _is_furniture(element, above.in_article, element in wrappers),
             above.in_link or (element.tag == "a" and "href" in element.attributes),
             above.in_article or element.tag in _ARTICLE_TAGS,
         )
@@ -147,11 +157,13 @@ def _count(elements: list[Element]) -> dict[Element, _Measure]:
         own.link_chars += chars * counts_as_link
         own.loose_chars += chars * (not counts_as_link)
         own.furniture_chars += chars * own.is_furniture
+        own.has_byline_tag |= element.tag in _BYLINE_TAGS
         if element.tag in BLOCKS and element.tag not in _TEXT_TAGS:
             own.has_blocks |= sum(child.tag in BREAKS for child in _children(element)) > 1
         if above := measures.get(element.parent):
             is_block = element.tag in BLOCKS or own.has_blocks
             above.has_blocks |= is_block
+            above.has_byline_tag |= own.has_byline_tag
             above.chars += own.chars
             above.loose_chars += own.loose_chars * (not is_block)
             above.link_chars += own.link_chars
@@ -161,9 +173,48 @@ def _count(elements: list[Element]) -> dict[Element, _Measure]:
     return measures
 
 
+def _byline(box: Element, measures: dict[Element, _Measure]) -> Element | None:
+    """The name or the date with which a box of longer text begins, if it does.
+
+    Inside a marked article a link alone is none, since the entries of lists often begin with one.
+    """
+    for child in box.children:
+        if isinstance(child, str):
+            if child.strip():
+                return None
+        elif (own := measures[child]).chars:
+            is_short = own.chars <= min(_MOST_BYLINE_CHARS, measures[box].chars - 1)
+            is_name = own.link_chars and child.tag not in _TEXT_TAGS
+            is_signed = own.has_byline_tag or (is_name and not measures[box.parent].in_article)
+            return child if is_short and is_signed and not own.furniture_chars else None
+    return None
+
+
+def _comments(measures: dict[Element, _Measure]) -> set[Element]:
+    """Sibling boxes with like bylines that follow some text, and the heading just before them."""
+    threads: dict[tuple, list[Element]] = defaultdict(list)
+    headings: dict[tuple, Element | None] = {}
+    chars_before, heading = 0, None
+    for element, own in measures.items():
+        is_box = element.tag in _POST_TAGS and own.has_blocks and not own.is_furniture
+        if is_box and (byline := _byline(element, measures)):
+            shape = element.parent, element.tag, byline.tag, byline.attributes.get("class")
+            if shape not in threads and chars_before >= _LEAST_COMMENTED_CHARS:
+                headings[shape] = heading
+            threads[shape].append(element)
+        if element.tag in HEADINGS:
+            heading = element
+        elif element.tag in BLOCKS and own.loose_chars:
+            chars_before, heading = chars_before + own.loose_chars, None
+    found = ([first, *threads[shape]] for shape, first in headings.items() if threads[shape][1:])
+    return {part for parts in found for part in parts if part}
+
+
 def _measure(elements: list[Element]) -> dict[Element, _Measure]:
     """Each element's density, and the sum over its children; its loose text is one such child."""
     measures = _count(elements)
+    if comments := _comments(measures):
+        measures = _count(elements, comments)
     body = measures[elements[0]]
     share = body.link_chars / max(body.chars, 1)
     for element, own in measures.items():

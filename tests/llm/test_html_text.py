@@ -48,6 +48,34 @@ def test_furniture_goes_wherever_it_stands_and_however_long_it_is():
     assert main_text(page) == f"Title\n{ARTICLE}"
 
 
+POSTS = {
+    "linked name": '<div><a href="/u">ann</a><p>{}</p></div>',
+    "dated": "<li><div>bo, <time>3 May</time></div><div><p>{}</p></div></li>",
+    "article": "<article><p><cite>cy</cite> wrote:</p><p>{}</p></article>",
+}
+
+
+@pytest.mark.parametrize("post", POSTS.values(), ids=POSTS)
+def test_unnamed_comments_go_even_if_they_outweigh_the_article(post):
+    thread = "".join(post.format(prose(seed, 300)) for seed in range(5))
+    page = f"<ul>{LINKS}</ul><div>{wrapped('p')}</div><div><h3>Your say</h3>{thread}</div>"
+    assert main_text(page) == ARTICLE
+    assert main_text(f"<div>{wrapped('p')}<h3>Your say</h3>{thread}</div>") == ARTICLE
+
+
+def test_posts_that_follow_no_text_are_the_page():
+    thread = "".join(map(POSTS["linked name"].format, PARAGRAPHS))
+    lines = main_text(f"<ul>{LINKS}</ul><article><h1>Title</h1>{thread}</article>").split("\n")
+    assert [line for line in lines if line != "ann"] == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("title", ['<h2><a href="#s">Part</a></h2>', '<a href="/s">Part</a>'])
+def test_sections_under_linked_titles_are_no_comments(title):
+    lead, *rest = PARAGRAPHS
+    sections = "".join(f"<div>{title}<p>{text}</p></div>" for text in rest)
+    assert main_text(f"<article><p>{lead}</p>{sections}</article>") == "\nPart\n".join(PARAGRAPHS)
+
+
 def test_an_article_in_several_parts_is_joined_in_page_order():
     first, second = wrapped("p", PARAGRAPHS[:2]), wrapped("p", PARAGRAPHS[2:])
     page = (
