@@ -126,6 +126,7 @@ def _kinds(draw: _Draws) -> list[tuple[str, str, str, str]]:
         "concat_ws('_', first, second, digits, third)",
         "concat_ws('/', first, second, concat('v', digits), third)",
         "concat_ws('-', compound, second, digits)",
+        _join("first", "digits", draw.word([".crt", ".json", ".pem", ".txt"])),
         "concat(left(compound, 7), '.', digits, '@', second, '.example.org')",
     )
     word = draw.either("compound", "upper(compound)", "initcap(compound)", "compound || digits")

@@ -39,7 +39,8 @@ _CANDIDATE = r"""(?x) (?<![A-Za-z0-9_]) (?:
         (?![\w.-]{0,64}?(?i:SECRET_NAME)=[^\s=]) [^\s"'`,;<>&()]{6,}+
     # A value with a digit or a symbol after the name of a credential, as in options, calls and XML
   | (?=[A-Za-z]{0,32}+[0-9!\#@]) (?=\S{6})
-        (?<=(?i:SECRET_NAME) (?:\x20is)? [\x20\t"'=:>,\]]{1,16}) [^\s"'`,;<>&()]{6,}+
+        (?<=(?:(?<![a-z])|(?=[A-Z])) (?i:SECRET_NAME) (?:\x20is)? [\x20\t"'=:>,(\]]{1,16})
+        [^\s"'`,;<>&()]{6,}+
 )""".replace("SECRET_NAME", "|".join(secret_words.SECRET_NAMES))
 # How many characters before and after a candidate are its neighbourhood.
 _BEFORE, _AFTER = 40, 20
@@ -47,7 +48,7 @@ _BEFORE, _AFTER = 40, 20
 _RUN_OF_ONE_KIND = r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 _ASSIGNMENT = r"""[=:]>?[ \t]*["']?$"""
 # What may stand between a name and its value, such as the scheme of an HTTP header.
-_AFTER_NAME = r"(?: is|\W{1,4}basic)?[^\w\n.]{1,16}$"
+_AFTER_NAME = r"(?: is|\W{1,4}(?:basic|value))?[^\w\n.]{1,16}$"
 _URL_USER = r"://[^\s/]*:$"
 _TEMPLATE = r"^[$%{\[]|\*\*\*|\.\.\.|^\w+\.\w+[.\[]"
 

@@ -54,6 +54,8 @@ SECRETS = [
     ("<password>{}</password>", PASSWORD),
     ("mysql --password {} -u root", PASSWORD),
     ("define('DB_PASSWORD', '{}');", PASSWORD),
+    ('setPassword("{}");', PASSWORD),
+    ('<add key="ApiSecret" value="{}" />', made_up(37)),
     ("my password is {} for now", PASSWORD),
     ("key file:\n{}\nend", PRIVATE_KEY.format("RSA PRIVATE KEY")),
 ]
@@ -91,6 +93,11 @@ def test_the_forest_removes_false_positives(spark, secret_model):
     assert all(by_id(scanned, "n_candidates")[:-2])
 
 
+def test_a_word_that_only_ends_like_a_name_names_nothing(spark):
+    rows = documents(spark, ["monkey 42times over", "bypass 3rd-party checks"])
+    assert candidates_to_label(rows).isEmpty()
+
+
 def test_every_secret_of_a_long_text_is_found(spark, secret_model):
     line = f"commit {HEX} sets token={HEX}\n"
     row = with_secrets(documents(spark, [line * 3000]), secret_model, mask="?").first()
