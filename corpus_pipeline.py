@@ -5,8 +5,9 @@ A stage's result is stored in the shared folder before the next begins, so a los
 costs more than part of one stage.
 
 Documents whose text is null or has no letter go in the first stage, and repeated rows in the
-second. A null ``lang`` only keeps a document out of training, and a null ``source`` is a source of
-its own. Further columns are passed along, and an empty table gives an empty result.
+second. A null ``lang`` only keeps a document out of training, even if no document has one, and a
+null ``source`` is a source of its own. Further columns are passed along, and an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
