@@ -99,6 +99,7 @@ def _kinds(draw: _Draws) -> list[tuple[str, str, str, str]]:
     not_as_secret = draw.either(prose, as_other, as_harmless)
     anywhere = draw.either(prose, prose, as_secret, as_other, as_harmless)
     in_url = _join(draw.word(["postgres://", "https://", "redis://"]), "previous", "':'")
+    in_option = _join("earlier", draw.word([" -u ", " --user "]), "previous", "':'")
     host = "concat('@', following, '.example.org')"
 
     cloud_key = _join(
@@ -111,10 +112,13 @@ def _kinds(draw: _Draws) -> list[tuple[str, str, str, str]]:
         draw.characters(_ALPHANUMERIC + "!#@", 8, 20),
         _join("initcap(left(compound, 9))", "digits", draw.word(["", "!", "#"])),
     )
+    needs_quotes = draw.characters(_ALPHANUMERIC + "!#$%&()*,;<>@^", 8, 32)
+    in_quotes = _join("earlier", "' '", "owner", "secret_name", draw.word(['="', ' = "', ': "']))
     placeholder = draw.either(
         "concat('your_', secret_name, '_here')",
         "upper(concat('$', '{', first, '_', secret_name, '}'))",
         "upper(concat(first, '_', secret_name))",
+        "concat('<', first, '-', secret_name, '>')",
         "concat(first, '.', second, '.', secret_name)",
         "concat(first, second)",
         f"repeat({draw.word(['x', 'X', '*', '0'])}, 6 + {draw.below(30)})",
@@ -140,10 +144,13 @@ def _kinds(draw: _Draws) -> list[tuple[str, str, str, str]]:
         ("true", as_secret, generated, after),
         ("true", draw.either(as_secret, told("secret_name")), generated, after),
         ("true", as_secret, password, after),
+        ("true", in_quotes, needs_quotes, _join(_quoted('" '), "following")),
         ("true", in_url, draw.either(password, generated), host),
+        ("true", in_option, draw.either(password, generated), after),
         (f"NOT {is_sample}", as_secret, "concat(first, digits)", after),
         ("false", draw.either(as_secret, as_secret, as_other), placeholder, after),
         ("false", in_url, placeholder, host),
+        ("false", in_option, draw.either(placeholder, "compound"), after),
         ("false", anywhere, draw.either(blanked, identifier, identifier), after),
         ("false", as_harmless, generated, after),
         ("false", not_as_secret, generated, after),

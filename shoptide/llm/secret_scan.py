@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest to weed out the false positives.
 
 A deliberately loose pattern picks the candidates: private keys, assigned or named values, passwords
-in urls and long tokens. Most of them are hashes, ids, placeholders or ordinary words. A forest
+of users and long tokens. Most of them are hashes, ids, placeholders or ordinary words. A forest
 tells them apart by a candidate's length, its changes between kinds of characters, how much of it
 dictionary words cover, the document's path and the neighbouring words.
 
@@ -30,6 +30,9 @@ _CANDIDATE = r"""(?x) (?<![A-Za-z0-9_]) (?:
         (?: -----END [A-Z\x20]{1,36} ----- )?
     # The password of user:password@host
   | (?<=\w:) [^\s:/@"'`<>]{4,}+ (?=@\w)
+    # All that is quoted and assigned to the name of a credential, whatever symbols it has
+  | (?<=["'`]) (?<=(?i:SECRET_NAME) ["']? \x20{0,4} [=:]>? \x20{0,4} (["'`]))
+        (?:(?!\1)[^\s\\]){6,128}+ (?=\1)
     # A long token with a digit or an inner capital, unless it is either side of an assignment
   | (?<![+-]) (?=[\w+/-]{16}) (?=.[a-z_+/-]{0,64}+[A-Z0-9])
         (?![\w+/-]{1,128}+\x20?[=:]\x20?[^\s=]{6}) (?<![=:]|[=:]["'\x20]|[=:>]\x20["'])
@@ -50,7 +53,8 @@ _ASSIGNMENT = r"""[=:]>?[ \t]*["']?$"""
 # What may stand between a name and its value, such as the scheme of an HTTP header.
 _AFTER_NAME = r"(?: is|\W{1,4}(?:basic|value))?[^\w\n.]{1,16}$"
 _URL_USER = r"://[^\s/]*:$"
-_TEMPLATE = r"^[$%{\[]|\*\*\*|\.\.\.|^\w+\.\w+[.\[]"
+_OPTION_USER = r"""\s(?:-u|--user|--proxy-user)[ =]["']?[^\s:]+:$"""
+_TEMPLATE = r"^[$%<{\[]|\*\*\*|\.\.\.|^\w+\.\w+[.\[]"
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -76,6 +80,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
     def is_near(words: Sequence[str]) -> Column:
         return F.concat_ws(" ", before, after).rlike(f"(?<![a-z]){_any_of(words)}(?![a-z])")
 
+    in_url = before.rlike(_URL_USER) & after.startswith("@")
     features = {
         "length": length,
         "transitions": (F.regexp_count(value, F.lit(_RUN_OF_ONE_KIND)) - 1) / length,
@@ -90,7 +95,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
         "in_sample_path": F.lower(path).rlike(_any_of(secret_words.SAMPLE_PATHS)),
         "in_settings_path": F.lower(path).rlike(_any_of(secret_words.SETTINGS_PATHS)),
         "is_assigned": before.rlike(_ASSIGNMENT),
-        "is_url_password": before.rlike(_URL_USER) & after.startswith("@"),
+        "follows_user": in_url | before.rlike(_OPTION_USER),
         "named_secret": is_last_word(secret_words.SECRET_NAMES),
         "named_harmless": is_last_word(secret_words.HARMLESS_NAMES),
         "near_secret_word": is_near(secret_words.SECRET_NAMES),

@@ -8,8 +8,8 @@ ISSUER_PREFIXES = tuple(
 
 # Words that name a credential, and words that name something that only looks like one.
 SECRET_NAMES = tuple(
-    "accesskey apikey auth authorization bearer credential credentials key pass passphrase passwd "
-    "password privatekey pwd secret secretkey token".split()
+    "accesskey apikey auth authorization bearer contraseña credential credentials kennwort key "
+    "pass passe passphrase passwd password passwort privatekey pwd secret secretkey token".split()
 )
 HARMLESS_NAMES = tuple(
     "build checksum commit digest etag hash id integrity md5 name order revision serial sha1 "

@@ -57,6 +57,13 @@ SECRETS = [
     ('setPassword("{}");', PASSWORD),
     ('<add key="ApiSecret" value="{}" />', made_up(37)),
     ("my password is {} for now", PASSWORD),
+    ("curl -u admin:{} https://api.example.org", PASSWORD),
+    ('password = "{}"', "Xk2&9(vm,Qp;4>z"),
+    ("{{'secret': '{}'}}", made_up(20) + "&" + made_up(9)),
+    ("log in with password: `{}`.", PASSWORD),
+    ("Passwort: {}", PASSWORD),
+    ("mot de passe : {}", PASSWORD),
+    ("contraseña={}", PASSWORD),
     ("key file:\n{}\nend", PRIVATE_KEY.format("RSA PRIVATE KEY")),
 ]
 HARMLESS = [
@@ -67,6 +74,9 @@ HARMLESS = [
     "password=${DB_PASSWORD}",
     "token = os.environ.get('TOKEN')",
     "password: ********",
+    'token = "<your-token>"',
+    "curl -u admin:$ADMIN_PASSWORD https://api.example.org",
+    "docker run -u nobody:nogroup image",
     "Authorization: Bearer YOUR_TOKEN_HERE",
     f'"lastCommitChecksum": "{HEX}"',
     f"password: required, checksum {HEX}",
