@@ -3,6 +3,9 @@
 Training counts the n-grams of every labelled text in one pass. The model is a matrix of
 log-probabilities whose size is fixed by its settings. It is broadcast, and each batch of texts is
 scored as one sparse product with it.
+
+Among the learned languages alone, any long text is certainly one of them, even in a script that
+none uses. So they also compete with a class for everything else, to which all n-grams are alike.
 """
 
 from __future__ import annotations
@@ -25,6 +28,14 @@ UNDETERMINED = "und"
 _MOST_CELLS = 1 << 25
 # Characters whose n-grams are held at once, however long a text is.
 _WINDOW = 1 << 15
+# The log-probability per n-gram that the class for everything else concedes to the languages, so
+# that the numbers, names and keys in a short text do not make all of it foreign.
+_FOREIGN_HANDICAP = 1.0
+
+
+def _gap(longest: int) -> str:
+    """The spaces before each text, which keep an n-gram from reaching into two."""
+    return " " * max(1, longest - 1)
 
 
 def _sparse_ngrams(
@@ -34,7 +45,7 @@ def _sparse_ngrams(
 
     Each window gives the texts that reach into it, where their buckets start, and the buckets.
     """
-    gap = " " * max(1, longest - 1)
+    gap = _gap(longest)
     points, bounds = code_points([*(gap + text.lower() for text in texts), gap])
     for start in range(0, bounds[-2], _WINDOW):
         size = min(_WINDOW, bounds[-2] - start)
@@ -63,12 +74,15 @@ class LanguageModel:
         return totals.T
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likeliest language, and its posterior probability."""
+        """Each text's likeliest learned language, and its posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         # The n-grams of every length tell of the same characters, which count as evidence once.
         evidence = self.log_likelihoods(texts) / self.longest_ngram + self.log_priors
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        places = np.array([len(text) for text in texts]) + len(_gap(self.longest_ngram))
+        foreign = self.log_priors.min() - places * (self.bits * np.log(2) + _FOREIGN_HANDICAP)
+        in_all = np.logaddexp(np.logaddexp.reduce(evidence, axis=1), foreign)
+        posterior = np.exp(evidence.max(axis=1) - in_all)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         likeliest = np.array(self.languages, object)[evidence.argmax(axis=1)]
         return np.where(has_letter, likeliest, UNDETERMINED), posterior.round(9) * has_letter
@@ -124,8 +138,9 @@ def with_language(
     """Add ``lang_pred``, the language of the whole text, and ``score``, its probability.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows
-    no language. Of equally likely languages, the first by name wins. Rows are judged one by one, so
-    repeated rows get the same answer and an empty table stays empty.
+    no language. A text unlike all of them, such as another script or encoded data, gets the least
+    unlikely one with a score near 0. Of equally likely languages, the first by name wins. Rows are
+    judged one by one, so repeated rows get the same answer and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -1,6 +1,8 @@
 """Sparse scoring equals plain naive Bayes, and held-out texts get their language."""
 
+import base64
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -54,6 +56,20 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert keep_identified(rows, model, languages=["de"]).collect() == rows.tail(1)
 
 
+def test_texts_unlike_every_learned_language_score_nothing_and_are_rejected(spark, model):
+    foreign = [
+        "Съешь ещё этих мягких французских булок, да выпей же чаю. " * 40,
+        "今天天气很好，我们去公园散步。",
+        base64.b64encode(random.Random(0).randbytes(3000)).decode(),
+    ]
+    familiar = ["the", f"{prose(1, 12)} 4041894974608795 {foreign[1]}", prose(2, 50_000, "el")]
+    rows = documents(spark, foreign + familiar)
+    for predicted, score in by_id(with_language(rows, model), "lang_pred", "score")[:3]:
+        assert predicted in model.languages
+        assert score < 0.01
+    assert by_id(keep_identified(rows, model), "text") == familiar
+
+
 def test_a_tie_goes_to_the_first_name_and_is_not_confident(spark):
     rows = documents(spark, ["same", "same"], lang=["b", "a"])
     model = train_language_model(rows)
