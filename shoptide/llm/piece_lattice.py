@@ -7,7 +7,8 @@ pieces' weights (Kudo, "Subword regularization", 2018).
 
 All paths meet wherever no piece holds two neighbouring characters. The text falls apart there into
 *spans*, mostly words. The forward pass runs once per distinct span, and every occurrence of the
-span is then sampled from it on its own.
+span is then sampled from it on its own. A run of thousands of characters without such a place, as a
+ruled line or a gene sequence, is parted at regular steps, which no piece then crosses.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from shoptide.llm.tasks import code_points, flattened, ragged
 _SPACE_MARK = "▁"
 _CODE_POINT_BITS = 21
 _PAIR_SLOTS = 1 << 22
-# Characters whose lattice is held at once. Only a single span can make it more.
+# Characters whose lattice is held at once.
 _WINDOW = 1 << 20
+# Both passes take a step for each character of the longest span.
+_LONGEST_SPAN = 1 << 12
 
 # In place of a piece's id: no piece at all, and a character that is written as its bytes.
 _NO_PIECE, _AS_BYTES = -1, -2
@@ -95,10 +98,7 @@ class PieceLattice:
     def sample(self, texts: Sequence[str], seeds: np.ndarray) -> pa.ListArray:
         """The ids of one segmentation of each text, which depends only on the text and its seed."""
         points, bounds = code_points([text and self._prefix + text for text in texts])
-        is_cut = np.ones(len(points) + 1, bool)
-        is_cut[1:-1] = ~self._is_joined[_pair_slots(points)]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(points, bounds)
 
         # The draw for the piece that ends at a position comes from its text's seed and its offset.
         streams = scramble(seeds.view(np.uint64)) - bounds[:-1].astype(np.uint64) * GOLDEN
@@ -123,6 +123,16 @@ class PieceLattice:
         texts = ragged(content, piece_bounds[bounds]).to_pylist()
         return [text.decode(errors="replace").removeprefix(self._prefix) for text in texts]
 
+    def _cuts(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the spans of the texts between ``bounds`` begin, and where the last one ends."""
+        is_cut = np.ones(len(points) + 1, bool)
+        is_cut[1:-1] = ~self._is_joined[_pair_slots(points)]
+        is_cut[bounds] = True
+        natural = np.flatnonzero(is_cut)
+        for span in np.flatnonzero(np.diff(natural) > _LONGEST_SPAN):
+            is_cut[natural[span] : natural[span + 1] : _LONGEST_SPAN] = True
+        return np.flatnonzero(is_cut)
+
     def _match(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """At ``[k, i]``, the piece of ``k + 1`` characters that ends at ``i`` inside its span."""
         rows = []

@@ -28,7 +28,8 @@ def with_sampled_pieces(
 
     Each is also decoded again, and ``lossless`` tells that this gave the text. A segmentation is
     drawn in proportion to its probability to the power ``alpha``: 0 makes all equally likely, and a
-    large value gives the likeliest. Use another ``seed`` for each epoch.
+    large value gives the likeliest. Use another ``seed`` for each epoch. In a run that pieces could
+    bridge at every character, one always ends after each 4,096 of them.
 
     A null or empty text has no pieces. Rows with the same key and text get the same ids, and null
     is a key like any other. An empty table stays empty.

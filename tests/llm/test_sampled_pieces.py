@@ -92,3 +92,12 @@ def test_ids_that_spell_nothing_are_skipped(spark, model_path):
     lists = [None, [], [1, the, None, -5, 10**6, the, 2], [broken]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id bigint, piece_ids array<int>")
     assert by_id(with_decoded_text(rows, model_path), "text") == ["", "", "the the", "\ufffd"]
+
+
+def test_an_unbroken_run_of_millions_is_lossless_wherever_it_stands_in_a_batch(lattice):
+    run = "=" * 2_000_000
+    alone = lattice.sample([run], np.array([7]))
+    among_others = lattice.sample(["before", run, run], np.array([1, 7, 8]))
+    assert lattice.decode(among_others) == ["before", run, run]
+    assert among_others[1].values.equals(alone[0].values)
+    assert not among_others[2].values.equals(alone[0].values)
