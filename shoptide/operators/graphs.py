@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
-from shoptide.session import work_folder
+from shoptide.session import default_settings, shuffle_width, small_tasks, work_folder
 from shoptide.sinks.snapshots import Snapshots
 from shoptide.sinks.tables import materialize
 
-# A score table of this many nodes takes about 100 MB as a broadcast.
+# The most scores that are broadcast in all iterations together; about 30 MB to collect.
 _MOST_BROADCAST_NODES = 2_000_000
+# The edges of a node that has more than this are shared between tasks.
+_EDGES_PER_PIECE = 50_000
+# An iteration is stored, so its shuffle files need not wait for the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _iterations(rows: DataFrame, label: str) -> Snapshots:
@@ -81,41 +85,66 @@ def dense_core(links: DataFrame, least_links: Mapping[str, int]) -> DataFrame:
     return links
 
 
-def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """The ``score`` of each ``node`` after some iterations over edges of a given ``weight``.
-
-    A node passes ``damping`` of its score along its edges. All the rest, including what a node
-    without edges would pass, is shared evenly. That share is the same for every node, so only what
-    arrives over edges is stored per node, and the share follows from scores adding up to 1.
-    """
-    edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
-    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("total")), "nodes")
-    node_count = nodes.count()
-    inflow = nodes.selectExpr("source AS node", "0D AS inflow")
-    if node_count == 0:
-        return inflow.toDF("node", "score")
-
-    # An empty edge from each node to itself keeps those that nothing leads to in the table.
-    parts = (
+def _parts(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``part`` of its source's score that each edge passes, and the ``piece`` it lies in."""
+    part = (damping * F.col("weight") / F.col("total")).alias("part")
+    piece = F.pmod(F.hash("target"), F.col("pieces")).alias("piece")
+    # An empty edge from each node to itself keeps those that nothing leads to in the table, and
+    # hands their number of pieces on to the next iteration.
+    return (
         lookup(edges, nodes, ["source"])
-        .select("source", "target", (damping * F.col("weight") / F.col("total")).alias("part"))
-        .union(nodes.selectExpr("source", "source", "0D"))
+        .select("source", piece, "target", part, F.lit(1).alias("pieces"))
+        .union(nodes.selectExpr("source", "0", "source", "0D", "pieces"))
     )
-    # Stored by target, what the edges pass on is mostly added up before it is shuffled.
-    parts = materialize(parts.hint("rebalance", "target"), "parts")
-    is_small = node_count <= _MOST_BROADCAST_NODES
 
-    history, even_share = _iterations(edges, "page_rank"), 1 / node_count
+
+def _scores(parts: DataFrame, inflow: DataFrame, node_count: int, iterations: int) -> DataFrame:
+    join_by = "broadcast" if node_count * iterations <= _MOST_BROADCAST_NODES else "shuffle_hash"
+    history, even_share = _iterations(parts, "page_rank"), 1 / node_count
     for iteration in range(iterations):
-        scores = inflow.selectExpr("node AS source", f"inflow + {even_share!r}D AS score")
+        scores = inflow.selectExpr(
+            "node AS source",
+            "explode(sequence(0, pieces - 1)) AS piece",
+            f"inflow + {even_share!r}D AS score",
+        )
         passed = (
-            parts.join(F.broadcast(scores) if is_small else scores, "source")
+            parts.join(scores.hint(join_by), ["source", "piece"])
             .groupBy("target")
-            .agg(F.expr("sum(score * part)"))
-            .toDF("node", "inflow")
+            .agg(F.expr("sum(score * part)"), F.max("pieces"))
+            .toDF("node", "inflow", "pieces")
         )
         total = Observation()
         inflow = history.save(iteration, passed.observe(total, F.expr("sum(inflow) AS inflow")))
         even_share = (1 - total.get["inflow"]) / node_count
     return inflow.select("node", (F.col("inflow") + even_share).alias("score"))
+
+
+def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+    """The ``score`` of each ``node`` after some iterations over edges of a given ``weight``.
+
+    A node passes ``damping`` of its score along its edges. All the rest, including what a node
+    without edges would pass, is shared evenly. That share is the same for every node, so only what
+    arrives over edges is stored per node, and the share follows from scores adding up to 1.
+
+    The edges are partitioned by source once, and each iteration shuffles the scores to them. Only
+    a small graph's scores are broadcast instead.
+    """
+    spark = edges.sparkSession
+    edges = materialize(edges, "edges")
+    with small_tasks(spark, rows=edges.count()), default_settings(spark, _FREE_SHUFFLES):
+        ends = edges.selectExpr(
+            "stack(2, source, weight, 1, target, weight * 0, 0) AS (source, weight, degree)"
+        )
+        pieces = F.expr(f"INT(sum(degree) DIV {_EDGES_PER_PIECE}) + 1 AS pieces")
+        totals = ends.groupBy("source").agg(F.sum("weight").alias("total"), pieces)
+        nodes = materialize(totals, "nodes")
+        node_count = nodes.count()
+        inflow = nodes.selectExpr("source AS node", "0D AS inflow", "pieces")
+        if node_count == 0:
+            return inflow.selectExpr("node", "inflow AS score")
+
+        parts = _parts(edges, nodes, damping).repartition(shuffle_width(spark), "source", "piece")
+        try:
+            return _scores(parts.cache(), inflow, node_count, iterations)
+        finally:
+            parts.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -15,6 +16,12 @@ from shoptide import files
 # Names the folder for working tables on a single machine whose session has no checkpoint folder.
 WORK_DIR_VARIABLE = "SHOPTIDE_WORK_DIR"
 
+# About how many rows, or compressed bytes, one task takes within :func:`small_tasks`.
+TASK_ROWS_SETTING = "spark.shoptide.taskRows"
+TASK_BYTES_SETTING = "spark.shoptide.taskBytes"
+_TASK_ROWS = "1000000"
+_TASK_BYTES = "8m"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Any other session works too, in any time zone."""
@@ -79,6 +86,37 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
     return changed_settings(spark, unset)
 
 
+def _bytes_in(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def small_tasks(
+    spark: SparkSession, *, rows: int = 0, stored_bytes: int = 0
+) -> AbstractContextManager:
+    """Within the block, more ``rows`` or ``stored_bytes`` make more tasks instead of larger ones.
+
+    Spark shuffles into a fixed number of partitions, and cuts files and shuffles by compressed
+    size, though narrow rows take over ten times that when sorted or grouped. Settings of the
+    session that are finer already stay, and so do all of them if the work fits one task.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, _TASK_ROWS))
+    task_bytes = _bytes_in(spark.conf.get(TASK_BYTES_SETTING, _TASK_BYTES))
+    tasks = max(rows // task_rows, stored_bytes // task_bytes) + 1
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * task_bytes,
+        # A file can be shared between tasks only where a row group ends.
+        "parquet.block.size": task_bytes,
+    }
+    settings = {"spark.sql.shuffle.partitions": str(max(tasks, shuffle_width(spark)))}
+    for key, size in sizes.items():
+        settings[key] = min(spark.conf.get(key, None) or str(size), str(size), key=_bytes_in)
+    return changed_settings(spark, settings if tasks > 1 else {})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

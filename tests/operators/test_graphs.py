@@ -1,12 +1,14 @@
 """Iterative graph operators on the shapes that are hardest for them."""
 
+import re
 from collections import defaultdict
 
 import pytest
 
 from shoptide.operators.graphs import connected_components, dense_core, page_rank
+from shoptide.sinks.snapshots import Snapshots
 from tests import brute_force
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 EDGES = "source bigint, target bigint"
 
@@ -35,6 +37,28 @@ def test_page_rank_with_a_dead_end_and_an_unreached_node(spark, monkeypatch, bro
     assert scores == pytest.approx(brute_force.page_rank(edges, 0.7, 3), abs=1e-11)
 
 
+def test_page_rank_counts_all_iterations_against_its_broadcast_limit(spark, monkeypatch):
+    def save_and_note(self, version, rows):
+        joins.append(re.search(r"\w+Join", plan_of(rows)).group())
+        return save(self, version, rows)
+
+    joins, save = [], Snapshots.save
+    monkeypatch.setattr(Snapshots, "save", save_and_note)
+    monkeypatch.setattr("shoptide.operators.graphs._MOST_BROADCAST_NODES", 8)
+    edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1)]
+    scores = dict(rows_of(page_rank(frame(spark, f"{EDGES}, weight bigint", edges), 0.7, 3)))
+    assert scores == pytest.approx(brute_force.page_rank(edges, 0.7, 3), abs=1e-11)
+    assert joins == ["ShuffledHashJoin"] * 3
+
+
+def test_page_rank_of_a_hub_whose_edges_are_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr("shoptide.operators.graphs._MOST_BROADCAST_NODES", 0)
+    monkeypatch.setattr("shoptide.operators.graphs._EDGES_PER_PIECE", 4)
+    edges = [(0, n, n) for n in range(1, 30)] + [(n, 0, 1) for n in range(20, 40)]
+    scores = dict(rows_of(page_rank(frame(spark, f"{EDGES}, weight bigint", edges), 0.85, 3)))
+    assert scores == pytest.approx(brute_force.page_rank(edges, 0.85, 3), abs=1e-11)
+
+
 def test_no_edges_give_no_rows(spark):
     assert_rows(connected_components(frame(spark, EDGES, [])), [])
     assert_rows(page_rank(frame(spark, f"{EDGES}, weight bigint", []), 0.85, 20), [])

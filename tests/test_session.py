@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from shoptide.session import default_settings, work_folder
+from shoptide.session import changed_settings, default_settings, small_tasks, work_folder
 
 
 def test_work_folders_are_new_and_inside_the_shared_folder(spark):
@@ -30,3 +30,14 @@ def test_defaults_fill_gaps_and_are_taken_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.shoptide.test") == "on"
     assert spark.conf.get("spark.shoptide.test", None) is None
+
+
+def test_large_work_gets_more_tasks_and_finer_settings_stay(spark):
+    width, split = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    with changed_settings(spark, {split: "1GB"}):
+        with small_tasks(spark, rows=49_500_000):
+            assert (spark.conf.get(width), spark.conf.get(split)) == ("50", str(8 << 20))
+        with small_tasks(spark, rows=1000):
+            assert (spark.conf.get(width), spark.conf.get(split)) == ("8", "1GB")
+    with changed_settings(spark, {split: "64k"}), small_tasks(spark, stored_bytes=20 << 20):
+        assert (spark.conf.get(width), spark.conf.get(split)) == ("8", "64k")
