@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.times import day_of
 from shoptide.operators.joins import lookup
-from shoptide.session import changed_settings
+from shoptide.session import changed_settings, small_tasks
 from shoptide.sinks.merged import MergedTable
 from shoptide.sinks.tables import append_batch, materialize, read_table
 from shoptide.sources.feeds import USER_BEHAVIOR
@@ -24,6 +24,8 @@ ARCHIVE = f"{COPIES}, copy_count bigint"
 _DETAILS = ["user_id", "item_id", "category_id", "behavior"]
 _EVENT = [*_DETAILS, "epoch_s", "day"]
 _ROW = ["seq", *_EVENT]
+# A task writes this many days side by side, where it would otherwise sort a whole file's rows.
+_OPEN_FILES = 32
 
 
 def _add_new(rows: DataFrame, path: str) -> None:
@@ -49,20 +51,26 @@ def behavior_archive_compaction(
         copies = read_table(spark, f"{output}/copies", COPIES).where(F.col("day").isin(days))
         return archive.read(days).drop("copy_count").unionByName(copies)
 
-    load = landed.accepted.select("*", day_of())
-    fresh = materialize(lookup(load, known_on_days_of(load), _ROW, "left_anti"), "load")
-    if not fresh.isEmpty():
+    def store(fresh: DataFrame) -> None:
         rows = known_on_days_of(fresh).unionByName(fresh).distinct()
         counts = F.min("seq").alias("seq"), F.count("*").alias("copy_count")
         events = materialize(rows.groupBy(*_EVENT).agg(*counts), "events")
         repeated = events.where("copy_count > 1").select(*_EVENT, F.col("seq").alias("first_seq"))
         further = lookup(rows, repeated, _EVENT, "inner").where("seq > first_seq")
         _add_new(further.select(*_ROW), f"{output}/copies")
-        file_size = {
+        large_files = {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{file_megabytes}m",
             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+            "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
         }
-        with changed_settings(spark, file_size):
+        with changed_settings(spark, large_files):
             archive.merge(events, lambda stored, recomputed: recomputed)
 
+    load = landed.accepted.select("*", day_of())
+    known = known_on_days_of(load)
+    with small_tasks(spark, rows=known.unionByName(load).count()):
+        fresh = materialize(lookup(load, known, _ROW, "left_anti"), "load")
+        if not fresh.isEmpty():
+            store(fresh)
+
     return archive.read().select("seq", "day", *_DETAILS, USER_BEHAVIOR.timestamp, "copy_count")

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.plans.definitions import expand
+from shoptide.session import changed_settings
 from shoptide.sources.feeds import FEED_LINE_SCHEMA, FEEDS, REQUEST, SUB_ORDER
 
 SCHEMAS = {name: feed.schema for name, feed in FEEDS.items() if feed != REQUEST} | {
@@ -113,3 +115,19 @@ def rows_written(folder: str) -> Iterator[Counter]:
     yield written
     for path in set(Path(folder).rglob("*.parquet")) - before:
         written[path.relative_to(folder).parts[0]] += pq.read_metadata(path).num_rows
+
+
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the number of tasks in each of its stages, with small ones kept apart."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    widths.extend(stage.numTasks for stage in stages if stage)

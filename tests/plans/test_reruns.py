@@ -14,6 +14,7 @@ from shoptide.plans.sales.current_lines import sub_order_merge
 from shoptide.plans.sales.jobs import site_daily_gmv_backfill
 from shoptide.plans.traffic.jobs import new_visitors_approx, visitor_rollup_approx
 from shoptide.plans.traffic.loads import category_traffic_upsert
+from shoptide.session import changed_settings
 from shoptide.sinks import merged
 from tests.helpers import (
     MIDNIGHT,
@@ -23,6 +24,7 @@ from tests.helpers import (
     numbered,
     rows_of,
     rows_written,
+    stage_widths,
 )
 
 
@@ -174,3 +176,16 @@ def test_the_archive_takes_loads_in_any_order_and_survives_a_cut(spark, tmp_path
     assert sorted(tmp_path.glob("out/archive/day=1970-01-02/*")) == second_day
     assert len(list(tmp_path.glob("out/archive/day=1970-01-01/*.parquet"))) == 1
     assert spark.read.parquet(str(tmp_path / "out/quarantine/user_behavior")).count() == 1
+
+
+def test_a_small_load_into_a_large_day_is_compacted_by_many_tasks(spark, tmp_path):
+    def compact(name, events):
+        source = deliver(tmp_path / name, "user_behavior", events)
+        return behavior_archive_compaction(spark, source, str(tmp_path / "out"))
+
+    compact("large", [(n, n, 1, 1, "pv", n) for n in range(300)])
+    with changed_settings(spark, {"spark.shoptide.taskRows": "10"}), stage_widths(spark) as widths:
+        archive = compact("small", [(300, 0, 1, 1, "pv", 0)])
+    assert max(widths) >= 30
+    assert_rows(archive.select("seq", "copy_count"), [(0, 2), *((n, 1) for n in range(1, 300))])
+    assert len(list(tmp_path.glob("out/archive/day=1970-01-01/*.parquet"))) == 1
