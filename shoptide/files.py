@@ -56,6 +56,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def size_matching(spark: SparkSession, pattern: str) -> int:
+    """Like :func:`size_of`, for all that a path with wildcards matches; 0 if that is nothing."""
+    file_system, target = _resolve(spark, pattern)
+    matches = file_system.globStatus(target) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     file_system, target = _resolve(spark, path)

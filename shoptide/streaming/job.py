@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide import files
 from shoptide.functions.times import CLOCK_RANGE, CLOCK_SHIFT, Seconds
-from shoptide.session import default_settings, is_single_machine, shuffle_width
+from shoptide.session import default_settings, is_single_machine, shuffle_width, small_tasks
 from shoptide.sinks.tables import read_table
 from shoptide.sources.feeds import Feed
 from shoptide.sources.inputs import Source, raw_lines, screen
@@ -88,6 +88,7 @@ class LiveJob:
         self._state = f"{output}/_state"
         self._stages: list[list[_Query]] = [[]]
         self._warned_up_to: dict[str, int] = {}
+        self._backlog_bytes = 0
         self._is_one_pass = files.exists(spark, f"{self._state}/one_pass") or (
             pace.is_last_batch and not files.exists(spark, f"{self._state}/rules.json")
         )
@@ -99,6 +100,9 @@ class LiveJob:
         first numbered into a table, which costs an extra write.
         """
         source = Source.parse(name)
+        # Only a last batch tells how large the state gets; other jobs keep their width for good.
+        if self._pace.is_last_batch and self._is_one_pass and source.kind != "topic":
+            self._backlog_bytes += files.size_matching(self.spark, source.location)
         if source.kind == "table":
             return self.scanner.table(source.location, feed.schema)
         if source.kind == "raw":
@@ -267,8 +271,10 @@ class LiveJob:
         self._stages[-1].append(_Query(writer, settings))
 
     def _catch_up(self) -> None:
-        for stage in self._stages:
-            self._run_together(stage, availableNow=True)
+        # A stream cuts its files by the session's settings at each batch, not those at its start.
+        with small_tasks(self.spark, stored_bytes=self._backlog_bytes):
+            for stage in self._stages:
+                self._run_together(stage, availableNow=True)
 
     def _run_together(self, queries: Sequence[_Query], **trigger) -> None:
         """Wait until all of ``queries`` have ended. If one fails, stop the others and raise."""
