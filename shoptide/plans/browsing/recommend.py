@@ -11,7 +11,7 @@ and the shop's shelf fills every list as long as any unseen item is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, Seconds
@@ -19,7 +19,7 @@ from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import Ordered
 from shoptide.operators.ranking import top_k
 from shoptide.plans.traffic.analysis import views
-from shoptide.session import shuffle_width
+from shoptide.session import shuffle_width, small_tasks
 from shoptide.sinks.tables import materialize
 
 TOP = 10
@@ -32,6 +32,8 @@ _SHOP_INTEREST = 0.4
 _STRANGER_VOTE = 0.02
 _OLD_VOTE = 1e-6
 _PLACES_PER_ROW = 1000
+# All users of a shelf read its first places, so those are copied into a lane per this many users.
+_USERS_PER_LANE = 50_000
 
 
 def _seen_on_shelves(user_behavior: DataFrame, cutoff: int) -> DataFrame:
@@ -57,7 +59,9 @@ def _stock_shelves(seen: DataFrame, interests: DataFrame, half_life: Seconds) ->
     """Each item's ``place`` on its shelves and its ``share`` of their votes."""
     recency = F.pow(0.5, F.col("age") / half_life) + _OLD_VOTE
     vote = F.when(F.col("shelf") == _SHOP, recency).otherwise(F.col("loyalty") + _STRANGER_VOTE)
-    ballots = lookup(seen, interests, ["user_id", "shelf"], "inner").groupBy("shelf", "item_id")
+    # Stored interests are so compact that Spark would broadcast millions of them.
+    voters = interests.hint("merge")
+    ballots = lookup(seen, voters, ["user_id", "shelf"], "inner").groupBy("shelf", "item_id")
     # Exact decimal sums keep ties and places the same however the rows are partitioned.
     votes = F.sum(vote.cast("decimal(8, 6)")).cast("double").alias("votes")
     items = materialize(ballots.agg(votes), "shelves").withColumn("minus_votes", -F.col("votes"))
@@ -82,18 +86,22 @@ def _places_to_read(interests: DataFrame, top: int) -> DataFrame:
     )
 
 
-def item_recommendations(
-    user_behavior: DataFrame, *, cutoff: int, top: int = TOP, half_life: Seconds = HALF_LIFE
-) -> DataFrame:
-    """For each user with a view before the Unix second ``cutoff``, items they have not viewed.
+def _offers(interests: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """What stands in each place that a user has to read."""
+    needed = F.expr(f"INT(count(*) DIV {_USERS_PER_LANE}) + 1 AS lanes")
+    busy = F.broadcast(interests.groupBy("shelf").agg(needed).where("lanes > 1"))
+    lanes = F.expr(f"IF(place <= {_PLACES_PER_ROW}, coalesce(lanes, 1), 1)")
 
-    Nothing from the cutoff on is read. ``half_life`` is how fast a shop-wide trend fades.
-    """
-    seen = materialize(_seen_on_shelves(user_behavior, cutoff), "seen")
-    interests = materialize(_interests(seen), "interests")
-    shelves = _stock_shelves(seen, interests, half_life)
+    def in_lanes(places: DataFrame, lane: Column) -> DataFrame:
+        return places.join(busy, "shelf", "left").withColumn("lane", lane).drop("lanes")
+
+    wanted = in_lanes(_places_to_read(interests, top), F.pmod(F.hash("user_id"), lanes))
+    stocked = in_lanes(shelves, F.explode(F.sequence(F.lit(0), lanes - 1)))
     # An outer join: Spark underrates exploded rows and would broadcast them in an inner one.
-    offers = lookup(_places_to_read(interests, top), shelves, ["shelf", "place"])
+    return lookup(wanted, stocked, ["shelf", "place", "lane"])
+
+
+def _best_unseen(offers: DataFrame, seen: DataFrame, top: int) -> DataFrame:
     viewed = seen.where(F.col("shelf") == _SHOP).selectExpr("user_id", "item_id", "true AS is_seen")
     unseen = (
         offers.selectExpr("user_id", "item_id", "interest * share AS score", "false AS is_seen")
@@ -104,3 +112,22 @@ def item_recommendations(
     )
     ranked = top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], top)
     return ranked.select("user_id", "rank", "item_id", "score")
+
+
+def item_recommendations(
+    user_behavior: DataFrame, *, cutoff: int, top: int = TOP, half_life: Seconds = HALF_LIFE
+) -> DataFrame:
+    """For each user with a view before the Unix second ``cutoff``, items they have not viewed.
+
+    Nothing from the cutoff on is read. ``half_life`` is how fast a shop-wide trend fades.
+    """
+    spark = user_behavior.sparkSession
+    # Each view stands on two shelves.
+    with small_tasks(spark, rows=2 * user_behavior.where(F.col("epoch_s") < cutoff).count()):
+        seen = materialize(_seen_on_shelves(user_behavior, cutoff), "seen")
+        interests = materialize(_interests(seen), "interests")
+        shelves = _stock_shelves(seen, interests, half_life)
+    # The places to read and the items to strike out are several times as many as the views.
+    candidates = interests.agg(F.sum(2 * F.col("items") + top)).first()[0] or 0
+    with small_tasks(spark, rows=candidates):
+        return materialize(_best_unseen(_offers(interests, shelves, top), seen, top), "chosen")

@@ -14,7 +14,17 @@ from shoptide.plans.holdout import CUTOFF
 from shoptide.plans.orders.jobs import order_timeout_risk
 from shoptide.plans.traffic import queries as traffic
 from shoptide.plans.traffic.forecast import category_view_forecast
-from tests.helpers import MIDNIGHT, assert_rows, deliver, frame, numbered, rows_of, sql_rows
+from shoptide.session import changed_settings
+from tests.helpers import (
+    MIDNIGHT,
+    assert_rows,
+    deliver,
+    frame,
+    numbered,
+    rows_of,
+    sql_rows,
+    stage_widths,
+)
 
 
 def test_recommendations_beat_the_most_viewed_items(spark, sample_dir):
@@ -165,3 +175,23 @@ def test_fraud_under_the_cap_gets_the_highest_anomaly_scores(spark, tmp_path):
     assert len(ranked) == 302
     assert {(row.user_id, row.click_count) for row in ranked[:2]} == {(1001, 90), (1002, 48)}
     assert ranked[1].score > 3 * ranked[2].score
+
+
+def test_more_candidate_items_make_more_tasks(spark):
+    views = [(user, user % 3, 1, "pv", 0) for user in range(30)]
+    events = frame(spark, "user_behavior", numbered(views)).coalesce(1)
+    with changed_settings(spark, {"spark.shoptide.taskRows": "20"}), stage_widths(spark) as widths:
+        chosen = rows_of(item_recommendations(events, cutoff=100).select("user_id", "item_id"))
+    assert max(widths) >= 30
+    unseen = [(user, item) for user in range(30) for item in range(3) if item != user % 3]
+    assert sorted(chosen) == unseen
+
+
+def test_busy_shelves_give_the_same_recommendations_in_lanes(spark, monkeypatch):
+    views = [(user, user * n % 23, n % 2, "pv", n) for user in range(20) for n in range(1, 5)]
+    events = frame(spark, "user_behavior", numbered(views))
+    expected = rows_of(item_recommendations(events, cutoff=100))
+    assert len(expected) == 200
+    monkeypatch.setattr("shoptide.plans.browsing.recommend._USERS_PER_LANE", 3)
+    monkeypatch.setattr("shoptide.plans.browsing.recommend._PLACES_PER_ROW", 4)
+    assert_rows(item_recommendations(events, cutoff=100), expected)
