Update order_pay_status's state once per micro-batch

Symptom: order_pay_status spent much of its CPU loading and saving the same order state several times per micro-batch.
Evidence: Joining a batch to its own returning orders missed the batch's cache, so the stateful aggregation ran 6 times for 2 micro-batches.
Fix: Returning orders are stored once per batch and joined from there; a first or empty batch has none, so its joins drop out. order_timeout_warning shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 566 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 1678 -> 906 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.70 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 113 MB; with hot keys, at 1 GB of input CPU 947 -> 536 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoptide.functions.times import Seconds
 from shoptide.plans.orders.analysis import creates_and_pays
-from shoptide.sinks.tables import claim, read_table
+from shoptide.sinks.tables import claim, no_rows, read_table
 from shoptide.sources.feeds import ORDER_EVENT
 from shoptide.streaming.intake import Admission
 from shoptide.streaming.job import LiveJob
@@ -53,6 +53,17 @@ def _changed_orders(events: DataFrame) -> DataFrame:
     ).where("has_changed")
 
 
+def _returning(batch: MicroBatch, changed: DataFrame) -> DataFrame:
+    """The ``changed`` orders that an earlier batch has seen, as a table of their own.
+
+    Spark finds the batch's cache only for its first use in a plan. Joining the batch to a part of
+    itself would run the stateful aggregation again for every further use.
+    """
+    if batch.number == 0 or not batch.size:
+        return no_rows(changed.sparkSession, changed.schema)
+    return batch.store(changed.where("NOT is_new"), "returning")
+
+
 def _withdraw(job: LiveJob, batch: MicroBatch, orders: DataFrame, rule: VerdictRule) -> None:
     """Take the stored verdicts of some orders out, rewriting only the batches that hold them."""
     first, last = orders.selectExpr("min(least(create_s, pay_s))", "max(latest_s)").first()
@@ -76,7 +87,7 @@ def keep_verdicts(job: LiveJob, order_event: str, delay: Seconds, rule: VerdictR
     def report(batch: MicroBatch) -> None:
         changed = batch.rows.withColumn("epoch_s", rule.waits_from).where("epoch_s IS NOT NULL")
         times = changed.select("order_id", "create_s", "pay_s", "epoch_s")
-        returning = changed.where("NOT is_new")
+        returning = _returning(batch, changed)
         waiting = Waiting(batch, times.schema, returning.select("order_id"), rule.wait)
         _withdraw(job, batch, returning.join(waiting.taken, "order_id", "left_anti"), rule)
 

@@ -152,6 +152,10 @@ class MicroBatch:
         for rows in reversed(self._held):
             rows.unpersist()
 
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once into a working table, which later batches replace."""
+        return self._handler.carried(name).save(self.number, rows)
+
     def carried(self, schema: StructType, name: str = "open") -> DataFrame:
         """The rows that were last carried over."""
         return self._handler.carried(name).before(self.number, schema)

@@ -15,9 +15,9 @@ from shoptide.plans.orders import jobs as orders
 from shoptide.plans.payments import jobs as payments
 from shoptide.plans.sales import jobs as sales
 from shoptide.plans.urls import jobs as urls
-from shoptide.session import changed_settings
+from shoptide.session import changed_settings, shuffle_width
 from shoptide.sinks.tables import read_table
-from shoptide.streaming.job import send_heartbeat
+from shoptide.streaming.job import LiveJob, send_heartbeat
 from shoptide.streaming.pace import CATCH_UP, TO_THE_END
 from tests.awkward import awkward_tables
 from tests.helpers import (
@@ -68,6 +68,28 @@ def test_an_order_keeps_one_true_verdict_however_far_apart_its_events(spark, tmp
     assert_rows(run(30, (7, "pay", 30 * HOUR)), [(7, "paid"), (8, "paid"), (9, "timeout")])
 
 
+def test_each_batch_of_orders_updates_the_state_once(spark, tmp_path, output, monkeypatch):
+    def note_stores(job, query):
+        for report in query.recentProgress:
+            for operator in report.stateOperators:
+                stores_opened[report.batchId] = operator.numStateStoreInstances
+
+    def run(pace, *events):
+        rows = [(0, order, kind, None, time) for order, kind, time in events]
+        source = deliver(tmp_path, "order_event", rows * 2)
+        stored = orders.order_pay_status(spark, source, output, pace=pace)
+        return stored.select("order_id", "status")
+
+    stores_opened = {}
+    monkeypatch.setattr(LiveJob, "_warn_about_late_events", note_stores)
+    unusable = (None, "pay", 0), (5, None, 0), (6, "create", None)
+    first = run(CATCH_UP, (1, "create", 0), (2, "create", 2000), (3, "pay", 2000), *unusable)
+    assert_rows(first, [(1, "timeout")])
+    last = run(TO_THE_END, (1, "pay", 900), (2, "pay", 2001), (3, "pay", 2000), (4, "create", 0))
+    assert_rows(last, [(1, "paid_late"), (2, "paid"), (3, "missing_create"), (4, "timeout")])
+    assert set(stores_opened.values()) == {shuffle_width(spark)}
+
+
 def test_no_warning_verdict_comes_before_the_deadline_is_over(spark, tmp_path, output):
     def run(*events):
         orders.order_timeout_warning(
