@@ -70,6 +70,16 @@ def _latest(*times: int | None) -> int | None:
     return max((time for time in times if time is not None), default=None)
 
 
+def _accepted(spans: Sequence[Row]) -> list[Row]:
+    return [span for span in spans if span.outcome == "accepted"]
+
+
+def _middle(spans: Sequence[Row]) -> int:
+    """Where the span with the median event begins."""
+    totals = list(accumulate(span.events for span in spans))
+    return spans[sum(2 * total < totals[-1] for total in totals)].first
+
+
 def _advance(before: _Progress, spans: Sequence[Row], longest_gap: Seconds) -> _Progress:
     """Follow a batch's ``spans`` of time from its middle, as long as no long gap parts them.
 
@@ -77,9 +87,8 @@ def _advance(before: _Progress, spans: Sequence[Row], longest_gap: Seconds) -> _
     """
     if not spans:
         return before
-    totals = list(accumulate(span.events for span in spans))
-    middle = spans[sum(2 * total < totals[-1] for total in totals)].first
-    is_believed = before.middle is None or totals[-1] >= _QUORUM
+    middle = _middle(spans)
+    is_believed = before.middle is None or sum(span.events for span in spans) >= _QUORUM
     newest = _latest(before.newest, middle if is_believed else min(middle, before.middle))
     for span in spans:
         if span.first - newest <= longest_gap:
@@ -103,18 +112,17 @@ class Intake:
     def take(self, batch: MicroBatch) -> None:
         """Write the rows of a batch where they belong."""
         rule, name, before = self._rule, self._feed.name, self._progress_before(batch.number)
-        rows = self._classified(batch.rows)
-        spans = self._spans(rows)
-        timed = [span for span in spans if span.outcome == "accepted"]
+        spans = self._spans(self._classified(batch.rows))
+        limit = self._median_limit(batch.rows, _accepted(spans))
+        if any(span.first <= limit < span.last for span in _accepted(spans)):
+            spans = self._spans(self._classified(batch.rows, latest=limit))
+        timed = [span for span in _accepted(spans) if span.last <= limit]
         gap = self._longest_gap if rule.beyond_median is None else 2 * CLOCK_RANGE
         now, earliest = _advance(before, timed, gap), rule.earliest_in_time(before.newest)
+        latest = limit if now.newest is None else min(limit, now.newest)
 
-        rows = _without_future(rows, now.newest).withColumns(
-            {
-                "outcome": _instead(F.col("time_s") < earliest, "late"),
-                "newest_s": F.lit(before.newest).cast("bigint"),
-            }
-        )
+        rows = self._classified(batch.rows, earliest, latest)
+        rows = rows.withColumn("newest_s", F.lit(before.newest).cast("bigint"))
         columns = [*self._feed.columns, "newest_s"]
         tables = {}
         if timed:
@@ -122,7 +130,7 @@ class Intake:
         if timed and timed[0].first < earliest:
             tables[f"late/{name}"] = rows.where("outcome = 'late'").select(*columns)
         has_rejects = any(span.outcome in ("invalid", "future") for span in spans)
-        if has_rejects or batch.number == 0 or (timed and timed[-1].last > now.newest):
+        if has_rejects or batch.number == 0 or any(span.last > latest for span in _accepted(spans)):
             evidence = ["seq", "line"] if "line" in rows.columns else self._feed.columns
             rejects = rows.where("reason IS NOT NULL")
             tables[f"quarantine/{name}"] = rejects.select(*evidence, "reason")
@@ -133,22 +141,35 @@ class Intake:
         heartbeats = [span.last for span in spans if span.outcome == "heartbeat"]
         self._note(batch.number, now._replace(newest=_latest(now.newest, *heartbeats)))
 
-    def _classified(self, rows: DataFrame) -> DataFrame:
-        """Add ``time_s``, and the ``outcome`` as far as it does not depend on earlier batches."""
+    def _classified(
+        self, rows: DataFrame, earliest: int | None = None, latest: int | None = None
+    ) -> DataFrame:
+        """Add ``time_s`` and the ``outcome``, accepting events from ``earliest`` to ``latest``."""
         time_column = self._feed.time_column
         seconds = F.coalesce("heartbeat_s", floor_div(time_column, TICKS_PER_SECOND[time_column]))
-        outcome = F.expr(f"""CASE
-            WHEN heartbeat_s IS NOT NULL THEN 'heartbeat'
-            WHEN reason IS NOT NULL THEN 'invalid'
-            WHEN {self._rule.wanted} THEN 'accepted'
-            ELSE 'filtered' END""")
         time = F.least(F.greatest(seconds, F.lit(-CLOCK_RANGE)), F.lit(CLOCK_RANGE))
-        rows = rows.withColumns({"time_s": time, "outcome": outcome})
-        if self._rule.beyond_median is None:
-            return rows
-        median = "CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY time_s) AS BIGINT)"
-        limit = F.expr(median) + self._rule.beyond_median
-        return _without_future(rows, rows.where("outcome = 'accepted'").agg(limit).first()[0])
+        # Spark copies this into every filter on it. Each step that revised it would double that.
+        outcome = (
+            F.when(F.col("heartbeat_s").isNotNull(), "heartbeat")
+            .when(F.col("reason").isNotNull(), "invalid")
+            .when(~F.expr(self._rule.wanted).eqNullSafe(True), "filtered")
+            .when(time > F.lit(latest), "future")
+            .when(time < F.lit(earliest), "late")
+            .otherwise("accepted")
+        )
+        reason = F.expr("IF(outcome = 'future', 'future_time', reason)")
+        return rows.withColumns({"time_s": time, "outcome": outcome}).withColumn("reason", reason)
+
+    def _median_limit(self, rows: DataFrame, timed: Sequence[Row]) -> int:
+        """The last second that ``beyond_median`` allows, or the clock's if no event can pass it.
+
+        The exact median takes a pass over the rows, which their ``timed`` spans mostly save.
+        """
+        beyond = self._rule.beyond_median
+        if beyond is None or not timed or timed[-1].last <= _middle(timed) + beyond:
+            return CLOCK_RANGE
+        median = F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY time_s) AS BIGINT)")
+        return self._classified(rows).where("outcome = 'accepted'").agg(median).first()[0] + beyond
 
     def _spans(self, rows: DataFrame) -> list[Row]:
         """A summary per outcome, and for accepted rows per gap's length of time, oldest first."""
@@ -171,14 +192,3 @@ class Intake:
             self._notes.append(note)
         if len(self._notes) > 2:
             self._notes.pop(0).discard()
-
-
-def _instead(condition: Column, value: str, column: str = "outcome") -> Column:
-    """``column``, with ``value`` for the rows that were accepted so far but meet ``condition``."""
-    return F.when((F.col("outcome") == "accepted") & condition, value).otherwise(F.col(column))
-
-
-def _without_future(rows: DataFrame, latest: int | None) -> DataFrame:
-    is_ahead = F.col("time_s") > F.lit(latest)
-    reason = _instead(is_ahead, "future_time", "reason")
-    return rows.withColumns({"outcome": _instead(is_ahead, "future"), "reason": reason})
