Group each load with the archive once in behavior_archive_compaction

Symptom: behavior_archive_compaction read about 18 rows for every row that it archived.
Evidence: Each load was anti-joined with the archive and stored, both were then deduplicated together twice, and further scans only looked up days and counts.
Fix: One grouping gives the events and the changed days, and further copies come from the load alone. It compares with the archived counts, so a cut-off load of only copies is now counted when run again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1577 -> 1192 s, shuffle 7.82 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 6.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8166 -> 4676 s, shuffle 54.18 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 43.74 -> 38.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1652 -> 1021 s, shuffle 7.78 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 6.04 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 155 MB.

@@ -7,7 +7,9 @@ So loads may repeat, overlap or come in any order, and one that was cut off can
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import day_of
@@ -22,10 +24,12 @@ COPIES = f"{USER_BEHAVIOR.schema}, day date"
 ARCHIVE = f"{COPIES}, copy_count bigint"
 
 _DETAILS = ["user_id", "item_id", "category_id", "behavior"]
-_EVENT = [*_DETAILS, "epoch_s", "day"]
+_EVENT = [*_DETAILS, "epoch_s"]
 _ROW = ["seq", *_EVENT]
 # A task writes this many days side by side, where it would otherwise sort a whole file's rows.
 _OPEN_FILES = 32
+# How many plain rows a row weighs in a task while it is grouped with what the archive knew of it.
+_ROW_WEIGHT = 1.25
 
 
 def _add_new(rows: DataFrame, path: str) -> None:
@@ -33,6 +37,38 @@ def _add_new(rows: DataFrame, path: str) -> None:
     append_batch(lookup(rows, stored, rows.columns, "left_anti"), path)
 
 
+def _recount(known: DataFrame, load: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The events in the ``known`` rows and a ``load``, and the days on which one ``has_changed``.
+
+    An event has changed if it has a new row, or more rows than the archive has counted, as after a
+    compaction that was cut off. ``archived_seq`` is the ``seq`` that it had so far.
+    """
+    counted = F.col("counted")
+    both = known.unionByName(load, allowMissingColumns=True)
+    rows = both.groupBy(*_ROW).agg(F.max("copy_count").alias("counted"))
+    events = rows.groupBy(*_EVENT).agg(
+        day_of(),
+        F.min("seq").alias("seq"),
+        F.count("*").alias("copy_count"),
+        F.min(F.when(counted > 0, F.col("seq"))).alias("archived_seq"),
+        (F.bool_or(counted.isNull()) | (F.count("*") > F.max(counted))).alias("has_changed"),
+    )
+    changes = Observation()
+    days = F.collect_set(F.when(F.col("has_changed"), F.col("day"))).alias("days")
+    stored = materialize(events.observe(changes, days), "events")
+    return stored, changes.get["days"]
+
+
+def _further_copies(events: DataFrame, load: DataFrame) -> DataFrame:
+    """The rows of a ``load`` that are not their event's first, and those that it displaces."""
+    repeated = events.where("has_changed AND copy_count > 1")
+    firsts = repeated.select(*_EVENT, "archived_seq", F.col("seq").alias("first_seq"))
+    copy_seq = F.expr("IF(seq = first_seq, archived_seq, seq)")
+    copies = lookup(load, firsts, _EVENT, "inner").withColumn("seq", copy_seq)
+    # Shuffling first keeps the table of distinct rows out of the tasks that join.
+    return copies.where("seq > first_seq").select(*_ROW, day_of()).repartition(*_ROW).distinct()
+
+
 def behavior_archive_compaction(
     spark: SparkSession, user_behavior: str, output: str, *, file_megabytes: int = 256
 ) -> DataFrame:
@@ -46,31 +82,30 @@ def behavior_archive_compaction(
     _add_new(landed.rejected, f"{output}/quarantine/{USER_BEHAVIOR.name}")
     archive = MergedTable(spark, f"{output}/archive", "day", ARCHIVE)
 
-    def known_on_days_of(rows: DataFrame) -> DataFrame:
-        days = rows.agg(F.collect_set("day")).first()[0]
+    def known_on(days: list[date]) -> DataFrame:
         copies = read_table(spark, f"{output}/copies", COPIES).where(F.col("day").isin(days))
-        return archive.read(days).drop("copy_count").unionByName(copies)
-
-    def store(fresh: DataFrame) -> None:
-        rows = known_on_days_of(fresh).unionByName(fresh).distinct()
-        counts = F.min("seq").alias("seq"), F.count("*").alias("copy_count")
-        events = materialize(rows.groupBy(*_EVENT).agg(*counts), "events")
-        repeated = events.where("copy_count > 1").select(*_EVENT, F.col("seq").alias("first_seq"))
-        further = lookup(rows, repeated, _EVENT, "inner").where("seq > first_seq")
-        _add_new(further.select(*_ROW), f"{output}/copies")
+        return archive.read(days).unionByName(copies.withColumn("copy_count", F.lit(0)))
+
+    def store(events: DataFrame, days: list[date]) -> None:
+        recounted = events.where(F.col("day").isin(days)).drop("archived_seq", "has_changed")
         large_files = {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{file_megabytes}m",
             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
             "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
         }
+        # Given just the days as its changes, the merge need not scan the events to find them.
+        changes = spark.tvf.explode(F.lit(days)).toDF("day")
         with changed_settings(spark, large_files):
-            archive.merge(events, lambda stored, recomputed: recomputed)
-
-    load = landed.accepted.select("*", day_of())
-    known = known_on_days_of(load)
-    with small_tasks(spark, rows=known.unionByName(load).count()):
-        fresh = materialize(lookup(load, known, _ROW, "left_anti"), "load")
-        if not fresh.isEmpty():
-            store(fresh)
+            archive.merge(changes, lambda stored, changed: recounted)
+
+    load = landed.accepted
+    rows_per_day = dict(load.groupBy(day_of()).count().collect())
+    known = known_on(list(rows_per_day))
+    rows = known.count() + sum(rows_per_day.values())
+    with small_tasks(spark, rows=int(rows * _ROW_WEIGHT)):
+        events, changed_days = _recount(known, load)
+        if changed_days:
+            _add_new(_further_copies(events, load), f"{output}/copies")
+            store(events, changed_days)
 
     return archive.read().select("seq", "day", *_DETAILS, USER_BEHAVIOR.timestamp, "copy_count")

@@ -7,6 +7,7 @@ import pytest
 
 from shoptide.functions.times import DAY, HOUR
 from shoptide.plans.ads.jobs import ad_click_cap
+from shoptide.plans.ingest import archive as compaction
 from shoptide.plans.ingest.archive import behavior_archive_compaction
 from shoptide.plans.items.jobs import hot_items_backfill, hot_items_report
 from shoptide.plans.orders.jobs import order_status_backfill
@@ -22,6 +23,7 @@ from tests.helpers import (
     assert_rows,
     deliver,
     numbered,
+    plan_of,
     rows_of,
     rows_written,
     stage_widths,
@@ -189,3 +191,56 @@ def test_a_small_load_into_a_large_day_is_compacted_by_many_tasks(spark, tmp_pat
     assert max(widths) >= 30
     assert_rows(archive.select("seq", "copy_count"), [(0, 2), *((n, 1) for n in range(1, 300))])
     assert len(list(tmp_path.glob("out/archive/day=1970-01-01/*.parquet"))) == 1
+
+
+def test_a_compaction_reads_the_archived_events_once(spark, tmp_path, output, monkeypatch):
+    def noting_plan(write):
+        def noted(rows, *arguments):
+            plans.append(plan_of(rows))
+            return write(rows, *arguments)
+
+        return noted
+
+    def compact(*seqs):
+        events = [(seq, 1, 1, 1, "pv", 0) for seq in seqs]
+        source = deliver(tmp_path / str(seqs[0]), "user_behavior", events)
+        return behavior_archive_compaction(spark, source, output).select("seq", "copy_count")
+
+    plans = []
+    compact(2, 3)
+    for name in ("materialize", "append_batch"):
+        monkeypatch.setattr(compaction, name, noting_plan(getattr(compaction, name)))
+    monkeypatch.setattr(merged, "publish", noting_plan(merged.publish))
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert_rows(compact(1, 4), [(1, 4)])
+    assert "".join(plans).count("archive/day=") == 1
+
+
+def test_the_archive_takes_repeated_null_and_no_rows(spark, tmp_path, output):
+    def compact(name, *rows):
+        events = [(seq, None, None, None, None, time) for seq, time in rows]
+        source = deliver(tmp_path / name, "user_behavior", events * 2)
+        return behavior_archive_compaction(spark, source, output).select("seq", "ts", "copy_count")
+
+    assert_rows(compact("empty"), [])
+    compact("first", (5, 0), (6, 0), (7, -1), (8, -1))
+    resent_day = sorted(tmp_path.glob("out/archive/day=1969-12-31/*"))
+    archive = compact("second", (2, 0), (5, 0), (8, -1), (None, 9), (9, None))
+    assert_rows(archive, [(2, 0, 3), (7, -1, 2), (None, 9, 1)])
+    assert_rows(spark.read.parquet(f"{output}/copies").select("seq"), [(5,), (6,), (8,)])
+    assert resent_day and sorted(tmp_path.glob("out/archive/day=1969-12-31/*")) == resent_day
+
+
+def test_a_cut_off_load_of_nothing_but_copies_is_counted(spark, tmp_path, output, monkeypatch):
+    def compact(name, seq):
+        source = deliver(tmp_path / name, "user_behavior", [(seq, 1, 1, 1, "pv", 0)])
+        return behavior_archive_compaction(spark, source, output).select("seq", "copy_count")
+
+    def cut_off(*arguments):
+        raise OSError("cut off")
+
+    compact("first", 5)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(merged, "publish", cut_off)
+        compact("lost", 6)
+    assert_rows(compact("again", 6), [(5, 2)])
