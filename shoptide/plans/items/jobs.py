@@ -13,6 +13,7 @@ from shoptide.operators.windows import SlidingWindows
 from shoptide.plans.items import analysis
 from shoptide.plans.items.analysis import SIZE, SLIDE, TOP
 from shoptide.plans.traffic.analysis import IS_VIEW, views
+from shoptide.session import default_settings
 from shoptide.sinks.days import DayRange, replace_days
 from shoptide.sinks.reports import replace_reports
 from shoptide.sources.feeds import USER_BEHAVIOR
@@ -25,6 +26,9 @@ from shoptide.streaming.stateful import count_sliding
 RANKINGS = "window_end timestamp, rank int, item_id bigint, cnt bigint"
 LEDGER = "seq bigint, outcome string, windows_counted int"
 
+# RocksDB reserves disk for each open store, and those of a finished run stay open for a while.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 def _rank_items(job: LiveJob, user_behavior: str, top: int, rule: Admission) -> None:
     needs_seq = rule.audit is not None
@@ -96,7 +100,8 @@ def late_view_ledger(
         delay, size, slide, wanted=IS_VIEW, stamped=True, beyond_median=beyond_median, audit=audit
     )
     job = LiveJob(spark, output, pace, size=size, slide=slide, delay=delay)
-    _rank_items(job, user_behavior, top, rule)
+    with default_settings(spark, _NO_RESERVED_DISK):
+        _rank_items(job, user_behavior, top, rule)
     return job.table("ledger", LEDGER)
 
 

@@ -58,3 +58,14 @@ def test_the_future_begins_just_over_a_week_after_the_lower_median(spark, tmp_pa
     assert_rows(outcomes(view(8, -WEEK), view(9, WEEK)), [(8, "late"), (9, "future")])
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/user_behavior"))
     assert_rows(quarantine.select("seq", "reason"), [(seq, "future_time") for seq in (4, 7, 9)])
+
+
+def test_the_ledger_reserves_no_disk_for_its_state(spark, outcomes, monkeypatch):
+    def note_setting(batch, **tables):
+        values.add(batch.rows.sparkSession.conf.get(setting, None))
+
+    setting, values = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", set()
+    monkeypatch.setattr(MicroBatch, "append", note_setting)
+    outcomes(view(1, 0))
+    assert values == {"false"}
+    assert spark.conf.get(setting, None) is None
