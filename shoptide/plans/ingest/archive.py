Bound behavior_archive_compaction's tasks on large landed files

Symptom: Grouping straight from the landed files let a task of behavior_archive_compaction grow with their row groups.
Evidence: On 29.7 million rows that stage took 419 MB in one task, and no other stage over 252 MB.
Fix: Each load is stored in small row groups before it is grouped, as it used to be.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1577 -> 1192 s, shuffle 7.82 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 6.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8166 -> 4676 s, shuffle 54.18 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 43.74 -> 38.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1652 -> 1021 s, shuffle 7.78 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 6.04 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 155 MB.

@@ -103,6 +103,8 @@ def behavior_archive_compaction(
     known = known_on(list(rows_per_day))
     rows = known.count() + sum(rows_per_day.values())
     with small_tasks(spark, rows=int(rows * _ROW_WEIGHT)):
+        # A task takes a whole row group, and those of landed files may be too large to group.
+        load = materialize(load, "load")
         events, changed_days = _recount(known, load)
         if changed_days:
             _add_new(_further_copies(events, load), f"{output}/copies")
